@@ -1,0 +1,95 @@
+"""Resubmissions that escape the content key because one of name, date and amount was altered.
+
+Each claim gets three signatures, each with one of those fields blanked. Claims that differ in at
+most one field share a signature, so grouping by it replaces comparing pairs.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from claimledger.functions.text import canonical, empty_to_null
+from claimledger.scale.components import connected_components
+from claimledger.scale.keyed import first_per, skew_safe_join
+from claimledger.scale.ordered import first_value, over_ordered_groups, position
+from claimledger.schemas import ARRIVAL_ORDER
+from claimledger.session import pin
+
+AMENDABLE = ("claimant_name", "claim_date", "claim_amount")
+_CONTENT = ("reference_no", *AMENDABLE)
+
+
+def _comparable(claims: DataFrame) -> DataFrame:
+    """The claims with the four compared fields cleaned, and null where one is missing."""
+    return claims.select(
+        *ARRIVAL_ORDER,
+        empty_to_null(canonical("reference_no")).alias("reference_no"),
+        empty_to_null(canonical("claimant_name")).alias("claimant_name"),
+        empty_to_null("claim_date").alias("claim_date"),
+        "claim_amount",
+    )
+
+
+def _signature(blanked: str) -> Column:
+    return F.struct(*[F.when(F.lit(name != blanked), F.col(name)).alias(name) for name in _CONTENT])
+
+
+def _signed(claims: DataFrame) -> DataFrame:
+    signatures = F.explode(F.array(*map(_signature, AMENDABLE))).alias("signature")
+    return claims.select(*ARRIVAL_ORDER, "claim_amount", signatures)
+
+
+def amendments(claims: DataFrame) -> DataFrame:
+    """Each submission that differs from earlier ones in exactly one field, and the earliest such."""
+    versions = first_per(_comparable(claims).dropna(), _CONTENT, ARRIVAL_ORDER)
+    signed = _signed(versions).withColumn("digest", F.xxhash64("signature"))
+    # Most signatures occur once. Their hashes are enough to drop those before the sort.
+    shared = signed.groupBy("digest").count().where(F.col("count") > 1).select("digest")
+    ranked = over_ordered_groups(
+        skew_safe_join(signed, shared, ["digest"], "left_semi"),
+        ["digest", "signature"],
+        ARRIVAL_ORDER,
+        turn=position(),
+        earliest=first_value(F.struct(*ARRIVAL_ORDER, "claim_amount")),
+    )
+    changed = F.coalesce(*[F.when(F.col("signature")[name].isNull(), name) for name in AMENDABLE])
+    match = F.struct(
+        "earliest",
+        changed.alias("changed_field"),
+        (F.col("claim_amount") - F.col("earliest.claim_amount")).alias("amount_change"),
+    )
+    return (
+        ranked.where(F.col("turn") > 1)
+        .groupBy("submission_id")
+        .agg(F.sum(F.col("turn") - 1).alias("matches"), F.min(match).alias("match"))
+        .select(
+            "submission_id",
+            F.col("match.earliest.submission_id").alias("earlier_id"),
+            "matches",
+            "match.changed_field",
+            "match.amount_change",
+        )
+    )
+
+
+def families(claims: DataFrame) -> DataFrame:
+    """Each submission's family: all that are tied to it by copies and chains of amendments."""
+    signed = _signed(_comparable(claims).dropna()).select("signature", "submission_id")
+    hubs = signed.groupBy("signature").agg(
+        F.min("submission_id").alias("hub"), F.max("submission_id").alias("last")
+    )
+    hubs = hubs.where(F.col("hub") != F.col("last")).drop("last")
+    links = skew_safe_join(signed, hubs, ["signature"], "inner").select("submission_id", "hub")
+    related = connected_components(links).withColumnRenamed("node", "submission_id")
+
+    members = pin(claims.select(*ARRIVAL_ORDER).distinct().join(related, "submission_id", "left"))
+    arrival = F.struct(*ARRIVAL_ORDER)
+    summaries = members.dropna().groupBy("component").agg(
+        F.min(arrival)["submission_id"].alias("family_id"),
+        F.max(arrival)["submission_id"].alias("latest_id"),
+        F.count("*").alias("family_size"),
+    )
+    alone = members.where(F.col("component").isNull()).selectExpr(
+        "submission_id", "submission_id AS family_id", "submission_id AS latest_id", "1L AS family_size"
+    )
+    together = skew_safe_join(members.dropna(), summaries, ["component"], "inner")
+    return alone.unionByName(together.select(*alone.columns))

@@ -1,0 +1,103 @@
+"""What the desk's dashboard shows, from Gold records and the listing of the review folder."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from claimledger.functions.money import dollars
+from claimledger.functions.text import base_name, empty_to_null, fill, or_else
+from claimledger.functions.times import utc_minute, utc_second
+from claimledger.operators.record_store import awaits_review
+from claimledger.profiles import APPROVED, REJECTED
+from claimledger.scale.ordered import number_rows
+from claimledger.schemas import CLAIM_FIELDS
+
+NOT_AVAILABLE = "N/A"
+SHORT_KEY_LENGTH = 12
+
+
+def newest_first(gold: DataFrame) -> DataFrame:
+    """Add each record's `position` in the list of processed claims."""
+    order = [F.desc_nulls_last("processed_time"), F.desc("path")]
+    return number_rows(gold, order, "position").select("path", "position", *gold.drop("path").columns)
+
+
+def headline_numbers(gold: DataFrame) -> DataFrame:
+    """One row of totals, also for an empty store."""
+    status = F.col("claim_status")
+    counts = gold.agg(
+        F.count("*").alias("total"),
+        F.count_if(status == APPROVED).alias("approved"),
+        F.count_if(status.startswith(REJECTED)).alias("rejected"),
+        F.count_if(awaits_review()).alias("duplicates"),
+    )
+    # Dividing first and then cutting off is what the desk is used to: 29 of 100 shows as 28.
+    percent = (F.try_divide("approved", "total") * 100).cast("int")
+    return counts.withColumns({"approval_percent": percent, "review_required": F.col("duplicates") > 0})
+
+
+def counts_by_type(gold: DataFrame) -> DataFrame:
+    """Totals per policy type and status. It streams."""
+    return gold.groupBy(
+        or_else("policy_type_db", "Unknown").alias("policy_type"),
+        or_else("claim_status", "Unknown").alias("claim_status"),
+    ).agg(
+        F.count("*").alias("claims"),
+        F.count_if("is_override").alias("overrides"),
+        F.sum(or_else("claim_amount", 0.0)).alias("total_amount"),
+        F.max("processed_time").alias("last_processed"),
+    )
+
+
+def display_report(gold: DataFrame) -> DataFrame:
+    """Each record as the eleven text columns of the reconciliation report."""
+    short_key = F.substring(or_else("surrogate_key", ""), 1, SHORT_KEY_LENGTH)
+    limit = F.nullif("coverage_limit_db", F.lit(0.0))
+    return gold.select(
+        "path",
+        fill("{key}...", key=short_key).alias("short_key"),
+        or_else("reference_no", NOT_AVAILABLE).alias("ref_no"),
+        or_else("claimant_name", NOT_AVAILABLE).alias("claimant"),
+        or_else(dollars("claim_amount"), NOT_AVAILABLE).alias("amount"),
+        or_else("claim_date", NOT_AVAILABLE).alias("claim_date"),
+        or_else(empty_to_null("policyholder_db"), "NOT FOUND").alias("policy_owner"),
+        or_else(empty_to_null("policy_status_db"), NOT_AVAILABLE).alias("policy_status"),
+        or_else(dollars(limit), NOT_AVAILABLE).alias("policy_limit"),
+        F.when(awaits_review(), "DUPLICATE").otherwise(F.col("claim_status")).alias("outcome"),
+        or_else("rejection_reason", "").alias("audit_reason"),
+        F.col("original_pdf_source").alias("original_filename"),
+    )
+
+
+def waiting_duplicates(gold: DataFrame) -> DataFrame:
+    """The records that await an auditor, with a one-line `label` to pick them by."""
+    label = fill(
+        "Ref: {reference} | {name} | {amount} ({time})",
+        reference=or_else("reference_no", "None"),
+        name=or_else("claimant_name", "None"),
+        amount=or_else(dollars("claim_amount"), NOT_AVAILABLE),
+        time=or_else(utc_minute("processed_time"), NOT_AVAILABLE),
+    )
+    policy = ("policyholder_db", "policy_type_db", "policy_status_db", "coverage_limit_db")
+    return gold.where(awaits_review()).select(
+        "path", label.alias("label"), "surrogate_key", *CLAIM_FIELDS, *policy, "processed_time"
+    )
+
+
+def review_inventory(review_files: DataFrame) -> DataFrame:
+    """The files in the review folder. Their bytes are not read."""
+    return review_files.select(
+        F.col("path").alias("location"),
+        base_name("path").alias("filename"),
+        F.col("length").alias("size_bytes"),
+        utc_second("modification_time").alias("flagged_date"),
+    )
+
+
+def review_backlog(review_files: DataFrame) -> DataFrame:
+    """One row on the size and age of the review folder, also for an empty one."""
+    return review_files.agg(
+        F.count("*").alias("files"),
+        (F.count("*") == 0).alias("is_clean"),
+        or_else(F.sum("length"), 0).alias("total_bytes"),
+        F.min("modification_time").alias("oldest_flagged"),
+    )

@@ -1,0 +1,152 @@
+"""One identity per person, across the spellings, initials and word orders of claimant names.
+
+A name's *form* is its words without case, accents or punctuation, sorted. Evidence is used from
+the strongest down:
+
+1. Names with the same form are the same person, on whatever policy.
+2. A misspelt or shortened name belongs to the holder of the policy it was filed on.
+3. Any other form joins a better known one that is a single typing slip away or that it
+   abbreviates, provided there is no doubt which.
+
+Two policyholders are never merged, and every form joins at most one other, so chains of similar
+names cannot pull different people together. Namesakes cannot be told apart.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from claimledger.functions.text import first_label, fold_accents, or_else, squeeze
+from claimledger.operators.policies import by_key, policy_key
+from claimledger.scale.components import connected_components
+from claimledger.scale.keyed import skew_safe_join
+from claimledger.scale.near import one_edit_pairs
+from claimledger.session import pin
+
+# Typing slips allowed against the policy's own holder, and the least length to allow any.
+HOLDER_SLIPS = 2
+SHORTEST_MISSPELT_NAME = 8
+
+
+def resolve_identities(claims: DataFrame, policies: DataFrame) -> DataFrame:
+    """One row per name as written on each policy, with its `identity_id` and `identity_name`.
+
+    `matched_by` gives the evidence: SAME_WORDS, HOLDER_TYPO, HOLDER_SHORTENED or SIMILAR_NAME.
+    """
+    holders = pin(
+        by_key(policies)
+        .select("reference_no", "policyholder", _words("policyholder").alias("holder_words"))
+        .withColumn("holder_form", _form("holder_words"))
+        .where(F.col("holder_form") != "")
+    )
+    mentions = pin(_matched_to_holders(_mentions(claims), holders))
+    forms = pin(_forms(mentions, holders))
+
+    groups = connected_components(_links(forms)).withColumnRenamed("node", "form")
+    grouped = forms.join(groups, "form", "left")
+    grouped = grouped.withColumn("component", F.coalesce("component", "form"))
+    best = F.max(F.struct("standing", F.col("form").alias("identity_form"), "spelling"))
+    leaders = grouped.groupBy("component").agg(best.alias("leader"))
+    identities = skew_safe_join(grouped.select("form", "component"), leaders, ["component"], "inner")
+
+    is_leader = F.col("form") == F.col("leader.identity_form")
+    return skew_safe_join(mentions, identities, ["form"], "inner").select(
+        "reference_no",
+        "claimant_name",
+        "claims",
+        F.substring(F.sha2("leader.identity_form", 256), 1, 32).alias("identity_id"),
+        F.col("leader.spelling").alias("identity_name"),
+        F.col("leader.standing.is_holder").alias("is_policyholder"),
+        F.when(is_leader, or_else("evidence", "SAME_WORDS"))
+        .otherwise("SIMILAR_NAME")
+        .alias("matched_by"),
+    )
+
+
+def _words(name: str) -> Column:
+    return F.regexp_extract_all(F.replace(fold_accents(name), F.lit("'")), F.lit(r"[\p{L}\d]+"), 0)
+
+
+def _form(words: Column | str) -> Column:
+    return F.array_join(F.sort_array(words), " ")
+
+
+def _mentions(claims: DataFrame) -> DataFrame:
+    named = claims.select("submission_id", policy_key().alias("reference_no"), "claimant_name")
+    return (
+        named.distinct()
+        .groupBy("reference_no", "claimant_name")
+        .agg(F.count("*").alias("claims"))
+        .withColumn("words", F.explode(F.array(_words("claimant_name"))))
+        .where(F.size("words") > 0)
+        .withColumn("form", _form("words"))
+    )
+
+
+def _matched_to_holders(mentions: DataFrame, holders: DataFrame) -> DataFrame:
+    """Give a mention the form of its policy's holder where it is a variant of that name."""
+    words, holder = F.col("words"), F.col("holder_words")
+    surname_first = F.concat(F.slice(holder, -1, 1), F.slice(holder, 1, F.size(holder) - 1))
+    slips = F.least(
+        F.levenshtein("form", "holder_form"),
+        *[F.levenshtein(F.array_join(words, ""), F.array_join(h, "")) for h in (holder, surname_first)],
+    )
+    initials = F.transform(holder, lambda word: F.left(word, F.lit(1)))
+    shortened = (F.size(F.array_except(words, F.concat(holder, initials))) == 0) & F.exists(
+        words, lambda word: F.length(word) > 1
+    )
+    evidence = first_label(
+        {
+            "HOLDER_SHORTENED": shortened,
+            "HOLDER_TYPO": (slips <= HOLDER_SLIPS) & (F.length("form") >= SHORTEST_MISSPELT_NAME),
+        }
+    )
+    own_names = holders.selectExpr("holder_form AS form", "true AS is_holder").distinct()
+    beside = skew_safe_join(skew_safe_join(mentions, holders, ["reference_no"]), own_names, ["form"])
+    comparable = F.col("is_holder").isNull() & holder.isNotNull()
+    return beside.withColumn("evidence", F.when(comparable, evidence)).select(
+        "reference_no",
+        "claimant_name",
+        "claims",
+        "evidence",
+        F.nvl2("evidence", "holder_form", "form").alias("form"),
+    )
+
+
+def _forms(mentions: DataFrame, holders: DataFrame) -> DataFrame:
+    """Each form with its usual `spelling` and its `standing`: holders first, then by claims."""
+    written = mentions.selectExpr("form", "false AS is_holder", "claims", "claimant_name AS name")
+    listed = holders.selectExpr("holder_form", "true", "0", "policyholder")
+    usual = F.max(F.struct("is_holder", "claims", squeeze("name").alias("name")))
+    standing = F.struct(F.max("is_holder").alias("is_holder"), F.sum("claims").alias("claims"))
+    return written.union(listed).groupBy("form").agg(
+        standing.alias("standing"), usual["name"].alias("spelling")
+    )
+
+
+def _links(forms: DataFrame) -> DataFrame:
+    """For forms that are no holder's, the one better known form that each is a variant of."""
+    words = _words("spelling")
+    is_abbreviation = F.col("form").rlike(r"\A(?:\S \S{2,}|\S{2,} \S)\z")
+    loose = ~F.col("standing.is_holder")
+    full = forms.where(~is_abbreviation)
+
+    misspelt = full.where(loose & (F.length("form") >= SHORTEST_MISSPELT_NAME))
+    ranks = full.select("form", F.struct("standing", "form").alias("rank"))
+    slips = (
+        one_edit_pairs(misspelt.select("form"), full.select("form"))
+        .join(ranks.toDF("typed", "own_rank"), "typed")
+        .join(ranks.toDF("known", "rank"), "known")
+        .where(F.col("rank") > F.col("own_rank"))
+        .groupBy("typed")
+        .agg(F.max("rank")["form"].alias("known"), F.count_if("rank.standing.is_holder").alias("holders"))
+        .where(F.col("holders") <= 1)
+    )
+
+    short_form = _form(F.array(F.left(F.get(words, 0), F.lit(1)), F.try_element_at(words, F.lit(-1))))
+    expansions = (
+        full.groupBy(short_form.alias("form"))
+        .agg(F.min("form").alias("known"), F.count("*").alias("readings"))
+        .where(F.col("readings") == 1)
+        .join(forms.where(loose & is_abbreviation), "form", "left_semi")
+    )
+    return slips.select("typed", "known").union(expansions.select("form", "known"))

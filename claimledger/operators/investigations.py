@@ -1,0 +1,130 @@
+"""Leads for investigators: split losses, odd amounts, and the likely cause of a rejection."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from claimledger.functions.money import CENTS, cents
+from claimledger.functions.text import canonical, empty_to_null, first_label, or_else, squeeze
+from claimledger.functions.times import HOUR, shifted
+from claimledger.operators.policies import by_key
+from claimledger.profiles import APPROVED, CLAIMANT_MISMATCH
+from claimledger.scale.keyed import once, skew_safe_join
+from claimledger.scale.near import one_edit_pairs
+from claimledger.scale.ordered import over_ordered_groups, running_sum
+from claimledger.scale.quantiles import exact_quantiles
+from claimledger.session import pin
+
+# Scales a median absolute deviation to the standard deviation of a normal distribution.
+MAD_TO_SIGMA = 0.6745
+
+
+def payable(verdicts: DataFrame) -> DataFrame:
+    """The approved claims that have both an `amount`, in exact cents, and a `coverage_limit`."""
+    approved = verdicts.where(F.col("claim_status") == APPROVED)
+    return approved.select(
+        "submission_id",
+        "ingested_time",
+        "reference_no",
+        cents("claim_amount").alias("amount"),
+        F.col("coverage_limit_db").alias("coverage_limit"),
+    ).dropna(subset=["amount", "coverage_limit"])
+
+
+def split_losses(verdicts: DataFrame, window_hours: int = 168) -> DataFrame:
+    """Approved claims that, with those of the hours before, add up to more than the limit.
+
+    Every claim enters its policy's timeline, is looked at, and leaves when the window has passed.
+    A running sum along that line is the sliding sum, and needs no pairs and no task per policy.
+    """
+
+    def event(step: int, sign: int, time: Column) -> Column:
+        return F.struct(time.alias("time"), F.lit(step).alias("step"), F.lit(sign).alias("sign"))
+
+    arrival = F.col("ingested_time")
+    events = F.array(
+        event(0, +1, arrival),
+        event(1, 0, arrival),
+        event(2, -1, shifted(arrival, window_hours * HOUR)),
+    )
+    timeline = over_ordered_groups(
+        payable(verdicts).select("*", F.inline(events)).drop("ingested_time"),
+        ["reference_no"],
+        ["time", "step", "submission_id"],
+        window_claims=running_sum("sign"),
+        window_amount=running_sum((F.col("amount") * F.col("sign").cast("decimal(1)")).cast(CENTS)),
+    )
+    too_much = (F.col("window_claims") > 1) & (F.col("window_amount") > cents("coverage_limit"))
+    return timeline.where((F.col("sign") == 0) & too_much).select(
+        "submission_id",
+        "reference_no",
+        "window_claims",
+        F.col("window_amount").cast("double"),
+        "coverage_limit",
+    )
+
+
+def unusual_amounts(verdicts: DataFrame, threshold: float = 3.5) -> DataFrame:
+    """Original claims whose log amount is far from their policy type's median, in robust z-scores."""
+    key, log_amount = ["policy_type"], F.ln("claim_amount")
+    priced = verdicts.where(~F.col("is_duplicate") & (F.col("claim_amount") > 0))
+    priced = priced.select("submission_id", F.col("policy_type_db").alias(*key), "claim_amount")
+    priced = pin(priced.dropna(subset=key))
+
+    medians = pin(exact_quantiles(priced, key, log_amount, median=0.5))
+    centred = skew_safe_join(priced, medians, key, "inner")
+    deviation = log_amount - F.col("median")
+    spreads = exact_quantiles(centred, key, F.abs(deviation), spread=0.5)
+    score = F.try_divide(MAD_TO_SIGMA * deviation, "spread")
+    return (
+        skew_safe_join(centred, spreads, key, "inner")
+        .select(*priced.columns, F.exp("median").alias("typical_amount"), score.alias("score"))
+        .where(F.abs("score") > threshold)
+    )
+
+
+def triage_name_mismatches(verdicts: DataFrame) -> DataFrame:
+    """Claims rejected for the name, by the `kind` of difference from the policyholder's."""
+    claimant, holder = F.split("claimant", " "), F.split("holder", " ")
+    kinds = {
+        "MISSING": F.col("claimant") == "",
+        "SPACING": F.col("distance") == 0,
+        "REORDERED": F.sort_array(claimant) == F.sort_array(holder),
+        "TYPO": F.col("distance") <= 2,
+        "SAME_SURNAME": F.element_at(claimant, -1) == F.element_at(holder, -1),
+    }
+    return (
+        verdicts.where(F.col("claim_status") == CLAIMANT_MISMATCH)
+        .select(
+            "submission_id",
+            F.lower(squeeze(or_else("claimant_name", ""))).alias("claimant"),
+            F.lower(squeeze("policyholder_db")).alias("holder"),
+        )
+        .withColumn("distance", F.levenshtein("claimant", "holder"))
+        .withColumn("kind", first_label(kinds, otherwise="OTHER"))
+    )
+
+
+def suggest_references(claims: DataFrame, policies: DataFrame) -> DataFrame:
+    """For each claim on an unknown reference, the real one that a single typing slip explains.
+
+    A candidate held by the claimant is preferred. The search runs once per distinct reference.
+    """
+    key = ["reference_no"]
+    known = by_key(policies).select(*key, empty_to_null(canonical("policyholder")).alias("name"))
+    named = claims.select(
+        "submission_id", canonical(*key).alias(*key), canonical("claimant_name").alias("name")
+    ).where(F.col(*key) != "")
+    unknown = pin(once(skew_safe_join(named, known.select(*key), key, "left_anti")))
+
+    pairs = one_edit_pairs(unknown.select(*key).distinct(), known.select(*key))
+    pairs = pin(pairs.join(known.toDF("known", "name"), "known").withColumnRenamed("typed", *key))
+    of_anyone = pairs.groupBy(*key).agg(F.count("*").alias("candidates"), F.min("known").alias("any"))
+    of_holder = pairs.dropna().groupBy(*key, "name").agg(F.min("known").alias("held"))
+    answered = skew_safe_join(skew_safe_join(unknown, of_anyone, key), of_holder, [*key, "name"])
+    return answered.select(
+        "submission_id",
+        *key,
+        or_else("candidates", 0).alias("candidates"),
+        F.coalesce("held", "any").alias("suggestion"),
+        F.col("held").isNotNull().alias("holder_matches"),
+    )

@@ -1,0 +1,90 @@
+"""The graph of who has claimed on which policy: rings in it, and how suspicion spreads through it."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from claimledger.functions.text import canonical
+from claimledger.operators.policies import policy_key
+from claimledger.profiles import REJECTED
+from claimledger.scale.components import connected_components
+from claimledger.scale.keyed import skew_safe_join
+from claimledger.session import pin, pin_as_table
+
+_STEPS_BETWEEN_PINS = 3
+
+
+def _filings(claims: DataFrame, policies: DataFrame) -> DataFrame:
+    """Each submission that names a `claimant` and a known policy, once."""
+    named = claims.select(
+        "submission_id", policy_key().alias("reference_no"), canonical("claimant_name").alias("claimant")
+    ).where((F.col("reference_no") != "") & (F.col("claimant") != ""))
+    known = policies.select(policy_key().alias("reference_no")).distinct()
+    return skew_safe_join(named, known, ["reference_no"], "left_semi").distinct()
+
+
+def rings(claims: DataFrame, policies: DataFrame) -> DataFrame:
+    """The policies that shared claimants tie together, each with the size of its ring.
+
+    A claimant's policies are each linked to the smallest of them, not to one another.
+    """
+    filed = pin(_filings(claims, policies).groupBy("claimant", "reference_no").count())
+    homes = filed.groupBy("claimant").agg(F.min("reference_no").alias("home"))
+    filed = skew_safe_join(filed, homes, ["claimant"], "inner")
+    members = connected_components(filed.select("reference_no", "home")).toDF("reference_no", "ring_id")
+
+    # Counting each claimant at one policy only makes the distinct count of a ring a plain sum.
+    per_policy = filed.groupBy("reference_no").agg(
+        F.count_if(F.col("reference_no") == F.col("home")).alias("claimants"),
+        F.sum("count").alias("claims"),
+    )
+    sizes = members.join(per_policy, "reference_no").groupBy("ring_id").agg(
+        F.count("*").alias("ring_policies"),
+        F.sum("claimants").alias("ring_claimants"),
+        F.sum("claims").alias("ring_claims"),
+    )
+    return skew_safe_join(members, sizes, ["ring_id"], "inner")
+
+
+def spread_risk(
+    claims: DataFrame,
+    policies: DataFrame,
+    decisions: DataFrame,
+    steps: int = 10,
+    damping: float = 0.85,
+) -> DataFrame:
+    """A personalised PageRank of claimants and policies, started at those with a dismissed claim."""
+
+    def node(kind: str, column: str) -> Column:
+        return F.struct(F.col(column).alias("node"), F.lit(kind).alias("node_type"))
+
+    def arc(source: Column, target: Column, dismissed: Column) -> Column:
+        return F.struct(source.alias("source"), target.alias("target"), dismissed.alias("dismissed"))
+
+    dismissed = decisions.where(F.col("new_status") == REJECTED).groupBy("submission_id").count()
+    edges = (
+        _filings(claims, policies)
+        .join(dismissed, "submission_id", "left")
+        .groupBy("claimant", "reference_no")
+        .agg((F.count("count") > 0).alias("dismissed"))
+    )
+    claimant, policy = node("claimant", "claimant"), node("policy", "reference_no")
+    both_ways = F.array(arc(claimant, policy, F.col("dismissed")), arc(policy, claimant, F.lit(False)))
+    arcs = edges.select(F.inline(both_ways))
+    nodes = pin_as_table(
+        arcs.groupBy("source").agg(F.count("*").alias("degree"), F.bool_or("dismissed").alias("marked"))
+    )
+    arcs = pin_as_table(skew_safe_join(arcs.drop("dismissed"), nodes.drop("marked"), ["source"]))
+
+    marked = nodes.where("marked")
+    start = marked.select("source", F.lit(1 / max(marked.count(), 1)).alias("score"))
+    restart = start.withColumn("score", (1 - damping) * F.col("score"))
+    share = damping * F.col("score") / F.col("degree")
+    scores = start
+    for step in range(1, steps + 1):
+        passed = skew_safe_join(arcs, scores, ["source"], "inner").select("target", share)
+        scores = restart.union(passed).groupBy("source").agg(F.sum("score").alias("score"))
+        if step % _STEPS_BETWEEN_PINS == 0:
+            scores = pin(scores)
+    return nodes.join(scores, "source", "left").select(
+        "source.node_type", "source.node", F.coalesce("score", F.lit(0.0)).alias("score")
+    )

@@ -1,0 +1,83 @@
+"""How well incoming documents are read: by hour, by field and by the labels that forms use."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from claimledger.functions.text import empty_to_null, is_blank, or_else, squeeze, strip
+from claimledger.functions.times import HOUR, floored, utc_month
+from claimledger.operators.fields import captured_fields, extraction_failed, parse_claims, readable
+from claimledger.profiles import LENIENT, STRICT
+from claimledger.scale.keyed import once
+from claimledger.schemas import CLAIM_FIELDS
+
+# Up to 40 letters and blanks, with at least one letter, between a line's start and its first colon.
+_LABEL = r"(?md)^(?![ \t]*+:)([A-Za-z \t]{1,40}+):"
+
+
+def hourly_intake(bronze: DataFrame) -> DataFrame:
+    """Documents, bytes and failures per hour and channel. It streams; no text is shuffled."""
+    documents = bronze.select(
+        "submission_id",
+        floored("ingested_time", HOUR).alias("hour_start"),
+        or_else(F.get(F.split("path", "/"), 1), "").alias("channel"),
+        "length",
+        extraction_failed(bronze).alias("has_failed"),
+        is_blank("raw_text").alias("is_blank"),
+    )
+    return once(documents).groupBy("hour_start", "channel").agg(
+        F.count("*").alias("documents"),
+        F.sum("length").alias("total_bytes"),
+        F.count_if("has_failed").alias("failed"),
+        F.count_if("is_blank").alias("without_text"),
+    )
+
+
+def completeness(bronze: DataFrame) -> DataFrame:
+    """Per month and field: how often each profile finds it, and how often the two disagree."""
+
+    def comparable(name: str, value: Column) -> Column:
+        return value if name == "claim_amount" else empty_to_null(F.lower(strip(value)))
+
+    strict, lenient = (captured_fields(F.col("raw_text"), p) for p in (STRICT, LENIENT))
+    findings = []
+    for name in CLAIM_FIELDS:
+        one, other = comparable(name, strict[name]), comparable(name, lenient[name])
+        findings.append(
+            F.struct(
+                one.isNotNull().alias("strict"),
+                other.isNotNull().alias("lenient"),
+                (one != other).alias("differ"),
+            ).alias(name)
+        )
+    month = utc_month("ingested_time").alias("month")
+    documents = once(readable(bronze).select("submission_id", month, *findings))
+    return (
+        documents.unpivot("month", list(CLAIM_FIELDS), "field", "found")
+        .groupBy("month", "field")
+        .agg(
+            F.count("*").alias("documents"),
+            F.count_if("found.strict").alias("strict_found"),
+            F.count_if("found.lenient").alias("lenient_found"),
+            F.count_if("found.differ").alias("conflicts"),
+        )
+    )
+
+
+def label_census(bronze: DataFrame) -> DataFrame:
+    """Every label that starts a line, and how many of its documents the strict profile misreads."""
+    documents = parse_claims(bronze).select(
+        "submission_id",
+        "ingested_time",
+        (F.size("missing_fields") > 0).alias("is_incomplete"),
+        F.regexp_extract_all("raw_text", F.lit(_LABEL)).alias("labels"),
+    )
+    lines = once(documents).withColumn("label", F.explode("labels"))
+    uses = lines.groupBy(
+        "submission_id", "ingested_time", "is_incomplete", F.lower(squeeze("label")).alias("label")
+    ).count()
+    return uses.groupBy("label").agg(
+        F.sum("count").alias("occurrences"),
+        F.count("*").alias("documents"),
+        F.count_if("is_incomplete").alias("incomplete_documents"),
+        F.min("ingested_time").alias("first_seen"),
+    )

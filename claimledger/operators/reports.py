@@ -1,0 +1,190 @@
+"""Reports over strict verdicts, fresh from `reconcile.judge` or read from the Gold table."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from claimledger.functions.text import all_labels, empty_to_null, fill, or_else, strip
+from claimledger.functions.times import iso_or_slash_date, utc_day, utc_month
+from claimledger.operators.reconcile import policy_lookup
+from claimledger.profiles import APPROVED, COVERAGE_EXCEEDED, REJECTED
+from claimledger.scale.ordered import number_rows
+from claimledger.session import pin
+
+AUDIT_COLUMNS = (
+    "surrogate_key",
+    "reference_no",
+    "claimant_name",
+    "policyholder_db",
+    "claim_amount",
+    "coverage_limit_db",
+    "claim_status",
+    "rejection_reason",
+    "is_duplicate",
+    "path",
+)
+
+
+def _policy_type() -> Column:
+    return or_else("policy_type_db", "Unknown").alias("policy_type")
+
+
+def _month() -> Column:
+    return utc_month("ingested_time").alias("month")
+
+
+def status_counts(verdicts: DataFrame) -> DataFrame:
+    return verdicts.groupBy("claim_status").count()
+
+
+def audit_listing(verdicts: DataFrame) -> DataFrame:
+    """Every claim beside its policy and verdict, with its `position` from newest to oldest."""
+    age = ("ingested_time", "path", "submission_id")
+    listed = verdicts.select(*dict.fromkeys(AUDIT_COLUMNS + age))
+    numbered = number_rows(listed, [F.desc(name) for name in age], "position")
+    return numbered.select("position", *AUDIT_COLUMNS)
+
+
+def with_quiet_days(daily: DataFrame) -> DataFrame:
+    """Give a table with one row per `day` a row of nulls for each day it skips.
+
+    Such a table is as long as the calendar, whatever the volume, so one window may hold it.
+    """
+    day = F.col("day")
+    until = F.coalesce(F.date_sub(F.lead(day).over(Window.orderBy(day)), 1), day)
+    spans = daily.withColumn("_until", until).withColumn("_day", F.explode(F.sequence(day, "_until")))
+    figures = [F.when(F.col("_day") == day, F.col(n)).alias(n) for n in daily.columns if n != "day"]
+    return spans.select(F.col("_day").alias("day"), *figures)
+
+
+def rollup(verdicts: DataFrame) -> DataFrame:
+    """Counts and amounts by policy type, month and status, with every subtotal marked 'ALL'."""
+    dimensions = ("policy_type", "month", "claim_status")
+    reference = empty_to_null("reference_no").alias("reference_no")
+    # Reduced per policy first, so that the cube multiplies totals and not single claims.
+    per_policy = verdicts.groupBy(_policy_type(), _month(), "claim_status", reference).agg(
+        F.count("*").alias("claims"),
+        F.count("claim_amount").alias("amounts"),
+        F.sum("claim_amount").alias("amount"),
+    )
+    cube = per_policy.cube(*dimensions).agg(
+        F.grouping_id().cast("int").alias("level"),
+        F.sum("claims").alias("claims"),
+        F.count_distinct("reference_no").alias("policies"),
+        F.sum("amount").alias("total_amount"),
+        F.try_divide(F.sum("amount"), F.sum("amounts")).alias("mean_amount"),
+    )
+    return cube.fillna("ALL", dimensions).select("level", *cube.drop("level").columns)
+
+
+def daily_trend(verdicts: DataFrame) -> DataFrame:
+    """The headline numbers of every day, with the approval rate of the week that ends on it."""
+    status = F.col("claim_status")
+    daily = verdicts.groupBy(utc_day("ingested_time").alias("day")).agg(
+        F.count("*").alias("claims"),
+        F.count_if(status == APPROVED).alias("approved"),
+        F.count_if(status.startswith(REJECTED)).alias("rejected"),
+        F.count_if("is_duplicate").alias("duplicates"),
+    )
+    to_date = Window.orderBy("day")
+    week = to_date.rowsBetween(-6, 0)
+    rate = F.try_divide(F.sum("approved").over(week), F.sum("claims").over(week))
+    calendar = with_quiet_days(daily).fillna(0)
+    return calendar.withColumns(
+        {"approval_rate_7d": rate, "claims_to_date": F.sum("claims").over(to_date)}
+    )
+
+
+def exposure(current_verdicts: DataFrame, policies: DataFrame) -> DataFrame:
+    """Per policy, what is approved and what is held, from verdicts with overrides applied."""
+    approved, amount = F.col("claim_status") == APPROVED, F.col("claim_amount")
+    totals = {
+        "claims": F.count("*"),
+        "approved_claims": F.count_if(approved),
+        "approved_amount": F.sum(F.when(approved, amount)),
+        "held_amount": F.sum(F.when(F.col("is_quarantined"), amount)),
+    }
+    per_policy = current_verdicts.groupBy("reference_no").agg(
+        *[total.alias(name) for name, total in totals.items()],
+        F.max("ingested_time").alias("last_claim_time"),
+    )
+    limit = F.col("coverage_limit_db")
+    joined = policy_lookup(policies).join(per_policy, "reference_no", "left")
+    return joined.fillna(0, list(totals)).select(
+        "reference_no",
+        F.col("policyholder_db").alias("policyholder"),
+        limit.alias("coverage_limit"),
+        *totals,
+        F.when(limit > 0, F.col("approved_amount") / limit).alias("limit_ratio"),
+        "last_claim_time",
+    )
+
+
+def largest_overruns(verdicts: DataFrame, places: int = 10) -> DataFrame:
+    """The claims furthest over their limit, per policy type and month.
+
+    Spark applies the filter on the rank inside each task first, so at most `places` rows per
+    task and group are shuffled.
+    """
+    overruns = verdicts.where(F.col("claim_status") == COVERAGE_EXCEEDED)
+    ranking = Window.partitionBy("policy_type", "month")
+    place = F.row_number().over(ranking.orderBy(F.desc("amount_difference"), "submission_id"))
+    ranked = overruns.select("*", _policy_type(), _month()).select(
+        "policy_type",
+        "month",
+        place.alias("place"),
+        "submission_id",
+        "reference_no",
+        "claim_amount",
+        F.col("coverage_limit_db").alias("coverage_limit"),
+        "amount_difference",
+    )
+    return ranked.where(F.col("place") <= places)
+
+
+def approval_warnings(verdicts: DataFrame) -> DataFrame:
+    """Approvals that rest on a missing value, or whose date of loss is implausible."""
+    loss_date = F.col("loss_date")
+    warnings = {
+        "NO_AMOUNT": or_else("claim_amount", 0.0) == 0,
+        "NO_LIMIT": F.col("coverage_limit_db").isNull(),
+        "NO_STATUS": F.col("policy_status_db").isNull(),
+        "NO_DATE": loss_date.isNull(),
+        "FUTURE_DATE": loss_date > utc_day("ingested_time"),
+        "BEFORE_COVER": loss_date < F.col("effective_date_db"),
+    }
+    return (
+        verdicts.where(F.col("claim_status") == APPROVED)
+        .withColumn("loss_date", iso_or_slash_date(strip("claim_date")))
+        .select("submission_id", "reference_no", loss_date, all_labels(warnings).alias("warnings"))
+        .where(F.size("warnings") > 0)
+    )
+
+
+def stratified_sample(verdicts: DataFrame, one_in: int = 50, seed: str = "audit") -> DataFrame:
+    """Draw exactly one in `one_in` claims, rounded up, from every status and month.
+
+    Those with the smallest hash are drawn, so reruns agree. Counting the hashes by their first
+    digits tells which of these buckets reach the sample; only they are ranked, each by itself.
+    """
+    stratum, bucket = ["claim_status", "month"], ["claim_status", "month", "bucket"]
+    lot = F.sha2(fill("{seed}:{id}", seed=F.lit(seed), id=F.col("submission_id").cast("string")), 256)
+    lots = pin(verdicts.select("submission_id", "claim_status", _month(), lot.alias("lot")))
+    lots = lots.withColumn("bucket", F.substring("lot", 1, 4))
+
+    whole = Window.partitionBy(*stratum)
+    ahead = F.sum("count").over(whole.orderBy("bucket")) - F.col("count")
+    reached = (
+        lots.groupBy(*bucket)
+        .count()
+        .select(*bucket, ahead.alias("ahead"), F.sum("count").over(whole).alias("stratum_size"))
+        .withColumn("quota", F.ceil(F.col("stratum_size") / one_in))
+        .where(F.col("ahead") < F.col("quota"))
+    )
+    rank = F.col("ahead") + F.row_number().over(Window.partitionBy(*bucket).orderBy("lot"))
+    weight = F.col("stratum_size") / F.col("quota")
+    return (
+        lots.join(reached, bucket)
+        .withColumn("rank", rank)
+        .where(F.col("rank") <= F.col("quota"))
+        .select("submission_id", *stratum, "stratum_size", weight.alias("weight"))
+    )

@@ -1,0 +1,124 @@
+"""Answers from small summaries, for when an exact one would shuffle the whole table."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from claimledger.functions.text import canonical, empty_to_null, or_else
+from claimledger.functions.times import utc_month
+from claimledger.operators.policies import by_key, policy_key
+from claimledger.scale.keyed import skew_safe_join
+from claimledger.sources import storage
+
+# 2**14 registers: 8 KB per sketch and a standard error below 1%.
+HLL_PRECISION = 14
+_COUNTED = {"claimants": "claimant_name", "policies": "reference_no"}
+
+# A Bloom filter with 6 of 64 bits per key and 4 keys per word is wrong about 0.4% of the time.
+KEYS_PER_WORD = 4
+BITS_PER_KEY = 6
+
+
+def store_monthly_sketches(claims: DataFrame, folder: str) -> DataFrame:
+    """Append a HyperLogLog of names and of references per month, and return all that are stored.
+
+    Sketches merge without counting twice, so loads may overlap or be repeated.
+    """
+    sketches = claims.groupBy(utc_month("ingested_time").alias("month")).agg(
+        *[
+            F.hll_sketch_agg(empty_to_null(canonical(column)), HLL_PRECISION).alias(name)
+            for name, column in _COUNTED.items()
+        ]
+    )
+    sketches.write.mode("append").parquet(folder)
+    return claims.sparkSession.read.schema(sketches.schema).parquet(folder)
+
+
+def distincts_by_month(sketches: DataFrame) -> DataFrame:
+    """Estimated distinct claimants and policies in each month and up to it, from sketches alone."""
+    monthly = sketches.groupBy("month").agg(*[F.hll_union_agg(name).alias(name) for name in _COUNTED])
+    to_date = Window.orderBy("month")
+    return monthly.select(
+        "month",
+        *[F.hll_sketch_estimate(name).alias(name) for name in _COUNTED],
+        *[
+            F.hll_sketch_estimate(F.hll_union_agg(name).over(to_date)).alias(f"{name}_to_date")
+            for name in _COUNTED
+        ],
+    )
+
+
+def amount_quantiles(
+    claims: DataFrame,
+    policies: DataFrame,
+    percents: Sequence[int] = (25, 50, 75, 90, 99),
+    accuracy: int = 2000,
+) -> DataFrame:
+    """Percentiles of the amount per policy type, off by at most 1/`accuracy` of the claims in rank."""
+    priced = claims.select("submission_id", policy_key().alias("reference_no"), "claim_amount")
+    types = by_key(policies).select("reference_no", "policy_type")
+    typed = skew_safe_join(priced.dropna().distinct(), types, ["reference_no"])
+    amounts = F.percentile_approx("claim_amount", [percent / 100 for percent in percents], accuracy)
+    by_percent = F.map_from_arrays(F.lit(list(percents)), "amounts")
+    return (
+        typed.groupBy(or_else(empty_to_null("policy_type"), "Unknown").alias("policy_type"))
+        .agg(F.count("*").alias("claims"), amounts.alias("amounts"))
+        .select("policy_type", "claims", F.explode(by_percent).alias("percent", "amount"))
+        .select("policy_type", "percent", "claims", "amount")
+    )
+
+
+def busiest_references(claims: DataFrame, share: float = 0.0035) -> DataFrame:
+    """The references with at least `share` of all rows, in two scans and without a large shuffle.
+
+    A frequent-items summary names a few suspects, which include all of them; only those are counted.
+    """
+    traffic = claims.select(policy_key().alias("reference_no")).where(F.col("reference_no") != "")
+    # The summary holds at most 1/support references, which bounds the broadcast and the window.
+    summary = traffic.freqItems(["reference_no"], support=share / 2)
+    suspects = summary.select(F.explode("reference_no_freqItems").alias("suspect"))
+    counts = (
+        traffic.join(F.broadcast(suspects), F.col("reference_no") == F.col("suspect"), "left")
+        .groupBy(F.col("suspect").alias("reference_no"))
+        .agg(F.count("*").alias("estimated_rows"))
+        .withColumn("total_rows", F.sum("estimated_rows").over(Window.partitionBy()))
+    )
+    return counts.dropna().where(F.col("estimated_rows") >= share * F.col("total_rows"))
+
+
+def _filter_slot(words: int) -> dict[str, Column]:
+    """The word of the Bloom filter that stands for `surrogate_key`, and its bits in that word."""
+    digest = F.xxhash64("surrogate_key", F.lit("bits"))
+    mask = F.lit(0).cast("bigint")
+    for probe in range(BITS_PER_KEY):
+        bit = F.shiftrightunsigned(digest, 6 * probe).bitwiseAND(63).cast("int")
+        mask = mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
+    return {"word": F.pmod(F.xxhash64("surrogate_key"), F.lit(words)), "mask": mask}
+
+
+def store_key_filter(history: DataFrame, folder: str) -> None:
+    """Store a Bloom filter of the keys in `history`, at about three bytes per key.
+
+    It is a table of 64-bit words, built by an aggregate and probed by a join, so it can outgrow
+    any one machine.
+    """
+    words = history.count() // KEYS_PER_WORD + 1
+    slots = history.withColumns(_filter_slot(words))
+    table = slots.groupBy("word").agg(F.bit_or("mask").alias("bits")).sortWithinPartitions("word")
+    table = table.withColumn("words", F.lit(words).cast("bigint"))
+    storage.replace(history.sparkSession, folder, table.write.option("compression", "zstd").parquet)
+
+
+def read_key_filter(spark: SparkSession, folder: str) -> DataFrame:
+    schema = "word bigint, bits bigint, words bigint"
+    return spark.read.schema(schema).parquet(storage.current_version(spark, folder))
+
+
+def screen(claims: DataFrame, key_filter: DataFrame) -> DataFrame:
+    """Add `maybe_seen` to keyed claims. Where it is false, the key is certainly new."""
+    any_word = key_filter.select("words").first()
+    slots = claims.withColumns(_filter_slot(any_word["words"] if any_word else 1))
+    probed = skew_safe_join(slots, key_filter.select("word", "bits"), ["word"])
+    hit = F.col("bits").bitwiseAND(F.col("mask")).eqNullSafe(F.col("mask"))
+    return probed.select(*claims.columns, (F.col("has_key") & hit).alias("maybe_seen"))

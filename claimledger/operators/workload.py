@@ -1,0 +1,68 @@
+"""How fast auditors decide, and how much is waiting for them."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from claimledger.functions.text import or_else
+from claimledger.functions.times import hours_between, utc_day
+from claimledger.operators.overrides import DEFAULT_AUDITOR, decided_status, latest_decisions
+from claimledger.operators.reports import with_quiet_days
+from claimledger.profiles import APPROVED, REJECTED
+from claimledger.scale.keyed import once, skew_safe_join
+from claimledger.scale.quantiles import exact_quantiles
+from claimledger.schemas import ARRIVAL_ORDER
+from claimledger.session import pin
+
+
+def turnaround(decisions: DataFrame, claims: DataFrame) -> DataFrame:
+    """Per auditor: decisions on `claims` by outcome, and the hours from arrival to decision."""
+    finals = latest_decisions(decisions.select("submission_id", "audited_time", "decision_id"))
+    finals = finals.select("submission_id", F.col("decision_id").alias("final_id"))
+    cases = claims.select(*ARRIVAL_ORDER).distinct().join(finals, "submission_id")
+    decided = pin(
+        skew_safe_join(once(decisions, "decision_id"), cases, ["submission_id"], "inner").select(
+            or_else("audited_by", DEFAULT_AUDITOR).alias("audited_by"),
+            decided_status().alias("status"),
+            (F.col("decision_id") != F.col("final_id")).alias("is_superseded"),
+            F.greatest(hours_between("ingested_time", "audited_time"), F.lit(0.0)).alias("wait"),
+        )
+    )
+    counts = decided.groupBy("audited_by").agg(
+        F.count("*").alias("decisions"),
+        F.count_if(F.col("status") == APPROVED).alias("approved"),
+        F.count_if(F.col("status") == REJECTED).alias("dismissed"),
+        F.count_if("is_superseded").alias("superseded"),
+    )
+    waits = exact_quantiles(decided, ["audited_by"], F.col("wait"), median_hours=0.5, p90_hours=0.9)
+    return counts.join(waits, "audited_by")
+
+
+def daily_backlog(flagged: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Per day: duplicates that entered review, got their first decision, and were still waiting."""
+    first_decisions = decisions.groupBy("submission_id").agg(F.min("audited_time").alias("decided"))
+    cases = flagged.where("is_duplicate").join(first_decisions, "submission_id", "left")
+    closing = F.when(F.col("decided").isNotNull(), F.greatest("decided", "ingested_time"))
+    days = F.array(utc_day("ingested_time"), utc_day(closing))
+    events = cases.select("ingested_time", "decided", F.posexplode(days).alias("event", "day"))
+    closes, opened_at = F.col("event") == 1, F.col("ingested_time")
+    daily = events.dropna(subset="day").groupBy("day").agg(
+        F.count_if(~closes).alias("opened"),
+        F.count_if(closes).alias("closed"),
+        F.min(F.when(closes, opened_at)).alias("oldest_closed"),
+        F.min(F.when(F.col("decided").isNull(), opened_at)).alias("oldest_undecided"),
+    )
+
+    # A case waits on a day if it closes later or never. As long as any case is waiting, the oldest
+    # of those has opened, so no case needs to be paired with each of its days.
+    to_date = Window.orderBy("day")
+    afterwards = Window.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    waiting = F.sum(F.col("opened") - F.col("closed")).over(to_date)
+    oldest = F.least(F.min("oldest_closed").over(afterwards), F.min("oldest_undecided").over(to_date))
+    calendar = with_quiet_days(daily).fillna(0)
+    return calendar.select(
+        "day",
+        "opened",
+        "closed",
+        waiting.alias("waiting"),
+        F.when(waiting > 0, oldest).alias("oldest_waiting"),
+    )
