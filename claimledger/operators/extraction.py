@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimledger.functions.text import base_name, fill, strip
+from claimledger.functions.text import base_name, strip
 from claimledger.functions.times import utc_stamp
 from claimledger.operators.fields import captured_fields
 from claimledger.profiles import LENIENT, Profile
@@ -88,13 +88,13 @@ def with_parsed_fields(extracted: DataFrame, profile: Profile = LENIENT) -> Data
     return readable.select("path", "pages", "raw_text", F.struct(*fields).alias("parsed_fields"))
 
 
-def file_submission() -> dict[str, Column]:
+def file_submission(folder: str = "") -> dict[str, Column]:
     """The identity and arrival time of a submission that came as a file.
 
     The identifier is made of time and path, so it never collides, is the same on every run, and
-    sorts in arrival order.
+    sorts in arrival order. Give the `folder` that `path` is relative to if there can be several.
     """
     return {
-        "submission_id": fill("{stamp}/{path}", stamp=utc_stamp("modification_time")),
+        "submission_id": F.concat(utc_stamp("modification_time"), F.lit(f"@{folder}"), "path"),
         "ingested_time": F.col("modification_time"),
     }

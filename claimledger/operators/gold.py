@@ -20,9 +20,10 @@ def not_yet_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
     The stored side is first cut down to the identifiers in question, so that for a small load it
     is scanned and not shuffled.
     """
-    wanted = rows.select("submission_id").distinct()
-    present = stored.select("submission_id").join(wanted, "submission_id", "left_semi")
-    return skew_safe_join(rows, present, ["submission_id"], "left_anti")
+    keyed = rows.withColumn("_id", F.col("submission_id").cast(stored.schema["submission_id"].dataType))
+    wanted = keyed.select("_id").distinct()
+    present = stored.select(F.col("submission_id").alias("_id")).join(wanted, "_id", "left_semi")
+    return skew_safe_join(keyed, present, ["_id"], "left_anti").drop("_id")
 
 
 def insert_verdicts(verdicts: DataFrame, table: str, writer: str, run_no: int) -> None:

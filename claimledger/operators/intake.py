@@ -1,4 +1,9 @@
-"""The claims desk's on-demand run: PDFs through all three layers, with a receipt for each."""
+"""The claims desk's on-demand run: PDFs through all three layers, with a receipt for each.
+
+Layers are JSON Lines, because a file per record does not scale. Each record still has the name
+that its own file would have, so `as_record_files` lets everything that reads the old store
+(dashboards, lineage, overrides, the archive) read this one too.
+"""
 
 from collections.abc import Sequence
 
@@ -8,38 +13,39 @@ from pyspark.sql import functions as F
 from claimledger.functions.text import base_name, fill
 from claimledger.functions.times import shifted, utc_stamp
 from claimledger.operators.extraction import Decoder, extract_text, file_submission
-from claimledger.operators.fields import readable, silver_records
+from claimledger.operators.fields import parse_claims, readable
 from claimledger.operators.gold import not_yet_stored
 from claimledger.operators.reconcile import judge
-from claimledger.operators.routing import REVIEW_PREFIX, transfer_files
+from claimledger.operators.record_store import FILE_PREFIXES, review_path
+from claimledger.operators.routing import transfer_files
 from claimledger.profiles import LENIENT
 from claimledger.scale.ordered import number_rows
 from claimledger.schemas import ARRIVAL_ORDER, BRONZE_RECORD, GOLD_RECORD, SILVER_RECORD
 from claimledger.session import pin, pin_as_table
-from claimledger.sources import documents, pdf
+from claimledger.sources import documents, pdf, storage
 from claimledger.sources.json_records import append_json, read_json
 
 FAILURE_PREFIX = "Bronze layer extraction failed: "
 
-_IDENTITY = {"submission_id": "string", "path": "string"}
+_IDENTITY = {"stamp": "string", "submission_id": "string", "path": "string"}
 LAYERS = {
     "bronze": {**_IDENTITY, **BRONZE_RECORD},
     "silver": {**_IDENTITY, **SILVER_RECORD, "is_duplicate": "boolean"},
-    "gold": {**_IDENTITY, **GOLD_RECORD, "reason_code": "string", "review_path": "string"},
+    "gold": {**_IDENTITY, **GOLD_RECORD, "reason_code": "string"},
 }
 
 
-def pointer(layer: str) -> Column:
-    """Where a submission's record of `layer` is: the layer's folder and the record's identifier."""
-    return fill(layer + "#{id}", id=F.col("submission_id").cast("string"))
+def record_name(layer: str) -> Column:
+    """The name of the record that the submission with this `stamp` has in `layer`."""
+    return fill(FILE_PREFIXES[layer] + "{stamp}.json")
 
 
 def with_sources(verdicts: DataFrame) -> DataFrame:
-    """Add what the desk's Gold records hold beyond a verdict: sources and the quarantine mark."""
+    """Add what the desk's records hold beyond a stamped verdict: sources and the quarantine mark."""
     return verdicts.withColumns(
         {
-            "bronze_source_file": pointer("bronze"),
-            "silver_source_file": pointer("silver"),
+            "bronze_source_file": record_name("bronze"),
+            "silver_source_file": record_name("silver"),
             "original_pdf_source": base_name("path"),
             "is_quarantined": F.col("is_duplicate"),
         }
@@ -51,6 +57,18 @@ def read_layer(spark: SparkSession, store: str, layer: str) -> DataFrame:
     return read_json(spark, f"{store}/{layer}", LAYERS[layer])
 
 
+def as_record_files(spark: SparkSession, store: str) -> DataFrame:
+    """All records of `store` as the table of `path` and `content` that `record_store` takes."""
+
+    def named(layer: str) -> DataFrame:
+        storage.make_folders(spark, f"{store}/{layer}")
+        lines = spark.read.text(f"{store}/{layer}").toDF("content")
+        stamped = lines.withColumn("stamp", F.regexp_extract("content", r'\A\{"stamp":"([\d_]+)"', 1))
+        return stamped.select(F.concat(F.lit(f"{layer}/"), record_name(layer)).alias("path"), "content")
+
+    return named("bronze").union(named("silver")).union(named("gold"))
+
+
 def process_claims(
     spark: SparkSession,
     source: str | Sequence[str],
@@ -71,42 +89,46 @@ def process_claims(
         folder = documents.common_folder(spark, source)
         files = documents.read_folder(spark, folder, only=source)
     listing = documents.with_sent_times(documents.taken(files).drop("content"), manifest)
-    listing = pin_as_table(listing.withColumns(file_submission()))
+    identity = file_submission(storage.qualified(spark, folder).rstrip("/") + "/")
+    listing = pin_as_table(listing.withColumns(identity))
+
+    def stored_for_listed(layer: str) -> DataFrame:
+        stored = read_layer(spark, store, layer).drop("path")
+        return stored.join(listing.select("submission_id", "path"), "submission_id")
 
-    unseen = not_yet_stored(listing, read_layer(spark, store, "gold"))
-    extracted = pin_as_table(extract_text(documents.fetch(unseen, folder), decode))
+    unseen = listing.join(stored_for_listed("gold"), "submission_id", "left_anti")
+    stamped = _with_stamps(unseen, stored_for_listed("bronze"))
+    extracted = pin_as_table(extract_text(documents.fetch(stamped, folder), decode))
+    storage.make_folders(spark, f"{store}/silver", f"{store}/review")
     if not readable(extracted).isEmpty():
         _store_records(readable(extracted), policies, store)
 
-    listed = listing.select("submission_id")
-    gold = pin(read_layer(spark, store, "gold").join(listed, "submission_id", "left_semi"))
-    copies = gold.where("is_quarantined").selectExpr("path AS src", "review_path AS dst")
+    gold = pin(stored_for_listed("gold"))
+    copies = gold.where("is_quarantined").select(
+        F.col("path").alias("src"), review_path(F.col("stamp")).alias("dst")
+    )
     transfer_files(copies, folder, store, f"{store}/journals/review", keep_source=True)
     return _receipts(gold, extracted)
 
 
+def _with_stamps(listing: DataFrame, bronze: DataFrame) -> DataFrame:
+    """Give each file a microsecond of its own, from now on, unless a crashed run has stamped it."""
+    numbered = number_rows(listing, ARRIVAL_ORDER, "turn")
+    fresh = utc_stamp(shifted(F.current_timestamp(), F.col("turn")))
+    known = numbered.join(bronze.select("submission_id", "stamp"), "submission_id", "left")
+    return known.withColumn("stamp", F.coalesce("stamp", fresh)).drop("turn")
+
+
 def _store_records(bronze: DataFrame, policies: DataFrame, store: str) -> None:
-    spark = bronze.sparkSession
-    stored = {layer: read_layer(spark, store, layer) for layer in LAYERS}
+    stored = {layer: read_layer(bronze.sparkSession, store, layer) for layer in LAYERS}
     # After a crash between layers Silver may hold these very claims, or copies of them. Neither
     # may count as history, or a claim would become its own duplicate.
     others = stored["silver"].join(bronze.select("submission_id"), "submission_id", "left_anti")
-    history = others.where(~F.col("is_duplicate"))
-    verdicts = judge(pin(silver_records(bronze, LENIENT)), policies, LENIENT, history)
-
-    # One microsecond each, in arrival order, gives every review copy a name of its own.
-    verdicts = number_rows(with_sources(verdicts), ARRIVAL_ORDER, "turn")
-    verdicts = verdicts.withColumn("processed_time", shifted("processed_time", F.col("turn")))
-    review_path = fill(
-        "review/" + REVIEW_PREFIX + "{stamp}_{original_pdf_source}",
-        stamp=utc_stamp("processed_time"),
-    )
-    records = {
-        "bronze": bronze.withColumn("filename", base_name("path")),
-        "silver": verdicts,
-        "gold": verdicts.withColumn("review_path", F.when(F.col("is_duplicate"), review_path)),
-    }
-    for layer, rows in records.items():
+    claims = pin(parse_claims(bronze, LENIENT).drop("raw_text"))
+    verdicts = pin(with_sources(judge(claims, policies, LENIENT, others.where(~F.col("is_duplicate")))))
+
+    named = bronze.withColumn("filename", base_name("path"))
+    for layer, rows in {"bronze": named, "silver": verdicts, "gold": verdicts}.items():
         append_json(not_yet_stored(rows.select(*LAYERS[layer]), stored[layer]), f"{store}/{layer}")
 
 
@@ -115,7 +137,7 @@ def _receipts(gold: DataFrame, extracted: DataFrame) -> DataFrame:
         "path",
         F.lit(True).alias("success"),
         F.lit(None).cast("string").alias("error"),
-        *[pointer(layer).alias(f"{layer}_file") for layer in LAYERS],
+        *[record_name(layer).alias(f"{layer}_file") for layer in LAYERS],
         "claim_status",
         "rejection_reason",
         F.col("is_quarantined").alias("is_duplicate"),

@@ -49,9 +49,13 @@ def awaits_review() -> Column:
     return or_else(F.col("claim_status").contains("DUPLICATE"), False)
 
 
-def review_path() -> Column:
+def gold_stamp() -> Column:
+    """The stamp in the `path` of a Gold record."""
+    return F.regexp_replace(base_name("path"), rf"\A{FILE_PREFIXES['gold']}|\.json\z", "")
+
+
+def review_path(stamp: Column) -> Column:
     """Where the review folder keeps the PDF of a Gold record, if it was flagged."""
-    stamp = F.regexp_replace(base_name("path"), rf"\A{FILE_PREFIXES['gold']}|\.json\z", "")
     source = or_else("original_pdf_source", "")
     return fill("review/" + REVIEW_PREFIX + "{stamp}_{source}", stamp=stamp, source=source)
 
@@ -107,7 +111,7 @@ def reconcile_review_folder(files: DataFrame, review_files: DataFrame) -> DataFr
     """Open records against the files in the review folder, with a `finding` for each of either."""
     stamped = files.where(F.col("path").startswith(f"gold/{FILE_PREFIXES['gold']}"))
     expected = records(stamped, "gold", "claim_status", "original_pdf_source").select(
-        review_path().alias("review_path"),
+        review_path(gold_stamp()).alias("review_path"),
         F.col("path").alias("gold_path"),
         awaits_review().alias("is_open"),
     )

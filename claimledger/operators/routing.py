@@ -65,14 +65,15 @@ def transfer_files(
 
         return transfer
 
-    done = read_or_empty(spark, journal, _JOURNAL).where(F.col("outcome") == success)
+    run_id = uuid.uuid4().hex
+    done_before = (F.col("outcome") == success) & (F.col("run_id") != run_id)
+    done = read_or_empty(spark, journal, _JOURNAL).where(done_before)
     wanted = manifest.groupBy(*pair).agg(F.min(F.struct(*order, "src")).alias("turn"))
     waiting = wanted.join(done, pair, "left_anti")
     firsts = first_per(waiting, ["dst"], ["turn"]).join(done, "dst", "left_anti")
     work = waiting.join(firsts.select(*pair, F.lit(True).alias("is_first")), pair, "left")
     work = work.select(*pair, "is_first").repartition(task_slots(spark), "src")
 
-    run_id = uuid.uuid4().hex
     outcomes = map_rows(work, start_task, work.columns, _RESULT, drop=["is_first"])
     signed = outcomes.withColumns({"run_id": F.lit(run_id), "run_time": F.current_timestamp()})
     signed.write.mode("append").parquet(journal)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimledger.operators.overrides import override_fields
-from claimledger.operators.record_store import awaits_review, layer_files, records, review_path
+from claimledger.operators.record_store import awaits_review, gold_stamp, layer_files, records, review_path
 from claimledger.scale.keyed import once
 from claimledger.scale.ordered import over_ordered_groups, position
 from claimledger.session import pin
@@ -36,7 +36,7 @@ def pair_decisions(files: DataFrame, decisions: DataFrame) -> DataFrame:
         "surrogate_key",
         F.col("processed_time").alias("time"),
         "path",
-        review_path().alias("review_path"),
+        review_path(gold_stamp()).alias("review_path"),
     )
     decided = _given_by_key(decisions).select(
         "surrogate_key", F.col("audited_time").alias("time"), "decision_id"
@@ -78,5 +78,5 @@ def apply_decisions(files: DataFrame, decisions: DataFrame, folder: str) -> None
     revised = paired.withColumn("content", with_members("content", override_fields()))
     revised.select(*applied.columns).write.mode("append").parquet(f"{folder}/revisions")
 
-    unmatched = pending.join(read_revisions(spark, folder), "decision_id", "left_anti")
+    unmatched = _given_by_key(decisions).join(read_revisions(spark, folder), "decision_id", "left_anti")
     storage.replace(spark, f"{folder}/unmatched", unmatched.write.parquet)

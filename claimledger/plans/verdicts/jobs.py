@@ -1,5 +1,8 @@
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from claimledger.functions.text import fill
+from claimledger.functions.times import utc_stamp
 from claimledger.operators import duplicates, rejudge
 from claimledger.operators.fields import silver_records, with_content_key
 from claimledger.operators.gold import append_claims, read_gold
@@ -55,7 +58,8 @@ def gold_reconcile_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     verdicts = judge(keyed_claims(spark, data_dir, LENIENT), policy_master(spark, data_dir), LENIENT)
     columns = {**SUBMISSION, **GOLD_RECORD, "reason_code": "string"}
     folder = scratch_folder(spark, "gold")
-    append_json(with_sources(verdicts).select(*columns), folder)
+    stamp = fill("{time}_{id}", time=utc_stamp("ingested_time"), id=F.col("submission_id").cast("string"))
+    append_json(with_sources(verdicts.withColumn("stamp", stamp)).select(*columns), folder)
     return read_json(spark, folder, columns).select(
         "submission_id",
         "surrogate_key",

@@ -34,6 +34,10 @@ def spread(scan: DataFrame) -> DataFrame:
 
 
 def read_or_empty(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """The Parquet rows in `folder` as of now. The folder is created if it is absent."""
+    """The Parquet rows in `folder` as of now. The folder is created if it is absent.
+
+    Do not let one plan depend on the difference between an earlier and a later reading: Spark
+    takes equal scans of one folder for the same, and may run only one of them.
+    """
     storage.make_folders(spark, folder)
     return spark.read.schema(schema).parquet(folder)

@@ -8,7 +8,7 @@ from claimledger.schemas import GOLD, ddl
 from claimledger.sources import storage
 from claimledger.sources.policy_csv import seed_policies
 
-_FOLDERS = ("raw", "review", "bronze", "silver", "gold", "policies", "journals", "checkpoints")
+_FOLDERS = ("raw", "review", "bronze", "silver", "gold", "policies", "decisions", "journals", "checkpoints")
 
 
 @dataclass(frozen=True)
@@ -21,6 +21,7 @@ class Workspace:
     silver: str
     gold: str
     policies: str
+    decisions: str
     journals: str
     checkpoints: str
     schema: str
