@@ -8,25 +8,27 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from claimledger.desk import Desk
-from claimledger.operators import overrides, policies, reports, routing
-from claimledger.operators.gold import read_gold
+from claimledger.operators import branches, overrides, policies, record_store, routing
+from claimledger.operators.gold import append_files, read_gold
 from claimledger.plans.catalog import all_jobs
 from claimledger.profiles import APPROVED, REJECTED
+from claimledger.reports import verdicts
 from claimledger.scale.ordered import number_rows
-from claimledger.schemas import INPUT_TABLES, POLICY, ddl
+from claimledger.schemas import BINARY_FILE, INPUT_TABLES, POLICY, ddl
 from claimledger.session import build_session
+from claimledger.sources.documents import read_text_folder
 from claimledger.sources.policy_csv import export_policies, read_policies
 from claimledger.sources.tables import read_or_empty
 from claimledger.streaming.layers import run_claims_stream
 from claimledger.workspace import Workspace
 
 GOLD_REPORTS = {
-    "summary": reports.status_counts,
-    "audit": lambda gold: reports.audit_listing(gold).orderBy("position"),
-    "rollup": reports.rollup,
-    "trend": reports.daily_trend,
-    "overruns": reports.largest_overruns,
-    "sample": reports.stratified_sample,
+    "summary": verdicts.status_counts,
+    "audit": lambda gold: verdicts.audit_listing(gold).orderBy("position"),
+    "rollup": verdicts.rollup,
+    "trend": verdicts.daily_trend,
+    "overruns": verdicts.largest_overruns,
+    "sample": verdicts.stratified_sample,
     "verdicts": lambda gold: gold,
 }
 DESK_VIEWS = ("kpis", "report", "claims", "queue", "lineage", "quarantined")
@@ -78,6 +80,27 @@ def _edit_policy(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return _policies(spark, args)
 
 
+def _import_policies(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Add the new policies in a folder of branch CSV files to the master."""
+    workspace, files = Workspace.under(args.root), read_text_folder(spark, args.folder)
+    master, report = read_policies(spark, workspace.policies), f"{workspace.journals}/refused-lists"
+    return branches.import_lists(files, master, workspace.policies, report)
+
+
+def _migrate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Carry the verdicts of an old store, with one JSON file per record, over into the Gold table."""
+    workspace, files = _workspace(spark, args), read_text_folder(spark, args.store)
+    moved = record_store.migrate(files, workspace.gold_table, f"{workspace.journals}/migration")
+    return verdicts.status_counts(moved)
+
+
+def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Judge an archive of PDFs, packed as a Parquet table, straight into the Gold table."""
+    workspace, files = _workspace(spark, args), spark.read.schema(ddl(BINARY_FILE)).parquet(args.archive)
+    append_files(files, read_policies(spark, workspace.policies), workspace.gold_table, args.run_no)
+    return verdicts.status_counts(_current_gold(spark, workspace))
+
+
 def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Stream the PDFs of the raw folder into the Gold table, by the strict profile."""
     workspace = _workspace(spark, args)
@@ -89,7 +112,7 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     finally:
         for query in queries:
             query.stop()
-    return reports.status_counts(_current_gold(spark, workspace))
+    return verdicts.status_counts(_current_gold(spark, workspace))
 
 
 def _quarantine(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -163,7 +186,12 @@ def _parser() -> argparse.ArgumentParser:
         edit.add_argument(name)
     edit.add_argument("coverage_limit", type=float)
     edit.add_argument("effective_date", type=date.fromisoformat, nargs="?")
+    command(_import_policies, "WORKSPACE").add_argument("folder")
 
+    command(_migrate, "WORKSPACE").add_argument("store")
+    load = command(_load, "WORKSPACE")
+    load.add_argument("archive")
+    load.add_argument("--run-no", type=int, default=1, help="the number to sign the new rows with")
     watch = command(_watch, "WORKSPACE")
     watch.add_argument("--every", help="keep running at this interval, like '1 minute'")
     watch.add_argument("--files-per-batch", type=int)
@@ -175,7 +203,8 @@ def _parser() -> argparse.ArgumentParser:
     add_decision(command(_decide, "STORE"), "surrogate_key")
     command(_dashboard, "STORE").add_argument("view", choices=DESK_VIEWS)
 
-    command(_run, "DATA_DIR").add_argument("job", choices=all_jobs(), metavar="JOB", help="one of: %(choices)s")
+    run_job = command(_run, "DATA_DIR")
+    run_job.add_argument("job", choices=all_jobs(), metavar="JOB", help="one of: %(choices)s")
     return parser
 
 

@@ -5,7 +5,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimledger.operators import dashboard, intake, record_store, routing, stored_overrides
+from claimledger.operators import intake, record_store, routing, stored_overrides
+from claimledger.reports import dashboard
 from claimledger.sources import storage
 from claimledger.sources.documents import read_folder
 from claimledger.sources.policy_csv import read_policies

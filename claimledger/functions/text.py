@@ -41,10 +41,11 @@ def is_blank(text: Column | str) -> Column:
 def title_case(text: Column | str) -> Column:
     """Capitalise every run of letters: "d'orlax-vey" becomes "D'Orlax-Vey".
 
-    `initcap` only starts words at spaces, so each non-letter is lent one for the call.
+    `initcap` only starts words at spaces, so where there are other non-letters each is lent one.
     """
     spaced = F.regexp_replace(text, r"(\P{L})", "$1 ")
-    return F.regexp_replace(F.initcap(spaced), r"(\P{L}) ", "$1")
+    by_runs = F.regexp_replace(F.initcap(spaced), r"(\P{L}) ", "$1")
+    return F.when(F.rlike(text, F.lit("[^A-Za-z ]")), by_runs).otherwise(F.initcap(text))
 
 
 def fold_accents(text: Column | str) -> Column:

@@ -12,7 +12,7 @@ from claimledger.scale.keyed import once, skew_safe_join
 from claimledger.scale.near import one_edit_pairs
 from claimledger.scale.ordered import over_ordered_groups, running_sum
 from claimledger.scale.quantiles import exact_quantiles
-from claimledger.session import pin
+from claimledger.session import pin, pin_as_table
 
 # Scales a median absolute deviation to the standard deviation of a normal distribution.
 MAD_TO_SIGMA = 0.6745
@@ -64,19 +64,22 @@ def split_losses(verdicts: DataFrame, window_hours: int = 168) -> DataFrame:
 
 
 def unusual_amounts(verdicts: DataFrame, threshold: float = 3.5) -> DataFrame:
-    """Original claims whose log amount is far from their policy type's median, in robust z-scores."""
+    """Original claims whose log amount is far from their policy type's median, in robust z-scores.
+
+    Both medians come from a tally of the distinct amounts, so the claims themselves are never sorted.
+    """
     key, log_amount = ["policy_type"], F.ln("claim_amount")
     priced = verdicts.where(~F.col("is_duplicate") & (F.col("claim_amount") > 0))
     priced = priced.select("submission_id", F.col("policy_type_db").alias(*key), "claim_amount")
     priced = pin(priced.dropna(subset=key))
 
-    medians = pin(exact_quantiles(priced, key, log_amount, median=0.5))
-    centred = skew_safe_join(priced, medians, key, "inner")
-    deviation = log_amount - F.col("median")
-    spreads = exact_quantiles(centred, key, F.abs(deviation), spread=0.5)
+    tally, deviation = priced.groupBy(*key, "claim_amount").count(), log_amount - F.col("median")
+    centred = skew_safe_join(tally, exact_quantiles(tally, key, log_amount, "count", median=0.5), key)
+    # Written out so that Spark knows its size, and does not shuffle the claims if it is small.
+    usual = pin_as_table(exact_quantiles(centred, [*key, "median"], F.abs(deviation), "count", spread=0.5))
     score = F.try_divide(MAD_TO_SIGMA * deviation, "spread")
     return (
-        skew_safe_join(centred, spreads, key, "inner")
+        skew_safe_join(priced, usual, key, "inner")
         .select(*priced.columns, F.exp("median").alias("typical_amount"), score.alias("score"))
         .where(F.abs("score") > threshold)
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimledger.functions.text import canonical
+from claimledger.functions.text import canonical, fill, or_else
 from claimledger.operators.policies import policy_key
 from claimledger.profiles import REJECTED
 from claimledger.scale.components import connected_components
@@ -54,9 +54,6 @@ def spread_risk(
 ) -> DataFrame:
     """A personalised PageRank of claimants and policies, started at those with a dismissed claim."""
 
-    def node(kind: str, column: str) -> Column:
-        return F.struct(F.col(column).alias("node"), F.lit(kind).alias("node_type"))
-
     def arc(source: Column, target: Column, dismissed: Column) -> Column:
         return F.struct(source.alias("source"), target.alias("target"), dismissed.alias("dismissed"))
 
@@ -67,7 +64,8 @@ def spread_risk(
         .groupBy("claimant", "reference_no")
         .agg((F.count("count") > 0).alias("dismissed"))
     )
-    claimant, policy = node("claimant", "claimant"), node("policy", "reference_no")
+    # A node is its text and one last letter for its kind, which sorts and hashes faster than a struct.
+    claimant, policy = fill("{claimant}c"), fill("{reference_no}p")
     both_ways = F.array(arc(claimant, policy, F.col("dismissed")), arc(policy, claimant, F.lit(False)))
     arcs = edges.select(F.inline(both_ways))
     nodes = pin_as_table(
@@ -86,5 +84,7 @@ def spread_risk(
         if step % _STEPS_BETWEEN_PINS == 0:
             scores = pin(scores)
     return nodes.join(scores, "source", "left").select(
-        "source.node_type", "source.node", F.coalesce("score", F.lit(0.0)).alias("score")
+        F.when(F.col("source").endswith("c"), "claimant").otherwise("policy").alias("node_type"),
+        F.left("source", F.length("source") - 1).alias("node"),
+        or_else("score", 0.0).alias("score"),
     )

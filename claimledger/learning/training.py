@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from claimledger.functions.text import first_label, or_else
 from claimledger.scale.ordered import number_rows
-from claimledger.schemas import ARRIVAL_ORDER
 from claimledger.session import pin
 from claimledger.sources import storage
 
@@ -22,12 +21,13 @@ def split_by_time(examples: DataFrame, labelled: Column, one_in: int = 5) -> Dat
     Testing on the latest rows shows how a model does on claims that come after it was fitted.
     """
     examples = pin(examples)
-    arrivals = examples.where(labelled).select(*ARRIVAL_ORDER)
-    held_out = arrivals.count() // one_in
-    aged = number_rows(arrivals, [F.desc(name) for name in ARRIVAL_ORDER], "age")
-    arrival = F.struct(*ARRIVAL_ORDER)
-    first_tested = pin(aged.where(F.col("age") == held_out).select(arrival.alias("first"))).scalar()
-    splits = {"test": labelled & (arrival >= first_tested), "train": labelled}
+    time, number = F.unix_micros("ingested_time"), F.col("submission_id")
+    arrivals = examples.where(labelled).select(time.alias("time"), number)
+    aged = number_rows(arrivals, [F.desc("time"), number.desc()], "age")
+    is_late = F.lit(False)
+    if cut := aged.where(F.col("age") == arrivals.count() // one_in).first():
+        is_late = (time > cut.time) | ((time == cut.time) & (number >= cut.submission_id))
+    splits = {"test": labelled & is_late, "train": labelled}
     return examples.withColumn("split", first_label(splits, otherwise="open"))
 
 

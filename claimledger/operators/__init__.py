@@ -1 +1 @@
-"""The claims logic, as functions from DataFrames to DataFrames."""
+"""The steps of a claim's way from PDF to verdict and review, as functions on DataFrames."""

@@ -1,9 +1,10 @@
 """Resubmissions: the first submission of a content key is the original, and the rest are flagged.
 
-All functions take keyed claims (see `fields.with_content_key`), in which a row may be repeated.
+Arguments named `claims` are keyed claims (see `fields.with_content_key`), in which a row may be
+repeated. In `submissions`, each occurs once.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimledger.scale.keyed import first_per, once, skew_safe_join
@@ -11,20 +12,33 @@ from claimledger.scale.ordered import first_value, group_size, over_ordered_grou
 from claimledger.schemas import ARRIVAL_ORDER
 
 
+def key_bytes() -> Column:
+    """`surrogate_key` in the form to shuffle and remember it in, which is half as long."""
+    return F.unhex("surrogate_key").alias("key_bytes")
+
+
+def earliest_submission() -> Column:
+    """The aggregate that names a group's first submission."""
+    return F.min(F.struct(*ARRIVAL_ORDER))["submission_id"].alias("submission_id")
+
+
 def flag_duplicates(claims: DataFrame, history: DataFrame | None = None) -> DataFrame:
     """Each submission once, with `is_duplicate`: an earlier one, or `history`, has its key.
 
     The keys are reduced to their first submission inside each task, and those are joined back by
     `submission_id`. So a claim that was sent a billion times is no heavier than any other.
     """
-    first = F.min(F.struct(*ARRIVAL_ORDER))["submission_id"]
-    firsts = claims.groupBy("surrogate_key").agg(first.alias("submission_id"))
+    firsts = claims.groupBy(key_bytes()).agg(earliest_submission())
     if history is not None:
-        firsts = firsts.join(_known_keys(history, claims), "surrogate_key", "left_anti")
+        firsts = firsts.join(_known_keys(history, claims).select(key_bytes()), "key_bytes", "left_anti")
+    return flag_all_but(once(claims), firsts)
+
+
+def flag_all_but(submissions: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Add `is_duplicate`: the submission has a key, and `firsts` does not list it."""
     marks = firsts.select("submission_id", F.lit(True).alias("_is_first"))
-    marked = once(claims).join(marks, "submission_id", "left")
-    is_duplicate = F.col("has_key") & F.col("_is_first").isNull()
-    return marked.withColumn("is_duplicate", is_duplicate).drop("_is_first")
+    marked = submissions.join(marks, "submission_id", "left")
+    return marked.withColumn("is_duplicate", F.col("has_key") & F.col("_is_first").isNull()).drop("_is_first")
 
 
 def flag_known(claims: DataFrame, history: DataFrame) -> DataFrame:
@@ -41,10 +55,10 @@ def _known_keys(history: DataFrame, claims: DataFrame) -> DataFrame:
     return skew_safe_join(keys, wanted, ["surrogate_key"], "left_semi").distinct()
 
 
-def _copy_group():
+def _copy_group() -> Column:
     """What copies share. A submission without a key is a group of its own."""
-    own = F.concat(F.lit("#"), F.col("submission_id").cast("string"))
-    return F.when(F.col("has_key"), F.col("surrogate_key")).otherwise(own).alias("_copy_group")
+    own = F.col("submission_id").cast("string").cast("binary")
+    return F.when(F.col("has_key"), key_bytes()).otherwise(own).alias("_copy_group")
 
 
 def originals(claims: DataFrame, *columns: str) -> DataFrame:
@@ -67,10 +81,12 @@ def number_copies(claims: DataFrame) -> DataFrame:
 
 
 def copy_register(submissions: DataFrame) -> DataFrame:
-    """One row per claim that was sent more than once. Takes each submission once; it streams."""
+    """One row per claim that was sent more than once. It streams."""
     first = F.min(F.struct(*ARRIVAL_ORDER, "reference_no", "claim_amount"))
-    groups = submissions.where("has_key").groupBy("surrogate_key").agg(
-        F.count("*").alias("copies"), first.alias("first"), F.max("ingested_time").alias("last_time")
+    groups = (
+        submissions.where("has_key")
+        .groupBy("surrogate_key")
+        .agg(F.count("*").alias("copies"), first.alias("first"), F.max("ingested_time").alias("last_time"))
     )
     return groups.where(F.col("copies") > 1).select(
         "surrogate_key",

@@ -41,9 +41,12 @@ def captured_fields(text: Column, profile: Profile) -> dict[str, Column]:
 def with_content_key(claims: DataFrame, profile: Profile = STRICT) -> DataFrame:
     """Clean the five fields and add `key_text`, `surrogate_key`, `has_key` and `missing_fields`.
 
-    Two submissions with the same `surrogate_key` are the same claim. The reason is not part of the
-    key. `has_key` is false where all four parts are empty: blank forms are not copies of each other.
+    Two submissions with the same `surrogate_key` are the same claim. `has_key` is false where all
+    four parts are empty: blank forms are not copies of each other. The reason is not part of the
+    key, so a job that does not need that column may leave it out.
     """
+    if "claim_reason" not in claims.columns:
+        claims = claims.withColumn("claim_reason", F.lit(None).cast("string"))
     parts = profile.key_parts()
     missing = {
         name: F.col(name).isNull() if kind == "double" else or_else(name, "") == ""

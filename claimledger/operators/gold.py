@@ -1,11 +1,23 @@
-"""The stored Gold table, which only ever grows by one row per submission."""
+"""The stored Gold table, which only ever grows by one row per submission.
 
-from pyspark.sql import Column, DataFrame, SparkSession
+Whatever is stored counts as earlier than what is being loaded, whatever the times. One job at a
+time may append to a table.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimledger.operators.duplicates import flag_known
+from claimledger.operators.extraction import Decoder, extract_text, file_submission
+from claimledger.operators.fields import silver_records
 from claimledger.operators.reconcile import judge
 from claimledger.scale.keyed import skew_safe_join
-from claimledger.schemas import GOLD
+from claimledger.schemas import CLAIM_FIELDS, GOLD, SUBMISSION
+from claimledger.session import pin, pin_as_table
+from claimledger.sources import pdf
+
+# What Gold needs to know of a keyed claim.
+CLAIM_COLUMNS = (*SUBMISSION, *CLAIM_FIELDS, "surrogate_key", "has_key")
 
 
 def read_gold(spark: SparkSession, table: str) -> DataFrame:
@@ -14,6 +26,12 @@ def read_gold(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table)
 
 
+def insert_verdicts(verdicts: DataFrame, table: str, writer: str, run_no: int) -> None:
+    """Append `verdicts` as they are, signed with the job and the run that gave them."""
+    signed = verdicts.withColumns({"writer": F.lit(writer), "run_no": F.lit(run_no)})
+    signed.select(*GOLD).write.insertInto(table)
+
+
 def not_yet_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """The `rows` whose `submission_id` is not in `stored`.
 
@@ -26,36 +44,38 @@ def not_yet_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
     return skew_safe_join(keyed, present, ["_id"], "left_anti").drop("_id")
 
 
-def insert_verdicts(verdicts: DataFrame, table: str, writer: str, run_no: int) -> None:
-    signed = verdicts.withColumns({"writer": F.lit(writer), "run_no": F.lit(run_no)})
-    signed.select(*GOLD).write.insertInto(table)
+def _history(stored: DataFrame) -> DataFrame:
+    """The stored keys, without those of copies: after a broken commit one could flag its own original."""
+    return stored.where(~F.col("reason_code").eqNullSafe("DUPLICATE")).select("surrogate_key")
 
 
-def append_claims(
-    claims: DataFrame,
-    policies: DataFrame,
-    table: str,
-    run_no: int,
-    writer: str = "batch",
-    known_keys: DataFrame | None = None,
-    consult: Column | None = None,
-) -> None:
+def append_claims(claims: DataFrame, policies: DataFrame, table: str, run_no: int) -> None:
     """Judge the keyed `claims` that Gold does not have yet, and append their verdicts.
 
-    What is stored always counts as earlier, whatever the times. `claims` is read several times,
-    so pin it if it is costly to compute. A caller that keeps its own memory passes the keys it
-    knows and narrows, with `consult`, the Gold rows that still need to be read.
-
-    A run can be repeated after a crash at any point, even in the middle of its commit: stored
-    submissions are skipped, and stored copies are left out of the history so that they cannot flag
-    their own original. One job at a time may append to a table.
+    A run can be repeated after a crash at any point, even in the middle of its commit. `claims` is
+    read twice, so pin it if it is costly to compute.
     """
-    stored = read_gold(claims.sparkSession, table)
-    if consult is not None:
-        stored = stored.where(consult)
-    history = known_keys
+    stored, history = read_gold(claims.sparkSession, table), None
     if not stored.isEmpty():
-        claims = not_yet_stored(claims, stored)
-        keys = stored.where(~F.col("reason_code").eqNullSafe("DUPLICATE")).select("surrogate_key")
-        history = keys if known_keys is None else keys.unionByName(known_keys)
-    insert_verdicts(judge(claims, policies, history=history), table, writer, run_no)
+        claims = pin_as_table(not_yet_stored(claims.select(*CLAIM_COLUMNS), stored))
+        if claims.isEmpty():
+            return
+        history = _history(stored)
+    insert_verdicts(judge(claims, policies, history=history), table, "batch", run_no)
+
+
+def append_files(
+    files: DataFrame, policies: DataFrame, table: str, run_no: int, decode: Decoder = pdf.page_texts
+) -> None:
+    """Load a table of claim PDFs straight into Gold, with the verdicts that the stream would give."""
+    texts = extract_text(files, decode).withColumns(file_submission())
+    append_claims(pin_as_table(silver_records(texts)), policies, table, run_no)
+
+
+def after_stored(flagged: DataFrame, stored: DataFrame) -> DataFrame:
+    """Correct submissions that were flagged without regard to the `stored` verdicts.
+
+    Those already stored are dropped, and those whose key is stored become duplicates.
+    """
+    checked = flag_known(pin(not_yet_stored(flagged, stored)), _history(stored))
+    return checked.withColumn("is_duplicate", F.col("is_duplicate") | F.col("seen_before"))

@@ -83,6 +83,8 @@ def process_claims(
     folder. Files that Gold already has are not even opened, but get their receipt again, so a run
     that was cut short is finished by repeating it. For `manifest` see `with_sent_times`.
     """
+    if storage.exists(spark, f"{store}/bronze/_spark_metadata"):
+        raise ValueError(f"{store} belongs to the streaming job; give the desk a folder of its own")
     if isinstance(source, str):
         folder, files = source, documents.read_folder(spark, source)
     else:

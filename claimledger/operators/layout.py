@@ -20,7 +20,7 @@ SAME_LINE = 0.5
 WORD_GAP = 0.15
 COLUMN_GAP = 1.5
 
-_PIECE = "text string, x double, y double, width double, size double, ends_string boolean"
+_PIECE = "text string, x double, y double, width double, size double"
 _FILE = ("path", "pages", "parse_error")
 _PAGE = ("path", "page")
 

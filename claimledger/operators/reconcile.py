@@ -62,6 +62,12 @@ def with_verdict(checked: DataFrame, profile: Profile = STRICT) -> DataFrame:
     )
 
 
+def judge_flagged(flagged: DataFrame, policies: DataFrame, profile: Profile = STRICT) -> DataFrame:
+    """The verdict of each submission that already has its `is_duplicate`."""
+    verdicts = with_verdict(check_policies(flagged, policies, profile), profile)
+    return verdicts.withColumn("processed_time", F.current_timestamp())
+
+
 def judge(
     claims: DataFrame,
     policies: DataFrame,
@@ -69,8 +75,7 @@ def judge(
     history: DataFrame | None = None,
 ) -> DataFrame:
     """One verdict per submission of the keyed `claims`; `history` holds keys judged earlier."""
-    checked = check_policies(flag_duplicates(claims, history), policies, profile)
-    return with_verdict(checked, profile).withColumn("processed_time", F.current_timestamp())
+    return judge_flagged(flag_duplicates(claims, history), policies, profile)
 
 
 def unflagged(claims: DataFrame) -> DataFrame:
@@ -81,4 +86,4 @@ def unflagged(claims: DataFrame) -> DataFrame:
 
 def judge_originals(claims: DataFrame, policies: DataFrame, profile: Profile = STRICT) -> DataFrame:
     """The verdicts of `judge` without the duplicates, at half the shuffles."""
-    return with_verdict(check_policies(unflagged(claims), policies, profile), profile)
+    return judge_flagged(unflagged(claims), policies, profile)

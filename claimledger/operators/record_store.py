@@ -17,6 +17,7 @@ from claimledger.operators.routing import REVIEW_PREFIX
 from claimledger.profiles import REJECTED, STRICT
 from claimledger.scale.keyed import skew_safe_join
 from claimledger.schemas import BRONZE_RECORD, GOLD_RECORD, OVERRIDE, SILVER_RECORD
+from claimledger.session import pin_as_table
 from claimledger.sources import storage
 from claimledger.sources.json_records import parse_records
 
@@ -44,6 +45,18 @@ def unreadable_files(files: DataFrame, layer: str) -> DataFrame:
     return parsed.where(~F.col("is_complete")).select("path")
 
 
+def overlay(files: DataFrame, newer: DataFrame) -> DataFrame:
+    """The store as it reads with the `newer` files added, or put in place of those with their path."""
+    untouched = files.join(newer, "path", "left_anti")
+    return untouched.select("path", "content").union(newer.select("path", "content"))
+
+
+def file_stamp() -> Column:
+    """The stamp in the `path` of a properly named file of any layer; '' for all other files."""
+    names = "|".join(f"{layer}/{prefix}" for layer, prefix in FILE_PREFIXES.items())
+    return F.regexp_extract("path", rf"\A(?:{names})([0-9_]+)\.json\z", 1)
+
+
 def awaits_review() -> Column:
     """Whether a stored verdict is a duplicate on which nobody has decided. Never null."""
     return or_else(F.col("claim_status").contains("DUPLICATE"), False)
@@ -88,12 +101,8 @@ def trace_lineage(files: DataFrame) -> DataFrame:
 
 def audit_layers(files: DataFrame) -> DataFrame:
     """The submissions with a lost or corrupt file, and the layer to rebuild them from."""
-    names = "|".join(f"{layer}/{prefix}" for layer, prefix in FILE_PREFIXES.items())
-    stamped = files.select(
-        F.regexp_extract("path", rf"\A(?:{names})([0-9_]+)\.json\z", 1).alias("stamp"),
-        F.substring_index("path", "/", 1).alias("layer"),
-        "content",
-    ).where(F.col("stamp") != "")
+    folder = F.substring_index("path", "/", 1).alias("layer")
+    stamped = files.select(file_stamp().alias("stamp"), folder, "content").where(F.col("stamp") != "")
 
     def state(layer: str) -> Column:
         complete = F.max(F.when(F.col("layer") == layer, F.col("is_complete")))
@@ -154,15 +163,10 @@ def migrate(files: DataFrame, gold_table: str, report_folder: str) -> DataFrame:
     and `crosswalk` keeps what Gold has no column for, the old key and the override marks.
     """
     spark = files.sparkSession
-    verdicts = as_strict_verdicts(records(files, "gold"))
+    verdicts = pin_as_table(as_strict_verdicts(records(files, "gold")))
     crosswalk = verdicts.select("submission_id", "old_key", *OVERRIDE)
-    reports = {"crosswalk": crosswalk, "unreadable": unreadable_files(files, "gold")}
-    for name, rows in reports.items():
-        storage.replace(spark, f"{report_folder}/{name}", rows.write.parquet)
-
-    pending = layer_files(files, "gold").withColumn("submission_id", F.col("path"))
-    pending = not_yet_stored(pending, read_gold(spark, gold_table))
-    insert_verdicts(as_strict_verdicts(records(pending, "gold")), gold_table, "migration", run_no=0)
+    storage.replace(spark, f"{report_folder}/crosswalk", crosswalk.write.parquet)
+    storage.replace(spark, f"{report_folder}/unreadable", unreadable_files(files, "gold").write.parquet)
 
-    crosswalk = spark.read.schema(crosswalk.schema).parquet(f"{report_folder}/crosswalk")
+    insert_verdicts(not_yet_stored(verdicts, read_gold(spark, gold_table)), gold_table, "migration", run_no=0)
     return read_gold(spark, gold_table).join(crosswalk, "submission_id")

@@ -3,36 +3,47 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimledger.functions.text import canonical
+from claimledger.functions.text import all_labels, canonical, or_else
 from claimledger.operators.duplicates import flag_duplicates
 from claimledger.operators.fields import captured_fields, readable, with_content_key
 from claimledger.operators.policies import prepare_changes, upsert, winning_changes
 from claimledger.operators.reconcile import (
-    check_policies,
     judge,
+    judge_flagged,
     policy_lookup,
     unflagged,
     with_checks,
     with_verdict,
 )
-from claimledger.profiles import LENIENT, STRICT
+from claimledger.profiles import APPROVED, LENIENT, REJECTED, STRICT
 from claimledger.scale.keyed import once, skew_safe_join
 from claimledger.scale.ordered import latest_known, over_ordered_groups
-from claimledger.schemas import ARRIVAL_ORDER
+from claimledger.schemas import ARRIVAL_ORDER, CLAIM_FIELDS
 from claimledger.session import pin
 
 
 def changed_verdicts(claims: DataFrame, master: DataFrame, changes: DataFrame) -> DataFrame:
     """The keyed claims whose strict verdict would be different after merging `changes`.
 
-    Only originals on an edited policy can change, so only those are judged, twice.
+    Only originals on an edited policy can change. They are joined once, to the policy's old and
+    new values side by side, and judged against each.
     """
+
+    def as_column(policies: DataFrame, name: str) -> DataFrame:
+        lookup = policy_lookup(policies)
+        return lookup.select("reference_no", F.struct(*lookup.drop("reference_no").columns).alias(name))
+
     edited = winning_changes(changes).select(F.col("reference_no").alias("key"), "change_seq")
-    keyed = unflagged(claims).withColumn("key", canonical("reference_no"))
-    affected = skew_safe_join(keyed, edited, ["key"], "inner")
-    for name, policies in {"old_status": master, "new_status": upsert(master, changes)}.items():
-        judged = with_verdict(check_policies(affected, policies))
-        affected = judged.select(*affected.columns, F.col("claim_status").alias(name))
+    versions = (
+        as_column(master, "old")
+        .join(as_column(upsert(master, changes), "new"), "reference_no", "full")
+        .where(~F.col("old").eqNullSafe(F.col("new")))
+        .join(edited, canonical("reference_no") == F.col("key"))
+    )
+    affected = skew_safe_join(unflagged(claims), versions, ["reference_no"], "inner")
+    for name in ("old", "new"):
+        judged = with_verdict(with_checks(affected.select("*", f"{name}.*")))
+        affected = judged.select(*affected.columns, F.col("claim_status").alias(f"{name}_status"))
     return affected.where(F.col("old_status") != F.col("new_status")).select(
         "submission_id", "reference_no", "claim_amount", "old_status", "new_status", "change_seq"
     )
@@ -71,6 +82,32 @@ def judge_as_of_arrival(claims: DataFrame, master: DataFrame, changes: DataFrame
     return with_verdict(with_checks(beside.drop("in_force", "effective_date_db")))
 
 
+def drifted_verdicts(gold_records: DataFrame, policies: DataFrame) -> DataFrame:
+    """The desk's stored approvals and rejections that would go the other way under `policies`.
+
+    Duplicates and auditors' decisions do not rest on the policy, and are left out.
+    """
+    compared = {"HOLDER": "policyholder_db", "STATUS": "policy_status_db", "LIMIT": "coverage_limit_db"}
+    by_rule = F.col("claim_status").isin(APPROVED, REJECTED) & ~or_else("is_override", False)
+    claims = gold_records.where(by_rule).select(
+        "path",
+        *CLAIM_FIELDS,
+        F.struct("claim_status", *compared.values()).alias("stored"),
+        F.lit(False).alias("is_duplicate"),
+    )
+    today = judge_flagged(claims.withColumns(LENIENT.cleaned_fields()), policies, LENIENT)
+    differences = {label: ~F.col("stored")[name].eqNullSafe(F.col(name)) for label, name in compared.items()}
+    return today.where(F.col("claim_status") != F.col("stored.claim_status")).select(
+        "path",
+        "reference_no",
+        "claim_amount",
+        F.col("stored.claim_status").alias("stored_status"),
+        F.col("claim_status").alias("current_status"),
+        "reason_code",
+        all_labels(differences).alias("policy_differences"),
+    )
+
+
 def compare_profiles(bronze: DataFrame, policies: DataFrame) -> DataFrame:
     """How many documents get each pair of strict and lenient reason codes."""
     profiles = {"strict": STRICT, "lenient": LENIENT}

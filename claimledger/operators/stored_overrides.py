@@ -9,7 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimledger.operators.overrides import override_fields
-from claimledger.operators.record_store import awaits_review, gold_stamp, layer_files, records, review_path
+from claimledger.operators.record_store import (
+    awaits_review,
+    gold_stamp,
+    layer_files,
+    overlay,
+    records,
+    review_path,
+)
 from claimledger.scale.keyed import once
 from claimledger.scale.ordered import over_ordered_groups, position
 from claimledger.session import pin
@@ -58,10 +65,8 @@ def read_revisions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def current_files(files: DataFrame, folder: str) -> DataFrame:
-    """The store with the revisions in `folder` in place, each with the `decision_id` behind it."""
-    revisions = read_revisions(files.sparkSession, folder)
-    untouched = files.select("path", "content").join(revisions, "path", "left_anti")
-    return untouched.unionByName(revisions, allowMissingColumns=True)
+    """The store with the revisions in `folder` in place."""
+    return overlay(files, read_revisions(files.sparkSession, folder))
 
 
 def apply_decisions(files: DataFrame, decisions: DataFrame, folder: str) -> None:

@@ -1,3 +1,5 @@
+"""Jobs on the landing folder, `claim_files`."""
+
 from pyspark.sql import DataFrame, SparkSession
 
 from claimledger.operators import extraction, intake, layout
@@ -7,27 +9,45 @@ from claimledger.sources.tables import read_table
 
 
 def scan_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the landing folder: what is taken, what is passed over and why, and what was resent."""
+    """Take stock of the landing folder before an intake.
+
+    One row per file. `skip_reason` explains why a hidden, empty or non-PDF file will be left
+    alone, and `same_bytes_as` names the earlier file of which this one is an exact copy.
+    """
     return extraction.inventory(read_table(spark, data_dir, "claim_files"))
 
 
 def parse_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn each readable PDF into its text and five raw fields, storing and judging nothing."""
+    """Preview what the intake would read from each PDF, storing and judging nothing.
+
+    One row per readable file, with its page count, its text and the five fields as written.
+    """
     return extraction.with_parsed_fields(extraction.extract_text(claim_files(spark, data_dir)))
 
 
 def extraction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the PDFs that gave no text, with the cause, so that their senders can be asked again."""
+    """Name the PDFs that have to be sent again, and why.
+
+    One row per file that is no PDF, is cut off, encrypted or damaged, or is a scan without text.
+    """
     return extraction.extraction_problems(extraction.extract_text(claim_files(spark, data_dir)))
 
 
 def extract_text_any_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each PDF's text in reading order, whatever its fonts, kerning, columns or drawing order."""
+    """Give each PDF's text as a person would read it, whatever order it was drawn in.
+
+    One row per file. Kerned letters are joined into words, values are put beside their labels, and
+    columns are read one after the other. Use it for forms whose fields the plain reading garbles.
+    """
     return layout.text_in_reading_order(claim_files(spark, data_dir))
 
 
 def batch_claims_intake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take the landing folder through the desk's three JSON layers and return a receipt per file."""
+    """Run the claims desk's intake on the landing folder, by the lenient profile.
+
+    Writes a Bronze, Silver and Gold JSON record for every readable PDF and copies duplicates to
+    the review folder. One receipt per file: its verdict and record names, or why it failed.
+    """
     store = scratch_folder(spark, "intake")
     manifest = land_claim_files(spark, data_dir, f"{store}/raw")
     return intake.process_claims(spark, f"{store}/raw", policy_master(spark, data_dir), store, manifest)

@@ -11,28 +11,38 @@ from claimledger.operators.reconcile import judge, judge_originals
 from claimledger.profiles import STRICT, Profile
 from claimledger.session import scratch_folder
 from claimledger.sources.documents import unpack
-from claimledger.sources.policy_csv import export_policies
-from claimledger.sources.tables import read_table, spread
-from claimledger.streaming.layers import run_claims_stream
+from claimledger.sources.tables import read_spread, read_table
 from claimledger.workspace import Workspace
 
 
 def claim_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "claim_files"))
+    return read_spread(spark, data_dir, "claim_files")
 
 
 def claim_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "claim_texts"))
+    return read_spread(spark, data_dir, "claim_texts")
 
 
 def claim_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "claim_fields"))
+    return read_spread(spark, data_dir, "claim_fields")
+
+
+def record_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_spread(spark, data_dir, "record_files")
 
 
 def policy_master(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "reference_policies")
 
 
+def policy_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "policy_changes")
+
+
+def audit_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "audit_decisions")
+
+
 def keyed_claims(spark: SparkSession, data_dir: str, profile: Profile = STRICT) -> DataFrame:
     return with_content_key(claim_fields(spark, data_dir), profile)
 
@@ -46,11 +56,11 @@ def original_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @contextmanager
-def scratch_workspace(spark: SparkSession, id_type: str = "string") -> Iterator[Workspace]:
+def scratch_workspace(spark: SparkSession, **settings: str) -> Iterator[Workspace]:
     """A new workspace whose schema leaves the catalog afterwards. Its tables' files stay readable."""
     schema = f"claims_{uuid.uuid4().hex}"
     try:
-        yield Workspace.under(scratch_folder(spark, "workspace"), schema, id_type=id_type)
+        yield Workspace.under(scratch_folder(spark, "workspace"), schema, **settings)
     finally:
         spark.sql(f"DROP SCHEMA IF EXISTS {schema} CASCADE")
 
@@ -59,9 +69,3 @@ def land_claim_files(spark: SparkSession, data_dir: str, folder: str) -> DataFra
     """Unpack `claim_files` into `folder`, and return the manifest with their exact times."""
     unpack(claim_files(spark, data_dir), folder)
     return read_table(spark, data_dir, "claim_files").select("path", "modification_time")
-
-
-def stream_files_to_gold(spark: SparkSession, data_dir: str, workspace: Workspace) -> None:
-    """Put the policy master and the claim files in `workspace` and run the streaming job on them."""
-    export_policies(policy_master(spark, data_dir), workspace.policies)
-    run_claims_stream(spark, workspace, manifest=land_claim_files(spark, data_dir, workspace.raw))

@@ -1,52 +1,86 @@
+"""Jobs that give investigators leads, from `claim_fields` and the policy master."""
+
 from pyspark.sql import DataFrame, SparkSession
 
-from claimledger.operators import amendments, identities, investigations, networks
-from claimledger.plans.inputs import claim_fields, original_verdicts, policy_master
-from claimledger.sources.tables import read_table
+from claimledger.investigations import amendments, identities, leads, networks
+from claimledger.plans.inputs import audit_decisions, claim_fields, original_verdicts, policy_master
 
 
 def amended_resubmissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find resubmissions that escape the content key by altering the name, date or amount."""
+    """Catch claims that were sent again with one field changed, which gives them a new content key.
+
+    One row per submission that differs from earlier ones on its policy in only the name, the date
+    or the amount: how many those are, the first of them, and what changed since.
+    """
     return amendments.amendments(claim_fields(spark, data_dir))
 
 
 def resubmission_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join each claim with its copies and chains of amendments, so that a loss is reviewed once."""
+    """Gather all submissions about one loss, so that one auditor can take them together.
+
+    One row per submission, with the first and last member and the size of its family. A family
+    holds exact copies, amendments, and amendments of amendments.
+    """
     return amendments.families(claim_fields(spark, data_dir))
 
 
 def split_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find losses that may have been split over a week's claims to stay under the limit."""
-    return investigations.split_losses(original_verdicts(spark, data_dir))
+    """Spot a large loss that was filed in pieces, each small enough to be approved.
+
+    One row per approved claim that, with the policy's approvals of the week before, passes the limit.
+    """
+    return leads.split_losses(original_verdicts(spark, data_dir))
 
 
 def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find claims whose amount is far from the usual for their policy type."""
-    return investigations.unusual_amounts(original_verdicts(spark, data_dir))
+    """Pick out implausibly large or small amounts, such as a misplaced decimal point.
+
+    One row per original claim whose `score`, a robust z-score of the log amount within its policy
+    type, lies beyond 3.5.
+    """
+    return leads.unusual_amounts(original_verdicts(spark, data_dir))
 
 
 def name_mismatch_triage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort the claims rejected for the name into likely typing slips, relatives and strangers."""
-    return investigations.triage_name_mismatches(original_verdicts(spark, data_dir))
+    """Tell the name rejections that are worth reopening from those that are not.
+
+    One row per claim rejected for the name, with the edit distance to the holder and the `kind` of
+    difference: missing, spacing, word order, a typo, a shared surname, or none of these.
+    """
+    return leads.triage_name_mismatches(original_verdicts(spark, data_dir))
 
 
 def unknown_reference_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest the policy that was meant where a reference is one typing slip from a real one."""
-    claims = claim_fields(spark, data_dir)
-    return investigations.suggest_references(claims, policy_master(spark, data_dir))
+    """Propose a correction for mistyped policy references.
+
+    One row per claim on an unknown reference, with the number of real ones a single edit away and
+    the best of them, which is the claimant's own if there is one.
+    """
+    return leads.suggest_references(claim_fields(spark, data_dir), policy_master(spark, data_dir))
 
 
 def claim_rings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the policies that shared claimants tie together, however long the chain."""
+    """Expose circles of people who claim on one another's policies.
+
+    One row per policy that shares a claimant with another, directly or over any number of steps,
+    with its ring and the ring's numbers of policies, claimants and claims.
+    """
     return networks.rings(claim_fields(spark, data_dir), policy_master(spark, data_dir))
 
 
 def duplicate_risk_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spread suspicion from dismissed claimants through shared policies, to rank whom to examine."""
-    decisions = read_table(spark, data_dir, "audit_decisions")
-    return networks.spread_risk(claim_fields(spark, data_dir), policy_master(spark, data_dir), decisions)
+    """Rank claimants and policies by how close they are to someone whose claim was dismissed.
+
+    One row per claimant and per policy, with a personalised PageRank `score`. Scores add up to 1.
+    """
+    claims, policies = claim_fields(spark, data_dir), policy_master(spark, data_dir)
+    return networks.spread_risk(claims, policies, audit_decisions(spark, data_dir))
 
 
 def claimant_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the spellings, initials and word orders of claimant names into one identity each."""
+    """Recognise one person behind different spellings, initials and word orders of a name.
+
+    One row per name as written on each policy, with an `identity_id`, the person's usual name and
+    the evidence for the match.
+    """
     return identities.resolve_identities(claim_fields(spark, data_dir), policy_master(spark, data_dir))

@@ -1,10 +1,15 @@
+"""Jobs that learn from `claim_fields`.
+
+The supervised ones store their model and mark each row's `split`: 'train', 'test' for the latest
+fifth of the labelled rows, which the model has not seen, or 'open' where there is no label.
+"""
+
 from pyspark.sql import DataFrame, SparkSession
 
 from claimledger.learning import dismissals, reasons, segments, themes
 from claimledger.operators.duplicates import flag_duplicates, originals
-from claimledger.plans.inputs import keyed_claims, policy_master
+from claimledger.plans.inputs import audit_decisions, keyed_claims, policy_master
 from claimledger.session import scratch_folder
-from claimledger.sources.tables import read_table
 
 
 def _model_folder(spark: SparkSession) -> str:
@@ -12,29 +17,44 @@ def _model_folder(spark: SparkSession) -> str:
 
 
 def override_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn from past decisions how likely each duplicate is to be dismissed, to order the queue."""
-    decisions = read_table(spark, data_dir, "audit_decisions")
-    return dismissals.learn_dismissals(keyed_claims(spark, data_dir), decisions, _model_folder(spark))
+    """Predict what auditors will decide, so that the review queue can be put in order.
+
+    One row per duplicate, with `p_dismissed` from how it relates to its original.
+    """
+    claims, decisions = keyed_claims(spark, data_dir), audit_decisions(spark, data_dir)
+    return dismissals.learn_dismissals(claims, decisions, _model_folder(spark))
 
 
 def claim_amount_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn a claim's expected amount from its reason and policy, to reserve where it is missing."""
+    """Estimate what a loss will cost, for a reserve where the form gives no amount.
+
+    One row per original claim, with `predicted_amount` from its reason and its policy.
+    """
     claims, policies = keyed_claims(spark, data_dir), policy_master(spark, data_dir)
     return reasons.learn_amounts(claims, policies, _model_folder(spark))
 
 
 def policy_type_from_reason(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the line of business from the reason, to route claims whose policy was not found."""
+    """Tell from the reason alone which department a claim belongs to, even without its policy.
+
+    One row per original claim that gives a reason, with its `predicted_type`.
+    """
     claims, policies = keyed_claims(spark, data_dir), policy_master(spark, data_dir)
     return reasons.learn_types(claims, policies, _model_folder(spark))
 
 
 def policy_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group policies into five segments by how they are claimed against."""
+    """Divide the book into five kinds of policy by their claiming habits.
+
+    One row per reference: its number of claims, mean amount, share of duplicates and `segment`.
+    """
     return segments.segment_policies(flag_duplicates(keyed_claims(spark, data_dir)))
 
 
 def reason_themes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Discover recurring causes of loss in the reasons of original claims, and their monthly share."""
-    losses = originals(keyed_claims(spark, data_dir), "claim_reason", "claim_amount")
-    return themes.themes_by_month(losses)
+    """Show what people are claiming for, and when a cause of loss flares up.
+
+    One row per month and theme, with its claims, amount, share of the month, and `lift` over its
+    usual share. Themes are mined from the reasons of original claims.
+    """
+    return themes.themes_by_month(originals(keyed_claims(spark, data_dir), "claim_reason", "claim_amount"))

@@ -1,9 +1,12 @@
+"""Jobs that turn `claim_texts` and `claim_fields` into keyed claims, or watch how well that goes."""
+
 from pyspark.sql import DataFrame, SparkSession
 
-from claimledger.operators import quality, rejudge
+from claimledger.operators import rejudge
 from claimledger.operators.fields import silver_records, with_content_key
 from claimledger.plans.inputs import claim_fields, claim_texts, policy_master
 from claimledger.profiles import LENIENT, STRICT
+from claimledger.reports import quality
 from claimledger.scale.keyed import once
 from claimledger.schemas import CLAIM_FIELDS, SUBMISSION
 from claimledger.session import scratch_folder
@@ -13,18 +16,27 @@ _KEYED = ("submission_id", *CLAIM_FIELDS, "key_text", "surrogate_key")
 
 
 def content_keys_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the captured fields and compute the key by which the stream spots resubmissions."""
-    keyed = with_content_key(once(claim_fields(spark, data_dir)), STRICT)
-    return keyed.select(*_KEYED, "missing_fields")
+    """Show the key by which the strict profile recognises a claim that is sent again.
+
+    One row per submission: its cleaned fields, the text that is hashed, the hash, and which fields
+    are missing.
+    """
+    return with_content_key(once(claim_fields(spark, data_dir)), STRICT).select(*_KEYED, "missing_fields")
 
 
 def content_keys_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the captured fields and compute the key by which the desk spots resubmissions."""
+    """Show the key by which the lenient profile recognises a claim that is sent again.
+
+    One row per submission: its cleaned fields, the text that is hashed, and the hash.
+    """
     return with_content_key(once(claim_fields(spark, data_dir)), LENIENT).select(*_KEYED)
 
 
 def silver_parse_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse Bronze text with the desk's wider grammar and append the records to a JSON layer."""
+    """Read the claim fields out of Bronze text as the desk does, bare labels and slash dates included.
+
+    Appends one record per readable submission to a JSON layer, and returns that layer.
+    """
     columns = {**SUBMISSION, **CLAIM_FIELDS, "surrogate_key": "string"}
     folder = scratch_folder(spark, "silver")
     append_json(once(silver_records(claim_texts(spark, data_dir), LENIENT).select(*columns)), folder)
@@ -32,15 +44,26 @@ def silver_parse_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track per month how often each profile finds each field, and how often they read it apart."""
+    """Measure how much of the forms each profile can read.
+
+    One row per month and field: the documents, how many each profile found the field in, and in
+    how many they found different values.
+    """
     return quality.completeness(claim_texts(spark, data_dir))
 
 
 def form_label_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the labels that forms use, and which go with failed parsing, to notice new layouts."""
+    """Notice a new form layout by the labels it brings.
+
+    One row per label that starts a line: how often it occurs, since when, and how many of its
+    documents the strict profile read incompletely.
+    """
     return quality.label_census(claim_texts(spark, data_dir))
 
 
 def profile_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge the same documents by both profiles and count where they differ, before a switch."""
+    """Weigh a switch of profile by judging the same documents with both.
+
+    One row per pair of strict and lenient reason code, with its count and a submission to look at.
+    """
     return rejudge.compare_profiles(claim_texts(spark, data_dir), policy_master(spark, data_dir))

@@ -1,18 +1,24 @@
+"""Jobs that keep the policy master: `reference_policies`, its edits, and the branches' CSV files."""
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimledger.operators import policies
+from claimledger.operators import branches, policies
 from claimledger.operators.gold import read_gold
-from claimledger.plans.inputs import policy_master, scratch_workspace
+from claimledger.plans.inputs import policy_changes, policy_master, scratch_workspace
 from claimledger.scale.keyed import once
 from claimledger.schemas import POLICY
 from claimledger.session import scratch_folder
 from claimledger.sources import policy_csv
-from claimledger.sources.tables import read_table, spread
+from claimledger.sources.tables import read_spread, read_table
 
 
 def workspace_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set up a fresh store and one that has policies, twice each, and list what they then hold."""
+    """Check that setting up a workspace seeds a new one and leaves a used one alone.
+
+    Sets up the store 'fresh', and the store 'existing' that already has the master, twice each.
+    One row per store and policy that it then holds, with the size of its Gold table.
+    """
     defaults = read_table(spark, data_dir, "default_policies")
 
     def set_up_twice(store: str, existing: DataFrame | None) -> DataFrame:
@@ -30,42 +36,74 @@ def workspace_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def policy_csv_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the branches' CSV files against the policy schema, and say where each first fails."""
-    return policy_csv.validate_files(spread(read_table(spark, data_dir, "policy_files")))
+    """Tell each branch whether its policy list is fit to load.
+
+    One row per file: whether the header is right, how many records are bad, and the first bad line.
+    """
+    return policy_csv.validate_files(read_spread(spark, data_dir, "policy_files"))
 
 
 def policy_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the branches' CSV files with declared types; malformed ones are refused and reported."""
-    files = spread(read_table(spark, data_dir, "policy_files"))
+    """Read the branches' policy lists into typed rows, each file wholly or not at all.
+
+    One row per record of a valid file, with its line number. Refused files go to a stored report.
+    """
+    files = read_spread(spark, data_dir, "policy_files")
     return policy_csv.load_files(files, f"{scratch_folder(spark, 'policy-load')}/refused")
 
 
+def branch_policy_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the branches' new policies to the master, without letting a branch overwrite one.
+
+    Stores the enlarged master as CSV. One row per record of a valid file, with its `outcome`:
+    added, already in the master, superseded by another record, or without a key.
+    """
+    files, master = read_spread(spark, data_dir, "policy_files"), policy_master(spark, data_dir)
+    folder = scratch_folder(spark, "policy-import")
+    return branches.import_lists(files, master, f"{folder}/policies", f"{folder}/refused")
+
+
 def policy_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the master as CSV in place of any earlier export, and give the line of each row."""
+    """Publish the master as the CSV that the streaming job and the desk read.
+
+    The export takes the place of any earlier one. One row per policy, with the line written for it.
+    """
     master = policy_master(spark, data_dir)
     policy_csv.export_policies(master, f"{scratch_folder(spark, 'policy-export')}/policies")
     return master.select("row_no", policy_csv.exported_line().alias("line"))
 
 
 def policy_entry_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each policy edit against the entry rules and give its first error."""
-    changes = once(read_table(spark, data_dir, "policy_changes"), "change_seq")
-    key = policies.policy_key().alias("reference_no")
-    return policies.validate_changes(changes).select("change_seq", key, "accepted", "error")
+    """Screen policy edits before they reach the master.
+
+    One row per edit: whether it is accepted, or else its first fault in reference, holder, limit,
+    type and status.
+    """
+    checked = policies.validate_changes(once(policy_changes(spark, data_dir), "change_seq"))
+    return checked.select("change_seq", policies.policy_key().alias("reference_no"), "accepted", "error")
 
 
 def policy_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the edits into the stored master: replace a known key's whole row, append a new one."""
-    changes, folder = read_table(spark, data_dir, "policy_changes"), scratch_folder(spark, "policies")
-    return policies.upsert_stored(policy_master(spark, data_dir), changes, folder)
+    """Apply a batch of edits to the master; the last edit of a policy wins.
+
+    Stores the new master, and beside it the edits that name no policy. One row per policy of the
+    new master, with its `action`: kept, replaced or inserted.
+    """
+    master, changes = policy_master(spark, data_dir), policy_changes(spark, data_dir)
+    return policies.upsert_stored(master, changes, scratch_folder(spark, "policies"))
 
 
 def policy_master_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the master's blank, unclean and repeated keys, and missing holders, statuses and limits."""
+    """List the rows of the master that need mending before they cause a wrong verdict.
+
+    One row per faulty policy, with all its `problems` and the first row that has the same key.
+    """
     return policies.audit_master(policy_master(spark, data_dir))
 
 
 def policy_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild each policy's versions from the master and its edits, to show what applied when."""
-    changes = read_table(spark, data_dir, "policy_changes")
-    return policies.version_history(policy_master(spark, data_dir), changes)
+    """Answer what a policy said at any given time.
+
+    One row per policy and version, valid from the edit that opened it until the next that changed it.
+    """
+    return policies.version_history(policy_master(spark, data_dir), policy_changes(spark, data_dir))

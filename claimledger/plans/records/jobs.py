@@ -1,53 +1,83 @@
+"""Jobs on the desk's old store of one JSON file per record, `record_files`."""
+
 from pyspark.sql import DataFrame, SparkSession
 
-from claimledger.operators import dashboard, record_store
-from claimledger.plans.inputs import scratch_workspace
+from claimledger.operators import record_store, rejudge, repair
+from claimledger.plans.inputs import policy_master, record_files, scratch_workspace
+from claimledger.reports import dashboard
 from claimledger.schemas import CLAIM_FIELDS
-from claimledger.sources.tables import read_table
-
-
-def _store(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "record_files")
+from claimledger.session import scratch_folder
 
 
 def processed_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read all stored Gold records, skipping corrupt files, and number them newest first."""
-    return dashboard.newest_first(record_store.records(_store(spark, data_dir), "gold"))
+    """List everything the desk has judged, latest at the top.
+
+    One row per readable Gold file, with all its fields and its `position`. Corrupt files are skipped.
+    """
+    return dashboard.newest_first(record_store.records(record_files(spark, data_dir), "gold"))
 
 
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the claims processed, approved, rejected and quarantined, with the approval percent."""
-    statuses = record_store.records(_store(spark, data_dir), "gold", "claim_status")
+    """Sum up the desk's verdicts in one row: totals, the approval percent, and whether any await review."""
+    statuses = record_store.records(record_files(spark, data_dir), "gold", "claim_status")
     return dashboard.headline_numbers(statuses)
 
 
 def dashboard_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Format every stored verdict as the eleven display columns of the reconciliation report."""
-    return dashboard.display_report(record_store.records(_store(spark, data_dir), "gold"))
+    """Word the desk's verdicts for display.
+
+    One row of plain text per record: short key, dollar amounts, and placeholders for what is missing.
+    """
+    return dashboard.display_report(record_store.records(record_files(spark, data_dir), "gold"))
 
 
 def lineage_trace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace every stored verdict back to its Silver record, its Bronze text and its source file."""
-    return record_store.trace_lineage(_store(spark, data_dir))
+    """Show the evidence behind each verdict.
+
+    One row per Gold record, with the paths of its Silver record, Bronze record and PDF, whether the
+    two records are still there, and the text that was judged.
+    """
+    return record_store.trace_lineage(record_files(spark, data_dir))
 
 
 def layer_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find submissions whose Bronze, Silver or Gold file is lost or corrupt, as after a crash."""
-    return record_store.audit_layers(_store(spark, data_dir))
+    """Check the store for the damage that a crash between two writes leaves.
+
+    One row per submission with a missing or corrupt file, and the layer to rebuild it from.
+    """
+    return record_store.audit_layers(record_files(spark, data_dir))
+
+
+def record_store_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend the store: parse lost Silver records again from Bronze, and judge lost verdicts again.
+
+    Stores the rebuilt files apart from the store, and returns one row for each, with its claim.
+    """
+    folder = f"{scratch_folder(spark, 'repair')}/rebuilt"
+    rebuilt = repair.rebuild_records(record_files(spark, data_dir), policy_master(spark, data_dir), folder)
+    claim = ("surrogate_key", *CLAIM_FIELDS)
+    verdicts = record_store.records(rebuilt, "gold", *claim, "claim_status", "rejection_reason")
+    return verdicts.unionByName(record_store.records(rebuilt, "silver", *claim), allowMissingColumns=True)
+
+
+def stored_verdict_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the desk's approvals and rejections that today's policy master would turn round.
+
+    One row per such record, with both statuses and the policy values that are no longer as stored.
+    """
+    stored = record_store.records(record_files(spark, data_dir), "gold")
+    return rejudge.drifted_verdicts(stored, policy_master(spark, data_dir))
 
 
 def record_store_migration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Move the stored verdicts into a strict Gold table, with new keys and detailed statuses."""
+    """Carry the desk's verdicts over into a Gold table, so that the stream knows them as history.
+
+    Keys are made anew by the strict profile and rejections get their detailed status, but nothing
+    is judged again. One row per record moved; unreadable files go to a stored report.
+    """
     with scratch_workspace(spark) as workspace:
         workspace.set_up(spark)
         reports = f"{workspace.journals}/migration"
-        return record_store.migrate(_store(spark, data_dir), workspace.gold_table, reports).select(
-            "path",
-            "old_key",
-            "surrogate_key",
-            *CLAIM_FIELDS,
-            "claim_status",
-            "is_duplicate",
-            "is_override",
-            "processed_time",
-        )
+        moved = record_store.migrate(record_files(spark, data_dir), workspace.gold_table, reports)
+        state = ("claim_status", "is_duplicate", "is_override", "processed_time")
+        return moved.select("path", "old_key", "surrogate_key", *CLAIM_FIELDS, *state)

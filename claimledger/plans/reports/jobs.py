@@ -1,59 +1,81 @@
+"""Reports on the strict verdicts of `claim_fields`. Days and months are those of arrival, in UTC."""
+
 from pyspark.sql import DataFrame, SparkSession
 
-from claimledger.operators import reports
 from claimledger.operators.gold import append_claims, read_gold
 from claimledger.operators.overrides import with_overrides
 from claimledger.plans.inputs import (
+    audit_decisions,
     keyed_claims,
     original_verdicts,
     policy_master,
     scratch_workspace,
     strict_verdicts,
 )
-from claimledger.sources.tables import read_table
+from claimledger.reports import verdicts
 
 
 def status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every claim and count the claims per verdict."""
-    return reports.status_counts(strict_verdicts(spark, data_dir))
+    """Judge every claim, and give the number of claims that ended in each status."""
+    return verdicts.status_counts(strict_verdicts(spark, data_dir))
 
 
 def audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the verdicts in Gold and list each beside its policy, newest first, for auditors."""
+    """Load the verdicts into a Gold table and print its full register for auditors.
+
+    One row per submission: claim, policy and verdict side by side, numbered from the latest back.
+    """
     claims, policies = keyed_claims(spark, data_dir), policy_master(spark, data_dir)
     with scratch_workspace(spark, id_type="bigint") as workspace:
         workspace.set_up(spark)
         append_claims(claims, policies, workspace.gold_table, run_no=1)
-        return reports.audit_listing(read_gold(spark, workspace.gold_table))
+        return verdicts.audit_listing(read_gold(spark, workspace.gold_table))
 
 
 def verdict_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give claim counts and amounts by policy type, month and verdict, with every subtotal."""
-    return reports.rollup(strict_verdicts(spark, data_dir))
+    """Build the cube behind management reports.
+
+    Claims, policies and amounts for every mix of policy type, month and status. 'ALL' marks a
+    dimension that is summed over, and `level` says which those are.
+    """
+    return verdicts.rollup(strict_verdicts(spark, data_dir))
 
 
 def daily_verdict_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow the headline numbers day by day, with a seven-day approval rate."""
-    return reports.daily_trend(strict_verdicts(spark, data_dir))
+    """Chart volume and outcomes over time.
+
+    One row per calendar day, quiet ones too: its counts, the past week's approval rate, and the
+    running total.
+    """
+    return verdicts.daily_trend(strict_verdicts(spark, data_dir))
 
 
 def policy_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show for every policy what is approved and what is still under review, after overrides."""
-    decisions = read_table(spark, data_dir, "audit_decisions")
-    current = with_overrides(strict_verdicts(spark, data_dir), decisions)
-    return reports.exposure(current, policy_master(spark, data_dir))
+    """State what each policy has cost and may still cost, with auditors' decisions applied.
+
+    One row per policy, claimed on or not: amounts approved and held, and approvals against the limit.
+    """
+    current = with_overrides(strict_verdicts(spark, data_dir), audit_decisions(spark, data_dir))
+    return verdicts.exposure(current, policy_master(spark, data_dir))
 
 
 def top_overruns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ten claims furthest over their limit for each policy type and month."""
-    return reports.largest_overruns(original_verdicts(spark, data_dir))
+    """Show where cover fell shortest: per policy type and month, the ten largest excesses over a limit."""
+    return verdicts.largest_overruns(original_verdicts(spark, data_dir))
 
 
 def questionable_approvals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List approvals that passed only for want of a value, or whose date no rule looks at."""
-    return reports.approval_warnings(original_verdicts(spark, data_dir))
+    """Point out approvals that deserve a second look before payment.
+
+    One row per approved claim with `warnings`: no amount, limit or status to check, or a date of
+    loss that is unreadable, in the future, or before the cover began.
+    """
+    return verdicts.approval_warnings(original_verdicts(spark, data_dir))
 
 
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw a repeatable two percent of the claims of every verdict and month, to check by hand."""
-    return reports.stratified_sample(strict_verdicts(spark, data_dir))
+    """Choose one claim in fifty, from every status and month, to be checked by hand.
+
+    The same claims are chosen on every run. `weight` scales findings back up to all claims.
+    """
+    return verdicts.stratified_sample(strict_verdicts(spark, data_dir))

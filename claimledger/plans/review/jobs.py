@@ -1,20 +1,28 @@
+"""Jobs around the review of duplicates: the quarantine, `review_files` and `audit_decisions`."""
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimledger.functions.text import fill
-from claimledger.operators import dashboard, overrides, routing, stored_overrides, workload
+from claimledger.operators import overrides, routing, stored_overrides
 from claimledger.operators.duplicates import flag_duplicates
+from claimledger.operators.gold import append_files
 from claimledger.operators.record_store import reconcile_review_folder, records
 from claimledger.plans.inputs import (
+    audit_decisions,
+    claim_files,
     keyed_claims,
+    land_claim_files,
+    policy_master,
+    record_files,
     scratch_workspace,
-    stream_files_to_gold,
     strict_verdicts,
 )
+from claimledger.reports import dashboard, workload
 from claimledger.schemas import OVERRIDE
 from claimledger.session import scratch_folder
 from claimledger.sources.documents import unpack
-from claimledger.sources.tables import read_table, spread
+from claimledger.sources.tables import read_spread, read_table
 
 
 def _with_rerun(first: DataFrame, second: DataFrame) -> DataFrame:
@@ -25,44 +33,60 @@ def _with_rerun(first: DataFrame, second: DataFrame) -> DataFrame:
 
 
 def duplicate_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the source files of flagged duplicates: what a quarantine run would move."""
+    """Preview a quarantine run: one row per source file of a flagged duplicate. Nothing is moved."""
     return routing.flagged_paths(strict_verdicts(spark, data_dir))
 
 
 def quarantine_duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the landing folder into Gold, move flagged PDFs to review, and run the move again."""
+    """Judge the landing folder into Gold, then clear the flagged PDFs out of it into the review folder.
+
+    The move is run twice, as a schedule would. One row per flagged file, with both outcomes and the
+    hash of the file where it ends up. A file whose name is taken stays where it is.
+    """
     with scratch_workspace(spark) as workspace:
-        stream_files_to_gold(spark, data_dir, workspace)
+        workspace.set_up(spark)
+        land_claim_files(spark, data_dir, workspace.raw)
+        files, policies = claim_files(spark, data_dir), policy_master(spark, data_dir)
+        append_files(files, policies, workspace.gold_table, run_no=1)
         moves = _with_rerun(routing.quarantine(spark, workspace), routing.quarantine(spark, workspace))
         return moves.withColumn("dst", fill("review/{dst}"))
 
 
 def quarantine_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the files in the review folder with their size and the time they were flagged."""
+    """Show what lies in the review folder: one row per file, with its size and when it was put there."""
     return dashboard.review_inventory(read_table(spark, data_dir, "review_files"))
 
 
 def quarantine_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say how many files await review, and whether the quarantine is clean."""
+    """Sum up the review folder in one row, for an alert: files, bytes, and the oldest arrival."""
     return dashboard.review_backlog(read_table(spark, data_dir, "review_files"))
 
 
 def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the stored duplicates that await an auditor, with claim and policy details."""
-    return dashboard.waiting_duplicates(records(read_table(spark, data_dir, "record_files"), "gold"))
+    """Give auditors their work list.
+
+    One row per stored duplicate without a decision: claim, policy, and a one-line label to pick it by.
+    """
+    return dashboard.waiting_duplicates(records(record_files(spark, data_dir), "gold"))
 
 
 def review_folder_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find flagged claims without a review file, files left behind, and files without a claim."""
-    review_files = read_table(spark, data_dir, "review_files")
-    return reconcile_review_folder(read_table(spark, data_dir, "record_files"), review_files)
+    """Check that the review folder and the stored verdicts agree.
+
+    One row per open record and per file. `finding` marks a missing file, one that stayed after
+    its decision, and one that no record explains.
+    """
+    return reconcile_review_folder(record_files(spark, data_dir), read_table(spark, data_dir, "review_files"))
 
 
 def apply_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the auditors' decisions and give every claim its current status under the latest one."""
+    """Enter auditors' decisions in the ledger, and show where every claim now stands.
+
+    One row per submission, with the status and reason of its latest decision if it has one.
+    Decisions that fit no submission go to a stored report.
+    """
     folder = scratch_folder(spark, "decisions")
-    decisions = read_table(spark, data_dir, "audit_decisions")
-    ledger = overrides.record_decisions(decisions, f"{folder}/ledger")
+    ledger = overrides.record_decisions(audit_decisions(spark, data_dir), f"{folder}/ledger")
     submissions = read_table(spark, data_dir, "claim_fields")
     overrides.unmatched_decisions(ledger, submissions).write.parquet(f"{folder}/unmatched")
     return overrides.with_overrides(strict_verdicts(spark, data_dir), ledger).select(
@@ -71,9 +95,13 @@ def apply_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def override_stored_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the decisions given by content key to the stored duplicates, and read all records back."""
-    files, folder = read_table(spark, data_dir, "record_files"), scratch_folder(spark, "overrides")
-    stored_overrides.apply_decisions(files, read_table(spark, data_dir, "audit_decisions"), folder)
+    """Settle the desk's waiting duplicates with the decisions that name a content key.
+
+    Each decision revises the oldest waiting record of its key, never the original. One row per
+    Gold record as it reads afterwards; decisions that found none go to a stored report.
+    """
+    files, folder = record_files(spark, data_dir), scratch_folder(spark, "overrides")
+    stored_overrides.apply_decisions(files, audit_decisions(spark, data_dir), folder)
     state = ("claim_status", "rejection_reason", "is_quarantined", *OVERRIDE)
     current = records(stored_overrides.current_files(files, folder), "gold", "surrogate_key", *state)
     applied = stored_overrides.read_revisions(spark, folder).select("path", "decision_id")
@@ -81,24 +109,41 @@ def override_stored_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_reviewed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Move the PDFs of decided duplicates from review to the archive, and run the move again."""
+    """Clear the PDFs of decided duplicates out of the review folder into the archive.
+
+    The move is run twice, as a schedule would. One row per decided record, with both outcomes and
+    the hash of the archived file.
+    """
     store = scratch_folder(spark, "archive")
-    unpack(spread(read_table(spark, data_dir, "review_files")), store)
-    decided = stored_overrides.pair_decisions(
-        read_table(spark, data_dir, "record_files"), read_table(spark, data_dir, "audit_decisions")
-    )
+    unpack(read_spread(spark, data_dir, "review_files"), store)
+    decided = stored_overrides.pair_decisions(record_files(spark, data_dir), audit_decisions(spark, data_dir))
     moves = _with_rerun(routing.archive(decided, store), routing.archive(decided, store))
     claims = decided.selectExpr("path AS gold_path", "review_path AS src")
     return claims.join(moves, "src").select("gold_path", *moves.columns)
 
 
+def decision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit the auditors: find decisions that look mistaken, since any decision overrides a verdict.
+
+    One row per decision with `findings`, such as a target that was never flagged, a time before
+    the claim arrived, or a later decision that says otherwise.
+    """
+    flagged = flag_duplicates(keyed_claims(spark, data_dir))
+    return workload.doubtful_decisions(audit_decisions(spark, data_dir), flagged)
+
+
 def auditor_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each auditor's workload, outcomes and hours from a claim's arrival to the decision."""
-    claims = read_table(spark, data_dir, "claim_fields")
-    return workload.turnaround(read_table(spark, data_dir, "audit_decisions"), claims)
+    """Compare auditors by volume, outcomes and speed.
+
+    One row per auditor, with the exact median and 90th percentile of the hours that claims waited.
+    """
+    return workload.turnaround(audit_decisions(spark, data_dir), read_table(spark, data_dir, "claim_fields"))
 
 
 def review_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show day by day how many duplicates entered review, were decided and were still waiting."""
-    decisions = read_table(spark, data_dir, "audit_decisions")
-    return workload.daily_backlog(flag_duplicates(keyed_claims(spark, data_dir)), decisions)
+    """Show whether auditors are keeping up.
+
+    One row per calendar day: cases opened, closed and still waiting, and the oldest of those.
+    """
+    flagged = flag_duplicates(keyed_claims(spark, data_dir))
+    return workload.daily_backlog(flagged, audit_decisions(spark, data_dir))

@@ -1,32 +1,48 @@
+"""Jobs that trade a bounded error for far less work."""
+
 from pyspark.sql import DataFrame, SparkSession
 
-from claimledger.operators import sketches
 from claimledger.operators.fields import silver_records
 from claimledger.plans.inputs import claim_texts, keyed_claims, policy_master
+from claimledger.reports import sketches
 from claimledger.scale.keyed import once
 from claimledger.session import scratch_folder
 from claimledger.sources.tables import read_table
 
 
 def approx_monthly_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate distinct claimants and policies per month and to date, from stored sketches."""
+    """Count, to about 1%, how many different people and policies have claimed.
+
+    One row per month, for that month and for all months through it. Each month's HyperLogLog is
+    stored, so the figures to date never need the old claims again.
+    """
     claims, folder = read_table(spark, data_dir, "claim_fields"), scratch_folder(spark, "sketches")
     return sketches.distincts_by_month(sketches.store_monthly_sketches(claims, folder))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the spread of claim amounts per policy type, to help set limits."""
+    """Show underwriters how large claims get.
+
+    One row per policy type and percentile (25, 50, 75, 90, 99), right to 0.05% of the claims in rank.
+    """
     claims = read_table(spark, data_dir, "claim_fields")
     return sketches.amount_quantiles(claims, policy_master(spark, data_dir))
 
 
 def approx_busiest_policies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the few policies that draw a large share of all claim traffic."""
+    """Name the hot policies without counting every one.
+
+    One row per reference that has at least 0.35% of all rows, redelivered ones included.
+    """
     return sketches.busiest_references(read_table(spark, data_dir, "claim_fields"))
 
 
 def approx_history_screen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Screen new documents against a Bloom filter of earlier keys, to spare most a full lookup."""
+    """Clear most new documents of being duplicates without searching the history.
+
+    Stores a Bloom filter of the keys of `claim_fields`. One row per submission of `claim_texts`;
+    where `maybe_seen` is false the claim is certainly new.
+    """
     folder = f"{scratch_folder(spark, 'history')}/filter"
     sketches.store_key_filter(keyed_claims(spark, data_dir), folder)
     silver = silver_records(claim_texts(spark, data_dir))

@@ -1,37 +1,46 @@
+"""The streaming jobs, each run over a stored table until it has taken all of it.
+
+A job whose result depends on the order of arrival gets its table in that order, in at least two
+batches. Each returns the table that its stream wrote.
+"""
+
 from pyspark.sql import DataFrame, SparkSession
 
 from claimledger.operators.fields import with_content_key
 from claimledger.operators.gold import read_gold
-from claimledger.operators.overrides import DECISION_ORDER
-from claimledger.plans.inputs import (
-    land_claim_files,
-    policy_master,
-    scratch_workspace,
-    stream_files_to_gold,
-)
+from claimledger.plans.inputs import land_claim_files, policy_master, scratch_workspace
 from claimledger.schemas import ARRIVAL_ORDER, VERDICT
 from claimledger.session import scratch_folder
 from claimledger.sources.documents import watch_folder
-from claimledger.sources.tables import read_table, stream_table
+from claimledger.sources.policy_csv import export_policies
+from claimledger.sources.tables import batches_in, read_table, stream_table
 from claimledger.streaming import alerts, deadlines, layers, monitors, policy_feed, recovery
 from claimledger.streaming.backfill import Backfill
+from claimledger.streaming.running import AT_ONCE
 
 
-def _claims_in_order(spark: SparkSession, data_dir: str) -> Backfill:
-    claims = read_table(spark, data_dir, "claim_fields")
-    return Backfill(claims, ARRIVAL_ORDER, scratch_folder(spark, "backfill"))
+def _in_arrival_order(spark: SparkSession, data_dir: str, table: str, *unused: str) -> Backfill:
+    rows, deliveries = read_table(spark, data_dir, table), max(2, batches_in(spark, data_dir, table))
+    return Backfill(rows.drop(*unused), ARRIVAL_ORDER, scratch_folder(spark, "backfill"), deliveries)
 
 
 def stream_claims_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole streaming job: PDFs in a folder become Bronze text, Silver fields and verdicts."""
+    """Take the PDFs of a watched folder all the way to verdicts, by the strict profile.
+
+    Three chained streams fill the Bronze, Silver and Gold tables. One row per readable file.
+    """
     with scratch_workspace(spark) as workspace:
-        stream_files_to_gold(spark, data_dir, workspace)
+        export_policies(policy_master(spark, data_dir), workspace.policies)
+        layers.run_claims_stream(spark, workspace, manifest=land_claim_files(spark, data_dir, workspace.raw))
         gold = read_gold(spark, workspace.gold_table)
         return gold.select("path", "ingested_time", *VERDICT, "is_duplicate")
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch a folder of claim PDFs and append each one's text to Bronze, surviving bad files."""
+    """Fill the Bronze table from a watched folder, so that each PDF is decoded only once.
+
+    One row per PDF, with its text or else a `parse_error`. The bytes are not kept.
+    """
     with scratch_workspace(spark) as workspace:
         workspace.set_up(spark)
         manifest = land_claim_files(spark, data_dir, workspace.raw)
@@ -41,7 +50,10 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_silver_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream Bronze text into Silver: five labelled fields, cleaned, with a content key."""
+    """Fill the Silver table from a stream of Bronze text, by the strict profile.
+
+    One row per readable input row, with the five cleaned fields, the content key and what is missing.
+    """
     with scratch_workspace(spark, id_type="bigint") as workspace:
         workspace.set_up(spark)
         layers.start_silver(stream_table(spark, data_dir, "claim_texts"), workspace).awaitTermination()
@@ -49,73 +61,97 @@ def stream_silver_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_gold_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream claims into Gold: look up the policy, flag resubmissions, and give each a verdict."""
-    backfill, policies = _claims_in_order(spark, data_dir), policy_master(spark, data_dir)
-    claims = with_content_key(backfill.stream)
+    """Fill the Gold table from a stream of claims, by the strict profile.
+
+    One row per submission, with its policy, checks and verdict. A copy is flagged however long
+    after its original it comes.
+    """
+    arrivals, policies = _in_arrival_order(spark, data_dir, "claim_fields"), policy_master(spark, data_dir)
+    claims = with_content_key(arrivals.stream)
     with scratch_workspace(spark, id_type="bigint") as workspace:
         workspace.set_up(spark)
-        for _ in backfill:
-            layers.start_gold(claims, lambda: policies, workspace).awaitTermination()
+        arrivals.feed(layers.start_gold(claims, lambda: policies, workspace, AT_ONCE))
         gold = read_gold(spark, workspace.gold_table)
         return gold.select("submission_id", *VERDICT, "path", "is_duplicate")
 
 
 def stream_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop, crash and restart the Silver and Gold streams, then account for every submission."""
-    bronze, folder = read_table(spark, data_dir, "claim_texts"), scratch_folder(spark, "backfill")
+    """Prove on this cluster that stopping and crashing the streams loses and doubles nothing.
+
+    One row per Bronze submission, with its number of rows in each layer and its verdict.
+    """
+    arrivals = _in_arrival_order(spark, data_dir, "claim_texts")
     with scratch_workspace(spark, id_type="bigint") as workspace:
         workspace.set_up(spark)
-        recovery.run_drill(bronze, policy_master(spark, data_dir), workspace, folder)
+        recovery.run_drill(arrivals, policy_master(spark, data_dir), workspace)
         silver, gold = spark.table(workspace.silver_table), read_gold(spark, workspace.gold_table)
-        return recovery.account_for_submissions(bronze, silver, gold)
+        return recovery.account_for_submissions(read_table(spark, data_dir, "claim_texts"), silver, gold)
 
 
 def stream_policy_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the policy master current from a stream of edits, setting the refused ones aside."""
+    """Maintain the policy master from a stream of edits that may come late or twice.
+
+    One row per policy, with the edit behind it. Edits that break the entry rules are stored apart.
+    """
     changes, folder = stream_table(spark, data_dir, "policy_changes"), scratch_folder(spark, "policies")
     return policy_feed.watch_policy_changes(changes, policy_master(spark, data_dir), folder).result()
 
 
 def stream_dashboard_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the dashboard's counts per policy type and status live as Gold records arrive."""
+    """Maintain the dashboard's totals, so that opening it does not read the whole JSON store.
+
+    One row per policy type and status: claims, overrides, amount and the latest verdict's time.
+    """
     files = stream_table(spark, data_dir, "record_files")
     return monitors.watch_dashboard_counts(files, scratch_folder(spark, "dashboard")).result()
 
 
 def stream_hourly_intake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monitor documents, bytes and extraction failures per hour and channel as Bronze rows arrive."""
+    """Watch the health of each channel through which documents come in.
+
+    One row per UTC hour and channel: documents, bytes, failed extractions and empty texts.
+    """
     bronze = stream_table(spark, data_dir, "claim_texts")
     return monitors.watch_hourly_intake(bronze, scratch_folder(spark, "hourly")).result()
 
 
 def stream_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a live register of the claims sent more than once, even if the original comes last."""
+    """Maintain the list of claims that have copies, from submissions in any order.
+
+    One row per content key: its original, the number of copies, and what paying them would cost.
+    """
     claims = stream_table(spark, data_dir, "claim_fields")
     return monitors.watch_duplicate_groups(claims, scratch_folder(spark, "copies")).result()
 
 
 def stream_submission_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detect bursts of submissions on one policy, as from a stuck uploader or a split loss."""
+    """Notice when one policy is flooded with submissions.
+
+    One row per run of three or more with no pause above 30 minutes: its span, size and amount.
+    """
     claims = stream_table(spark, data_dir, "claim_fields")
     return monitors.watch_bursts(claims, scratch_folder(spark, "bursts")).result()
 
 
 def stream_limit_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise one alert when a policy's approved claims of a year together pass its limit."""
-    backfill, policies = _claims_in_order(spark, data_dir), policy_master(spark, data_dir)
-    claims, folder = with_content_key(backfill.stream), scratch_folder(spark, "alerts")
-    for _ in backfill:
-        raised = alerts.watch_limits(claims, lambda: policies, folder).result()
-    return raised
+    """Warn when many approved claims, each within the limit, add up to more than it in a year.
+
+    One row per policy and year in which that happens, naming the claim that tipped it.
+    """
+    arrivals = _in_arrival_order(spark, data_dir, "claim_fields", "path", "claim_reason")
+    policies, folder = policy_master(spark, data_dir), scratch_folder(spark, "alerts")
+    raised = alerts.watch_limits(with_content_key(arrivals.stream), lambda: policies, folder, AT_ONCE)
+    arrivals.feed(raised.query)
+    return raised.result()
 
 
 def stream_review_deadlines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match flagged duplicates with auditor decisions, and report which were decided in 72 hours."""
-    arrivals, folder = _claims_in_order(spark, data_dir), scratch_folder(spark, "deadlines")
-    decisions = Backfill(
-        read_table(spark, data_dir, "audit_decisions"), DECISION_ORDER, scratch_folder(spark, "backfill")
-    )
-    claims = with_content_key(arrivals.stream)
-    for _ in zip(arrivals, decisions):
-        outcomes = deadlines.watch_deadlines(claims, decisions.stream, folder).result()
-    return outcomes
+    """Track the promise that every duplicate is decided within 72 hours.
+
+    One row per duplicate, with its deadline, any timely decision, and IN_TIME, OVERDUE or PENDING.
+    """
+    arrivals = _in_arrival_order(spark, data_dir, "claim_fields", "path", "claim_reason")
+    decisions, folder = stream_table(spark, data_dir, "audit_decisions"), scratch_folder(spark, "deadlines")
+    outcomes = deadlines.watch_deadlines(with_content_key(arrivals.stream), decisions, folder, AT_ONCE)
+    arrivals.feed(outcomes.query)
+    return outcomes.result()

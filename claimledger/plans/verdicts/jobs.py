@@ -1,3 +1,5 @@
+"""Batch jobs that check, flag and judge the claims of `claim_fields` and `claim_texts`."""
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,9 @@ from claimledger.plans.inputs import (
     claim_fields,
     claim_texts,
     keyed_claims,
+    policy_changes,
     policy_master,
+    record_files,
     scratch_workspace,
 )
 from claimledger.profiles import LENIENT, STRICT, Profile
@@ -21,7 +25,6 @@ from claimledger.scale.keyed import once
 from claimledger.schemas import GOLD_RECORD, POLICY_CHECKS, SUBMISSION
 from claimledger.session import pin_as_table, scratch_folder
 from claimledger.sources.json_records import append_json, read_json
-from claimledger.sources.tables import read_table
 
 
 def _policy_checks(spark: SparkSession, data_dir: str, profile: Profile) -> DataFrame:
@@ -31,47 +34,62 @@ def _policy_checks(spark: SparkSession, data_dir: str, profile: Profile) -> Data
 
 
 def policy_checks_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put each claim beside its exactly matching policy and check it; unknown results stay null."""
+    """Show the checks behind each strict verdict.
+
+    One row per submission, beside the policy whose key matches exactly: found, name, status and
+    limit. A check that lacks a value is null.
+    """
     return _policy_checks(spark, data_dir, STRICT)
 
 
 def policy_checks_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each claim's policy ignoring case and padding, and check it with no unknown results."""
+    """Show the checks behind each lenient verdict.
+
+    One row per submission, beside the policy whose key matches apart from case and padding. A
+    check that lacks a value is false.
+    """
     return _policy_checks(spark, data_dir, LENIENT)
 
 
 def flag_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number the copies of every claim in arrival order; all but the first are duplicates."""
+    """Number the copies of every claim in the order they arrived.
+
+    One row per submission, with its original and the size of its group. All but the first of a
+    group are duplicates; blank forms are not copies of one another.
+    """
     return duplicates.number_copies(keyed_claims(spark, data_dir)).drop("ingested_time")
 
 
 def flag_seen_before(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag, but keep, new documents whose content key the desk's Silver records already hold."""
+    """Ask of each new document whether the desk has had its claim before.
+
+    One row per readable submission, with `seen_before` if a stored Silver record has its key.
+    """
     silver = silver_records(claim_texts(spark, data_dir), LENIENT)
     claims = pin_as_table(once(silver.select("submission_id", "surrogate_key", "has_key")))
-    history = records(read_table(spark, data_dir, "record_files"), "silver", "surrogate_key")
+    history = records(record_files(spark, data_dir), "silver", "surrogate_key")
     return duplicates.flag_known(claims, history).drop("has_key")
 
 
 def gold_reconcile_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge all claims as the desk does, explain each verdict, and append them to a JSON layer."""
+    """Judge all claims as the desk does, with a reason that can be sent to the claimant.
+
+    Appends a whole Gold record per submission to a JSON layer, and returns each one's verdict.
+    """
     verdicts = judge(keyed_claims(spark, data_dir, LENIENT), policy_master(spark, data_dir), LENIENT)
-    columns = {**SUBMISSION, **GOLD_RECORD, "reason_code": "string"}
-    folder = scratch_folder(spark, "gold")
+    columns, folder = {**SUBMISSION, **GOLD_RECORD, "reason_code": "string"}, scratch_folder(spark, "gold")
     stamp = fill("{time}_{id}", time=utc_stamp("ingested_time"), id=F.col("submission_id").cast("string"))
     append_json(with_sources(verdicts.withColumn("stamp", stamp)).select(*columns), folder)
-    return read_json(spark, folder, columns).select(
-        "submission_id",
-        "surrogate_key",
-        "is_quarantined",
-        "reason_code",
-        "claim_status",
-        "rejection_reason",
-    )
+    verdict = ("is_quarantined", "reason_code", "claim_status", "rejection_reason")
+    return read_json(spark, folder, columns).select("submission_id", "surrogate_key", *verdict)
 
 
 def incremental_gold_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the captured claims into Gold, then the documents, then those again to no effect."""
+    """Grow one Gold table load by load: the captured claims, the documents, and those once more.
+
+    One row per submission, with the `run_no` that added it. Earlier loads flag later copies, and
+    the repeated load adds nothing.
+    """
     documents = pin_as_table(silver_records(claim_texts(spark, data_dir)))
     loads = (keyed_claims(spark, data_dir), documents, documents)
     with scratch_workspace(spark, id_type="bigint") as workspace:
@@ -83,20 +101,20 @@ def incremental_gold_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def readjudicate_after_policy_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which verdicts would change if all claims were judged again after the pending edits."""
-    changes = read_table(spark, data_dir, "policy_changes")
-    return rejudge.changed_verdicts(keyed_claims(spark, data_dir), policy_master(spark, data_dir), changes)
+    """Preview what the pending policy edits would do to past claims.
+
+    One row per submission whose status would change, with both statuses and the edit responsible.
+    """
+    master, changes = policy_master(spark, data_dir), policy_changes(spark, data_dir)
+    return rejudge.changed_verdicts(keyed_claims(spark, data_dir), master, changes)
 
 
 def verdicts_as_of_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each claim against its policy as it stood when the claim arrived, as a backfill must."""
-    changes = read_table(spark, data_dir, "policy_changes")
-    claims, master = keyed_claims(spark, data_dir), policy_master(spark, data_dir)
-    return rejudge.judge_as_of_arrival(claims, master, changes).select(
-        "submission_id",
-        "reference_no",
-        "change_seq",
-        "policy_status_db",
-        "coverage_limit_db",
-        "claim_status",
+    """Judge old claims without hindsight: later edits of their policies do not count.
+
+    One row per submission, with the edit in force when it arrived, if any, and the status under it.
+    """
+    master, changes = policy_master(spark, data_dir), policy_changes(spark, data_dir)
+    return rejudge.judge_as_of_arrival(keyed_claims(spark, data_dir), master, changes).select(
+        "submission_id", "reference_no", "change_seq", "policy_status_db", "coverage_limit_db", "claim_status"
     )

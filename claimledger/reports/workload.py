@@ -1,13 +1,13 @@
-"""How fast auditors decide, and how much is waiting for them."""
+"""How fast and how soundly auditors decide, and how much is waiting for them."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimledger.functions.text import or_else
+from claimledger.functions.text import all_labels, is_blank, or_else
 from claimledger.functions.times import hours_between, utc_day
 from claimledger.operators.overrides import DEFAULT_AUDITOR, decided_status, latest_decisions
-from claimledger.operators.reports import with_quiet_days
 from claimledger.profiles import APPROVED, REJECTED
+from claimledger.reports.verdicts import with_quiet_days
 from claimledger.scale.keyed import once, skew_safe_join
 from claimledger.scale.quantiles import exact_quantiles
 from claimledger.schemas import ARRIVAL_ORDER
@@ -37,6 +37,28 @@ def turnaround(decisions: DataFrame, claims: DataFrame) -> DataFrame:
     return counts.join(waits, "audited_by")
 
 
+def doubtful_decisions(decisions: DataFrame, flagged: DataFrame) -> DataFrame:
+    """The decisions that look mistaken beside the `flagged` submissions, with all their `findings`."""
+    finals = latest_decisions(decisions).select("submission_id", decided_status().alias("final_status"))
+    cases = flagged.select(*ARRIVAL_ORDER, "is_duplicate").join(finals, "submission_id")
+    is_targeted = F.col("submission_id").isNotNull()
+    findings = {
+        "NO_TARGET": ~is_targeted & F.col("surrogate_key").isNull(),
+        "UNKNOWN_SUBMISSION": is_targeted & F.col("ingested_time").isNull(),
+        "NOT_A_DUPLICATE": ~F.col("is_duplicate"),
+        "BEFORE_ARRIVAL": F.col("audited_time") < F.col("ingested_time"),
+        "ODD_STATUS": ~decided_status().isin(APPROVED, REJECTED),
+        "UNSIGNED": is_blank("audited_by"),
+        "OVERTURNED": decided_status() != F.col("final_status"),
+    }
+    return (
+        skew_safe_join(once(decisions, "decision_id"), cases, ["submission_id"])
+        .withColumn("findings", all_labels(findings))
+        .where(F.size("findings") > 0)
+        .select("decision_id", "submission_id", "audited_by", "audited_time", "findings")
+    )
+
+
 def daily_backlog(flagged: DataFrame, decisions: DataFrame) -> DataFrame:
     """Per day: duplicates that entered review, got their first decision, and were still waiting."""
     first_decisions = decisions.groupBy("submission_id").agg(F.min("audited_time").alias("decided"))

@@ -40,11 +40,13 @@ def skew_safe_join(
     Spark broadcasts the lookup if it measures it as small. Otherwise adaptive execution cuts a
     hot partition into many tasks, but only when both sides come straight from a shuffle and no
     later step relies on the join's partitioning. A lookup that was just aggregated by the same
-    key, or a `groupBy` on that key afterwards, silently turns the splitting off. Joining on a
-    struct of the keys gives the join shuffles of its own, so it can always be split.
+    key, or a `groupBy` on that key afterwards, silently turns the splitting off. A null-safe join
+    is partitioned differently from both, so it has shuffles of its own and can be split.
 
-    Null keys match one another, as they do in a `groupBy`.
+    Null keys match one another, as they do in a `groupBy`. Two of these joins in a row on the same
+    keys would share a shuffle again: join the two lookups to each other first.
     """
-    packed = F.struct(*keys)
-    right = lookup.withColumn("_join_key", packed).drop(*keys)
-    return rows.join(right, packed == F.col("_join_key"), how).drop("_join_key")
+    renamed = {key: f"_lookup_{key}" for key in keys}
+    matches = [F.col(key).eqNullSafe(F.col(theirs)) for key, theirs in renamed.items()]
+    right = lookup.toDF(*[renamed.get(name, name) for name in lookup.columns])
+    return rows.join(right, matches, how).drop(*renamed.values())

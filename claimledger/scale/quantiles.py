@@ -9,16 +9,20 @@ from claimledger.scale.ordered import group_sum, over_ordered_groups, running_su
 
 
 def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: Column, **fractions: float
+    rows: DataFrame, keys: Sequence[str], value: Column, frequency: str | None = None, **fractions: float
 ) -> DataFrame:
-    """One row per key with the named quantiles of `value`, interpolated linearly. Skips nulls."""
-    tally = rows.where(value.isNotNull()).groupBy(*keys, value.alias("_value")).count()
+    """One row per key with the named quantiles of `value`, interpolated linearly. Skips nulls.
+
+    Where a row stands for several, `frequency` names the column that says for how many.
+    """
+    times = F.sum(frequency) if frequency else F.count("*")
+    tally = rows.where(value.isNotNull()).groupBy(*keys, value.alias("_value")).agg(times.alias("_times"))
     ranked = over_ordered_groups(
-        tally, keys, ["_value"], _through=running_sum("count"), _total=group_sum("count")
+        tally, keys, ["_value"], _through=running_sum("_times"), _total=group_sum("_times")
     )
 
     def value_at(index: Column) -> Column:
-        covers = (F.col("_through") - F.col("count") <= index) & (index < F.col("_through"))
+        covers = (F.col("_through") - F.col("_times") <= index) & (index < F.col("_through"))
         return F.max(F.when(covers, F.col("_value")))
 
     def quantile(fraction: float) -> Column:

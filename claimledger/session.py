@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,7 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -80,6 +82,16 @@ def pin(rows: DataFrame) -> DataFrame:
 def pin_as_table(rows: DataFrame) -> DataFrame:
     """Like `pin`, but as Parquet: readers prune columns and the planner knows the true size."""
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "table")
+    return _written(spark, rows, scratch_folder(spark, "table"))
+
+
+@contextmanager
+def temporary_table(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `pin_as_table`, but read by `spark`, whichever session made `rows`, and removed afterwards."""
+    with storage.temporary_folder(spark, shared_folder(spark)) as folder:
+        yield _written(spark, rows, f"{folder}/rows")
+
+
+def _written(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

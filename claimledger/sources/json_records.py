@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from claimledger.functions.text import fill, or_else
 from claimledger.functions.times import iso_instant
 from claimledger.schemas import ddl
-from claimledger.sources import storage
+from claimledger.sources.tables import read_or_empty
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _ISO_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -23,19 +23,20 @@ def parse_records(files: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     """Replace `content` by the declared `fields` and `is_complete`.
 
     `is_complete` says that the file is exactly one JSON object. Spark's parser stops after the
-    first value, so the text is wrapped in an envelope whose end is only reached if nothing
-    follows the record and nothing is missing from it.
+    first value, so the text is wrapped in a list within an envelope. The envelope's end is only
+    reached, and the list only has one entry, if nothing follows the record and nothing is missing.
     """
     record = ddl({name: _PARSED_AS[kind] for name, kind in fields.items()})
     envelope = F.from_json(
-        fill('{{"_record":{content},"_ended":true}}'),
-        f"_record struct<{record}>, _ended boolean, _unparsed string",
+        fill('{{"_records":[{content}],"_ended":true}}'),
+        f"_records array<struct<{record}>>, _ended boolean, _unparsed string",
         {**_STANDARD_JSON, "columnNameOfCorruptRecord": "_unparsed"},
     )
     kept = [name for name in files.columns if name != "content"]
     # Behind a generator the text is parsed once, however many filters later look at its fields.
-    parsed = files.select(*kept, F.inline(F.array(envelope)))
-    complete = F.col("_record").isNotNull() & F.col("_ended") & F.col("_unparsed").isNull()
+    parsed = files.select(*kept, F.inline(F.array(envelope))).withColumn("_record", F.get("_records", 0))
+    alone = F.col("_record").isNotNull() & (F.size("_records") == 1)
+    complete = alone & F.col("_ended") & F.col("_unparsed").isNull()
     return parsed.select(
         *kept,
         or_else(complete, False).alias("is_complete"),
@@ -53,14 +54,18 @@ def _typed(value: Column, kind: str) -> Column:
     return value
 
 
+def as_object(*members: Column | str) -> Column:
+    """`members` as the text of one JSON record, null fields included."""
+    return F.to_json(F.struct(*members), _WRITE_OPTIONS)
+
+
 def with_members(content: Column | str, changes: Mapping[str, Column]) -> Column:
     """The JSON object `content` with `changes` set and all other members kept, known or not."""
     members = F.map_entries(F.from_json(content, "map<string, variant>"))
     kept = F.filter(members, lambda member: ~member["key"].isin(*changes))
-    changed = F.struct(*[value.alias(name) for name, value in changes.items()])
     objects = F.array_append(
         F.transform(kept, lambda member: F.to_json(F.map_from_entries(F.array(member)))),
-        F.to_json(changed, _WRITE_OPTIONS),
+        as_object(*[value.alias(name) for name, value in changes.items()]),
     )
     unbraced = F.transform(objects, lambda text: F.substring(text, 2, F.length(text) - 2))
     return fill("{{{members}}}", members=F.array_join(unbraced, ","))
@@ -73,5 +78,4 @@ def append_json(records: DataFrame, folder: str) -> None:
 
 def read_json(spark: SparkSession, folder: str, fields: Mapping[str, str]) -> DataFrame:
     """The records now in a JSON Lines layer, without corrupt lines. Creates an absent folder."""
-    storage.make_folders(spark, folder)
-    return spark.read.schema(ddl(fields)).options(mode="DROPMALFORMED", timeZone="UTC").json(folder)
+    return read_or_empty(spark, folder, ddl(fields), "json", mode="DROPMALFORMED", timeZone="UTC")

@@ -2,16 +2,25 @@
 
 Results are published by renaming a finished folder into place, so readers see all of a write or
 none of it. Like Spark's own streaming checkpoints, this needs a file system with atomic renames.
-Nothing here deletes anything.
+No data is ever deleted: a replaced folder is set aside.
 """
 
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class Extent(NamedTuple):
+    """How much lies at or below a path."""
+
+    files: int
+    bytes: int
+
+
 def _locate(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
@@ -35,6 +44,18 @@ def make_folders(spark: SparkSession, *folders: str) -> None:
             raise OSError(f"Could not create {folder}")
 
 
+def is_empty(spark: SparkSession, folder: str) -> bool:
+    """Whether nothing lies in an existing `folder`, without listing all that does."""
+    file_system, hadoop_path = _locate(spark, folder)
+    return not file_system.listStatusIterator(hadoop_path).hasNext()
+
+
+def extent(spark: SparkSession, path: str) -> Extent:
+    file_system, hadoop_path = _locate(spark, path)
+    summary = file_system.getContentSummary(hadoop_path)
+    return Extent(summary.getFileCount(), summary.getLength())
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside `folder`; none if it is absent."""
     file_system, hadoop_path = _locate(spark, folder)
@@ -43,6 +64,18 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(hadoop_path))
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new random name inside `parent`, and remove that folder afterwards."""
+    own = qualified(spark, f"{parent}/temporary-{uuid.uuid4().hex}")
+    make_folders(spark, own)
+    try:
+        yield own
+    finally:
+        file_system, hadoop_path = _locate(spark, own)
+        file_system.delete(hadoop_path, True)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a name that is not yet taken."""
     file_system, source_path = _locate(spark, source)

@@ -1,43 +1,63 @@
 """The input tables of a data folder, and append-only Parquet folders."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from claimledger.schemas import INPUT_TABLES, ddl
 from claimledger.sources import storage
 
+# How much stored input one batch of a stream takes for each core of the cluster.
+BATCH_BYTES_PER_CORE = 256 << 20
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of `schemas.INPUT_TABLES`, stored as a Parquet file or folder."""
-    return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
 
+def _path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, batch_bytes_per_core: int = 256 << 20
-) -> DataFrame:
-    """An input table as a stream of batches of bounded size, in no particular order."""
-    batch_bytes = batch_bytes_per_core * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.schema(ddl(INPUT_TABLES[name]))
-    # A file stream refuses the path of a single file, but takes a pattern that matches only it.
-    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(f"{data_dir}/{name}[.]parquet")
+
+def _batch_bytes(spark: SparkSession) -> int:
+    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of `schemas.INPUT_TABLES`, stored as a Parquet file or folder."""
+    return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(_path(data_dir, name))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan with too few splits out to all cores, ahead of costly work on each row.
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like `read_table`, but a few small files are dealt out to all cores, ahead of costly work.
 
     A table of any size to speak of has enough splits and is not shuffled.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if len(scan.inputFiles()) >= cores or scan.rdd.getNumPartitions() > cores:
+    scan, stored = read_table(spark, data_dir, name), storage.extent(spark, _path(data_dir, name))
+    cores = spark.sparkContext.defaultParallelism
+    if stored.files >= cores or stored.bytes >= _batch_bytes(spark):
         return scan
     return scan.repartition(cores, scan.columns[0])
 
 
-def read_or_empty(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """The Parquet rows in `folder` as of now. The folder is created if it is absent.
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table as a stream of batches of bounded size, in no particular order."""
+    reader = spark.readStream.schema(ddl(INPUT_TABLES[name]))
+    # A file stream refuses the path of a single file, but takes a pattern that matches only it.
+    return reader.option("maxBytesPerTrigger", _batch_bytes(spark)).parquet(f"{data_dir}/{name}[.]parquet")
+
+
+def batches_in(spark: SparkSession, data_dir: str, name: str) -> int:
+    """How many batches of a stream an input table fills."""
+    return math.ceil(storage.extent(spark, _path(data_dir, name)).bytes / _batch_bytes(spark))
+
+
+def read_or_empty(
+    spark: SparkSession, folder: str, schema: StructType | str, file_format: str = "parquet", **options: str
+) -> DataFrame:
+    """The rows in `folder` as of now. The folder is created if it is absent.
 
     Do not let one plan depend on the difference between an earlier and a later reading: Spark
     takes equal scans of one folder for the same, and may run only one of them.
     """
     storage.make_folders(spark, folder)
-    return spark.read.schema(schema).parquet(folder)
+    rows = spark.read.load(folder, file_format, schema, **options)
+    # Told that there are no rows, the optimizer drops every join against them.
+    return rows.limit(0) if storage.is_empty(spark, folder) else rows

@@ -7,15 +7,14 @@ from pyspark.sql import functions as F
 
 from claimledger.functions.money import CENTS, cents
 from claimledger.functions.times import utc_day
-from claimledger.operators.investigations import payable
-from claimledger.operators.reconcile import judge
+from claimledger.investigations.leads import payable
+from claimledger.operators.reconcile import judge_flagged
 from claimledger.scale.keyed import skew_safe_join
 from claimledger.scale.ordered import over_ordered_groups, running_sum
 from claimledger.schemas import ARRIVAL_ORDER
 from claimledger.session import pin
-from claimledger.streaming.batch_table import BatchTable
+from claimledger.streaming.batch_table import BatchTable, LiveTable
 from claimledger.streaming.memory import recall, remember
-from claimledger.streaming.monitors import LiveTable
 from claimledger.streaming.running import start_batches
 
 _ACCOUNT = ["reference_no", "year"]
@@ -33,15 +32,14 @@ def watch_limits(
     from batch to batch, with a mark once it has raised its alert.
     """
     balances = BatchTable(claims.sparkSession, f"{folder}/balances", _ACCOUNT)
-    alerts = BatchTable(claims.sparkSession, f"{folder}/table")
+    alerts = BatchTable(claims.sparkSession, f"{folder}/table", merge_every=None)
 
     def check(batch: DataFrame, batch_id: int) -> None:
-        fresh, known_keys = recall(pin(batch))
-        entries = payable(judge(fresh, current_policies(), history=known_keys)).withColumns(
-            {"year": F.year(utc_day("ingested_time")), "claims": F.lit(1).cast("bigint")}
-        )
-        if (carried := balances.read(before=batch_id)) is not None:
-            entries = _after_balances(pin(entries), carried)
+        verdicts = judge_flagged(recall(batch).where(~F.col("is_duplicate")), current_policies())
+        booking = {"year": F.year(utc_day("ingested_time")), "claims": F.lit(1).cast("bigint")}
+        entries = payable(verdicts).withColumns(booking)
+        if (carried := balances.read(batch_id, keys_of=batch.withColumns(booking))) is not None:
+            entries = _after_balances(entries, carried)
         ledger = over_ordered_groups(
             entries,
             _ACCOUNT,
@@ -54,15 +52,14 @@ def watch_limits(
         balances.commit(closing.drop("alert"), batch_id)
 
     fields = ("reference_no", "claimant_name", "claim_amount", "surrogate_key", "has_key")
-    remembered = remember(claims.select(*ARRIVAL_ORDER, *fields))
+    remembered = remember(claims.select(*ARRIVAL_ORDER, *fields)).drop("surrogate_key")
     return LiveTable(start_batches(remembered, check, f"{folder}/checkpoint", every), alerts)
 
 
 def _after_balances(entries: DataFrame, balances: DataFrame) -> DataFrame:
     """Put each account's balance ahead of its entries, and drop the accounts that have alerted."""
-    touched = balances.join(entries.select(*_ACCOUNT).distinct(), _ACCOUNT, "left_semi")
-    quiet = skew_safe_join(entries, touched.where("alerted").select(*_ACCOUNT), _ACCOUNT, "left_anti")
-    opening = touched.where(~F.col("alerted")).drop("alerted")
+    quiet = skew_safe_join(entries, balances.where("alerted").select(*_ACCOUNT), _ACCOUNT, "left_anti")
+    opening = balances.where(~F.col("alerted")).drop("alerted")
     return quiet.unionByName(opening, allowMissingColumns=True)
 
 

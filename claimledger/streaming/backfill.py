@@ -1,9 +1,10 @@
 """Feeding a stored table to a stream whose results depend on the order of arrival."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from claimledger.session import task_slots
 from claimledger.sources import storage
@@ -13,23 +14,37 @@ class Backfill:
     """Cuts a table into consecutive deliveries and puts them in an inbox one at a time.
 
     A file stream takes files in the order they were written, which says nothing about the rows in
-    them. Iterating delivers the next stretch of `order`; run the job on `stream` after each.
+    them. `stream` reads the inbox, which holds the first stretch of `order` from the start.
     """
 
-    def __init__(self, rows: DataFrame, order: Sequence[str], folder: str, deliveries: int = 2):
-        self._spark, self._folder, self._deliveries = rows.sparkSession, folder, deliveries
+    def __init__(self, rows: DataFrame, order: Sequence[str], folder: str, deliveries: int):
+        self._spark, self._folder = rows.sparkSession, folder
         files_each = task_slots(self._spark)
         ranged = rows.repartitionByRange(deliveries * files_each, *order)
-        numbered = ranged.withColumn("delivery", F.floor(F.spark_partition_id() / files_each))
-        numbered.write.partitionBy("delivery").parquet(f"{folder}/waiting")
-        # An empty first file gives even an empty table one batch, so the job's tables come to exist.
-        rows.limit(0).write.parquet(f"{folder}/inbox/start")
+        number = F.format_string("%09d", F.floor(F.spark_partition_id() / files_each))
+        ranged.withColumn("delivery", number).write.partitionBy("delivery").parquet(f"{folder}/waiting")
+
+        names = storage.children(self._spark, f"{folder}/waiting")
+        self._waiting = [name for name in names if name.startswith("delivery=")]
+        if not self.deliver():
+            # Even an empty table gets one batch, so that the job's tables come to exist.
+            rows.write.parquet(f"{folder}/inbox/empty")
         reader = self._spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
         self.stream = reader.parquet(f"{folder}/inbox")
 
-    def __iter__(self) -> Iterator[int]:
-        for number in range(self._deliveries):
-            waiting = f"{self._folder}/waiting/delivery={number}"
-            if storage.exists(self._spark, waiting):
-                storage.rename(self._spark, waiting, f"{self._folder}/inbox/{number}")
-            yield number
+    def deliver(self) -> bool:
+        """Put the next delivery in the inbox, and say whether there was one."""
+        if not self._waiting:
+            return False
+        name = self._waiting.pop(0)
+        storage.rename(self._spark, f"{self._folder}/waiting/{name}", f"{self._folder}/inbox/{name}")
+        return True
+
+    def feed(self, query: StreamingQuery) -> None:
+        """Give a running query each delivery once it has finished the one before, and then stop it."""
+        try:
+            query.processAllAvailable()
+            while self.deliver():
+                query.processAllAvailable()
+        finally:
+            query.stop()

@@ -5,53 +5,83 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from claimledger.session import temporary_table
 from claimledger.sources import storage
 
+# The batch number under which a table may be given rows to start from.
+INITIAL = -1
+
 
 @dataclass(frozen=True)
 class BatchTable:
     """One folder per batch, published whole. A batch that is replayed is not published again.
 
-    With `keys`, a batch's rows replace all earlier rows of the same key. A batch then writes only
-    what it changed, and every `merge_every`-th writes the whole table, so that neither writing
-    nor reading slows down as batches pile up.
+    With `keys`, of which each has few rows, a batch's rows replace all earlier rows of the same
+    key. A batch writes only what it changed, and every `merge_every`-th writes the whole table, so
+    that reading does not slow down as batches pile up. Older folders are then no longer read.
     """
 
     spark: SparkSession
     folder: str
     keys: Sequence[str] = ()
-    merge_every: int = 32
+    merge_every: int | None = 32
 
     def commit(self, rows: DataFrame, batch_id: int) -> None:
+        """Publish the `rows` of a batch, reading them exactly once. No batch may be left out."""
+
         def write(folder: str) -> None:
-            whole = rows
-            if self._is_whole(batch_id) and (earlier := self.read(before=batch_id)) is not None:
-                changed = rows.select(*self.keys).distinct()
-                whole = rows.unionByName(earlier.join(changed, list(self.keys), "left_anti"))
-            whole.write.parquet(folder)
+            is_whole = self._last_whole(before=batch_id + 1) == batch_id
+            if not is_whole or (earlier := self.read(before=batch_id)) is None:
+                rows.write.parquet(folder)
+                return
+            with temporary_table(self.spark, rows) as changed:
+                kept = earlier.join(changed, list(self.keys), "left_anti") if self.keys else earlier
+                changed.unionByName(kept).write.parquet(folder)
 
         if not storage.write_if_absent(self.spark, self._path(batch_id), write):
             # Stateful operators save their state only when their output has been read.
             rows.write.format("noop").mode("append").save()
 
-    def read(self, before: int | None = None) -> DataFrame | None:
-        """The table now, or as it was `before` a batch; None until a batch has been committed."""
-        names = storage.children(self.spark, self.folder)
-        batches = [int(name.partition("=")[2]) for name in names if name.startswith("batch_id=")]
-        batches = [batch for batch in batches if before is None or batch < before]
+    def read(self, before: int | None = None, keys_of: DataFrame | None = None) -> DataFrame | None:
+        """The table now, or as it was `before` a batch; None until a batch has been committed.
+
+        With `keys_of`, only the keys that occur there are returned.
+        """
+        if before is None:
+            names = [name for name in storage.children(self.spark, self.folder) if "=" in name]
+            before = max((int(name.partition("=")[2]) + 1 for name in names), default=0)
+        batches = range(self._last_whole(before), before)
+        if INITIAL in batches and not storage.exists(self.spark, self._path(INITIAL)):
+            batches = batches[1:]
         if not batches:
             return None
-        start = max(filter(self._is_whole, batches), default=min(batches))
-        paths = [self._path(batch) for batch in batches if batch >= start]
-        rows = self.spark.read.option("basePath", self.folder).parquet(*paths)
-        if self.keys and len(paths) > 1:
+        rows = self.spark.read.option("basePath", self.folder).parquet(*map(self._path, batches))
+        if keys_of is not None:
+            rows = rows.join(keys_of.select(*self.keys).distinct(), list(self.keys), "left_semi")
+        if self.keys and len(batches) > 1:
             newest = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("batch_id")))
             rows = rows.withColumn("_age", newest).where(F.col("_age") == 1)
         return rows.drop("batch_id", "_age")
 
-    def _is_whole(self, batch_id: int) -> bool:
-        return bool(self.keys) and (batch_id + 1) % self.merge_every == 0
+    def _last_whole(self, before: int) -> int:
+        if self.merge_every is None or before < self.merge_every:
+            return INITIAL
+        return before - before % self.merge_every - 1
 
     def _path(self, batch_id: int) -> str:
         return f"{self.folder}/batch_id={batch_id}"
+
+
+@dataclass(frozen=True)
+class LiveTable:
+    """A started query and the table that it keeps up to date."""
+
+    query: StreamingQuery
+    table: BatchTable
+
+    def result(self) -> DataFrame | None:
+        """Wait for the query to finish, as one without `every` does by itself, and read the table."""
+        self.query.awaitTermination()
+        return self.table.read()

@@ -1,17 +1,19 @@
-"""Whether each flagged duplicate was decided in time, from a stream of each."""
+"""Whether each flagged duplicate was decided in time, from a stream of each.
 
-from pyspark.sql import Column, DataFrame
+A watermarked join would drop what comes late and never show a case that is still open. So cases
+and decisions are logged, and each batch settles again the stretch of time that it can affect.
+The log keeps times as microseconds, by which Parquet's statistics skip everything older.
+"""
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimledger.functions.text import first_label
-from claimledger.functions.times import HOUR, shifted
-from claimledger.operators.duplicates import flag_duplicates
+from claimledger.functions.times import HOUR
 from claimledger.scale.keyed import first_per, skew_safe_join
 from claimledger.schemas import ARRIVAL_ORDER
-from claimledger.session import pin
-from claimledger.streaming.batch_table import BatchTable
+from claimledger.streaming.batch_table import BatchTable, LiveTable
 from claimledger.streaming.memory import recall, remember
-from claimledger.streaming.monitors import LiveTable
 from claimledger.streaming.running import start_batches
 
 
@@ -24,36 +26,35 @@ def watch_deadlines(
 ) -> LiveTable:
     """Keep each duplicate's `outcome` current: PENDING, then IN_TIME or OVERDUE.
 
-    `claims` is a stream of keyed claims in arrival order. A watermarked join would drop what comes
-    late and never show a case that is still open. So cases and decisions are logged, and each
-    batch settles again the stretch of time that it can affect. Either stream may run ahead.
+    `claims` is a stream of keyed claims in arrival order; `decisions` may come in any order, and
+    either stream may run ahead. The clock is the latest time that either has shown.
     """
     spark, allowed = claims.sparkSession, hours * HOUR
     log = BatchTable(spark, f"{folder}/log")
     outcomes = BatchTable(spark, f"{folder}/table", ["submission_id"])
 
     def settle(batch: DataFrame, batch_id: int) -> None:
-        log.commit(_log_entries(pin(batch)).withColumn("batch", F.lit(batch_id)), batch_id)
-        entries, time = log.read(before=batch_id + 1), F.unix_micros("time")
-        is_new = F.col("batch") == batch_id
-        clock, settled_until = entries.where(F.col("submission_id").isNull()).select(
-            F.max(time), F.least(F.max(F.when(~is_new, time)), F.min(F.when(is_new, time)))
-        ).first()
+        log.commit(_log_entries(batch).withColumn("batch", F.lit(batch_id)), batch_id)
+        entries, time, is_new = log.read(before=batch_id + 1), F.col("time"), F.col("batch") == batch_id
+        last_clock, batch_start = F.max(F.when(~is_new, time)), F.min(F.when(is_new, time))
+        spans = entries.where(F.col("submission_id").isNull())
+        clock, settled_until = spans.agg(F.max(time), F.least(last_clock, batch_start)).first()
         # Cases that were due before both the last clock and this batch's first row cannot change.
-        recent = entries.where(F.col("time") >= F.timestamp_micros(F.lit((settled_until or 0) - allowed)))
-        outcomes.commit(_outcomes(recent, F.timestamp_micros(F.lit(clock or 0)), allowed), batch_id)
+        recent = entries.where(time >= (settled_until or 0) - allowed)
+        outcomes.commit(_outcomes(recent, clock or 0, allowed), batch_id)
 
     both = remember(claims.select(*ARRIVAL_ORDER, "surrogate_key", "has_key")).unionByName(
         decisions.select("submission_id", "decision_id", "audited_time"), allowMissingColumns=True
     )
-    return LiveTable(start_batches(both, settle, f"{folder}/checkpoint", every), outcomes)
+    query = start_batches(both.drop("surrogate_key"), settle, f"{folder}/checkpoint", every)
+    return LiveTable(query, outcomes)
 
 
 def _log_entries(batch: DataFrame) -> DataFrame:
     """A batch's new cases and its decisions, and two rows without a submission for its time span."""
-    cases = flag_duplicates(*recall(batch)).where("is_duplicate")
+    cases = recall(batch.where(F.col("decision_id").isNull())).where("is_duplicate")
     decided = batch.dropna(subset=["decision_id", "submission_id"])
-    time = F.coalesce("ingested_time", "audited_time")
+    time = F.unix_micros(F.coalesce("ingested_time", "audited_time"))
     span = batch.agg(F.array(F.min(time), F.max(time)).alias("ends"))
     return (
         cases.unionByName(decided, allowMissingColumns=True)
@@ -62,16 +63,19 @@ def _log_entries(batch: DataFrame) -> DataFrame:
     )
 
 
-def _outcomes(entries: DataFrame, clock: Column, allowed: int) -> DataFrame:
+def _outcomes(entries: DataFrame, clock: int, allowed: int) -> DataFrame:
     entries, is_case = entries.dropna(subset="submission_id"), F.col("decision_id").isNull()
-    cases = entries.where(is_case).select(
-        "submission_id", F.col("time").alias("opened"), shifted("time", allowed).alias("deadline")
-    )
-    decided = entries.where(~is_case).select("submission_id", "decision_id", F.col("time").alias("audited_time"))
-    timely = skew_safe_join(decided, cases, ["submission_id"], "inner").where(
-        F.col("audited_time").between(F.col("opened"), F.col("deadline"))
+    cases = entries.where(is_case).select("submission_id", F.col("time").alias("opened"))
+    decided = entries.where(~is_case).select("submission_id", "decision_id", "time")
+    due = F.col("opened") + allowed
+    on_cases = skew_safe_join(decided, cases, ["submission_id"], "inner")
+    timely = on_cases.where(F.col("time").between(F.col("opened"), due)).drop("opened")
+    firsts = first_per(timely, ["submission_id"], ["time", "decision_id"])
+    states = {"IN_TIME": F.col("decision_id").isNotNull(), "OVERDUE": due < clock}
+    return cases.join(firsts, "submission_id", "left").select(
+        "submission_id",
+        F.timestamp_micros(due).alias("deadline"),
+        "decision_id",
+        F.timestamp_micros("time").alias("audited_time"),
+        first_label(states, otherwise="PENDING").alias("outcome"),
     )
-    firsts = first_per(timely.select(*decided.columns), ["submission_id"], ["audited_time", "decision_id"])
-    states = {"IN_TIME": F.col("decision_id").isNotNull(), "OVERDUE": F.col("deadline") < clock}
-    settled = cases.drop("opened").join(firsts, "submission_id", "left")
-    return settled.withColumn("outcome", first_label(states, otherwise="PENDING"))

@@ -12,9 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from claimledger.operators.extraction import Decoder, extract_text, file_submission
 from claimledger.operators.fields import silver_records
-from claimledger.operators.gold import append_claims
-from claimledger.schemas import CLAIM_FIELDS, SUBMISSION
-from claimledger.session import pin
+from claimledger.operators.gold import CLAIM_COLUMNS, after_stored, insert_verdicts, read_gold
+from claimledger.operators.reconcile import judge_flagged
 from claimledger.sources import pdf
 from claimledger.sources.documents import watch_folder, with_sent_times
 from claimledger.sources.policy_csv import read_policies
@@ -35,13 +34,13 @@ def start_bronze(
     """Append the text and metadata of each PDF in a stream of files to the Bronze table."""
     bronze = with_sent_times(extract_text(files, decode).select(*BRONZE_COLUMNS), manifest)
     writer = writer_for(bronze, f"{workspace.checkpoints}/bronze", every)
-    return writer.toTable(workspace.bronze_table, format="parquet", path=workspace.bronze)
+    return writer.toTable(workspace.bronze_table, format=workspace.table_format, path=workspace.bronze)
 
 
 def start_silver(bronze: DataFrame, workspace: Workspace, every: str | None = None) -> StreamingQuery:
     """Append the fields and content key of each readable row of a Bronze stream to Silver."""
     writer = writer_for(silver_records(bronze), f"{workspace.checkpoints}/silver", every)
-    return writer.toTable(workspace.silver_table, format="parquet", path=workspace.silver)
+    return writer.toTable(workspace.silver_table, format=workspace.table_format, path=workspace.silver)
 
 
 def start_gold(
@@ -53,24 +52,27 @@ def start_gold(
 ) -> StreamingQuery:
     """Judge each batch of keyed claims against the policies of the moment and append it to Gold.
 
+    The stream remembers its own batches. From Gold it only needs what other jobs wrote before it
+    started, and what a crash left of its first batch; if there is neither, Gold is not read again.
     `after_batch` is called once a batch is in Gold and before its progress is saved.
     """
+    must_read_gold = True
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        claims, known_keys = recall(pin(batch))
-        # The stream remembers its own batches. What it must still read from Gold is what other
-        # jobs wrote, and what a crashed attempt left of this batch. File statistics skip the rest.
-        unremembered = (F.col("writer") != stream_id) | (F.col("run_no") == batch_id)
-        policies = current_policies()
-        append_claims(
-            claims, policies, workspace.gold_table, batch_id, stream_id, known_keys, unremembered
-        )
+        nonlocal must_read_gold
+        spark, flagged = batch.sparkSession, recall(batch)
+        stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if must_read_gold:
+            is_remembered = (F.col("writer") == stream_id) & (F.col("run_no") < batch_id)
+            unremembered = read_gold(spark, workspace.gold_table).where(~is_remembered)
+            if must_read_gold := not unremembered.isEmpty():
+                flagged = after_stored(flagged, unremembered)
+        insert_verdicts(judge_flagged(flagged, current_policies()), workspace.gold_table, stream_id, batch_id)
         if after_batch:
             after_batch(batch_id)
 
-    claims = silver.select(*SUBMISSION, *CLAIM_FIELDS, "surrogate_key", "has_key")
-    return start_batches(remember(claims), append, f"{workspace.checkpoints}/gold", every)
+    claims = remember(silver.select(*CLAIM_COLUMNS))
+    return start_batches(claims, append, f"{workspace.checkpoints}/gold", every)
 
 
 def run_claims_stream(

@@ -2,26 +2,28 @@
 
 Looking keys up in the state store costs a batch only its own size, whereas searching the Gold
 table would cost it all of history. `dropDuplicates` alone will not do, because resubmissions have
-to be flagged and kept. So `remember` sends two kinds of row down one stream, and `recall` takes
-them apart again in each batch.
+to be flagged and kept, and state keyed by content would send all copies through one task. So
+`remember` sends two kinds of row down one stream, and `recall` puts them together in each batch.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimledger.operators.duplicates import earliest_submission, flag_all_but, key_bytes
 from claimledger.scale.keyed import once
 
 
 def remember(claims: DataFrame) -> DataFrame:
-    """The submissions that are new to the stream, and a marker for each key an earlier batch had."""
+    """The submissions that are new to the stream, and a mark for the first of each key that is."""
     # In a stream the current time is that of the batch, and a replay gets the same one again.
-    sightings = claims.select("surrogate_key", F.current_timestamp().alias("batch_time"))
-    spans_batches = F.min("batch_time") != F.max("batch_time")
-    known = sightings.groupBy("surrogate_key").agg(spans_batches.alias("_is_known"))
-    return once(claims).unionByName(known.where("_is_known"), allowMissingColumns=True)
+    sightings = claims.withColumn("batch_time", F.current_timestamp())
+    is_new = F.min("batch_time") == F.max("batch_time")
+    keys = sightings.groupBy(key_bytes()).agg(earliest_submission(), is_new.alias("_is_mark"))
+    marks = keys.where("_is_mark").drop("key_bytes")
+    return once(claims).unionByName(marks, allowMissingColumns=True)
 
 
-def recall(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split a pinned batch of `remember` into its new claims and the keys that were known."""
-    claims = batch.where(F.col("ingested_time").isNotNull()).drop("_is_known")
-    return claims, batch.where("_is_known").select("surrogate_key")
+def recall(batch: DataFrame) -> DataFrame:
+    """The new submissions in a batch of `remember`, with `is_duplicate`."""
+    submissions = batch.where(F.col("_is_mark").isNull()).drop("_is_mark")
+    return flag_all_but(submissions, batch.where("_is_mark"))

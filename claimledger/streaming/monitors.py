@@ -3,42 +3,26 @@
 Each monitor keeps its checkpoint and its table together in one `folder`.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from claimledger.functions.text import or_else
 from claimledger.functions.times import MINUTE, floored, shifted
-from claimledger.operators.dashboard import counts_by_type
 from claimledger.operators.duplicates import copy_register
 from claimledger.operators.fields import with_content_key
 from claimledger.operators.policies import policy_key
-from claimledger.operators.quality import hourly_intake
 from claimledger.operators.record_store import records
+from claimledger.reports.dashboard import counts_by_type
+from claimledger.reports.quality import hourly_intake
 from claimledger.scale.keyed import once
 from claimledger.session import pin
-from claimledger.streaming.batch_table import BatchTable
-from claimledger.streaming.running import start_batches
-
-
-@dataclass(frozen=True)
-class LiveTable:
-    """A started query and the table that it keeps up to date."""
-
-    query: StreamingQuery
-    table: BatchTable
-
-    def result(self) -> DataFrame | None:
-        """Wait for a query that was started without `every` to finish, and read the table."""
-        self.query.awaitTermination()
-        return self.table.read()
+from claimledger.streaming.batch_table import BatchTable, LiveTable
+from claimledger.streaming.running import start_batches, start_writes
 
 
 def _keep_current(totals: DataFrame, keys: list[str], folder: str, every: str | None) -> LiveTable:
     table = BatchTable(totals.sparkSession, f"{folder}/table", keys)
-    return LiveTable(start_batches(totals, table.commit, f"{folder}/checkpoint", every), table)
+    return LiveTable(start_writes(totals, table.commit, f"{folder}/checkpoint", every), table)
 
 
 def watch_dashboard_counts(files: DataFrame, folder: str, every: str | None = None) -> LiveTable:
@@ -55,7 +39,7 @@ def watch_hourly_intake(bronze: DataFrame, folder: str, every: str | None = None
 
 def watch_duplicate_groups(claims: DataFrame, folder: str, every: str | None = None) -> LiveTable:
     """The claims sent more than once. An original that comes last still takes its place."""
-    submissions = with_content_key(once(claims.drop("path").withColumn("claim_reason", F.lit(""))))
+    submissions = with_content_key(once(claims.drop("path", "claim_reason")))
     return _keep_current(copy_register(submissions), ["surrogate_key"], folder, every)
 
 
@@ -78,9 +62,8 @@ def watch_bursts(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         pieces = _totals(batch.withColumn("run", floored("first_time", gap)))
-        if (stored := runs.read(before=batch_id)) is not None:
-            pieces = pin(pieces)
-            pieces = pieces.unionByName(stored.join(pieces.select(*key).distinct(), key, "left_semi"))
+        if (stored := runs.read(batch_id, keys_of=batch)) is not None:
+            pieces = pieces.unionByName(stored)
         merged = pin(_merge_runs(pieces, gap))
         runs.commit(merged, batch_id)
         bursts.commit(merged.where(F.col("submissions") >= least_submissions), batch_id)
@@ -93,7 +76,8 @@ def watch_bursts(
         F.lit(1).alias("submissions"),
         or_else("claim_amount", 0.0).alias("total_amount"),
     ).where(F.col("reference_no") != "")
-    return LiveTable(start_batches(once(singles), update, f"{folder}/checkpoint", every), bursts)
+    query = start_batches(once(singles).drop("submission_id"), update, f"{folder}/checkpoint", every)
+    return LiveTable(query, bursts)
 
 
 def _totals(pieces: DataFrame) -> DataFrame:

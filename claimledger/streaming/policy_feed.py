@@ -4,15 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimledger.functions.text import or_else
-from claimledger.operators.policies import by_key, validate_changes, winning_changes
+from claimledger.operators.policies import by_key, policy_key, validate_changes, winning_changes
 from claimledger.scale.keyed import once
 from claimledger.schemas import POLICY
-from claimledger.streaming.batch_table import BatchTable
-from claimledger.streaming.monitors import LiveTable
+from claimledger.streaming.batch_table import INITIAL, BatchTable, LiveTable
 from claimledger.streaming.running import start_batches
 
-_BEFORE_FIRST_BATCH = -1
-
 
 def watch_policy_changes(
     changes: DataFrame, initial: DataFrame, folder: str, every: str | None = None
@@ -25,14 +22,15 @@ def watch_policy_changes(
     spark = changes.sparkSession
     master = BatchTable(spark, f"{folder}/table", ["reference_no"])
     refused = BatchTable(spark, f"{folder}/refused", ["change_seq"])
-    if master.read() is None:
+    if master.read(before=0) is None:
         unedited = F.lit(None).cast("bigint").alias("change_seq")
-        master.commit(by_key(initial).select(*POLICY, unedited), _BEFORE_FIRST_BATCH)
+        master.commit(by_key(initial).select(*POLICY, unedited), INITIAL)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         refused.commit(once(batch.where(~F.col("accepted")), "change_seq"), batch_id)
-        applied = master.read(before=batch_id).selectExpr("reference_no", "change_seq AS applied")
-        winners = winning_changes(batch.where("accepted")).join(applied.dropna(), "reference_no", "left")
+        applied = master.read(batch_id, keys_of=batch.withColumn("reference_no", policy_key()))
+        applied = applied.select("reference_no", F.col("change_seq").alias("applied"))
+        winners = winning_changes(batch.where("accepted")).join(applied, "reference_no", "left")
         newer = winners.where(or_else(F.col("change_seq") > F.col("applied"), True))
         master.commit(newer.drop("applied"), batch_id)
 

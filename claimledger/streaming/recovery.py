@@ -1,10 +1,11 @@
 """A recovery drill: stop the Silver and Gold streams on purpose, then account for every claim."""
 
+from collections.abc import Callable
+
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimledger.schemas import ARRIVAL_ORDER
 from claimledger.streaming.backfill import Backfill
 from claimledger.streaming.layers import start_gold, start_silver
 from claimledger.workspace import Workspace
@@ -18,27 +19,29 @@ def _stop(batch_id: int) -> None:
     raise PlannedStop(f"recovery drill, batch {batch_id}")
 
 
-def run_drill(bronze: DataFrame, policies: DataFrame, workspace: Workspace, folder: str) -> None:
-    """Stream `bronze` into Gold in two deliveries, with a clean stop and a crash on the way.
+def run_drill(bronze: Backfill, policies: DataFrame, workspace: Workspace) -> None:
+    """Stream the deliveries of `bronze` into Gold, with clean stops and a crash on the way.
 
-    The streams stop cleanly after the first delivery, and the second arrives while they are down.
-    Gold then dies at the worst moment, and has to replay a batch that it has already written.
+    The streams stop cleanly after each delivery, and the next arrives while they are down. On the
+    second, Gold dies at the worst moment and has to replay a batch that it has already written.
     """
-    spark = bronze.sparkSession
+    spark = policies.sparkSession
 
-    def run_gold(after_batch=None) -> None:
+    def run_streams(after_batch: Callable[[int], None] | None = None) -> None:
+        start_silver(bronze.stream, workspace).awaitTermination()
         silver = spark.readStream.table(workspace.silver_table)
         start_gold(silver, lambda: policies, workspace, after_batch=after_batch).awaitTermination()
 
-    backfill = Backfill(bronze, ARRIVAL_ORDER, folder)
-    for delivery in backfill:
-        start_silver(backfill.stream, workspace).awaitTermination()
-        try:
-            run_gold(_stop if delivery > 0 else None)
-        except StreamingQueryException as error:
-            if PlannedStop.__name__ not in str(error):
-                raise
-            run_gold()
+    run_streams()
+    bronze.deliver()
+    try:
+        run_streams(after_batch=_stop)
+    except StreamingQueryException as error:
+        if PlannedStop.__name__ not in str(error):
+            raise
+        run_streams()
+    while bronze.deliver():
+        run_streams()
 
 
 def account_for_submissions(bronze: DataFrame, silver: DataFrame, gold: DataFrame) -> DataFrame:

@@ -5,12 +5,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from claimledger.session import task_slots, temporary_table
+
 BatchHandler = Callable[[DataFrame, int], None]
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# The `every` of a query that takes new input as soon as it is there.
+AT_ONCE = "0 seconds"
+
 _STATE_ON_DISK = {
-    _STATE_STORE: _ROCKSDB,
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
@@ -22,22 +27,38 @@ def writer_for(stream: DataFrame, checkpoint: str, every: str | None) -> DataStr
     return stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
 
 
-def start_batches(
-    stream: DataFrame, handle: BatchHandler, checkpoint: str, every: str | None
+def start_writes(
+    stream: DataFrame, write: BatchHandler, checkpoint: str, every: str | None
 ) -> StreamingQuery:
-    """Hand the new and changed rows of each batch to `handle`.
+    """Hand the new and changed rows of each batch to `write`, which must read them exactly once.
 
     No job here lets state expire, since no claim is ever too late. So unless the session says
     otherwise, state is kept in RocksDB and not on the executors' heap.
     """
-    writer = writer_for(stream, checkpoint, every).outputMode("update").foreachBatch(handle)
+    writer = writer_for(stream, checkpoint, every).outputMode("update").foreachBatch(write)
     settings = stream.sparkSession.conf
-    unset = _STATE_ON_DISK.keys() - settings.getAll.keys()
+    defaults = {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(task_slots(stream.sparkSession))}
+    unset = defaults.keys() - settings.getAll.keys()
     # A query copies the settings as it starts, so the session can have its own back at once.
     try:
         for key in unset:
-            settings.set(key, _STATE_ON_DISK[key])
+            settings.set(key, defaults[key])
         return writer.start()
     finally:
         for key in unset:
             settings.unset(key)
+
+
+def start_batches(stream: DataFrame, job: BatchHandler, checkpoint: str, every: str | None) -> StreamingQuery:
+    """Run an ordinary batch `job` on the new and changed rows of each batch.
+
+    Spark turns adaptive execution off inside a stateful query, and with it the splitting of hot
+    keys. So each batch is written to the shared folder and read back by the session that started
+    the query. The job can then also read it many times, and the planner knows its size.
+    """
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        with temporary_table(stream.sparkSession, batch) as rows:
+            job(rows, batch_id)
+
+    return start_writes(stream, run, checkpoint, every)

@@ -31,6 +31,7 @@ class Workspace:
     gold_table: str
     # Submissions that come from files are identified by time and path; others may bring a number.
     id_type: str = "string"
+    table_format: str = "parquet"
 
     @classmethod
     def under(cls, root: str, schema: str = "claims", **overrides: str) -> "Workspace":
@@ -58,7 +59,7 @@ class Workspace:
         columns = ddl({**GOLD, "submission_id": self.id_type})
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.gold_table} ({columns}) "
-            "USING parquet LOCATION {location}",
+            f"USING {self.table_format} LOCATION {{location}}",
             location=storage.qualified(spark, self.gold),
         )
         if default_policies is not None:

@@ -11,7 +11,7 @@ from pyspark.ml import PipelineModel
 
 from claimledger.learning import dismissals, reasons, themes
 from claimledger.operators.fields import with_content_key
-from claimledger.operators.identities import resolve_identities
+from claimledger.investigations.identities import resolve_identities
 from claimledger.plans.catalog import all_jobs, sql_for
 from tests.helpers import at, by, claim, decision, frame, policy, rows_of, run_sql
 

@@ -5,7 +5,7 @@ import json
 from pyspark.sql import functions as F
 
 from claimledger.operators import overrides, record_store, stored_overrides
-from claimledger.operators.dashboard import headline_numbers
+from claimledger.reports.dashboard import headline_numbers
 from claimledger.operators.fields import with_content_key
 from claimledger.operators.gold import append_claims, insert_verdicts, read_gold
 from claimledger.operators.reconcile import judge
