@@ -19,10 +19,13 @@ class Desk:
     spark: SparkSession
     store: str
 
-    def take_in(self, source: str | Sequence[str]) -> DataFrame:
-        """Process a folder of PDFs, or a list of them, and return a receipt for each."""
+    def take_in(self, source: str | Sequence[str], manifest: DataFrame | None = None) -> DataFrame:
+        """Process a folder of PDFs, or a list of them, and return a receipt for each.
+
+        A `manifest` may give, by `path`, the `filename` and `modification_time` they were sent with.
+        """
         policies = read_policies(self.spark, f"{self.store}/policies")
-        return intake.process_claims(self.spark, source, policies, self.store)
+        return intake.process_claims(self.spark, source, policies, self.store, manifest)
 
     def decide(self, decisions: DataFrame) -> DataFrame:
         """Apply decisions given by content key and archive the PDFs; return what became of those."""

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 MINUTE = 60_000_000
 HOUR = 60 * MINUTE
-DAY = 24 * HOUR
 
 _ISO_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _ISO_CLOCK = r"[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?"

@@ -7,7 +7,7 @@ most one field share a signature, so grouping by it replaces comparing pairs.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimledger.functions.text import canonical, empty_to_null
+from claimledger.functions.text import canonical, empty_to_null, or_else
 from claimledger.scale.components import connected_components
 from claimledger.scale.keyed import first_per, skew_safe_join
 from claimledger.scale.ordered import first_value, over_ordered_groups, position
@@ -16,6 +16,7 @@ from claimledger.session import pin
 
 AMENDABLE = ("claimant_name", "claim_date", "claim_amount")
 _CONTENT = ("reference_no", *AMENDABLE)
+_SIGNATURE = ("digest", "signature")
 
 
 def _comparable(claims: DataFrame) -> DataFrame:
@@ -34,19 +35,21 @@ def _signature(blanked: str) -> Column:
 
 
 def _signed(claims: DataFrame) -> DataFrame:
+    """One row per claim and `signature`, with a `digest` of it that is cheap to sort and count."""
     signatures = F.explode(F.array(*map(_signature, AMENDABLE))).alias("signature")
-    return claims.select(*ARRIVAL_ORDER, "claim_amount", signatures)
+    signed = claims.select(*ARRIVAL_ORDER, "claim_amount", signatures)
+    return signed.withColumn("digest", F.xxhash64("signature"))
 
 
 def amendments(claims: DataFrame) -> DataFrame:
     """Each submission that differs from earlier ones in exactly one field, and the earliest such."""
     versions = first_per(_comparable(claims).dropna(), _CONTENT, ARRIVAL_ORDER)
-    signed = _signed(versions).withColumn("digest", F.xxhash64("signature"))
+    signed = _signed(versions)
     # Most signatures occur once. Their hashes are enough to drop those before the sort.
     shared = signed.groupBy("digest").count().where(F.col("count") > 1).select("digest")
     ranked = over_ordered_groups(
         skew_safe_join(signed, shared, ["digest"], "left_semi"),
-        ["digest", "signature"],
+        _SIGNATURE,
         ARRIVAL_ORDER,
         turn=position(),
         earliest=first_value(F.struct(*ARRIVAL_ORDER, "claim_amount")),
@@ -72,24 +75,46 @@ def amendments(claims: DataFrame) -> DataFrame:
 
 
 def families(claims: DataFrame) -> DataFrame:
-    """Each submission's family: all that are tied to it by copies and chains of amendments."""
-    signed = _signed(_comparable(claims).dropna()).select("signature", "submission_id")
-    hubs = signed.groupBy("signature").agg(
-        F.min("submission_id").alias("hub"), F.max("submission_id").alias("last")
+    """Each submission's family: all that are tied to it by copies and chains of amendments.
+
+    Exact copies are first reduced to one version, so the graph only has to follow amendments.
+    """
+    submissions, arrival = pin(_comparable(claims).distinct()), F.struct(*ARRIVAL_ORDER)
+    versions = pin(
+        submissions.dropna()
+        .groupBy(*_CONTENT)
+        .agg(F.min(arrival).alias("first"), F.max(arrival).alias("last"), F.count("*").alias("copies"))
+        .select("*", "first.*")
+    )
+    labelled = versions.join(_amended_families(versions), "submission_id", "left")
+    labelled = labelled.where(F.col("family").isNotNull() | (F.col("copies") > 1))
+    labelled = pin(labelled.withColumn("family", F.coalesce("family", "submission_id")))
+    summaries = labelled.groupBy("family").agg(
+        F.min("first")["submission_id"].alias("family_id"),
+        F.max("last")["submission_id"].alias("latest_id"),
+        F.sum("copies").alias("family_size"),
     )
-    hubs = hubs.where(F.col("hub") != F.col("last")).drop("last")
-    links = skew_safe_join(signed, hubs, ["signature"], "inner").select("submission_id", "hub")
-    related = connected_components(links).withColumnRenamed("node", "submission_id")
-
-    members = pin(claims.select(*ARRIVAL_ORDER).distinct().join(related, "submission_id", "left"))
-    arrival = F.struct(*ARRIVAL_ORDER)
-    summaries = members.dropna().groupBy("component").agg(
-        F.min(arrival)["submission_id"].alias("family_id"),
-        F.max(arrival)["submission_id"].alias("latest_id"),
-        F.count("*").alias("family_size"),
+    by_content = skew_safe_join(labelled.select(*_CONTENT, "family"), summaries, ["family"])
+    return skew_safe_join(submissions, by_content, _CONTENT).select(
+        "submission_id",
+        F.coalesce("family_id", "submission_id").alias("family_id"),
+        F.coalesce("latest_id", "submission_id").alias("latest_id"),
+        or_else("family_size", 1).alias("family_size"),
     )
-    alone = members.where(F.col("component").isNull()).selectExpr(
-        "submission_id", "submission_id AS family_id", "submission_id AS latest_id", "1L AS family_size"
+
+
+def _amended_families(versions: DataFrame) -> DataFrame:
+    """A `family` label for each version that shares a signature with another.
+
+    A shared signature is known by its lowest submission, its hub. Only a version with two or three
+    different hubs adds links, which makes the graph far smaller than the table.
+    """
+    signed = _signed(versions).select(*_SIGNATURE, "submission_id")
+    hubs = signed.groupBy(*_SIGNATURE).agg(F.min("submission_id").alias("hub"), F.count("*").alias("sharers"))
+    shared = skew_safe_join(signed, hubs.where(F.col("sharers") > 1), _SIGNATURE, "inner")
+    tied = pin(
+        shared.groupBy("submission_id").agg(F.collect_set("hub").alias("hubs"), F.min("hub").alias("node"))
     )
-    together = skew_safe_join(members.dropna(), summaries, ["component"], "inner")
-    return alone.unionByName(together.select(*alone.columns))
+    components = connected_components(tied.select("node", F.explode("hubs")))
+    family = F.coalesce("component", "node").alias("family")
+    return skew_safe_join(tied, components, ["node"]).select("submission_id", family)

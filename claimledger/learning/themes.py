@@ -63,8 +63,7 @@ def themes_by_month(
 
 def _phrases(monthly: DataFrame) -> DataFrame:
     """The pairs of neighbouring content words in each distinct reason, with their first `place`."""
-    stop_words = StopWordsRemover.loadDefaultStopWords("english")
-    content = F.filter(reason_words(), lambda word: ~word.rlike(rf"\A(?:{'|'.join(stop_words)})\z"))
+    without_stop_words = StopWordsRemover(inputCol="all_words", outputCol="words", caseSensitive=True)
     words, pairs = F.col("words"), F.greatest(F.size("words") - 1, F.lit(1))
     neighbours = F.zip_with(
         F.slice(words, 1, pairs), F.slice(words, 2, pairs), lambda a, b: F.concat_ws(" ", a, b)
@@ -72,7 +71,8 @@ def _phrases(monthly: DataFrame) -> DataFrame:
     return (
         monthly.groupBy("reason_id")
         .agg(F.first("claim_reason").alias("claim_reason"), F.sum("claims").alias("claims"))
-        .withColumn("words", content)
+        .withColumn("all_words", F.filter(reason_words(), lambda word: F.length(word) > 1))
+        .transform(without_stop_words.transform)
         .select("reason_id", "claims", F.posexplode(neighbours).alias("place", "theme"))
         .groupBy("reason_id", "claims", "theme")
         .agg(F.min("place").alias("place"))

@@ -41,12 +41,12 @@ def record_name(layer: str) -> Column:
 
 
 def with_sources(verdicts: DataFrame) -> DataFrame:
-    """Add what the desk's records hold beyond a stamped verdict: sources and the quarantine mark."""
+    """Add to verdicts with a `stamp` and a `filename` their sources and the quarantine mark."""
     return verdicts.withColumns(
         {
             "bronze_source_file": record_name("bronze"),
             "silver_source_file": record_name("silver"),
-            "original_pdf_source": base_name("path"),
+            "original_pdf_source": F.col("filename"),
             "is_quarantined": F.col("is_duplicate"),
         }
     )
@@ -81,7 +81,7 @@ def process_claims(
 
     Records are appended to the JSON layers below `store`, and duplicates are copied to its review
     folder. Files that Gold already has are not even opened, but get their receipt again, so a run
-    that was cut short is finished by repeating it. For `manifest` see `with_sent_times`.
+    that was cut short is finished by repeating it. For `manifest` see `documents.as_sent`.
     """
     if storage.exists(spark, f"{store}/bronze/_spark_metadata"):
         raise ValueError(f"{store} belongs to the streaming job; give the desk a folder of its own")
@@ -90,9 +90,9 @@ def process_claims(
     else:
         folder = documents.common_folder(spark, source)
         files = documents.read_folder(spark, folder, only=source)
-    listing = documents.with_sent_times(documents.taken(files).drop("content"), manifest)
+    named = documents.taken(files).drop("content").withColumn("filename", base_name("path"))
     identity = file_submission(storage.qualified(spark, folder).rstrip("/") + "/")
-    listing = pin_as_table(listing.withColumns(identity))
+    listing = pin_as_table(documents.as_sent(named, manifest).withColumns(identity))
 
     def stored_for_listed(layer: str) -> DataFrame:
         stored = read_layer(spark, store, layer).drop("path")
@@ -129,8 +129,7 @@ def _store_records(bronze: DataFrame, policies: DataFrame, store: str) -> None:
     claims = pin(parse_claims(bronze, LENIENT).drop("raw_text"))
     verdicts = pin(with_sources(judge(claims, policies, LENIENT, others.where(~F.col("is_duplicate")))))
 
-    named = bronze.withColumn("filename", base_name("path"))
-    for layer, rows in {"bronze": named, "silver": verdicts, "gold": verdicts}.items():
+    for layer, rows in {"bronze": bronze, "silver": verdicts, "gold": verdicts}.items():
         append_json(not_yet_stored(rows.select(*LAYERS[layer]), stored[layer]), f"{store}/{layer}")
 
 

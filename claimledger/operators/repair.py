@@ -28,11 +28,10 @@ def rebuild_records(files: DataFrame, policies: DataFrame, folder: str) -> DataF
     reparsed = pin_as_table(parse_claims(orphans, LENIENT).select(*_CLAIM))
 
     by_stamp = {"submission_id": F.col("stamp"), "ingested_time": F.lit(None).cast("timestamp")}
-    sources = _stamped(files, "bronze", "filename").withColumnRenamed("filename", "path")
     rejudged = (
         judge(intact.unionByName(reparsed).withColumns(by_stamp), policies, LENIENT)
         .join(_stamped(files, "gold", "claim_status"), "stamp", "left_anti")
-        .join(sources, "stamp", "left")
+        .join(_stamped(files, "bronze", "filename"), "stamp", "left")
     )
     silver = reparsed.withColumn("bronze_source_file", record_name("bronze"))
     rebuilt = _as_files(silver, "silver", *SILVER_RECORD).union(

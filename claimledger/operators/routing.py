@@ -60,7 +60,7 @@ def transfer_files(
                 if outcome == "missing":
                     return outcome, None, None
                 return outcome, target.sha256(dst) if outcome == success else source.sha256(src), None
-            except OSError as error:
+            except (OSError, ValueError) as error:
                 return "failed", None, str(error)
 
         return transfer

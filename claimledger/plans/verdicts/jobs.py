@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimledger.functions.text import fill
+from claimledger.functions.text import base_name, fill
 from claimledger.functions.times import utc_stamp
 from claimledger.operators import duplicates, rejudge
 from claimledger.operators.fields import silver_records, with_content_key
@@ -46,7 +46,7 @@ def policy_checks_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the checks behind each lenient verdict.
 
     One row per submission, beside the policy whose key matches apart from case and padding. A
-    check that lacks a value is false.
+    missing value counts as empty or 0, so no check is null.
     """
     return _policy_checks(spark, data_dir, LENIENT)
 
@@ -79,7 +79,8 @@ def gold_reconcile_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     verdicts = judge(keyed_claims(spark, data_dir, LENIENT), policy_master(spark, data_dir), LENIENT)
     columns, folder = {**SUBMISSION, **GOLD_RECORD, "reason_code": "string"}, scratch_folder(spark, "gold")
     stamp = fill("{time}_{id}", time=utc_stamp("ingested_time"), id=F.col("submission_id").cast("string"))
-    append_json(with_sources(verdicts.withColumn("stamp", stamp)).select(*columns), folder)
+    stamped = verdicts.withColumns({"stamp": stamp, "filename": base_name("path")})
+    append_json(with_sources(stamped).select(*columns), folder)
     verdict = ("is_quarantined", "reason_code", "claim_status", "rejection_reason")
     return read_json(spark, folder, columns).select("submission_id", "surrogate_key", *verdict)
 

@@ -168,8 +168,7 @@ def stratified_sample(verdicts: DataFrame, one_in: int = 50, seed: str = "audit"
     """
     stratum, bucket = ["claim_status", "month"], ["claim_status", "month", "bucket"]
     lot = F.sha2(fill("{seed}:{id}", seed=F.lit(seed), id=F.col("submission_id").cast("string")), 256)
-    lots = pin(verdicts.select("submission_id", "claim_status", _month(), lot.alias("lot")))
-    lots = lots.withColumn("bucket", F.substring("lot", 1, 4))
+    lots = pin(verdicts.select("submission_id", "claim_status", _month(), lot.substr(1, 4).alias("bucket")))
 
     whole = Window.partitionBy(*stratum)
     ahead = F.sum("count").over(whole.orderBy("bucket")) - F.col("count")
@@ -180,7 +179,7 @@ def stratified_sample(verdicts: DataFrame, one_in: int = 50, seed: str = "audit"
         .withColumn("quota", F.ceil(F.col("stratum_size") / one_in))
         .where(F.col("ahead") < F.col("quota"))
     )
-    rank = F.col("ahead") + F.row_number().over(Window.partitionBy(*bucket).orderBy("lot"))
+    rank = F.col("ahead") + F.row_number().over(Window.partitionBy(*bucket).orderBy(lot))
     weight = F.col("stratum_size") / F.col("quota")
     return (
         lots.join(reached, bucket)

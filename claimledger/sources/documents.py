@@ -40,7 +40,8 @@ def taken(files: DataFrame) -> DataFrame:
 def read_folder(spark: SparkSession, folder: str, only: Sequence[str] | None = None) -> DataFrame:
     """The files below `folder`, or `only` the given paths in it.
 
-    Bytes are read only if `content` is used. Spark lists neither empty nor hidden files.
+    Bytes are read only if `content` is used. Spark lists no empty files, and no files or folders
+    whose name starts with '_' or '.'.
     """
     reader = _small_file_session(spark).read.format("binaryFile")
     files = reader.option("recursiveFileLookup", True).load(folder if only is None else list(only))
@@ -69,18 +70,19 @@ def watch_folder(spark: SparkSession, folder: str, files_per_batch: int | None =
     return _relative_to(reader.options(**options).load(folder), storage.qualified(spark, folder))
 
 
-def with_sent_times(files: DataFrame, manifest: DataFrame | None) -> DataFrame:
-    """Take `modification_time` from a delivery `manifest` wherever that lists the file.
+def as_sent(files: DataFrame, manifest: DataFrame | None) -> DataFrame:
+    """Take the columns of `files` from a delivery `manifest`, wherever that lists the `path`.
 
     Object stores stamp a file with the time of its upload and Hadoop keeps only milliseconds,
-    yet the time decides which of two copies is the original.
+    yet `modification_time` decides which of two copies is the original. Likewise an upload may be
+    saved under another name than the `filename` that its sender gave it.
     """
     if manifest is None:
         return files
-    sent = manifest.select("path", F.col("modification_time").alias("_sent"))
-    timed = files.join(sent, "path", "left")
-    timed = timed.withColumn("modification_time", F.coalesce("_sent", "modification_time"))
-    return timed.select(*files.columns)
+    listed = [name for name in manifest.columns if name != "path" and name in files.columns]
+    joined = files.join(manifest.select("path", F.struct(*listed).alias("_sent")), "path", "left")
+    sent = {name: F.coalesce(f"_sent.{name}", name) for name in listed}
+    return joined.withColumns(sent).select(*files.columns)
 
 
 def fetch(listing: DataFrame, folder: str) -> DataFrame:

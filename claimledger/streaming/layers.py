@@ -15,7 +15,7 @@ from claimledger.operators.fields import silver_records
 from claimledger.operators.gold import CLAIM_COLUMNS, after_stored, insert_verdicts, read_gold
 from claimledger.operators.reconcile import judge_flagged
 from claimledger.sources import pdf
-from claimledger.sources.documents import watch_folder, with_sent_times
+from claimledger.sources.documents import as_sent, watch_folder
 from claimledger.sources.policy_csv import read_policies
 from claimledger.streaming.memory import recall, remember
 from claimledger.streaming.running import start_batches, writer_for
@@ -32,7 +32,7 @@ def start_bronze(
     decode: Decoder = pdf.page_texts,
 ) -> StreamingQuery:
     """Append the text and metadata of each PDF in a stream of files to the Bronze table."""
-    bronze = with_sent_times(extract_text(files, decode).select(*BRONZE_COLUMNS), manifest)
+    bronze = as_sent(extract_text(files, decode).select(*BRONZE_COLUMNS), manifest)
     writer = writer_for(bronze, f"{workspace.checkpoints}/bronze", every)
     return writer.toTable(workspace.bronze_table, format=workspace.table_format, path=workspace.bronze)
 

@@ -3,7 +3,10 @@ import os
 import pytest
 
 from claimledger import build_session
-from tests.helpers import settings
+from tests.helpers import MANY_SLICES, settings
+
+# Hundreds of tiny queries are over before the optimising compiler would pay off.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -12,8 +15,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "6g",
-            # Hundreds of tiny queries are over before the optimising compiler would pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
@@ -32,6 +34,5 @@ def data_dir():
 
 @pytest.fixture
 def many_slices(spark):
-    """Keep small inputs spread over all partitions, so that groups really span several."""
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with settings(spark, MANY_SLICES):
         yield

@@ -8,10 +8,22 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from claimledger.operators.fields import with_content_key
 from claimledger.schemas import INPUT_TABLES
 
 START = datetime(2026, 3, 2, 9, tzinfo=UTC)
 
+# No broadcasts, and thresholds low enough that a small input is planned like a large one.
+AS_ON_A_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "60",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+}
+# Keeps small inputs spread over all partitions, so that groups really span several.
+MANY_SLICES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "bigint": pa.int64(),
@@ -72,6 +84,15 @@ def frame(spark, name: str, rows: list[dict]):
     return spark.createDataFrame(arrow_table(name, rows))
 
 
+def keyed(spark, *claims: dict):
+    """`claims` with their strict content keys."""
+    return with_content_key(frame(spark, "claim_fields", list(claims)))
+
+
+def master_of(spark, *policies: dict):
+    return frame(spark, "reference_policies", list(policies))
+
+
 def write_tables(folder, **tables: list[dict]) -> str:
     """Write a data folder in which the tables that are not given are empty."""
     for name in INPUT_TABLES:
@@ -108,7 +129,9 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     """Equal as multisets, with the same columns in the same order, up to rounding in doubles."""
 
     def exact_part(row: dict) -> str:
-        values = [v.timestamp() if isinstance(v, datetime) else v for v in row.values() if type(v) is not float]
+        values = [
+            v.timestamp() if isinstance(v, datetime) else v for v in row.values() if type(v) is not float
+        ]
         return repr((values, [v for v in row.values() if type(v) is float]))
 
     def same(one, other) -> bool:

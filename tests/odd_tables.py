@@ -12,8 +12,20 @@ from claimledger.schemas import POLICY
 from tests.helpers import at, write_tables
 from tests.pdfs import form, pdf
 
-REFERENCES = [*["POL-1"] * 6, "POL-2", "POL-3", "POL-12", " pol-2 ", "POL-3\t", "POL-9", "PO-1", "POL-", "", None]
-NAMES = [*["Mira Voss"] * 6, " MIRA VOSS ", "Mira  Voss", "Voss Mira", "Mïra Voss", "d'or-vey", "Mira Voss\t", "", None]
+REFERENCES = [
+    *["POL-1"] * 6, "POL-2", "POL-3", "POL-12", " pol-2 ", "POL-3\t", "POL-9", "PO-1", "POL-", "", None
+]
+NAMES = [
+    *["Mira Voss"] * 6,
+    " MIRA VOSS ",
+    "Mira  Voss",
+    "Voss Mira",
+    "Mïra Voss",
+    "d'or-vey",
+    "Mira Voss\t",
+    "",
+    None,
+]
 DATES = ["2026-02-12", "2026-02-13", "12/02/2026", " 2026-02-12", "2026-02-30", "2031-01-01", "", None]
 AMOUNTS = [0.0, 12.5, 1200.0, 2499.995, 2500.0, 5000.0, 5000.01, 1.25e7, None]
 REASONS = ["Hail dented the bonnet", "Burst pipe, see photos ", "\t", "", None]
@@ -28,7 +40,9 @@ CSV_LINES = [
     ",,,,,",
     "",
 ]
-BAD_CSV_LINES = ['POL-7,"open,a,b,1,', "a,b,c,d,1e3,", "a,b,c,d,1,2025-02-30", "a,b,c,d,1", "a,b,c,d,1,,", " "]
+BAD_CSV_LINES = [
+    'POL-7,"open,a,b,1,', "a,b,c,d,1e3,", "a,b,c,d,1,2025-02-30", "a,b,c,d,1", "a,b,c,d,1,,", " "
+]
 
 
 def write_odd_tables(folder, seed: int) -> str:
@@ -63,7 +77,11 @@ def write_odd_tables(folder, seed: int) -> str:
                 ("Reference", "Name", "Date", "Amount", "Cause"),
             ]
         )
-        pairs = [f"{label}:{pick(' \n')}{value}" for label, value in zip(labels, fields().values()) if value is not None]
+        pairs = [
+            f"{label}:{pick(' \n')}{value}"
+            for label, value in zip(labels, fields().values())
+            if value is not None
+        ]
         return pick([*[pick(["\n", "\r\n"]).join(pairs)] * 12, "Parsing Error: made up", " \n", "", None])
 
     def record_files(number: int) -> dict[str, str]:
@@ -85,12 +103,16 @@ def write_odd_tables(folder, seed: int) -> str:
             "silver_source_file": pick([f"claim_clean_{stamp}.json"] * 5 + [None]),
             "original_pdf_source": pick(["DUPLICATE_my claim.pdf"] * 5 + [None]),
         }
-        layers = {"bronze/claim_raw": {"raw_text": text()}, "silver/claim_clean": silver, "gold/claim_report": gold}
+        layers = {
+            "bronze/claim_raw": {"raw_text": text()}, "silver/claim_clean": silver, "gold/claim_report": gold
+        }
         files = {}
         for name, record in layers.items():
             whole = json.dumps(record, indent=4)
             ending = pick([".json"] * 12 + [".json.bak"])
-            files[f"{name}_{stamp}{ending}"] = pick([whole] * 25 + [whole[:-1], whole + "}", f"[{whole}]", "", "null"])
+            files[f"{name}_{stamp}{ending}"] = pick(
+                [whole] * 25 + [whole[:-1], whole + "}", f"[{whole}]", "", "null"]
+            )
         return files
 
     def csv_file() -> str:
@@ -121,19 +143,32 @@ def write_odd_tables(folder, seed: int) -> str:
 
     group_policy = {**policy(), "row_no": 0, "reference_no": "POL-1", "policyholder": "Mira Voss"}
     group_policy.update(policy_status="Active", policy_type="Auto Insurance", coverage_limit=5000.0)
-    file_names = ["claim.pdf", "my claim (1).pdf", "fôrm 100%.pdf", "claim.PDF", "_claim.pdf", "claim.pdf.tmp"]
+    file_names = [
+        "claim.pdf", "my claim (1).pdf", "fôrm 100%.pdf", "claim.PDF", "_claim.pdf", "claim.pdf.tmp"
+    ]
     return write_tables(
         folder,
         claim_fields=with_repeats([{**submission(number), **fields()} for number in range(-10, 400)]),
-        claim_texts=with_repeats([{**submission(n), "length": n, "raw_text": text()} for n in range(1000, 1150)]),
+        claim_texts=with_repeats(
+            [{**submission(n), "length": n, "raw_text": text()} for n in range(1000, 1150)]
+        ),
         reference_policies=[group_policy] + [{"row_no": 3 * number, **policy()} for number in range(1, 30)],
         default_policies=[group_policy],
-        policy_changes=with_repeats([{"change_seq": n, "changed_time": moment(), **policy()} for n in range(60)]),
+        policy_changes=with_repeats(
+            [{"change_seq": n, "changed_time": moment(), **policy()} for n in range(60)]
+        ),
         audit_decisions=with_repeats([decision(number) for number in range(150)]),
-        policy_files=as_rows({"empty.csv": "", **{f"branch_{number}.csv": csv_file() for number in range(40)}}),
+        policy_files=as_rows(
+            {"empty.csv": "", **{f"branch_{number}.csv": csv_file() for number in range(40)}}
+        ),
         record_files=as_rows({path: text for n in range(60) for path, text in record_files(n).items()}),
         review_files=as_rows(
-            {f"review/DUPLICATE_20260302_0900{n:02}_000000_DUPLICATE_my claim.pdf": claim_file() for n in range(15, 70)}
+            {
+                f"review/DUPLICATE_20260302_0900{n:02}_000000_DUPLICATE_my claim.pdf": claim_file()
+                for n in range(15, 70)
+            }
+        ),
+        claim_files=as_rows(
+            {f"raw/{number}/{pick(file_names + file_names[:3] * 2)}": claim_file() for number in range(50)}
         ),
-        claim_files=as_rows({f"raw/{number}/{pick(file_names + file_names[:3] * 2)}": claim_file() for number in range(50)}),
     )

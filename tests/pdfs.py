@@ -64,7 +64,9 @@ def land(folder, path: str, content: bytes, minute: float) -> str:
 
 
 def files_in(folder) -> dict[str, bytes]:
-    return {str(file.relative_to(folder)): file.read_bytes() for file in Path(folder).rglob("*") if file.is_file()}
+    return {
+        str(file.relative_to(folder)): file.read_bytes() for file in Path(folder).rglob("*") if file.is_file()
+    }
 
 
 def file_rows(contents: dict[str, bytes]) -> list[dict]:

@@ -1,19 +1,25 @@
 """The command line, as the README walks through it."""
 
+import json
 import uuid
 
+import pyarrow.parquet as pq
 import pytest
 
 from claimledger.cli import main
 from claimledger.profiles import FLAGGED
-from claimledger.schemas import POLICY
-from tests.helpers import by
-from tests.pdfs import form, land
+from claimledger.schemas import CLAIM_FIELDS, POLICY
+from tests.helpers import arrow_table, by, claim
+from tests.pdfs import file_rows, form, land
+
+
+def csv_of(*records: str) -> bytes:
+    return "\r\n".join([",".join(POLICY), *records, ""]).encode()
 
 
 @pytest.fixture
 def run(spark, tmp_path):
-    (tmp_path / "defaults.csv").write_text(",".join(POLICY) + "\r\nPOL-1,Mira Voss,Auto Insurance,Active,5000,\r\n")
+    land(tmp_path, "defaults.csv", csv_of("POL-1,Mira Voss,Auto Insurance,Active,5000,"), 0)
 
     def run_command(*arguments):
         output = f"{tmp_path}/{uuid.uuid4().hex}"
@@ -34,7 +40,9 @@ def test_streaming_workspace(run, tmp_path):
 
     for minute, reference in enumerate(["POL-1", "POL-2", "POL-1"]):
         land(root / "raw", f"{minute}.pdf", form(reference), minute)
-    assert by(run("watch", root), "claim_status", "count") == {"APPROVED": 1, "REJECTED - POLICY EXPIRED": 1, FLAGGED: 1}
+    assert by(run("watch", root), "claim_status", "count") == {
+        "APPROVED": 1, "REJECTED - POLICY EXPIRED": 1, FLAGGED: 1
+    }
     assert by(run("quarantine", root), "src", "outcome") == {"2.pdf": "moved"}
 
     run("override", root, by(run("report", root, "verdicts"), "path", "submission_id")["2.pdf"], "APPROVED")
@@ -43,6 +51,28 @@ def test_streaming_workspace(run, tmp_path):
         run("override", root, "nothing", "APPROVED")
 
 
+def test_moving_in_with_branch_lists_an_old_store_and_an_archive(run, tmp_path):
+    root = tmp_path / "root"
+    land(tmp_path, "lists/north.csv", csv_of("POL-2,Old Name,,Active,9000,", "POL-1,Ane Ulm,,Expired,1,"), 0)
+    land(tmp_path, "lists/east.csv", csv_of("pol-2,Mira Voss,,Active,9000,"), 1)
+    land(tmp_path, "lists/bad.csv", csv_of("POL-3,Ane Ulm,,Active,9000,", "too,short"), 2)
+    fates = run("import-policies", root, tmp_path / "lists")
+    assert by(fates, "policyholder", "outcome") == {
+        "Old Name": "superseded", "Ane Ulm": "in_master", "Mira Voss": "added"
+    }
+    assert by(run("policies", root), "reference_no", "coverage_limit") == {"POL-1": 5000, "POL-2": 9000}
+
+    settled = {name: claim(1)[name] for name in CLAIM_FIELDS} | {"claim_status": "APPROVED"}
+    land(tmp_path, "old/gold/claim_report_1.json", json.dumps(settled).encode(), 0)
+    assert by(run("migrate", root, tmp_path / "old"), "claim_status", "count") == {"APPROVED": 1}
+
+    archive = file_rows({"again.pdf": form(), "new.pdf": form("POL-2")})
+    pq.write_table(arrow_table("claim_files", archive), tmp_path / "archive.parquet")
+    for _ in range(2):
+        counts = by(run("load", root, tmp_path / "archive.parquet"), "claim_status", "count")
+        assert counts == {"APPROVED": 2, FLAGGED: 1}
+
+
 def test_desk_store(run, tmp_path):
     root = tmp_path / "root"
     files = [land(tmp_path / "inbox", f"{minute}.pdf", form(), minute) for minute in range(2)]

@@ -7,15 +7,17 @@ import pytest
 
 from claimledger.desk import Desk
 from claimledger.operators import intake
-from claimledger.operators.record_store import audit_layers
+from claimledger.operators.record_store import audit_layers, overlay
+from claimledger.operators.repair import rebuild_records
 from claimledger.sources.policy_csv import export_policies
-from tests.helpers import by, decision, frame, policy, rows_of
+from claimledger.sources.tables import read_table
+from tests.helpers import at, by, decision, frame, master_of, policy, rows_of
 from tests.pdfs import files_in, form, land
 
 
 @pytest.fixture
 def desk(spark, tmp_path):
-    export_policies(frame(spark, "reference_policies", [policy()]), f"{tmp_path}/store/policies")
+    export_policies(master_of(spark, policy()), f"{tmp_path}/store/policies")
     return Desk(spark, f"{tmp_path}/store")
 
 
@@ -90,12 +92,57 @@ def test_from_the_queue_to_the_archive(spark, desk, inbox):
     assert tuple(desk.kpis().first()) == (4, 1, 1, 2, 25, True)
     assert all(row["has_silver"] and "Notice of loss" in row["raw_text"] for row in rows_of(desk.lineage()))
 
-    approval = frame(spark, "audit_decisions", [decision(1, surrogate_key=desk.queue().first().surrogate_key)])
+    approval = frame(
+        spark, "audit_decisions", [decision(1, surrogate_key=desk.queue().first().surrogate_key)]
+    )
     assert [row.outcome for row in desk.decide(approval).collect()] == ["moved"]
     assert [row.outcome for row in desk.decide(approval).collect()] == ["already_moved"]
 
     assert tuple(desk.kpis().first()) == (4, 2, 1, 1, 50, True)
-    assert [row.outcome for row in desk.report().collect()] == ["REJECTED", "DUPLICATE", "APPROVED", "APPROVED"]
+    assert [row.outcome for row in desk.report().collect()] == [
+        "REJECTED", "DUPLICATE", "APPROVED", "APPROVED"
+    ]
     ((name, content),) = files_in(f"{desk.store}/archive").items()
     assert (name[:9], content) == ("OVERRIDE_", form(reason="a/claim.pdf"))
     assert desk.quarantined().count() == 1
+
+
+def test_uploads_keep_the_name_and_time_they_were_sent_with(spark, desk, inbox):
+    columns = "path string, filename string, modification_time timestamp"
+    manifest = spark.createDataFrame([("b/claim.pdf", "Hail claim.pdf", at(0))], columns)
+    receipts = desk.take_in(inbox, manifest)
+    assert set(by(receipts.where("is_duplicate"), "path")) == {"z/first.pdf", "a/claim.pdf"}
+    assert by(desk.report(), "original_filename", "outcome")["Hail claim.pdf"] == "APPROVED"
+
+
+def test_the_streams_folders_are_refused(desk, inbox):
+    land(desk.store, "bronze/_spark_metadata/0", b"v1", 0)
+    with pytest.raises(ValueError, match="folder of its own"):
+        desk.take_in(inbox)
+
+
+def test_rebuilt_records_equal_the_lost_ones(spark, desk, inbox, tmp_path):
+    desk.take_in(inbox)
+    whole = by(intake.as_record_files(spark, desk.store), "path", "content")
+    silver, gold = (sorted(path for path in whole if path.startswith(layer)) for layer in ("silver", "gold"))
+    lost, cut_off = [silver[0], gold[0], gold[1]], [silver[2], gold[3]]
+    damaged = {
+        path: text[:40] if path in cut_off else text for path, text in whole.items() if path not in lost
+    }
+    files = spark.createDataFrame(damaged.items(), "path string, content string")
+
+    rebuilt = by(rebuild_records(files, master_of(spark, policy()), f"{tmp_path}/rebuilt"), "path", "content")
+    assert sorted(rebuilt) == sorted(lost + cut_off)
+    for path, text in rebuilt.items():
+        record = json.loads(text)
+        assert record.pop("is_rebuilt") and record.pop("processed_time", "none in Silver")
+        assert record.items() <= json.loads(whole[path]).items()
+
+
+def test_after_a_repair_only_lost_sources_remain(spark, data_dir, tmp_path):
+    files, policies = (read_table(spark, data_dir, name) for name in ("record_files", "reference_policies"))
+    before = by(audit_layers(files), "stamp", "rebuild_from")
+    assert set(before.values()) == {"source", "bronze", "silver"}
+    repaired = overlay(files, rebuild_records(files, policies, f"{tmp_path}/rebuilt"))
+    after = by(audit_layers(repaired), "stamp", "rebuild_from")
+    assert after == {stamp: layer for stamp, layer in before.items() if layer == "source"}

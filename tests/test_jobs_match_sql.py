@@ -1,53 +1,65 @@
 """Every job that has SQL beside it returns what DuckDB makes of that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from claimledger.plans.catalog import all_jobs, has_sql, sql_for
-from tests.helpers import assert_same_rows, rows_of, run_sql, write_tables
+from tests.helpers import MANY_SLICES, assert_same_rows, rows_of, run_sql, settings, write_tables
 from tests.odd_tables import write_odd_tables
 
 JOBS = all_jobs()
 STATED = [name for name in JOBS if has_sql(name)]
+UNSTATED = [name for name in JOBS if name not in STATED]
 
 
 @pytest.fixture(scope="module")
-def odd_dir(tmp_path_factory):
-    return write_odd_tables(tmp_path_factory.mktemp("odd"), seed=1)
+def folders(data_dir, tmp_path_factory):
+    return {
+        "sample": data_dir,
+        "awkward": write_odd_tables(tmp_path_factory.mktemp("odd"), seed=1),
+        "empty": write_tables(tmp_path_factory.mktemp("empty")),
+    }
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
+def runs(request, spark, folders):
+    """A future for each selected pair of job and tables. Such small jobs mostly wait, so they overlap."""
 
+    def run(name: str, tables: str) -> list[dict]:
+        session = spark.newSession()
+        with settings(session, MANY_SLICES if tables == "awkward" else {}):
+            return rows_of(JOBS[name](session, folders[tables]))
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_tables(spark, data_dir, name):
-    expected = run_sql(data_dir, sql_for(name))
-    assert expected
-    assert_same_rows(rows_of(JOBS[name](spark, data_dir)), expected)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = dict.fromkeys((case["name"], case["tables"]) for case in selected)
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_rows(spark, many_slices, odd_dir, name):
-    expected = run_sql(odd_dir, sql_for(name))
-    assert expected
-    assert_same_rows(rows_of(JOBS[name](spark, odd_dir)), expected)
+@pytest.fixture
+def rows(runs, name, tables):
+    return runs[name, tables].result()
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name not in STATED])
-def test_other_jobs_get_through_awkward_rows(spark, odd_dir, name):
-    assert rows_of(JOBS[name](spark, odd_dir))
+@pytest.mark.parametrize("name", STATED)
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+def test_a_job_equals_its_sql(rows, folders, name, tables):
+    expected = run_sql(folders[tables], sql_for(name))
+    assert expected or tables == "empty"
+    assert_same_rows(rows, expected)
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty_dir, name):
-    expected = run_sql(empty_dir, sql_for(name)) if name in STATED else []
-    assert_same_rows(rows_of(JOBS[name](spark, empty_dir)), expected)
+@pytest.mark.parametrize("name", UNSTATED)
+@pytest.mark.parametrize("tables", ["awkward", "empty"])
+def test_the_other_jobs_get_through(rows, name, tables):
+    assert bool(rows) == (tables != "empty")
 
 
-@pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
-def test_gold_stream_apart_from_the_clock(spark, request, tables):
-    folder = request.getfixturevalue(tables)
-    gold = rows_of(JOBS["stream_gold_reconcile"](spark, folder))
+@pytest.mark.parametrize("name", ["stream_gold_reconcile"])
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_gold_stream_apart_from_the_clock(rows, folders, name, tables):
+    gold = [dict(row) for row in rows]
     assert all(row.pop("processed_time") for row in gold)
-    assert_same_rows(gold, run_sql(folder, sql_for("gold_without_clock")))
+    assert_same_rows(gold, run_sql(folders[tables], sql_for("gold_without_clock")))

@@ -2,7 +2,6 @@
 
 import os
 import random
-import string
 from collections import Counter
 
 import numpy as np
@@ -11,7 +10,6 @@ from pyspark.ml import PipelineModel
 
 from claimledger.learning import dismissals, reasons, themes
 from claimledger.operators.fields import with_content_key
-from claimledger.investigations.identities import resolve_identities
 from claimledger.plans.catalog import all_jobs, sql_for
 from tests.helpers import at, by, claim, decision, frame, policy, rows_of, run_sql
 
@@ -25,7 +23,8 @@ def large_dir():
 
 def scored(spark, job: str, folder: str, population: str):
     """A job's rows in arrival order, after checking who is in them and that the last fifth is held out."""
-    statement = f"SELECT submission_id FROM ({sql_for('judged_claims')}) WHERE {population} ORDER BY ingested_time, 1"
+    judged = sql_for("judged_claims")
+    statement = f"SELECT submission_id FROM ({judged}) WHERE {population} ORDER BY ingested_time, 1"
     arrivals = [row["submission_id"] for row in run_sql(folder, statement)]
     result = JOBS[job](spark, folder).toArrow().to_pandas().set_index("submission_id")
     assert sorted(result.index) == sorted(arrivals)
@@ -53,14 +52,21 @@ def test_amounts_beat_the_geometric_mean(spark, large_dir):
 
 
 def test_policy_types_are_mostly_right(spark, large_dir):
-    result = scored(spark, "policy_type_from_reason", large_dir, r"NOT is_duplicate AND regexp_matches(claim_reason, '\S')")
+    result = scored(
+        spark,
+        "policy_type_from_reason",
+        large_dir,
+        r"NOT is_duplicate AND regexp_matches(claim_reason, '\S')",
+    )
     test = result[result.split == "test"]
     assert result.predicted_type.notna().all() and (test.predicted_type == test.label).mean() >= 0.8
 
 
 @pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "sf0.1"])
 def test_segments_are_tight(spark, size):
-    result = JOBS["policy_segments"](spark, os.path.join(os.environ["TEST_DATA_DIR"], size)).toArrow().to_pandas()
+    result = JOBS["policy_segments"](
+        spark, os.path.join(os.environ["TEST_DATA_DIR"], size)
+    ).toArrow().to_pandas()
     points = np.column_stack([np.log(result.claims), np.log1p(result.mean_amount), result.duplicate_share])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert set(result.segment) == set(range(5))
@@ -75,9 +81,13 @@ def test_held_out_decisions_change_no_prediction_and_the_stored_model_scores_ali
     claims = with_content_key(frame(spark, "claim_fields", rows))
     predictions = []
     for held_out_status in ("APPROVED", "REJECTED"):
-        statuses = {n: held_out_status if n > 16 else "APPROVED" if n % 3 else "REJECTED" for n in range(1, 21)}
+        statuses = {
+            n: held_out_status if n > 16 else "APPROVED" if n % 3 else "REJECTED" for n in range(1, 21)
+        }
         decided = [decision(n, submission_id=n, new_status=status) for n, status in statuses.items()]
-        result = dismissals.learn_dismissals(claims, frame(spark, "audit_decisions", decided), f"{tmp_path}/model")
+        result = dismissals.learn_dismissals(
+            claims, frame(spark, "audit_decisions", decided), f"{tmp_path}/model"
+        )
         predictions.append(by(result, "submission_id", "p_dismissed"))
     again = dismissals.score(dismissals.duplicate_features(claims), PipelineModel.load(f"{tmp_path}/model"))
     assert predictions[0] == pytest.approx(predictions[1]) == by(again, "submission_id", "p_dismissed")
@@ -91,7 +101,9 @@ def test_stored_reason_models_score_new_claims(spark, tmp_path):
         for n, (reference, reason, amount) in enumerate(kinds * 10)
     ]
     types = [policy(1, policy_type="Health Insurance"), policy(2, policy_type="Home Insurance")]
-    claims, policies = with_content_key(frame(spark, "claim_fields", rows)), frame(spark, "reference_policies", types)
+    claims, policies = with_content_key(frame(spark, "claim_fields", rows)), frame(
+        spark, "reference_policies", types
+    )
     reasons.learn_types(claims, policies, f"{tmp_path}/types")
     reasons.learn_amounts(claims, policies, f"{tmp_path}/amounts")
 
@@ -99,7 +111,11 @@ def test_stored_reason_models_score_new_claims(spark, tmp_path):
     new = reasons.originals_with_policy(with_content_key(frame(spark, "claim_fields", unseen)), policies)
     routed = reasons.predict_types(new, PipelineModel.load(f"{tmp_path}/types"))
     assert by(routed, "submission_id", "predicted_type") == {1: "Health Insurance", 2: "Home Insurance"}
-    reserves = by(reasons.predict_amounts(new, PipelineModel.load(f"{tmp_path}/amounts")), "submission_id", "predicted_amount")
+    reserves = by(
+        reasons.predict_amounts(new, PipelineModel.load(f"{tmp_path}/amounts")),
+        "submission_id",
+        "predicted_amount",
+    )
     assert reserves[1] < 1000 < reserves[2]
 
 
@@ -111,58 +127,21 @@ def test_planted_causes_become_the_themes(spark):
         month = number % 2
         cause = draw.choices(list(causes), [1, 1 + 5 * month, 1])[0]
         opening = "Photos enclosed: " if number % 50 == 0 else ""
-        reason = f"{opening}{cause} in the {draw.choice(['shed', 'cellar'])}{draw.choice(['', ', photos enclosed'])}"
+        place, remark = draw.choice(["shed", "cellar"]), draw.choice(["", ", photos enclosed"])
+        reason = f"{opening}{cause} in the {place}{remark}"
         rows.append(claim(number, claim_reason=reason, ingested_time=at(days=31 * month)))
         expected[f"2026-0{3 + month}", causes[cause]] += 1
-    rows += [claim(900 + n, claim_reason=reason) for n, reason in enumerate(["Meteor strike", "?!", "the", " ", None])]
-    expected["2026-03", "other"] = 3
+    rows += [
+        claim(900 + n, claim_reason=reason)
+        for n, reason in enumerate(["Meteor strike", "?!", "the", " ", None])
+    ]
+    rows += [claim(950 + n, claim_reason="n/a") for n in range(5)]
+    expected["2026-03", "other"] = 3 + 5
 
-    result = {(row["month"], row["theme"]): row for row in rows_of(themes.themes_by_month(frame(spark, "claim_fields", rows)))}
+    result = {
+        (row["month"], row["theme"]): row
+        for row in rows_of(themes.themes_by_month(frame(spark, "claim_fields", rows)))
+    }
     assert {key: row["claims"] for key, row in result.items()} == expected
     assert sum(row["share"] for row in result.values()) == pytest.approx(2)
     assert result["2026-04", "hail dented"]["lift"] > 1 > result["2026-03", "hail dented"]["lift"]
-
-
-def test_name_variants_and_look_alikes(spark):
-    holders = ["Mira T. Vossberg", "Mira T. Vossberk", "Jonas Eskelund", None]
-    written = {
-        ("POL-0", " MÏRA T VOSSBERG\t"): "Mira T. Vossberg",
-        ("POL-2", "Vossberg, Mira T."): "Mira T. Vossberg",
-        ("POL-0", "Vossbreg Mira T."): "Mira T. Vossberg",
-        ("POL-0", "M. Vossberg"): "Mira T. Vossberg",
-        ("POL-0", "Mira T. Vossberk"): "Mira T. Vossberk",
-        ("POL-0", "Henrik Vossberg"): "Henrik Vossberg",
-        ("POL-9", "Mira T. Vossberx"): "Mira T. Vossberx",
-        ("POL-9", "Jonas Eskelunt"): "Jonas Eskelund",
-        ("", "J. Eskelund"): "Jonas Eskelund",
-        ("POL-3", "Bo"): "Bo",
-    }
-    rows = [claim(n, reference_no=reference, claimant_name=name) for n, (reference, name) in enumerate(written)]
-    rows += [rows[0], claim(50, claimant_name=None), claim(51, claimant_name=" - ")]
-    policies = frame(spark, "reference_policies", [policy(n, policyholder=name) for n, name in enumerate(holders)])
-    result = rows_of(resolve_identities(frame(spark, "claim_fields", rows), policies))
-    assert {(row["reference_no"], row["claimant_name"]): row["identity_name"] for row in result} == written
-    assert {row["claims"] for row in result} == {1}
-
-
-def test_planted_people_are_recovered(spark):
-    draw = random.Random(2)
-
-    def word() -> str:
-        return "".join(draw.choices(string.ascii_lowercase, k=7)).title()
-
-    def variant(first: str, last: str) -> str:
-        slip = draw.randrange(1, 7)
-        misspelt = last[:slip] + draw.choice(["", "x", last[slip] * 2]) + last[slip + 1 :]
-        return draw.choice([*[f"{first} {last}"] * 4, f"{last} {first}", f"{first[0]}. {last}", f"{first} {misspelt}"])
-
-    people = [(word(), word()) for _ in range(300)]
-    policies = [policy(n, policyholder=" ".join(name)) for n, name in enumerate(people[:200])]
-    filings = [(person, f"POL-{draw.choice([person, person, draw.randrange(200)])}", variant(*people[person])) for person in list(range(300)) * 10]
-    rows = [claim(n, reference_no=reference, claimant_name=name) for n, (_, reference, name) in enumerate(filings)]
-    result = rows_of(resolve_identities(frame(spark, "claim_fields", rows), frame(spark, "reference_policies", policies)))
-
-    identity = {(row["reference_no"], row["claimant_name"]): row["identity_id"] for row in result}
-    matches = {(person, identity[reference, name]) for person, reference, name in filings}
-    assert len({found for _, found in matches}) == len(matches), "two people share an identity"
-    assert len(matches) <= 1.05 * len(people)

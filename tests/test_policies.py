@@ -7,17 +7,18 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from claimledger.operators.fields import with_content_key
 from claimledger.operators.gold import append_claims, read_gold
 from claimledger.operators.policies import upsert_stored
 from claimledger.plans.inputs import scratch_workspace
 from claimledger.schemas import POLICY
 from claimledger.sources import storage
 from claimledger.sources.policy_csv import export_policies, exported_line, read_policies, seed_policies
-from tests.helpers import by, change, claim, frame, policy, rows_of
+from tests.helpers import by, change, claim, frame, keyed, master_of, policy, rows_of
 
 HEADER = ",".join(POLICY) + "\n"
-HOLDERS = [" padded\t", 'Voss, "Mira"', "two\nlines", "cr\rlf\r\n", "back\\slash\\", '\\"', "Éskéñ", "#1", "null"]
+HOLDERS = [
+    " padded\t", 'Voss, "Mira"', "two\nlines", "cr\rlf\r\n", "back\\slash\\", '\\"', "Éskéñ", "#1", "null"
+]
 
 
 def holders_in(spark, path) -> list[str]:
@@ -25,9 +26,11 @@ def holders_in(spark, path) -> list[str]:
 
 
 def test_export_twice_and_read_back(spark, many_slices, tmp_path):
-    rows = [policy(n, policyholder=name, reference_no=name, coverage_limit=2e7) for n, name in enumerate(HOLDERS)]
+    rows = [
+        policy(n, policyholder=name, reference_no=name, coverage_limit=2e7) for n, name in enumerate(HOLDERS)
+    ]
     master = frame(spark, "reference_policies", [{"row_no": 99, "policyholder": ""}, *reversed(rows)])
-    export_policies(frame(spark, "reference_policies", [policy()]), f"{tmp_path}/export")
+    export_policies(master_of(spark, policy()), f"{tmp_path}/export")
     export_policies(master, f"{tmp_path}/export")
 
     files = [file.read_bytes().decode() for file in sorted(Path(tmp_path, "export").glob("*.csv"))]
@@ -51,14 +54,14 @@ def test_a_malformed_master_is_an_error(spark, tmp_path, text):
 
 def test_an_export_cut_short_is_not_mistaken_for_an_empty_store(spark, tmp_path, monkeypatch):
     path, rename = f"{tmp_path}/policies", storage.rename
-    export_policies(frame(spark, "reference_policies", [policy()]), path)
+    export_policies(master_of(spark, policy()), path)
 
     def die_before_publishing(session, source, target):
         if target == path:
             raise OSError("made-up crash")
         rename(session, source, target)
 
-    other = frame(spark, "reference_policies", [policy(policyholder="Ane Ulm")])
+    other = master_of(spark, policy(policyholder="Ane Ulm"))
     with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up"):
         patch.setattr(storage, "rename", die_before_publishing)
         export_policies(other, path)
@@ -67,8 +70,12 @@ def test_an_export_cut_short_is_not_mistaken_for_an_empty_store(spark, tmp_path,
 
 
 def test_merges_build_on_each_other_and_a_failed_one_changes_nothing(spark, tmp_path):
-    initial, folder = frame(spark, "reference_policies", [policy(1), policy(5)]), str(tmp_path)
-    first = frame(spark, "policy_changes", [change(8, reference_no=" pol-7", policyholder=None), change(9, reference_no=" ")])
+    initial, folder = master_of(spark, policy(1), policy(5)), str(tmp_path)
+    first = frame(
+        spark,
+        "policy_changes",
+        [change(8, reference_no=" pol-7", policyholder=None), change(9, reference_no=" ")],
+    )
     upsert_stored(initial, first, folder)
     assert [row.change_seq for row in spark.read.parquet(f"{folder}/refused").collect()] == [9]
 
@@ -77,16 +84,20 @@ def test_merges_build_on_each_other_and_a_failed_one_changes_nothing(spark, tmp_
     assert merged == {"POL-1": (1, "Ane Ulm"), "POL-5": (5, "Mira Voss"), "POL-7": (6, "Unknown")}
 
     with pytest.raises(Exception, match="made-up crash"):
-        upsert_stored(initial, second.withColumn("policy_type", F.raise_error("made-up crash").cast("string")), folder)
+        upsert_stored(
+            initial, second.withColumn("policy_type", F.raise_error("made-up crash").cast("string")), folder
+        )
     assert by(spark.read.parquet(f"{folder}/master"), "reference_no", "row_no", "policyholder") == merged
 
 
 def test_setting_up_again_keeps_gold_even_if_the_catalog_forgot_it(spark):
-    policies = frame(spark, "reference_policies", [policy()])
+    policies = master_of(spark, policy())
     with scratch_workspace(spark) as workspace:
         workspace.set_up(spark, policies)
-        append_claims(with_content_key(frame(spark, "claim_fields", [claim(1)])), policies, workspace.gold_table, 1)
+        append_claims(keyed(spark, claim(1)), policies, workspace.gold_table, 1)
         spark.sql(f"DROP SCHEMA {workspace.schema} CASCADE")
         workspace.set_up(spark, policies)
         assert len(rows_of(read_gold(spark, workspace.gold_table))) == 1
-        assert all(storage.exists(spark, folder) for folder in (workspace.raw, workspace.review, workspace.silver))
+        assert all(
+            storage.exists(spark, folder) for folder in (workspace.raw, workspace.review, workspace.silver)
+        )

@@ -91,7 +91,9 @@ def test_key_text_and_its_hash(spark, profile):
     claims = [claim(n, claim_amount=amount, claimant_name=" mIRA voss") for n, amount in enumerate(amounts)]
     keyed = with_content_key(frame(spark, "claim_fields", claims), profile)
     for amount, (text, key) in by(keyed, "claim_amount", "key_text", "surrogate_key").items():
-        name, written = ("Mira Voss", amounts[amount][0]) if profile is STRICT else ("mira voss", amounts[amount][1])
+        name, written = ("Mira Voss", amounts[amount][0]) if profile is STRICT else (
+            "mira voss", amounts[amount][1]
+        )
         assert text == f"POL-1||{name}||2026-02-12||{written}"
         assert key == hashlib.sha256(text.encode()).hexdigest()
 
@@ -116,7 +118,9 @@ RULINGS = [
 @BOTH
 def test_rules_at_their_edges(spark, profile):
     claims = [{**claim(n, reference_no=f"POL-{n}"), **ruling[0]} for n, ruling in enumerate(RULINGS)]
-    policies = frame(spark, "reference_policies", [policy(n, **ruling[1]) for n, ruling in enumerate(RULINGS)])
+    policies = frame(
+        spark, "reference_policies", [policy(n, **ruling[1]) for n, ruling in enumerate(RULINGS)]
+    )
     verdicts = judge(with_content_key(frame(spark, "claim_fields", claims), profile), policies, profile)
     assert by(verdicts, "submission_id", "reason_code") == {
         n: strict if profile is STRICT else lenient for n, (*_, strict, lenient) in enumerate(RULINGS)
@@ -134,7 +138,9 @@ def test_copies_blank_forms_and_a_policy_listed_twice(spark, profile):
         claim(5, **blank),
         claim(6, **blank),
     ]
-    policies = frame(spark, "reference_policies", [policy(7, reference_no="POL-1", policy_status="Expired"), policy()])
+    policies = frame(
+        spark, "reference_policies", [policy(7, reference_no="POL-1", policy_status="Expired"), policy()]
+    )
     verdicts = judge(with_content_key(frame(spark, "claim_fields", claims), profile), policies, profile)
     assert by(verdicts, "submission_id", "reason_code") == {
         1: "OK",

@@ -11,7 +11,9 @@ from tests.pdfs import file_rows, files_in, land
 @pytest.fixture
 def transfer(spark, tmp_path):
     def run(pairs, **options):
-        manifest = spark.createDataFrame([(*pair, n) for n, pair in enumerate(pairs)], "src string, dst string, n int")
+        manifest = spark.createDataFrame(
+            [(*pair, n) for n, pair in enumerate(pairs)], "src string, dst string, n int"
+        )
         folders = [str(tmp_path / name) for name in ("raw", "review", "journal")]
         return by(transfer_files(manifest, *folders, order=["n"], **options), "src", "outcome")
 
@@ -30,7 +32,12 @@ def test_every_outcome_and_a_second_run(tmp_path, transfer):
         ("gone.pdf", "gone.pdf"),
         ("../secret.pdf", "secret.pdf"),
     ]
-    outcomes = {"y/a b.pdf": "name_taken", "blocked.pdf": "name_taken", "gone.pdf": "missing", "../secret.pdf": "failed"}
+    outcomes = {
+        "y/a b.pdf": "name_taken",
+        "blocked.pdf": "name_taken",
+        "gone.pdf": "missing",
+        "../secret.pdf": "failed",
+    }
 
     assert transfer(pairs) == {"z/a b.pdf": "moved", **outcomes}
     assert transfer(pairs[::-1]) == {"z/a b.pdf": "already_moved", **outcomes}
@@ -48,7 +55,9 @@ def test_copies_leave_their_source(tmp_path, transfer):
     land(tmp_path / "raw", "claim.pdf", b"bytes", 0)
     assert transfer([("claim.pdf", "copy.pdf.gz")], keep_source=True) == {"claim.pdf": "copied"}
     assert transfer([("claim.pdf", "copy.pdf.gz")], keep_source=True) == {"claim.pdf": "already_copied"}
-    assert (files_in(tmp_path / "raw"), files_in(tmp_path / "review")) == ({"claim.pdf": b"bytes"}, {"copy.pdf.gz": b"bytes"})
+    assert (files_in(tmp_path / "raw"), files_in(tmp_path / "review")) == (
+        {"claim.pdf": b"bytes"}, {"copy.pdf.gz": b"bytes"}
+    )
 
 
 def test_a_packed_table_and_its_folder_are_the_same(spark, tmp_path):

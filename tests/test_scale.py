@@ -14,7 +14,7 @@ from claimledger.scale.components import connected_components
 from claimledger.scale.keyed import first_per, skew_safe_join
 from claimledger.scale.near import one_edit_pairs
 from claimledger.scale.quantiles import exact_quantiles
-from tests.helpers import assert_same_rows, by, final_plan, rows_of, settings
+from tests.helpers import AS_ON_A_CLUSTER, assert_same_rows, by, final_plan, rows_of, settings
 
 
 @pytest.fixture
@@ -79,7 +79,9 @@ def test_components_of_a_long_chain_a_hub_and_scattered_links(spark, many_slices
         merged = groups.get(one, {one}) | groups.get(other, {other})
         groups.update(dict.fromkeys(merged, merged))
     found = connected_components(spark.createDataFrame(links, "one bigint, other bigint"))
-    assert by(found, "node", "component") == {node: min(group) for node, group in groups.items() if len(group) > 1}
+    assert by(found, "node", "component") == {
+        node: min(group) for node, group in groups.items() if len(group) > 1
+    }
 
 
 def test_one_edit_pairs_equal_all_pairs(spark):
@@ -88,7 +90,9 @@ def test_one_edit_pairs_equal_all_pairs(spark):
 
     def edits(word: str) -> set[str]:
         cuts = [(word[:at], word[at:]) for at in range(len(word) + 1)]
-        return {head + new + tail[drop:] for head, tail in cuts for new in ("", *"abé") for drop in (0, 1)} - {word}
+        return {
+            head + new + tail[drop:] for head, tail in cuts for new in ("", *"abé") for drop in (0, 1)
+        } - {word}
 
     frames = [spark.createDataFrame(sorted(words), "string") for words in (typed | {"a" * 50_000}, known)]
     pairs = [tuple(row) for row in one_edit_pairs(*frames).collect()]
@@ -99,13 +103,7 @@ def test_one_edit_pairs_equal_all_pairs(spark):
 def test_a_hot_key_is_split_where_a_plain_join_would_not_be(spark, how):
     rows = spark.range(300_000).selectExpr("id", "IF(id % 3 = 0, 0, id % 5000) AS key")
     lookup = first_per(spark.range(9000).selectExpr("id % 4000 AS key", "id AS value"), ["key"], ["value"])
-    as_on_a_cluster = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.shuffle.partitions": "60",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    }
-    with settings(spark, as_on_a_cluster):
+    with settings(spark, AS_ON_A_CLUSTER):
         assert "skew=true" in final_plan(skew_safe_join(rows, lookup, ["key"], how).groupBy("key").sum())
         assert "skew=true" not in final_plan(rows.join(lookup, "key", how).groupBy("key").sum())
 

@@ -8,8 +8,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from claimledger.operators import sketches
 from claimledger.plans.catalog import all_jobs, sql_for
+from claimledger.reports import sketches
 from tests.helpers import by, claim, frame, rows_of, run_sql, stored_rows
 from tests.odd_tables import write_odd_tables
 
@@ -24,7 +24,10 @@ def folder(request, tmp_path_factory):
 
 
 def test_monthly_distincts(spark, folder):
-    claims = [{**row, "month": f"{row['ingested_time']:%Y-%m}"} for row in run_sql(folder, sql_for("captured_claims"))]
+    claims = [
+        {**row, "month": f"{row['ingested_time']:%Y-%m}"}
+        for row in run_sql(folder, sql_for("captured_claims"))
+    ]
     estimates = by(JOBS["approx_monthly_distincts"](spark, folder), "month")
     assert set(estimates) == {row["month"] for row in claims}
     for month, estimate in estimates.items():
@@ -37,14 +40,18 @@ def test_monthly_distincts(spark, folder):
 
 def test_overlapping_loads_are_not_counted_twice(spark, tmp_path):
     for names in (["Ane", "Bo"], [" bo", "Cy", None]):
-        load = frame(spark, "claim_fields", [claim(1, claimant_name=name, reference_no=None) for name in names])
+        load = frame(
+            spark, "claim_fields", [claim(1, claimant_name=name, reference_no=None) for name in names]
+        )
         stored = sketches.store_monthly_sketches(load, str(tmp_path))
     assert by(sketches.distincts_by_month(stored), "month", "claimants", "policies") == {"2026-03": (3, 0)}
 
 
 def test_amount_quantiles(spark, folder):
     amounts = {}
-    for row in run_sql(folder, sql_for("lenient_verdicts") + " WHERE origin = 'fields' ORDER BY claim_amount"):
+    for row in run_sql(
+        folder, sql_for("lenient_verdicts") + " WHERE origin = 'fields' ORDER BY claim_amount"
+    ):
         if row["claim_amount"] is not None:
             amounts.setdefault(row["policy_type_db"] or "Unknown", []).append(row["claim_amount"])
     rows = rows_of(JOBS["approx_amount_quantiles"](spark, folder))
@@ -58,10 +65,14 @@ def test_amount_quantiles(spark, folder):
 
 
 def test_busiest_policies(spark, folder):
-    traffic = Counter((row["reference_no"] or "").strip().upper() for row in stored_rows(folder, "claim_fields"))
+    traffic = Counter(
+        (row["reference_no"] or "").strip().upper() for row in stored_rows(folder, "claim_fields")
+    )
     del traffic[""]
     total = traffic.total()
-    assert by(JOBS["approx_busiest_policies"](spark, folder), "reference_no", "estimated_rows", "total_rows") == {
+    assert by(
+        JOBS["approx_busiest_policies"](spark, folder), "reference_no", "estimated_rows", "total_rows"
+    ) == {
         reference: (rows, total) for reference, rows in traffic.items() if rows >= 0.0035 * total
     }
 
@@ -73,9 +84,15 @@ def test_a_busy_reference_is_found_in_any_row_order(spark, busy_rows):
 
 
 def test_history_screen(spark, folder):
-    silver = run_sql(folder, f"SELECT origin, surrogate_key FROM ({sql_for('strict_silver')}) WHERE key_text <> '||||||'")
-    history, new = ({row["surrogate_key"] for row in silver if row["origin"] == name} for name in ("fields", "texts"))
-    screened = by(JOBS["approx_history_screen"](spark, folder), "submission_id", "surrogate_key", "maybe_seen")
+    silver = run_sql(
+        folder, f"SELECT origin, surrogate_key FROM ({sql_for('strict_silver')}) WHERE key_text <> '||||||'"
+    )
+    history, new = (
+        {row["surrogate_key"] for row in silver if row["origin"] == name} for name in ("fields", "texts")
+    )
+    screened = by(
+        JOBS["approx_history_screen"](spark, folder), "submission_id", "surrogate_key", "maybe_seen"
+    )
     suspected = {key for key, maybe_seen in screened.values() if maybe_seen}
     assert new & history <= suspected <= new
     assert len(suspected - history) <= 0.01 * len(new - history) + 5

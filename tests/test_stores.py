@@ -5,31 +5,33 @@ import json
 from pyspark.sql import functions as F
 
 from claimledger.operators import overrides, record_store, stored_overrides
-from claimledger.reports.dashboard import headline_numbers
-from claimledger.operators.fields import with_content_key
 from claimledger.operators.gold import append_claims, insert_verdicts, read_gold
 from claimledger.operators.reconcile import judge
 from claimledger.plans.inputs import scratch_workspace
 from claimledger.profiles import FLAGGED
+from claimledger.reports.dashboard import headline_numbers
 from claimledger.schemas import CLAIM_FIELDS
 from claimledger.sources.documents import read_text_folder
-from tests.helpers import by, claim, decision, frame, policy, rows_of
+from tests.helpers import by, claim, decision, frame, keyed, master_of, policy, rows_of
 from tests.pdfs import land
 
 
 def store_of(spark, contents: dict[str, str]):
-    return frame(spark, "record_files", [{"path": f"gold/{name}.json", "content": text} for name, text in contents.items()])
-
-
-def keyed(spark, *claims):
-    return with_content_key(frame(spark, "claim_fields", list(claims)))
+    return frame(
+        spark,
+        "record_files",
+        [{"path": f"gold/{name}.json", "content": text} for name, text in contents.items()],
+    )
 
 
 def test_only_complete_objects_are_records(spark):
-    corrupt = ["", " ", "null", "7", '"x"', "[{}]", "{}{}", "{} x", "{}}", '{"claim_amount": 1', "{'a': 1}", '{"a": 1,}']
+    corrupt = ["", " ", "null", "7", '"x"', "[{}]", "{}{}", "{} x", "{}}", "{},{}", '{}, "more": 1']
+    corrupt += ['{"claim_amount": 1', "{'a': 1}", '{"a": 1,}', '{"a": [1', '{"claimant_name": "Mi']
     readable = {
         "{}": (None, None, None),
-        ' \n{"claim_amount": 1e3, "is_override": false, "claimant_name": " \\u00e9\\n"}\n': (1000.0, False, " é\n"),
+        ' \n{"claim_amount": 1e3, "is_override": false, "claimant_name": " \\u00e9\\n"}\n': (
+            1000.0, False, " é\n"
+        ),
         '{"claim_amount": "12", "is_override": "true", "other": {"a": [1]}}': (None, None, None),
         '{"claim_amount": true, "is_override": 1, "claimant_name": "Mira"}': (None, None, "Mira"),
         '{"claim_amount": 1, "claim_amount": 2}': (2.0, None, None),
@@ -61,7 +63,9 @@ def test_an_override_keeps_all_other_fields_and_is_applied_once(spark, tmp_path)
         },
     )
     decisions = [decision(1, surrogate_key="k", new_status="REJECTED", auditor_comment=" seen ")] * 2
-    decisions = frame(spark, "audit_decisions", [*decisions, decision(2, surrogate_key="unknown"), decision(3)])
+    decisions = frame(
+        spark, "audit_decisions", [*decisions, decision(2, surrogate_key="unknown"), decision(3)]
+    )
     for _ in range(2):
         stored_overrides.apply_decisions(files, decisions, str(tmp_path))
         (revision,) = rows_of(stored_overrides.read_revisions(spark, str(tmp_path)))
@@ -80,10 +84,12 @@ def test_an_override_keeps_all_other_fields_and_is_applied_once(spark, tmp_path)
 
 
 def test_the_ledger_holds_each_decision_once_and_the_latest_counts(spark, tmp_path):
-    gold = judge(keyed(spark, claim(1), claim(2), claim(3)), frame(spark, "reference_policies", [policy()]))
+    gold = judge(keyed(spark, claim(1), claim(2), claim(3)), master_of(spark, policy()))
     early = [decision(1, submission_id=2, new_status="REJECTED"), decision(2, submission_id=77), decision(3)]
     overrides.record_decisions(frame(spark, "audit_decisions", early), str(tmp_path))
-    ledger = overrides.record_decisions(frame(spark, "audit_decisions", [*early, decision(4, submission_id=2)]), str(tmp_path))
+    ledger = overrides.record_decisions(
+        frame(spark, "audit_decisions", [*early, decision(4, submission_id=2)]), str(tmp_path)
+    )
     assert set(by(ledger, "decision_id")) == {1, 2, 3, 4}
     assert set(by(overrides.unmatched_decisions(ledger, gold), "decision_id")) == {2, 3}
     assert by(overrides.with_overrides(gold, ledger), "submission_id", "claim_status", "is_override") == {
@@ -94,10 +100,12 @@ def test_the_ledger_holds_each_decision_once_and_the_latest_counts(spark, tmp_pa
 
 
 def test_a_half_committed_run_is_completed_without_flagging_the_original(spark):
-    claims, policies = keyed(spark, claim(1), claim(2), claim(3)), frame(spark, "reference_policies", [policy()])
+    claims, policies = keyed(spark, claim(1), claim(2), claim(3)), master_of(spark, policy())
     with scratch_workspace(spark, id_type="bigint") as workspace:
         workspace.set_up(spark)
-        insert_verdicts(judge(claims, policies).where(F.col("submission_id") == 2), workspace.gold_table, "batch", 1)
+        insert_verdicts(
+            judge(claims, policies).where(F.col("submission_id") == 2), workspace.gold_table, "batch", 1
+        )
         append_claims(claims, policies, workspace.gold_table, run_no=2)
         assert by(read_gold(spark, workspace.gold_table), "submission_id", "run_no", "is_duplicate") == {
             1: (2, False),
@@ -115,5 +123,5 @@ def test_migration_runs_twice_and_its_keys_flag_later_copies(spark, tmp_path):
             assert record_store.migrate(files, workspace.gold_table, str(tmp_path)).count() == 1
         assert rows_of(spark.read.parquet(f"{tmp_path}/unreadable")) == [{"path": "gold/cut.json"}]
 
-        append_claims(keyed(spark, claim(5)), frame(spark, "reference_policies", [policy()]), workspace.gold_table, 1)
+        append_claims(keyed(spark, claim(5)), master_of(spark, policy()), workspace.gold_table, 1)
         assert by(read_gold(spark, workspace.gold_table), "submission_id", "claim_status")["5"] == FLAGGED

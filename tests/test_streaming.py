@@ -9,20 +9,28 @@ import pytest
 
 from claimledger.operators.fields import with_content_key
 from claimledger.operators.gold import append_claims, read_gold
+from claimledger.operators.reconcile import judge_flagged
 from claimledger.operators.routing import quarantine
 from claimledger.plans.catalog import sql_for
 from claimledger.plans.inputs import policy_master, scratch_workspace
-from claimledger.schemas import INPUT_TABLES, ddl
+from claimledger.schemas import ARRIVAL_ORDER, INPUT_TABLES, ddl
 from claimledger.sources.policy_csv import export_policies
 from claimledger.streaming import alerts, deadlines, layers, monitors, policy_feed
+from claimledger.streaming.backfill import Backfill
 from claimledger.streaming.batch_table import BatchTable
+from claimledger.streaming.memory import recall, remember
+from claimledger.streaming.running import AT_ONCE, start_batches, start_writes
 from tests.helpers import (
+    AS_ON_A_CLUSTER,
     arrow_table,
     assert_same_rows,
     at,
     by,
     claim,
+    final_plan,
     frame,
+    keyed,
+    master_of,
     policy,
     rows_of,
     run_sql,
@@ -63,7 +71,9 @@ def thirds(rows: list[dict], repeated: int = 9) -> list[list[dict]]:
 
 
 def in_arrival_order(folder: str) -> list[dict]:
-    return sorted(stored_rows(folder, "claim_fields"), key=lambda row: (row["ingested_time"], row["submission_id"]))
+    return sorted(
+        stored_rows(folder, "claim_fields"), key=lambda row: (row["ingested_time"], row["submission_id"])
+    )
 
 
 def forget_last_batch(checkpoint) -> None:
@@ -96,10 +106,13 @@ def test_monitors_in_any_order(spark, tmp_path, odd_dir, watch, table, statement
 
 def test_a_late_row_bridges_two_runs(spark, tmp_path):
     feed = Feed(spark, tmp_path, "claim_fields")
-    feed.deliver([claim(minute) for minute in (0, 10, 20, 80, 90, 100, 131)])
-    assert by(monitors.watch_bursts(feed.stream, f"{tmp_path}/job").result(), "first_time", "submissions") == {at(0): 3, at(80): 3}
-    feed.deliver([claim(50)])
-    assert by(monitors.watch_bursts(feed.stream, f"{tmp_path}/job").result(), "first_time", "submissions") == {at(0): 7}
+
+    def bursts_after(*minutes: int) -> dict:
+        feed.deliver([claim(minute) for minute in minutes])
+        return by(monitors.watch_bursts(feed.stream, f"{tmp_path}/job").result(), "first_time", "submissions")
+
+    assert bursts_after(0, 10, 20, 80, 90, 100, 131) == {at(0): 3, at(80): 3}
+    assert bursts_after(50) == {at(0): 7}
 
 
 def test_policy_edits_in_any_order(spark, tmp_path, odd_dir):
@@ -112,7 +125,9 @@ def test_policy_edits_in_any_order(spark, tmp_path, odd_dir):
     assert_same_rows(rows_of(result), run_sql(odd_dir, sql_for("stream_policy_upserts")))
     refused = BatchTable(spark, f"{tmp_path}/job/refused", ["change_seq"]).read()
     checked = run_sql(odd_dir, sql_for("policy_entry_validation"))
-    assert by(refused, "change_seq", "error") == {row["change_seq"]: row["error"] for row in checked if row["error"]}
+    assert by(refused, "change_seq", "error") == {
+        row["change_seq"]: row["error"] for row in checked if row["error"]
+    }
 
 
 def test_limit_alerts_are_raised_once(spark, tmp_path, data_dir):
@@ -121,7 +136,9 @@ def test_limit_alerts_are_raised_once(spark, tmp_path, data_dir):
         feed.deliver(rows)
         alerts.watch_limits(with_content_key(feed.stream), lambda: master, f"{tmp_path}/job").result()
         forget_last_batch(tmp_path / "job/checkpoint")
-        result = alerts.watch_limits(with_content_key(feed.stream), lambda: master, f"{tmp_path}/job").result()
+        result = alerts.watch_limits(
+            with_content_key(feed.stream), lambda: master, f"{tmp_path}/job"
+        ).result()
     assert_same_rows(rows_of(result), run_sql(data_dir, sql_for("stream_limit_alerts")))
 
 
@@ -131,7 +148,8 @@ def test_deadlines_whichever_stream_runs_ahead(spark, tmp_path, odd_dir, turns):
     waiting = {"c": thirds(in_arrival_order(odd_dir)), "d": thirds(stored_rows(odd_dir, "audit_decisions"))}
 
     def run():
-        return deadlines.watch_deadlines(with_content_key(feeds["c"].stream), feeds["d"].stream, f"{tmp_path}/job").result()
+        claims = with_content_key(feeds["c"].stream)
+        return deadlines.watch_deadlines(claims, feeds["d"].stream, f"{tmp_path}/job").result()
 
     for turn in turns:
         feeds[turn].deliver(waiting[turn].pop(0))
@@ -141,11 +159,13 @@ def test_deadlines_whichever_stream_runs_ahead(spark, tmp_path, odd_dir, turns):
 
 
 def test_gold_stream_knows_what_other_jobs_and_a_lost_checkpoint_wrote(spark, tmp_path):
-    feed, policies = Feed(spark, tmp_path, "claim_fields"), frame(spark, "reference_policies", [policy()])
+    feed, policies = Feed(spark, tmp_path, "claim_fields"), master_of(spark, policy())
     with scratch_workspace(spark, id_type="bigint") as workspace:
         workspace.set_up(spark)
-        append_claims(with_content_key(frame(spark, "claim_fields", [claim(9)])), policies, workspace.gold_table, 0)
-        for number, rows in enumerate([[claim(9), claim(1), claim(2, claim_amount=1.0)], [claim(3, claim_amount=1.0)]]):
+        append_claims(keyed(spark, claim(9)), policies, workspace.gold_table, 0)
+        for number, rows in enumerate(
+            [[claim(9), claim(1), claim(2, claim_amount=1.0)], [claim(3, claim_amount=1.0)]]
+        ):
             feed.deliver(rows)
             anew = replace(workspace, checkpoints=f"{tmp_path}/checkpoints-{number}")
             layers.start_gold(with_content_key(feed.stream), lambda: policies, anew).awaitTermination()
@@ -153,10 +173,40 @@ def test_gold_stream_knows_what_other_jobs_and_a_lost_checkpoint_wrote(spark, tm
         assert by(gold, "submission_id", "is_duplicate") == {9: False, 1: True, 2: False, 3: True}
 
 
+def test_a_running_gold_stream_flags_from_memory_alone(spark, tmp_path, monkeypatch):
+    readings = []
+    monkeypatch.setattr(layers, "read_gold", lambda *table: readings.append(table) or read_gold(*table))
+    copies = frame(spark, "claim_fields", [claim(n, ingested_time=at(-n)) for n in range(600)] * 2)
+    arrivals, policies = Backfill(copies, ARRIVAL_ORDER, str(tmp_path), 3), master_of(spark, policy())
+    with scratch_workspace(spark, id_type="bigint") as workspace:
+        workspace.set_up(spark)
+        claims = with_content_key(arrivals.stream)
+        arrivals.feed(layers.start_gold(claims, lambda: policies, workspace, AT_ONCE))
+        gold = read_gold(spark, workspace.gold_table)
+        assert by(gold, "submission_id", "is_duplicate") == {n: n != 599 for n in range(600)}
+        assert set(by(gold, "submission_id", "run_no").values()) == {0, 1, 2}
+    assert len(readings) == 1
+
+
+@pytest.mark.parametrize(("start", "is_split"), [(start_batches, True), (start_writes, False)])
+def test_a_hot_policy_is_split_only_outside_the_stateful_query(spark, tmp_path, start, is_split):
+    feed, plans, files = Feed(spark, tmp_path, "claim_fields"), [], []
+    feed.deliver([claim(n, reference_no=f"POL-{n if n % 3 else 1}", claim_amount=n) for n in range(9000)])
+
+    def job(batch, batch_id):
+        plans.append(final_plan(judge_flagged(recall(batch), master_of(spark, policy()))))
+        files.extend(Path(file.removeprefix("file:")) for file in batch.inputFiles())
+
+    with settings(spark, {**AS_ON_A_CLUSTER, "spark.sql.shuffle.partitions": "20"}):
+        start(remember(with_content_key(feed.stream)), job, f"{tmp_path}/job", None).awaitTermination()
+    assert ("skew=true" in plans[0]) == is_split == bool(files)
+    assert not any(file.exists() for file in files)
+
+
 def test_scheduled_runs_over_a_growing_folder(spark):
     with scratch_workspace(spark) as workspace:
         raw, review = (folder.removeprefix("file:") for folder in (workspace.raw, workspace.review))
-        workspace.set_up(spark, frame(spark, "reference_policies", [policy()]))
+        workspace.set_up(spark, master_of(spark, policy()))
 
         def run() -> dict:
             layers.run_claims_stream(spark, workspace, files_per_batch=2)
@@ -171,7 +221,7 @@ def test_scheduled_runs_over_a_growing_folder(spark):
 
         for layer in ("bronze", "silver", "gold"):
             forget_last_batch(f"{workspace.checkpoints}/{layer}")
-        export_policies(frame(spark, "reference_policies", [policy(1), policy(2)]), workspace.policies)
+        export_policies(master_of(spark, policy(1), policy(2)), workspace.policies)
         assert run() == first
 
         land(raw, "a year old/copy.pdf", form(), -365 * 24 * 60)
@@ -184,9 +234,10 @@ def test_scheduled_runs_over_a_growing_folder(spark):
         assert [spark.read.parquet(layer).count() for layer in (workspace.bronze, workspace.silver)] == [6, 5]
 
 
-def test_the_three_queries_running_side_by_side(spark):
-    with scratch_workspace(spark) as workspace:
-        workspace.set_up(spark, frame(spark, "reference_policies", [policy()]))
+@pytest.mark.parametrize("table_format", ["parquet", "orc"])
+def test_the_three_queries_running_side_by_side(spark, table_format):
+    with scratch_workspace(spark, table_format=table_format) as workspace:
+        workspace.set_up(spark, master_of(spark, policy()))
         before = spark.conf.getAll
         queries = layers.run_claims_stream(spark, workspace, every="200 milliseconds")
         try:
@@ -199,7 +250,9 @@ def test_the_three_queries_running_side_by_side(spark):
         finally:
             for query in queries:
                 query.stop()
-        assert by(read_gold(spark, workspace.gold_table), "path", "is_duplicate") == {"first.pdf": False, "second.pdf": True}
+        assert by(read_gold(spark, workspace.gold_table), "path", "is_duplicate") == {
+            "first.pdf": False, "second.pdf": True
+        }
         assert spark.conf.getAll == before
 
 
@@ -213,3 +266,11 @@ def test_a_keyed_table_reads_only_from_its_last_whole_batch(spark, tmp_path):
         assert by(table.read(), "key", "value") == expected
     assert {Path(file).parent.name for file in table.read().inputFiles()} == {"batch_id=5", "batch_id=6"}
     assert by(table.read(before=2), "key", "value") == {0: 1, 1: 1}
+
+
+@pytest.mark.parametrize("merge_every", [2, None])
+def test_a_table_without_keys_keeps_every_row_once(spark, tmp_path, merge_every):
+    table = BatchTable(spark, str(tmp_path), merge_every=merge_every)
+    for batch_id in (0, 1, 1, 2):
+        table.commit(spark.range(batch_id + 1), batch_id)
+    assert sorted(row.id for row in table.read().collect()) == [0, 0, 0, 1, 1, 2]
