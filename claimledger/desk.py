@@ -42,18 +42,23 @@ class Desk:
         return dashboard.newest_first(self._gold()).orderBy("position")
 
     def kpis(self) -> DataFrame:
+        """One row of totals and the approval percent."""
         return dashboard.headline_numbers(self._gold())
 
     def report(self) -> DataFrame:
+        """`claims` as text columns for display."""
         return dashboard.display_report(self.claims())
 
     def queue(self) -> DataFrame:
+        """The duplicates that await a decision."""
         return dashboard.waiting_duplicates(self._gold())
 
     def lineage(self) -> DataFrame:
+        """Each verdict with the records and the text behind it."""
         return record_store.trace_lineage(self._files())
 
     def quarantined(self) -> DataFrame:
+        """The files in the review folder."""
         storage.make_folders(self.spark, f"{self.store}/review")
         return dashboard.review_inventory(read_folder(self.spark, f"{self.store}/review"))
 

@@ -43,8 +43,8 @@ def title_case(text: Column | str) -> Column:
 
     `initcap` only starts words at spaces, so where there are other non-letters each is lent one.
     """
-    spaced = F.regexp_replace(text, r"(\P{L})", "$1 ")
-    by_runs = F.regexp_replace(F.initcap(spaced), r"(\P{L}) ", "$1")
+    spaced = F.regexp_replace(text, r"([^\p{L} ])", "$1 ")
+    by_runs = F.regexp_replace(F.initcap(spaced), r"([^\p{L} ]) ", "$1")
     return F.when(F.rlike(text, F.lit("[^A-Za-z ]")), by_runs).otherwise(F.initcap(text))
 
 

@@ -28,7 +28,7 @@ def inventory(files: DataFrame) -> DataFrame:
             base_name("path").alias("file_name"),
             "modification_time",
             "length",
-            skip_reason().alias("skip_reason"),
+            skip_reason(files).alias("skip_reason"),
             F.sha2("content", 256).alias("content_sha256"),
         )
     )

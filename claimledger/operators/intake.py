@@ -90,7 +90,7 @@ def process_claims(
     else:
         folder = documents.common_folder(spark, source)
         files = documents.read_folder(spark, folder, only=source)
-    named = documents.taken(files).drop("content").withColumn("filename", base_name("path"))
+    named = documents.taken(files.drop("content")).withColumn("filename", base_name("path"))
     identity = file_submission(storage.qualified(spark, folder).rstrip("/") + "/")
     listing = pin_as_table(documents.as_sent(named, manifest).withColumns(identity))
 

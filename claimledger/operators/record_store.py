@@ -35,8 +35,14 @@ def layer_files(files: DataFrame, layer: str) -> DataFrame:
 
 def records(files: DataFrame, layer: str, *fields: str) -> DataFrame:
     """The readable records of one layer: `path` and the given fields, or all declared ones."""
+    return _objects(layer_files(files, layer), layer, *fields)
+
+
+def _objects(files: DataFrame, layer: str, *fields: str) -> DataFrame:
+    """Like `records`, whatever the files' endings."""
     declared = {name: FIELDS[layer][name] for name in fields or FIELDS[layer]}
-    return parse_records(layer_files(files, layer), declared).where("is_complete").drop("is_complete")
+    in_layer = files.where(F.col("path").startswith(f"{layer}/")).select("path", "content")
+    return parse_records(in_layer, declared).where("is_complete").drop("is_complete")
 
 
 def unreadable_files(files: DataFrame, layer: str) -> DataFrame:
@@ -86,10 +92,10 @@ def trace_lineage(files: DataFrame) -> DataFrame:
         fill("bronze/{name}", name=bronze_name).alias("bronze_path"),
         fill("raw/{original_pdf_source}").alias("source_path"),
     )
-    silver = records(files, "silver", "surrogate_key", "ingested_time").selectExpr(
+    silver = _objects(files, "silver", "surrogate_key", "ingested_time").selectExpr(
         "path AS silver_path", "true AS has_silver", "surrogate_key AS silver_key", "ingested_time"
     )
-    bronze = records(files, "bronze", "raw_text").selectExpr(
+    bronze = _objects(files, "bronze", "raw_text").selectExpr(
         "path AS bronze_path", "true AS has_bronze", "raw_text"
     )
     traced = skew_safe_join(skew_safe_join(gold, silver, ["silver_path"]), bronze, ["bronze_path"])

@@ -14,8 +14,7 @@ from claimledger.functions.text import base_name, fill
 from claimledger.operators.gold import read_gold
 from claimledger.profiles import FLAGGED
 from claimledger.scale.keyed import first_per
-from claimledger.scale.tasks import map_rows
-from claimledger.session import task_slots
+from claimledger.scale.tasks import deal_out, map_rows
 from claimledger.sources import files, storage
 from claimledger.sources.tables import read_or_empty
 from claimledger.workspace import Workspace
@@ -72,7 +71,7 @@ def transfer_files(
     waiting = wanted.join(done, pair, "left_anti")
     firsts = first_per(waiting, ["dst"], ["turn"]).join(done, "dst", "left_anti")
     work = waiting.join(firsts.select(*pair, F.lit(True).alias("is_first")), pair, "left")
-    work = work.select(*pair, "is_first").repartition(task_slots(spark), "src")
+    work = deal_out(work.select(*pair, "is_first"), "src")
 
     outcomes = map_rows(work, start_task, work.columns, _RESULT, drop=["is_first"])
     signed = outcomes.withColumns({"run_id": F.lit(run_id), "run_time": F.current_timestamp()})

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from claimledger.functions.text import all_labels, empty_to_null, fill, or_else, strip
 from claimledger.functions.times import iso_or_slash_date, utc_day, utc_month
 from claimledger.operators.reconcile import policy_lookup
-from claimledger.profiles import APPROVED, COVERAGE_EXCEEDED, REJECTED
+from claimledger.profiles import APPROVED, COVERAGE_EXCEEDED, FLAGGED, REJECTED
 from claimledger.scale.ordered import number_rows
 from claimledger.session import pin
 
@@ -33,6 +33,7 @@ def _month() -> Column:
 
 
 def status_counts(verdicts: DataFrame) -> DataFrame:
+    """The `count` of claims in each `claim_status`."""
     return verdicts.groupBy("claim_status").count()
 
 
@@ -83,7 +84,7 @@ def daily_trend(verdicts: DataFrame) -> DataFrame:
         F.count("*").alias("claims"),
         F.count_if(status == APPROVED).alias("approved"),
         F.count_if(status.startswith(REJECTED)).alias("rejected"),
-        F.count_if("is_duplicate").alias("duplicates"),
+        F.count_if(status == FLAGGED).alias("duplicates"),
     )
     to_date = Window.orderBy("day")
     week = to_date.rowsBetween(-6, 0)

@@ -6,13 +6,25 @@ from collections.abc import Callable, Iterator, Sequence
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from claimledger.session import task_slots
+
 # Task functions carry the few helpers they use, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__.partition(".")[0]])
 
 
+def deal_out(rows: DataFrame, key: str) -> DataFrame:
+    """Spread small rows over all task slots, ahead of slow work on each, such as moving a file.
+
+    Spark drops a repartition by a column that the rows are already partitioned by, and then merges
+    the small partitions into one. It cannot do so with a hash of the column.
+    """
+    return rows.repartition(task_slots(rows.sparkSession), F.xxhash64(key))
+
+
 def map_rows(
     rows: DataFrame,
     start_task: Callable[[], Callable[..., tuple]],

@@ -12,29 +12,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimledger.functions.text import base_name, first_label
-from claimledger.scale.tasks import map_rows
-from claimledger.session import task_slots, tuned_session
+from claimledger.scale.tasks import deal_out, map_rows
+from claimledger.session import tuned_session
 from claimledger.sources import storage
 from claimledger.sources.files import Folder
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def skip_reason() -> Column:
-    """Why a file is passed over by the intake; null if it is taken."""
-    name = base_name("path")
+def skip_reason(files: DataFrame) -> Column:
+    """Why one of `files`, with or without `content`, is passed over by the intake; null if it is taken."""
+    name, size = base_name("path"), F.length("content") if "content" in files.columns else F.col("length")
     return first_label(
         {
             "HIDDEN": name.startswith("_") | name.startswith("."),
             "OTHER_ENDING": ~name.endswith(".pdf"),
-            "EMPTY": F.col("length") == 0,
+            "EMPTY": size == 0,
         }
     )
 
 
 def taken(files: DataFrame) -> DataFrame:
     """The files that the intake treats as claim PDFs."""
-    return files.where(skip_reason().isNull())
+    return files.where(skip_reason(files).isNull())
 
 
 def read_folder(spark: SparkSession, folder: str, only: Sequence[str] | None = None) -> DataFrame:
@@ -96,8 +96,7 @@ def fetch(listing: DataFrame, folder: str) -> DataFrame:
         source = Folder(uri)
         return lambda path: (source.read(path) if source.has(path) else None,)
 
-    dealt = listing.repartition(task_slots(listing.sparkSession), "path")
-    return map_rows(dealt, start_task, ["path"], "content binary", batch_rows=32)
+    return map_rows(deal_out(listing, "path"), start_task, ["path"], "content binary", batch_rows=32)
 
 
 def unpack(files: DataFrame, folder: str) -> None:
@@ -122,12 +121,14 @@ def unpack(files: DataFrame, folder: str) -> None:
 
 
 def _small_file_session(spark: SparkSession) -> SparkSession:
-    """Spark's defaults assume large files: 32 small ones per task, and a task to list each."""
+    """Spark's defaults assume large files: few per task, and so few that one process can list and locate them."""
     listing_tasks = str(2 * spark.sparkContext.defaultParallelism)
     return tuned_session(
         spark,
         {
             "spark.sql.files.openCostInBytes": str(128 << 10),
+            "spark.sql.sources.ignoreDataLocality": "true",
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "8",
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks,
         },
     )

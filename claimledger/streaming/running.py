@@ -22,9 +22,13 @@ _STATE_ON_DISK = {
 
 
 def writer_for(stream: DataFrame, checkpoint: str, every: str | None) -> DataStreamWriter:
-    """A writer that runs `every` so often, like '1 minute', or else takes what is there and stops."""
+    """A writer that runs `every` so often, like '1 minute', or else takes what is there and stops.
+
+    The query is named after its checkpoint, which tells it from all others in logs and metrics.
+    """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
+    writer = stream.writeStream.queryName(checkpoint).option("checkpointLocation", checkpoint)
+    return writer.trigger(**trigger)
 
 
 def start_writes(

@@ -56,11 +56,19 @@ class Workspace:
             f"CREATE SCHEMA IF NOT EXISTS {self.schema} LOCATION {{location}}",
             location=storage.qualified(spark, self.schema_location),
         )
-        columns = ddl({**GOLD, "submission_id": self.id_type})
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.gold_table} ({columns}) "
-            f"USING {self.table_format} LOCATION {{location}}",
-            location=storage.qualified(spark, self.gold),
-        )
+        if spark.catalog.tableExists(self.gold_table):
+            self._check_gold_location(spark)
+        else:
+            columns = ddl({**GOLD, "submission_id": self.id_type})
+            spark.sql(
+                f"CREATE TABLE {self.gold_table} ({columns}) USING {self.table_format} LOCATION {{location}}",
+                location=storage.qualified(spark, self.gold),
+            )
         if default_policies is not None:
             seed_policies(default_policies, self.policies)
+
+    def _check_gold_location(self, spark: SparkSession) -> None:
+        """Two workspaces with one schema name would otherwise share a Gold table unnoticed."""
+        details = {row[0]: row[1] for row in spark.sql(f"DESCRIBE EXTENDED {self.gold_table}").collect()}
+        if storage.qualified(spark, details["Location"]) != storage.qualified(spark, self.gold):
+            raise ValueError(f"{self.gold_table} already lies at {details['Location']}; use another schema")

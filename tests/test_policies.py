@@ -13,6 +13,7 @@ from claimledger.plans.inputs import scratch_workspace
 from claimledger.schemas import POLICY
 from claimledger.sources import storage
 from claimledger.sources.policy_csv import export_policies, exported_line, read_policies, seed_policies
+from claimledger.workspace import Workspace
 from tests.helpers import by, change, claim, frame, keyed, master_of, policy, rows_of
 
 HEADER = ",".join(POLICY) + "\n"
@@ -101,3 +102,11 @@ def test_setting_up_again_keeps_gold_even_if_the_catalog_forgot_it(spark):
         assert all(
             storage.exists(spark, folder) for folder in (workspace.raw, workspace.review, workspace.silver)
         )
+
+
+def test_two_workspaces_cannot_share_a_gold_table(spark, tmp_path):
+    with scratch_workspace(spark, gold=f"{tmp_path}/my gold 100%") as workspace:
+        workspace.set_up(spark)
+        workspace.set_up(spark)
+        with pytest.raises(ValueError, match="another schema"):
+            Workspace.under(f"{tmp_path}/other", workspace.schema).set_up(spark)

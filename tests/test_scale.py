@@ -14,6 +14,7 @@ from claimledger.scale.components import connected_components
 from claimledger.scale.keyed import first_per, skew_safe_join
 from claimledger.scale.near import one_edit_pairs
 from claimledger.scale.quantiles import exact_quantiles
+from claimledger.scale.tasks import deal_out
 from tests.helpers import AS_ON_A_CLUSTER, assert_same_rows, by, final_plan, rows_of, settings
 
 
@@ -108,6 +109,11 @@ def test_a_hot_key_is_split_where_a_plain_join_would_not_be(spark, how):
         assert "skew=true" not in final_plan(rows.join(lookup, "key", how).groupBy("key").sum())
 
 
+def test_slow_work_is_dealt_out_even_straight_after_an_aggregate(spark):
+    dealt = deal_out(spark.range(500).selectExpr("-id AS id").groupBy("id").count(), "id")
+    assert len({row[0] for row in dealt.select(F.spark_partition_id()).collect()}) >= 8
+
+
 def test_verdicts_need_no_python_no_window_and_no_unused_column(spark, data_dir):
     plan = final_plan(all_jobs()["status_summary"](spark, data_dir))
     assert not [word for word in ("Python", "Arrow", "Window", "Cartesian", "claim_reason") if word in plan]

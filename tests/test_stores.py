@@ -51,6 +51,13 @@ def test_a_real_folder_reads_like_a_packed_one(spark, tmp_path):
     assert tuple(headline_numbers(gold).first()) == (100, 29, 71, 0, 28, False)
 
 
+def test_lineage_follows_a_pointer_whatever_its_ending(spark):
+    contents = {"gold/1.json": '{"silver_source_file": "claim_clean_1.bak"}', "bronze/claim_raw_1.bak": "{}"}
+    files = spark.createDataFrame(contents.items(), "path string, content string")
+    traced = by(record_store.trace_lineage(files), "gold_path", "has_silver", "has_bronze")
+    assert traced == {"gold/1.json": (False, True)}
+
+
 def test_an_override_keeps_all_other_fields_and_is_applied_once(spark, tmp_path):
     copy = {"surrogate_key": "k", "claim_status": FLAGGED, "claim_amount": "", "claim_date": None}
     copy |= {"amount_difference": -0.30000000000000004, "desk_note": {"é": ['"', 1.5]}}
