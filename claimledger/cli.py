@@ -104,7 +104,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Stream the PDFs of the raw folder into the Gold table, by the strict profile."""
     workspace = _workspace(spark, args)
-    queries = run_claims_stream(spark, workspace, args.every, args.files_per_batch)
+    queries = run_claims_stream(spark, workspace, args.every, args.files_per_batch, packed=args.packed)
     try:
         if args.every:
             while not any(query.awaitTermination(1) for query in queries):
@@ -194,7 +194,8 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--run-no", type=int, default=1, help="the number to sign the new rows with")
     watch = command(_watch, "WORKSPACE")
     watch.add_argument("--every", help="keep running at this interval, like '1 minute'")
-    watch.add_argument("--files-per-batch", type=int)
+    watch.add_argument("--files-per-batch", type=int, help="take at most this many files at a time")
+    watch.add_argument("--packed", action="store_true", help="the PDFs arrive packed into Parquet files")
     command(_quarantine, "WORKSPACE")
     add_decision(command(_override, "WORKSPACE"), "submission_id")
     command(_report, "WORKSPACE").add_argument("name", choices=GOLD_REPORTS)

@@ -59,7 +59,7 @@ def learn_amounts(claims: DataFrame, policies: DataFrame, model_folder: str) ->
     stages = [
         CountVectorizer(inputCol="terms", outputCol="seen", vocabSize=AMOUNT_VOCABULARY),
         VectorAssembler(inputCols=["seen", "log_limit"], outputCol="features"),
-        LinearRegression(solver="normal", regParam=0.01),
+        LinearRegression(solver="normal", regParam=0.01, aggregationDepth=3),
     ]
     train = _amount_inputs(training_rows(examples)).withColumn("label", F.ln("claim_amount"))
     scored = predict_amounts(examples, fit_and_store(stages, train, model_folder))

@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimledger.session import pin, splits_hot_partitions
+
 
 def once(rows: DataFrame, identifier: str = "submission_id") -> DataFrame:
     """Drop redelivered rows. Rows that share `identifier` must be copies of one another."""
@@ -32,20 +34,44 @@ def _pick(
     return picked.select(*keys, "_row.*")
 
 
-def skew_safe_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
-) -> DataFrame:
+def skew_safe_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows`, in which any key may be hot, to a `lookup` with few rows per key.
 
-    Spark broadcasts the lookup if it measures it as small. Otherwise adaptive execution cuts a
-    hot partition into many tasks, but only when both sides come straight from a shuffle and no
-    later step relies on the join's partitioning. A lookup that was just aggregated by the same
-    key, or a `groupBy` on that key afterwards, silently turns the splitting off. A null-safe join
-    is partitioned differently from both, so it has shuffles of its own and can be split.
+    `how` is left, inner, left_semi or left_anti. Null keys match one another, as in a `groupBy`.
+
+    Spark broadcasts the lookup if it measures it as small. Otherwise adaptive execution cuts a hot
+    partition into many tasks, but only if the join shares its shuffles with no other step. Being
+    null-safe keeps it apart from an aggregate on the same keys, before or after. It does not keep
+    it apart from another of these joins on the same keys, so join two lookups to each other first.
+    In a session where Spark would not notice a hot key, the join is salted instead.
+    """
+    join = _null_safe_join if splits_hot_partitions(rows.sparkSession) else salted_join
+    return join(rows, lookup, keys, how)
+
 
-    Null keys match one another, as they do in a `groupBy`. Two of these joins in a row on the same
-    keys would share a shuffle again: join the two lookups to each other first.
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """A `skew_safe_join` that needs no help from Spark, at the price of first counting the keys.
+
+    A key gets one salt for each partition that its rows would fill, and its lookup rows are
+    repeated once per salt.
     """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = pin(rows.groupBy(*keys).agg(F.count("*").alias("_rows")))
+    fair_share = max((counts.agg(F.sum("_rows")).first()[0] or 0) / partitions, 1.0)
+    # Fewer keys than there are partitions can be above the fair share, which bounds the broadcast.
+    hot = counts.where(F.col("_rows") > fair_share)
+    hot = F.broadcast(hot.select(*keys, F.ceil(F.col("_rows") / fair_share).alias("_salts")))
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        return _null_safe_join(side, hot, keys).withColumn("_salt", salt).drop("_salts")
+
+    salts = F.coalesce("_salts", F.lit(1))
+    salted = with_salt(rows, F.spark_partition_id() % salts)
+    repeated = with_salt(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return _null_safe_join(salted, repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def _null_safe_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     renamed = {key: f"_lookup_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(theirs)) for key, theirs in renamed.items()]
     right = lookup.toDF(*[renamed.get(name, name) for name in lookup.columns])

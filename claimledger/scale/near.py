@@ -18,7 +18,7 @@ def one_edit_pairs(typed: DataFrame, known: DataFrame) -> DataFrame:
     # Cutting costs the square of the length, so skip what no known string comes close to in length.
     size = F.length("known")
     sizes = known.select(F.explode(F.sequence(size - 1, size + 1)).alias("size")).distinct()
-    plausible = skew_safe_join(typed.withColumn("size", F.length("typed")), sizes, ["size"], "semi")
+    plausible = skew_safe_join(typed.withColumn("size", F.length("typed")), sizes, ["size"], "left_semi")
     return (
         _cuts(plausible, F.col("typed"))
         .join(_cuts(known, F.col("known")), "cut")

@@ -10,12 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from claimledger.sources import storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Beyond 2,000 partitions Spark only records the average size of shuffle blocks, unless this is set.
+_SKEWED_BLOCKS_SETTING = "spark.shuffle.accurateBlockSkewedFactor"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    _SKEWED_BLOCKS_SETTING: "5",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -52,6 +55,16 @@ def task_slots(spark: SparkSession) -> int:
     return max(cores, min(shuffle_partitions, 4 * cores))
 
 
+def splits_hot_partitions(spark: SparkSession) -> bool:
+    """Whether adaptive execution, as this session is set up, will notice a hot key in a join."""
+    switches = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+    if any(spark.conf.get(switch).lower() != "true" for switch in switches):
+        return False
+    if int(spark.conf.get("spark.sql.shuffle.partitions")) <= 2000:
+        return True
+    return float(spark.sparkContext.getConf().get(_SKEWED_BLOCKS_SETTING, "-1")) > 0
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for intermediate results, visible to every executor.
 

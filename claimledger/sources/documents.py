@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from claimledger.functions.text import base_name, first_label
 from claimledger.scale.tasks import deal_out, map_rows
+from claimledger.schemas import BINARY_FILE, ddl
 from claimledger.session import tuned_session
 from claimledger.sources import storage
 from claimledger.sources.files import Folder
@@ -62,12 +63,21 @@ def common_folder(spark: SparkSession, paths: Sequence[str]) -> str:
 
 def watch_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the PDFs that appear below `folder`, oldest first, each taken once."""
-    # By default Spark ignores a file that is a week older than the newest; no claim is too late.
-    options = {"pathGlobFilter": "*.pdf", "recursiveFileLookup": True, "maxFileAge": "36500d"}
-    if files_per_batch:
-        options["maxFilesPerTrigger"] = files_per_batch
     reader = _small_file_session(spark).readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    return _relative_to(reader.options(**options).load(folder), storage.qualified(spark, folder))
+    files = reader.options(**_watching("*.pdf", files_per_batch)).load(folder)
+    return _relative_to(files, storage.qualified(spark, folder))
+
+
+def watch_packs(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Like `watch_folder`, for PDFs that arrive packed into Parquet files."""
+    reader = spark.readStream.schema(ddl(BINARY_FILE))
+    return reader.options(**_watching("*.parquet", files_per_batch)).parquet(folder)
+
+
+def _watching(pattern: str, files_per_batch: int | None) -> dict:
+    # By default Spark ignores a file that is a week older than the newest; no claim is too late.
+    options = {"pathGlobFilter": pattern, "recursiveFileLookup": True, "maxFileAge": "36500d"}
+    return {**options, "maxFilesPerTrigger": files_per_batch} if files_per_batch else options
 
 
 def as_sent(files: DataFrame, manifest: DataFrame | None) -> DataFrame:
@@ -121,7 +131,7 @@ def unpack(files: DataFrame, folder: str) -> None:
 
 
 def _small_file_session(spark: SparkSession) -> SparkSession:
-    """Spark's defaults assume large files: few per task, and so few that one process can list and locate them."""
+    """Spark's defaults assume a few large files. These pack more into a task, and list in parallel."""
     listing_tasks = str(2 * spark.sparkContext.defaultParallelism)
     return tuned_session(
         spark,

@@ -15,7 +15,7 @@ from claimledger.operators.fields import silver_records
 from claimledger.operators.gold import CLAIM_COLUMNS, after_stored, insert_verdicts, read_gold
 from claimledger.operators.reconcile import judge_flagged
 from claimledger.sources import pdf
-from claimledger.sources.documents import as_sent, watch_folder
+from claimledger.sources.documents import as_sent, watch_folder, watch_packs
 from claimledger.sources.policy_csv import read_policies
 from claimledger.streaming.memory import recall, remember
 from claimledger.streaming.running import start_batches, writer_for
@@ -82,16 +82,18 @@ def run_claims_stream(
     files_per_batch: int | None = None,
     manifest: DataFrame | None = None,
     decode: Decoder = pdf.page_texts,
+    packed: bool = False,
 ) -> list[StreamingQuery]:
     """Set the workspace up and run all three layers, with the policies of its CSV.
 
     With `every`, the queries are returned running. Without, each takes what is there in turn, and
-    all have finished on return: the way to run the job from a scheduler.
+    all have finished on return: the way to run the job from a scheduler. If `packed`, the raw
+    folder receives Parquet tables of many PDFs each, which scales to any number of them.
     """
     workspace.set_up(spark)
 
     def bronze() -> StreamingQuery:
-        files = watch_folder(spark, workspace.raw, files_per_batch)
+        files = (watch_packs if packed else watch_folder)(spark, workspace.raw, files_per_batch)
         return start_bronze(files, workspace, every, manifest, decode)
 
     def silver() -> StreamingQuery:

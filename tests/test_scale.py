@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from claimledger.plans.catalog import all_jobs
 from claimledger.scale import ordered
 from claimledger.scale.components import connected_components
-from claimledger.scale.keyed import first_per, skew_safe_join
+from claimledger.scale.keyed import first_per, salted_join, skew_safe_join
 from claimledger.scale.near import one_edit_pairs
 from claimledger.scale.quantiles import exact_quantiles
 from claimledger.scale.tasks import deal_out
@@ -109,6 +109,30 @@ def test_a_hot_key_is_split_where_a_plain_join_would_not_be(spark, how):
         assert "skew=true" not in final_plan(rows.join(lookup, "key", how).groupBy("key").sum())
 
 
+def test_a_hot_key_is_still_seen_among_thousands_of_partitions(spark):
+    rows = spark.range(300_000).selectExpr("id", "IF(id % 3 = 0, 0, id % 50000) AS key")
+    wide = {"spark.sql.shuffle.partitions": "2500", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}
+    with settings(spark, {**AS_ON_A_CLUSTER, **wide}):
+        joined = skew_safe_join(rows, spark.range(50_000).selectExpr("id AS key", "id AS value"), ["key"])
+        assert "skew=true" in final_plan(joined.groupBy().sum())
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_a_salted_join_equals_a_plain_one(spark, skewed, how):
+    lookup = spark.range(80).selectExpr("NULLIF(id % 60, 0) AS key", "id AS found")
+    salted, plain = (rows_of(join(skewed, lookup, ["key"], how)) for join in (salted_join, skew_safe_join))
+    assert salted
+    assert_same_rows(salted, plain)
+
+
+def test_without_adaptive_execution_a_hot_key_is_salted(spark):
+    rows = spark.range(60_000, numPartitions=30).selectExpr("IF(id % 3 = 0, 0, id) AS key")
+    with settings(spark, {**AS_ON_A_CLUSTER, "spark.sql.adaptive.enabled": "false"}):
+        joined = skew_safe_join(rows, spark.range(100).selectExpr("id AS key", "id"), ["key"])
+        tasks = Counter(row["task"] for row in rows_of(joined.withColumn("task", F.spark_partition_id())))
+    assert tasks.total() == 60_000 and max(tasks.values()) < 6_000
+
+
 def test_slow_work_is_dealt_out_even_straight_after_an_aggregate(spark):
     dealt = deal_out(spark.range(500).selectExpr("-id AS id").groupBy("id").count(), "id")
     assert len({row[0] for row in dealt.select(F.spark_partition_id()).collect()}) >= 8

@@ -38,7 +38,7 @@ from tests.helpers import (
     stored_rows,
 )
 from tests.odd_tables import write_odd_tables
-from tests.pdfs import files_in, form, land
+from tests.pdfs import file_rows, files_in, form, land
 
 
 @pytest.fixture(autouse=True)
@@ -234,6 +234,16 @@ def test_scheduled_runs_over_a_growing_folder(spark):
         assert [spark.read.parquet(layer).count() for layer in (workspace.bronze, workspace.silver)] == [6, 5]
 
 
+def test_pdfs_that_arrive_packed(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "claim_files")
+    feed.deliver(file_rows({"_any/name: goes.pdf": form(), "copy.pdf": form(), "notes.txt": b"made up"}))
+    with scratch_workspace(spark, raw=str(feed.folder)) as workspace:
+        workspace.set_up(spark, master_of(spark, policy()))
+        layers.run_claims_stream(spark, workspace, packed=True)
+        verdicts = by(read_gold(spark, workspace.gold_table), "path", "reason_code")
+        assert verdicts == {"_any/name: goes.pdf": "OK", "copy.pdf": "DUPLICATE"}
+
+
 @pytest.mark.parametrize("table_format", ["parquet", "orc"])
 def test_the_three_queries_running_side_by_side(spark, table_format):
     with scratch_workspace(spark, table_format=table_format) as workspace:
