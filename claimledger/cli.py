@@ -134,6 +134,12 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return GOLD_REPORTS[args.name](_current_gold(spark, _workspace(spark, args)))
 
 
+def _set_up_desk(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Create a desk store, or adopt an old one in place, and seed the policies if there are none."""
+    Desk(spark, args.root).set_up(read_policies(spark, args.default_policies))
+    return _policies(spark, args)
+
+
 def _intake(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Take a folder of PDFs, or single ones, into a desk store, by the lenient profile."""
     is_folder = len(args.sources) == 1 and not args.sources[0].endswith(".pdf")
@@ -200,6 +206,7 @@ def _parser() -> argparse.ArgumentParser:
     add_decision(command(_override, "WORKSPACE"), "submission_id")
     command(_report, "WORKSPACE").add_argument("name", choices=GOLD_REPORTS)
 
+    command(_set_up_desk, "STORE").add_argument("default_policies", help="a policy CSV file")
     command(_intake, "STORE").add_argument("sources", nargs="+")
     add_decision(command(_decide, "STORE"), "surrogate_key")
     command(_dashboard, "STORE").add_argument("view", choices=DESK_VIEWS)

@@ -9,7 +9,7 @@ from claimledger.operators import intake, record_store, routing, stored_override
 from claimledger.reports import dashboard
 from claimledger.sources import storage
 from claimledger.sources.documents import read_folder
-from claimledger.sources.policy_csv import read_policies
+from claimledger.sources.policy_csv import read_policies, seed_policies
 
 
 @dataclass(frozen=True)
@@ -19,12 +19,17 @@ class Desk:
     spark: SparkSession
     store: str
 
+    def set_up(self, default_policies: DataFrame) -> None:
+        """Create the folders and the policy CSV that do not exist yet. Whatever exists is kept."""
+        storage.make_folders(self.spark, *[f"{self.store}/{name}" for name in (*intake.LAYERS, "review")])
+        seed_policies(default_policies, self._policies)
+
     def take_in(self, source: str | Sequence[str], manifest: DataFrame | None = None) -> DataFrame:
         """Process a folder of PDFs, or a list of them, and return a receipt for each.
 
         A `manifest` may give, by `path`, the `filename` and `modification_time` they were sent with.
         """
-        policies = read_policies(self.spark, f"{self.store}/policies")
+        policies = read_policies(self.spark, self._policies)
         return intake.process_claims(self.spark, source, policies, self.store, manifest)
 
     def decide(self, decisions: DataFrame) -> DataFrame:
@@ -62,6 +67,10 @@ class Desk:
         storage.make_folders(self.spark, f"{self.store}/review")
         return dashboard.review_inventory(read_folder(self.spark, f"{self.store}/review"))
 
+    @property
+    def _policies(self) -> str:
+        return f"{self.store}/policies"
+
     @property
     def _overrides(self) -> str:
         return f"{self.store}/overrides"

@@ -27,6 +27,7 @@ def themes_by_month(
     `claims` holds each loss once. A theme opens at least `least_share` of all reasons and
     `least_claims` of them, and at least `least_lead` of the reasons that contain it. `lift` is the
     month's share over the theme's share of all time, so a storm or a new kind of fraud stands out.
+    `example` is a common, short reason of the theme.
     """
     explained = claims.where(~is_blank("claim_reason"))
     monthly = pin(
@@ -54,11 +55,17 @@ def themes_by_month(
     tallied = (
         monthly.join(chosen, "reason_id", "left")
         .groupBy("month", or_else("theme", NO_THEME).alias("theme"))
-        .agg(F.sum("claims").alias("claims"), F.sum("amount").alias("total_amount"))
+        .agg(
+            F.sum("claims").alias("claims"),
+            F.sum("amount").alias("total_amount"),
+            F.max(F.struct("claims", -F.length("claim_reason"), "claim_reason")).alias("example"),
+        )
     )
     share = F.col("claims") / F.sum("claims").over(Window.partitionBy("month"))
-    usual = F.sum("claims").over(Window.partitionBy("theme")) / total
-    return tallied.withColumns({"share": share, "lift": share / usual})
+    all_months = Window.partitionBy("theme")
+    usual = F.sum("claims").over(all_months) / total
+    example = F.max("example").over(all_months)["claim_reason"]
+    return tallied.withColumns({"example": example, "share": share, "lift": share / usual})
 
 
 def _phrases(monthly: DataFrame) -> DataFrame:

@@ -1,11 +1,12 @@
 """The claims desk's on-demand run: PDFs through all three layers, with a receipt for each.
 
-Layers are JSON Lines, because a file per record does not scale. Each record still has the name
-that its own file would have, so `as_record_files` lets everything that reads the old store
-(dashboards, lineage, overrides, the archive) read this one too.
+New records are stored as JSON Lines, because a file per record does not scale. Each still has the
+name that its own file would have, and records from the old store may stay beside them as files.
+`as_record_files` shows both kinds alike to dashboards, lineage, overrides and the archive.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,14 +17,15 @@ from claimledger.operators.extraction import Decoder, extract_text, file_submiss
 from claimledger.operators.fields import parse_claims, readable
 from claimledger.operators.gold import not_yet_stored
 from claimledger.operators.reconcile import judge
-from claimledger.operators.record_store import FILE_PREFIXES, review_path
+from claimledger.operators.record_store import FILE_PREFIXES, records, review_path
 from claimledger.operators.routing import transfer_files
 from claimledger.profiles import LENIENT
 from claimledger.scale.ordered import number_rows
 from claimledger.schemas import ARRIVAL_ORDER, BRONZE_RECORD, GOLD_RECORD, SILVER_RECORD
 from claimledger.session import pin, pin_as_table
 from claimledger.sources import documents, pdf, storage
-from claimledger.sources.json_records import append_json, read_json
+from claimledger.sources.json_records import LINE_FILES, append_json, read_json
+from claimledger.sources.tables import read_or_empty
 
 FAILURE_PREFIX = "Bronze layer extraction failed: "
 
@@ -40,6 +42,11 @@ def record_name(layer: str) -> Column:
     return fill(FILE_PREFIXES[layer] + "{stamp}.json")
 
 
+def record_path(layer: str) -> Column:
+    """`record_name` with its layer's folder."""
+    return F.concat(F.lit(f"{layer}/"), record_name(layer)).alias("path")
+
+
 def with_sources(verdicts: DataFrame) -> DataFrame:
     """Add to verdicts with a `stamp` and a `filename` their sources and the quarantine mark."""
     return verdicts.withColumns(
@@ -59,14 +66,20 @@ def read_layer(spark: SparkSession, store: str, layer: str) -> DataFrame:
 
 def as_record_files(spark: SparkSession, store: str) -> DataFrame:
     """All records of `store` as the table of `path` and `content` that `record_store` takes."""
+    parts = [read(spark, store, layer) for layer in LAYERS for read in (_line_records, _single_files)]
+    return reduce(lambda some, more: some.unionByName(more), parts)
+
+
+def _line_records(spark: SparkSession, store: str, layer: str) -> DataFrame:
+    lines = read_or_empty(spark, f"{store}/{layer}", "content string", "text", pathGlobFilter=LINE_FILES)
+    stamped = lines.withColumn("stamp", F.regexp_extract("content", r'\A\{"stamp":"([\d_]+)"', 1))
+    return stamped.select(record_path(layer), "content")
 
-    def named(layer: str) -> DataFrame:
-        storage.make_folders(spark, f"{store}/{layer}")
-        lines = spark.read.text(f"{store}/{layer}").toDF("content")
-        stamped = lines.withColumn("stamp", F.regexp_extract("content", r'\A\{"stamp":"([\d_]+)"', 1))
-        return stamped.select(F.concat(F.lit(f"{layer}/"), record_name(layer)).alias("path"), "content")
 
-    return named("bronze").union(named("silver")).union(named("gold"))
+def _single_files(spark: SparkSession, store: str, layer: str) -> DataFrame:
+    options = {"wholetext": "true", "pathGlobFilter": f"{FILE_PREFIXES[layer]}*.json"}
+    files = read_or_empty(spark, f"{store}/{layer}", "content string", "text", **options)
+    return files.select(F.concat(F.lit(f"{layer}/"), "_metadata.file_name").alias("path"), "content")
 
 
 def process_claims(
@@ -76,21 +89,24 @@ def process_claims(
     store: str,
     manifest: DataFrame | None = None,
     decode: Decoder = pdf.page_texts,
+    inventory: DataFrame | None = None,
 ) -> DataFrame:
     """Judge the PDFs of a folder, or a list of them, by the lenient profile; return the receipts.
 
     Records are appended to the JSON layers below `store`, and duplicates are copied to its review
     folder. Files that Gold already has are not even opened, but get their receipt again, so a run
-    that was cut short is finished by repeating it. For `manifest` see `documents.as_sent`.
+    that was cut short is finished by repeating it.
+
+    For `manifest` see `documents.as_sent`. A folder with too many files to list can come with an
+    `inventory` of their `path`, `modification_time` and `length`, as object stores provide.
     """
     if storage.exists(spark, f"{store}/bronze/_spark_metadata"):
         raise ValueError(f"{store} belongs to the streaming job; give the desk a folder of its own")
-    if isinstance(source, str):
-        folder, files = source, documents.read_folder(spark, source)
-    else:
-        folder = documents.common_folder(spark, source)
-        files = documents.read_folder(spark, folder, only=source)
-    named = documents.taken(files.drop("content")).withColumn("filename", base_name("path"))
+    only = None if isinstance(source, str) else source
+    folder = source if only is None else documents.common_folder(spark, only)
+    if inventory is None:
+        inventory = documents.read_folder(spark, folder, only).drop("content")
+    named = documents.taken(inventory).withColumn("filename", base_name("path"))
     identity = file_submission(storage.qualified(spark, folder).rstrip("/") + "/")
     listing = pin_as_table(documents.as_sent(named, manifest).withColumns(identity))
 
@@ -122,13 +138,16 @@ def _with_stamps(listing: DataFrame, bronze: DataFrame) -> DataFrame:
 
 
 def _store_records(bronze: DataFrame, policies: DataFrame, store: str) -> None:
-    stored = {layer: read_layer(bronze.sparkSession, store, layer) for layer in LAYERS}
+    spark = bronze.sparkSession
+    stored = {layer: read_layer(spark, store, layer) for layer in LAYERS}
     # After a crash between layers Silver may hold these very claims, or copies of them. Neither
     # may count as history, or a claim would become its own duplicate.
     others = stored["silver"].join(bronze.select("submission_id"), "submission_id", "left_anti")
-    claims = pin(parse_claims(bronze, LENIENT).drop("raw_text"))
-    verdicts = pin(with_sources(judge(claims, policies, LENIENT, others.where(~F.col("is_duplicate")))))
+    inherited = records(_single_files(spark, store, "silver"), "silver", "surrogate_key").drop("path")
+    history = others.where(~F.col("is_duplicate")).select("surrogate_key").unionByName(inherited)
 
+    claims = pin(parse_claims(bronze, LENIENT).drop("raw_text"))
+    verdicts = pin(with_sources(judge(claims, policies, LENIENT, history)))
     for layer, rows in {"bronze": bronze, "silver": verdicts, "gold": verdicts}.items():
         append_json(not_yet_stored(rows.select(*LAYERS[layer]), stored[layer]), f"{store}/{layer}")
 

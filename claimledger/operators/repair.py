@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimledger.operators.fields import parse_claims, with_content_key
-from claimledger.operators.intake import record_name, with_sources
+from claimledger.operators.intake import record_name, record_path, with_sources
 from claimledger.operators.reconcile import judge
 from claimledger.operators.record_store import file_stamp, records
 from claimledger.profiles import LENIENT
@@ -47,6 +47,5 @@ def _stamped(files: DataFrame, layer: str, *fields: str) -> DataFrame:
 
 
 def _as_files(rows: DataFrame, layer: str, *fields: str) -> DataFrame:
-    path = F.concat(F.lit(f"{layer}/"), record_name(layer))
     content = as_object(*fields, F.lit(True).alias("is_rebuilt"))
-    return rows.select(path.alias("path"), content.alias("content"))
+    return rows.select(record_path(layer), content.alias("content"))

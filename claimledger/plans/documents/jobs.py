@@ -48,6 +48,6 @@ def batch_claims_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     Writes a Bronze, Silver and Gold JSON record for every readable PDF and copies duplicates to
     the review folder. One receipt per file: its verdict and record names, or why it failed.
     """
-    store = scratch_folder(spark, "intake")
-    manifest = land_claim_files(spark, data_dir, f"{store}/raw")
-    return intake.process_claims(spark, f"{store}/raw", policy_master(spark, data_dir), store, manifest)
+    store, policies = scratch_folder(spark, "intake"), policy_master(spark, data_dir)
+    inventory = land_claim_files(spark, data_dir, f"{store}/raw")
+    return intake.process_claims(spark, f"{store}/raw", policies, store, inventory=inventory)

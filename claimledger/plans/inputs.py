@@ -66,6 +66,6 @@ def scratch_workspace(spark: SparkSession, **settings: str) -> Iterator[Workspac
 
 
 def land_claim_files(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    """Unpack `claim_files` into `folder`, and return the manifest with their exact times."""
+    """Unpack `claim_files` into `folder`, and return the list of them with their exact times."""
     unpack(claim_files(spark, data_dir), folder)
     return read_table(spark, data_dir, "claim_files").drop("content")

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimledger.session import pin, splits_hot_partitions
+from claimledger.session import pin, shuffle_partitions, splits_hot_partitions
 
 
 def once(rows: DataFrame, identifier: str = "submission_id") -> DataFrame:
@@ -55,7 +55,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     A key gets one salt for each partition that its rows would fill, and its lookup rows are
     repeated once per salt.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     counts = pin(rows.groupBy(*keys).agg(F.count("*").alias("_rows")))
     fair_share = max((counts.agg(F.sum("_rows")).first()[0] or 0) / partitions, 1.0)
     # Fewer keys than there are partitions can be above the fair share, which bounds the broadcast.

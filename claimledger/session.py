@@ -48,11 +48,35 @@ def tuned_session(spark: SparkSession, defaults: Mapping[str, str]) -> SparkSess
     return sibling
 
 
+@contextmanager
+def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Put `settings` in force for the length of a block."""
+    before = spark.conf.getAll
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key in settings:
+            if key in before:
+                spark.conf.set(key, before[key])
+            else:
+                spark.conf.unset(key)
+
+
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def task_slots(spark: SparkSession) -> int:
     """How many tasks to use for work whose cost Spark cannot tell from the size of its rows."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     cores = spark.sparkContext.defaultParallelism
-    return max(cores, min(shuffle_partitions, 4 * cores))
+    # A cluster that allocates executors on demand shows few cores until it is given enough tasks.
+    return cores if is_local(spark) else max(4 * cores, 200)
 
 
 def splits_hot_partitions(spark: SparkSession) -> bool:
@@ -60,7 +84,7 @@ def splits_hot_partitions(spark: SparkSession) -> bool:
     switches = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
     if any(spark.conf.get(switch).lower() != "true" for switch in switches):
         return False
-    if int(spark.conf.get("spark.sql.shuffle.partitions")) <= 2000:
+    if shuffle_partitions(spark) <= 2000:
         return True
     return float(spark.sparkContext.getConf().get(_SKEWED_BLOCKS_SETTING, "-1")) > 0
 
@@ -73,7 +97,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="claimledger-")
     if context.getCheckpointDir() is None:

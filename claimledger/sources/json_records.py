@@ -10,6 +10,9 @@ from claimledger.functions.times import iso_instant
 from claimledger.schemas import ddl
 from claimledger.sources.tables import read_or_empty
 
+# The names that Spark gives the files of a JSON Lines layer.
+LINE_FILES = "part-*"
+
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _ISO_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _WRITE_OPTIONS = {**_ISO_TIMES, "ignoreNullFields": "false"}
@@ -78,4 +81,5 @@ def append_json(records: DataFrame, folder: str) -> None:
 
 def read_json(spark: SparkSession, folder: str, fields: Mapping[str, str]) -> DataFrame:
     """The records now in a JSON Lines layer, without corrupt lines. Creates an absent folder."""
-    return read_or_empty(spark, folder, ddl(fields), "json", mode="DROPMALFORMED", timeZone="UTC")
+    options = {"pathGlobFilter": LINE_FILES, "mode": "DROPMALFORMED", "timeZone": "UTC"}
+    return read_or_empty(spark, folder, ddl(fields), "json", **options)

@@ -14,11 +14,11 @@ class Backfill:
     """Cuts a table into consecutive deliveries and puts them in an inbox one at a time.
 
     A file stream takes files in the order they were written, which says nothing about the rows in
-    them. `stream` reads the inbox, which holds the first stretch of `order` from the start.
+    them. `stream` reads the folder `inbox`, which holds the first stretch of `order` from the start.
     """
 
     def __init__(self, rows: DataFrame, order: Sequence[str], folder: str, deliveries: int):
-        self._spark, self._folder = rows.sparkSession, folder
+        self._spark, self._folder, self.inbox = rows.sparkSession, folder, f"{folder}/inbox"
         files_each = task_slots(self._spark)
         ranged = rows.repartitionByRange(deliveries * files_each, *order)
         number = F.format_string("%09d", F.floor(F.spark_partition_id() / files_each))
@@ -28,16 +28,16 @@ class Backfill:
         self._waiting = [name for name in names if name.startswith("delivery=")]
         if not self.deliver():
             # Even an empty table gets one batch, so that the job's tables come to exist.
-            rows.write.parquet(f"{folder}/inbox/empty")
+            rows.write.parquet(f"{self.inbox}/empty")
         reader = self._spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
-        self.stream = reader.parquet(f"{folder}/inbox")
+        self.stream = reader.parquet(self.inbox)
 
     def deliver(self) -> bool:
         """Put the next delivery in the inbox, and say whether there was one."""
         if not self._waiting:
             return False
         name = self._waiting.pop(0)
-        storage.rename(self._spark, f"{self._folder}/waiting/{name}", f"{self._folder}/inbox/{name}")
+        storage.rename(self._spark, f"{self._folder}/waiting/{name}", f"{self.inbox}/{name}")
         return True
 
     def feed(self, query: StreamingQuery) -> None:

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from claimledger.session import task_slots, temporary_table
+from claimledger.session import is_local, overriding, shuffle_partitions, task_slots, temporary_table
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -39,18 +39,14 @@ def start_writes(
     No job here lets state expire, since no claim is ever too late. So unless the session says
     otherwise, state is kept in RocksDB and not on the executors' heap.
     """
-    writer = writer_for(stream, checkpoint, every).outputMode("update").foreachBatch(write)
-    settings = stream.sparkSession.conf
-    defaults = {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(task_slots(stream.sparkSession))}
-    unset = defaults.keys() - settings.getAll.keys()
+    spark, chosen = stream.sparkSession, stream.sparkSession.conf.getAll
+    settings = {key: value for key, value in _STATE_ON_DISK.items() if key not in chosen}
+    if is_local(spark):
+        # Each partition has a store of its own, and one machine gains nothing from more than its cores.
+        settings["spark.sql.shuffle.partitions"] = str(min(shuffle_partitions(spark), task_slots(spark)))
     # A query copies the settings as it starts, so the session can have its own back at once.
-    try:
-        for key in unset:
-            settings.set(key, defaults[key])
-        return writer.start()
-    finally:
-        for key in unset:
-            settings.unset(key)
+    with overriding(spark, settings):
+        return writer_for(stream, checkpoint, every).outputMode("update").foreachBatch(write).start()
 
 
 def start_batches(stream: DataFrame, job: BatchHandler, checkpoint: str, every: str | None) -> StreamingQuery:

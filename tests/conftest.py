@@ -3,7 +3,8 @@ import os
 import pytest
 
 from claimledger import build_session
-from tests.helpers import MANY_SLICES, settings
+from claimledger.session import overriding
+from tests.helpers import MANY_SLICES
 
 # Hundreds of tiny queries are over before the optimising compiler would pay off.
 QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -11,8 +12,9 @@ QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UsePara
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """A local session that, like a cluster, tries a failed task again."""
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": QUICK_JVM,
@@ -34,5 +36,5 @@ def data_dir():
 
 @pytest.fixture
 def many_slices(spark):
-    with settings(spark, MANY_SLICES):
+    with overriding(spark, MANY_SLICES):
         yield

@@ -1,7 +1,6 @@
 """Building small inputs and comparing results. Every person and policy here is made up."""
 
 import math
-from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 
 import duckdb
@@ -145,21 +144,6 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     assert len(actual) == len(expected)
 
 
-@contextmanager
-def settings(spark, values: dict[str, str]):
-    before = spark.conf.getAll
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in values:
-            if key in before:
-                spark.conf.set(key, before[key])
-            else:
-                spark.conf.unset(key)
-
-
 def final_plan(result) -> str:
     """The physical plan that `result` ended up running with."""
     result.collect()

@@ -74,7 +74,8 @@ def test_moving_in_with_branch_lists_an_old_store_and_an_archive(run, tmp_path):
 
 
 def test_desk_store(run, tmp_path):
-    root = tmp_path / "root"
+    root = tmp_path / "desk"
+    run("set-up-desk", root, tmp_path / "defaults.csv")
     files = [land(tmp_path / "inbox", f"{minute}.pdf", form(), minute) for minute in range(2)]
     key = run("intake", root, *files).first().surrogate_key
     run("decide", root, key, "REJECTED", "--comment", "sent twice")

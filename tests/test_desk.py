@@ -1,5 +1,6 @@
 """The desk's intake, and the dashboards and decisions on what it stores."""
 
+import hashlib
 import json
 import re
 
@@ -9,6 +10,7 @@ from claimledger.desk import Desk
 from claimledger.operators import intake
 from claimledger.operators.record_store import audit_layers, overlay
 from claimledger.operators.repair import rebuild_records
+from claimledger.profiles import FLAGGED
 from claimledger.sources.policy_csv import export_policies
 from claimledger.sources.tables import read_table
 from tests.helpers import at, by, decision, frame, master_of, policy, rows_of
@@ -146,3 +148,17 @@ def test_after_a_repair_only_lost_sources_remain(spark, data_dir, tmp_path):
     repaired = overlay(files, rebuild_records(files, policies, f"{tmp_path}/rebuilt"))
     after = by(audit_layers(repaired), "stamp", "rebuild_from")
     assert after == {stamp: layer for stamp, layer in before.items() if layer == "source"}
+
+
+def test_an_old_store_is_carried_on_in_place(spark, desk, inbox):
+    key, stamp = hashlib.sha256(b"POL-1||mira voss||2026-02-12||1200.0").hexdigest(), "20250101_090000_000001"
+    record = {"surrogate_key": key, "claim_status": FLAGGED, "original_pdf_source": "old.pdf"}
+    for name in ("silver/claim_clean", "gold/claim_report"):
+        land(desk.store, f"{name}_{stamp}.json", json.dumps(record, indent=4).encode(), 0)
+    land(desk.store, f"review/DUPLICATE_{stamp}_old.pdf", form(), 0)
+
+    assert desk.decide(frame(spark, "audit_decisions", [decision(1, surrogate_key=key)])).count() == 1
+    assert list(files_in(f"{desk.store}/archive")) == [f"OVERRIDE_{stamp}_old.pdf"]
+    assert by(desk.take_in([f"{inbox}/z/first.pdf"]), "path", "is_duplicate") == {"first.pdf": True}
+    outcomes = by(desk.report(), "original_filename", "outcome")
+    assert outcomes == {"old.pdf": "APPROVED", "first.pdf": "DUPLICATE"}

@@ -5,7 +5,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from claimledger.plans.catalog import all_jobs, has_sql, sql_for
-from tests.helpers import MANY_SLICES, assert_same_rows, rows_of, run_sql, settings, write_tables
+from claimledger.session import overriding
+from tests.helpers import MANY_SLICES, assert_same_rows, rows_of, run_sql, write_tables
 from tests.odd_tables import write_odd_tables
 
 JOBS = all_jobs()
@@ -28,7 +29,7 @@ def runs(request, spark, folders):
 
     def run(name: str, tables: str) -> list[dict]:
         session = spark.newSession()
-        with settings(session, MANY_SLICES if tables == "awkward" else {}):
+        with overriding(session, MANY_SLICES if tables == "awkward" else {}):
             return rows_of(JOBS[name](session, folders[tables]))
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]

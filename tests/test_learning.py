@@ -9,9 +9,8 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from claimledger.learning import dismissals, reasons, themes
-from claimledger.operators.fields import with_content_key
 from claimledger.plans.catalog import all_jobs, sql_for
-from tests.helpers import at, by, claim, decision, frame, policy, rows_of, run_sql
+from tests.helpers import at, by, claim, decision, frame, keyed, master_of, policy, rows_of, run_sql
 
 JOBS = all_jobs()
 
@@ -64,9 +63,8 @@ def test_policy_types_are_mostly_right(spark, large_dir):
 
 @pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "sf0.1"])
 def test_segments_are_tight(spark, size):
-    result = JOBS["policy_segments"](
-        spark, os.path.join(os.environ["TEST_DATA_DIR"], size)
-    ).toArrow().to_pandas()
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], size)
+    result = JOBS["policy_segments"](spark, folder).toArrow().to_pandas()
     points = np.column_stack([np.log(result.claims), np.log1p(result.mean_amount), result.duplicate_share])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert set(result.segment) == set(range(5))
@@ -78,7 +76,7 @@ def test_segments_are_tight(spark, size):
 
 def test_held_out_decisions_change_no_prediction_and_the_stored_model_scores_alike(spark, tmp_path):
     rows = [claim(n, claim_reason=["Hail", "Fire", None][n % 3], claim_amount=None) for n in range(21)]
-    claims = with_content_key(frame(spark, "claim_fields", rows))
+    claims = keyed(spark, *rows)
     predictions = []
     for held_out_status in ("APPROVED", "REJECTED"):
         statuses = {
@@ -101,21 +99,16 @@ def test_stored_reason_models_score_new_claims(spark, tmp_path):
         for n, (reference, reason, amount) in enumerate(kinds * 10)
     ]
     types = [policy(1, policy_type="Health Insurance"), policy(2, policy_type="Home Insurance")]
-    claims, policies = with_content_key(frame(spark, "claim_fields", rows)), frame(
-        spark, "reference_policies", types
-    )
+    claims, policies = keyed(spark, *rows), master_of(spark, *types)
     reasons.learn_types(claims, policies, f"{tmp_path}/types")
     reasons.learn_amounts(claims, policies, f"{tmp_path}/amounts")
 
     unseen = [claim(1, claim_reason="a SPRAINED ankle"), claim(2, claim_reason="pipe!", reference_no="POL-2")]
-    new = reasons.originals_with_policy(with_content_key(frame(spark, "claim_fields", unseen)), policies)
+    new = reasons.originals_with_policy(keyed(spark, *unseen), policies)
     routed = reasons.predict_types(new, PipelineModel.load(f"{tmp_path}/types"))
     assert by(routed, "submission_id", "predicted_type") == {1: "Health Insurance", 2: "Home Insurance"}
-    reserves = by(
-        reasons.predict_amounts(new, PipelineModel.load(f"{tmp_path}/amounts")),
-        "submission_id",
-        "predicted_amount",
-    )
+    priced = reasons.predict_amounts(new, PipelineModel.load(f"{tmp_path}/amounts"))
+    reserves = by(priced, "submission_id", "predicted_amount")
     assert reserves[1] < 1000 < reserves[2]
 
 
@@ -143,5 +136,6 @@ def test_planted_causes_become_the_themes(spark):
         for row in rows_of(themes.themes_by_month(frame(spark, "claim_fields", rows)))
     }
     assert {key: row["claims"] for key, row in result.items()} == expected
+    assert result["2026-03", "theft tools"]["example"].startswith("theft of tools in the")
     assert sum(row["share"] for row in result.values()) == pytest.approx(2)
     assert result["2026-04", "hail dented"]["lift"] > 1 > result["2026-03", "hail dented"]["lift"]

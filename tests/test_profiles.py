@@ -91,9 +91,8 @@ def test_key_text_and_its_hash(spark, profile):
     claims = [claim(n, claim_amount=amount, claimant_name=" mIRA voss") for n, amount in enumerate(amounts)]
     keyed = with_content_key(frame(spark, "claim_fields", claims), profile)
     for amount, (text, key) in by(keyed, "claim_amount", "key_text", "surrogate_key").items():
-        name, written = ("Mira Voss", amounts[amount][0]) if profile is STRICT else (
-            "mira voss", amounts[amount][1]
-        )
+        strict, lenient = amounts[amount]
+        name, written = ("Mira Voss", strict) if profile is STRICT else ("mira voss", lenient)
         assert text == f"POL-1||{name}||2026-02-12||{written}"
         assert key == hashlib.sha256(text.encode()).hexdigest()
 

@@ -1,8 +1,12 @@
 """Moving files: nothing is lost, overwritten or moved twice."""
 
+import os
+
 import pytest
+from pyspark import TaskContext
 
 from claimledger.operators.routing import transfer_files
+from claimledger.sources import files
 from claimledger.sources.documents import read_folder, read_text_folder, unpack
 from tests.helpers import by, frame
 from tests.pdfs import file_rows, files_in, land
@@ -51,13 +55,30 @@ def test_a_move_whose_task_was_lost_is_still_recorded(tmp_path, transfer):
     assert transfer([("claim.pdf", "done.pdf")]) == {"claim.pdf": "moved"}
 
 
+def test_workers_that_die_half_way_lose_no_file(tmp_path, transfer, monkeypatch):
+    move, deaths = files.move, tmp_path / "deaths"
+
+    def move_and_die(*arguments):
+        outcome = move(*arguments)
+        if TaskContext.get().attemptNumber() == 0:
+            deaths.touch()
+            os._exit(1)
+        return outcome
+
+    contents = {f"{number}.pdf": b"claim %d" % number for number in range(30)}
+    for name, content in contents.items():
+        land(tmp_path / "raw", name, content, 0)
+    monkeypatch.setattr(files, "move", move_and_die)
+    assert transfer([(name, name) for name in contents]) == dict.fromkeys(contents, "moved")
+    assert deaths.exists() and files_in(tmp_path / "review") == contents
+
+
 def test_copies_leave_their_source(tmp_path, transfer):
     land(tmp_path / "raw", "claim.pdf", b"bytes", 0)
     assert transfer([("claim.pdf", "copy.pdf.gz")], keep_source=True) == {"claim.pdf": "copied"}
     assert transfer([("claim.pdf", "copy.pdf.gz")], keep_source=True) == {"claim.pdf": "already_copied"}
-    assert (files_in(tmp_path / "raw"), files_in(tmp_path / "review")) == (
-        {"claim.pdf": b"bytes"}, {"copy.pdf.gz": b"bytes"}
-    )
+    assert files_in(tmp_path / "raw") == {"claim.pdf": b"bytes"}
+    assert files_in(tmp_path / "review") == {"copy.pdf.gz": b"bytes"}
 
 
 def test_a_packed_table_and_its_folder_are_the_same(spark, tmp_path):

@@ -15,7 +15,8 @@ from claimledger.scale.keyed import first_per, salted_join, skew_safe_join
 from claimledger.scale.near import one_edit_pairs
 from claimledger.scale.quantiles import exact_quantiles
 from claimledger.scale.tasks import deal_out
-from tests.helpers import AS_ON_A_CLUSTER, assert_same_rows, by, final_plan, rows_of, settings
+from claimledger.session import overriding
+from tests.helpers import AS_ON_A_CLUSTER, assert_same_rows, by, final_plan, rows_of
 
 
 @pytest.fixture
@@ -104,7 +105,7 @@ def test_one_edit_pairs_equal_all_pairs(spark):
 def test_a_hot_key_is_split_where_a_plain_join_would_not_be(spark, how):
     rows = spark.range(300_000).selectExpr("id", "IF(id % 3 = 0, 0, id % 5000) AS key")
     lookup = first_per(spark.range(9000).selectExpr("id % 4000 AS key", "id AS value"), ["key"], ["value"])
-    with settings(spark, AS_ON_A_CLUSTER):
+    with overriding(spark, AS_ON_A_CLUSTER):
         assert "skew=true" in final_plan(skew_safe_join(rows, lookup, ["key"], how).groupBy("key").sum())
         assert "skew=true" not in final_plan(rows.join(lookup, "key", how).groupBy("key").sum())
 
@@ -112,7 +113,7 @@ def test_a_hot_key_is_split_where_a_plain_join_would_not_be(spark, how):
 def test_a_hot_key_is_still_seen_among_thousands_of_partitions(spark):
     rows = spark.range(300_000).selectExpr("id", "IF(id % 3 = 0, 0, id % 50000) AS key")
     wide = {"spark.sql.shuffle.partitions": "2500", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}
-    with settings(spark, {**AS_ON_A_CLUSTER, **wide}):
+    with overriding(spark, {**AS_ON_A_CLUSTER, **wide}):
         joined = skew_safe_join(rows, spark.range(50_000).selectExpr("id AS key", "id AS value"), ["key"])
         assert "skew=true" in final_plan(joined.groupBy().sum())
 
@@ -127,7 +128,7 @@ def test_a_salted_join_equals_a_plain_one(spark, skewed, how):
 
 def test_without_adaptive_execution_a_hot_key_is_salted(spark):
     rows = spark.range(60_000, numPartitions=30).selectExpr("IF(id % 3 = 0, 0, id) AS key")
-    with settings(spark, {**AS_ON_A_CLUSTER, "spark.sql.adaptive.enabled": "false"}):
+    with overriding(spark, {**AS_ON_A_CLUSTER, "spark.sql.adaptive.enabled": "false"}):
         joined = skew_safe_join(rows, spark.range(100).selectExpr("id AS key", "id"), ["key"])
         tasks = Counter(row["task"] for row in rows_of(joined.withColumn("task", F.spark_partition_id())))
     assert tasks.total() == 60_000 and max(tasks.values()) < 6_000
@@ -149,7 +150,7 @@ def test_top_overruns_are_cut_down_before_the_shuffle(spark, data_dir):
 
 
 def test_dashboard_parses_only_gold_files_and_each_once(spark, data_dir):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+    with overriding(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = final_plan(all_jobs()["review_queue"](spark, data_dir))
     assert "StringStartsWith(path,gold/)" in plan
     assert plan.count("from_json") == 1

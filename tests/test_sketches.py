@@ -49,9 +49,8 @@ def test_overlapping_loads_are_not_counted_twice(spark, tmp_path):
 
 def test_amount_quantiles(spark, folder):
     amounts = {}
-    for row in run_sql(
-        folder, sql_for("lenient_verdicts") + " WHERE origin = 'fields' ORDER BY claim_amount"
-    ):
+    by_amount = sql_for("lenient_verdicts") + " WHERE origin = 'fields' ORDER BY claim_amount"
+    for row in run_sql(folder, by_amount):
         if row["claim_amount"] is not None:
             amounts.setdefault(row["policy_type_db"] or "Unknown", []).append(row["claim_amount"])
     rows = rows_of(JOBS["approx_amount_quantiles"](spark, folder))
@@ -70,9 +69,8 @@ def test_busiest_policies(spark, folder):
     )
     del traffic[""]
     total = traffic.total()
-    assert by(
-        JOBS["approx_busiest_policies"](spark, folder), "reference_no", "estimated_rows", "total_rows"
-    ) == {
+    busiest = JOBS["approx_busiest_policies"](spark, folder)
+    assert by(busiest, "reference_no", "estimated_rows", "total_rows") == {
         reference: (rows, total) for reference, rows in traffic.items() if rows >= 0.0035 * total
     }
 

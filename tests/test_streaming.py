@@ -14,6 +14,7 @@ from claimledger.operators.routing import quarantine
 from claimledger.plans.catalog import sql_for
 from claimledger.plans.inputs import policy_master, scratch_workspace
 from claimledger.schemas import ARRIVAL_ORDER, INPUT_TABLES, ddl
+from claimledger.session import overriding
 from claimledger.sources.policy_csv import export_policies
 from claimledger.streaming import alerts, deadlines, layers, monitors, policy_feed
 from claimledger.streaming.backfill import Backfill
@@ -34,7 +35,6 @@ from tests.helpers import (
     policy,
     rows_of,
     run_sql,
-    settings,
     stored_rows,
 )
 from tests.odd_tables import write_odd_tables
@@ -43,7 +43,7 @@ from tests.pdfs import file_rows, files_in, form, land
 
 @pytest.fixture(autouse=True)
 def few_state_partitions(spark):
-    with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+    with overriding(spark, {"spark.sql.shuffle.partitions": "3"}):
         yield
 
 
@@ -132,13 +132,15 @@ def test_policy_edits_in_any_order(spark, tmp_path, odd_dir):
 
 def test_limit_alerts_are_raised_once(spark, tmp_path, data_dir):
     feed, master = Feed(spark, tmp_path, "claim_fields"), policy_master(spark, data_dir)
+
+    def run():
+        return alerts.watch_limits(with_content_key(feed.stream), lambda: master, f"{tmp_path}/job").result()
+
     for rows in thirds(in_arrival_order(data_dir)):
         feed.deliver(rows)
-        alerts.watch_limits(with_content_key(feed.stream), lambda: master, f"{tmp_path}/job").result()
+        run()
         forget_last_batch(tmp_path / "job/checkpoint")
-        result = alerts.watch_limits(
-            with_content_key(feed.stream), lambda: master, f"{tmp_path}/job"
-        ).result()
+        result = run()
     assert_same_rows(rows_of(result), run_sql(data_dir, sql_for("stream_limit_alerts")))
 
 
@@ -163,9 +165,8 @@ def test_gold_stream_knows_what_other_jobs_and_a_lost_checkpoint_wrote(spark, tm
     with scratch_workspace(spark, id_type="bigint") as workspace:
         workspace.set_up(spark)
         append_claims(keyed(spark, claim(9)), policies, workspace.gold_table, 0)
-        for number, rows in enumerate(
-            [[claim(9), claim(1), claim(2, claim_amount=1.0)], [claim(3, claim_amount=1.0)]]
-        ):
+        deliveries = [[claim(9), claim(1), claim(2, claim_amount=1.0)], [claim(3, claim_amount=1.0)]]
+        for number, rows in enumerate(deliveries):
             feed.deliver(rows)
             anew = replace(workspace, checkpoints=f"{tmp_path}/checkpoints-{number}")
             layers.start_gold(with_content_key(feed.stream), lambda: policies, anew).awaitTermination()
@@ -197,7 +198,7 @@ def test_a_hot_policy_is_split_only_outside_the_stateful_query(spark, tmp_path,
         plans.append(final_plan(judge_flagged(recall(batch), master_of(spark, policy()))))
         files.extend(Path(file.removeprefix("file:")) for file in batch.inputFiles())
 
-    with settings(spark, {**AS_ON_A_CLUSTER, "spark.sql.shuffle.partitions": "20"}):
+    with overriding(spark, {**AS_ON_A_CLUSTER, "spark.sql.shuffle.partitions": "20"}):
         start(remember(with_content_key(feed.stream)), job, f"{tmp_path}/job", None).awaitTermination()
     assert ("skew=true" in plans[0]) == is_split == bool(files)
     assert not any(file.exists() for file in files)
