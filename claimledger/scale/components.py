@@ -5,11 +5,13 @@ needs about log(n) passes however long the chains are, and every step is an aggr
 splittable join, so neither a hub nor a giant component is ever held by one task.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimledger.scale.keyed import skew_safe_join
-from claimledger.session import pin_as_table
+from claimledger.session import pin_as_table, temporary_table
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,10 +21,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges = pin_as_table(edges.where(F.col("high") != F.col("low")).distinct())
-    while not _only_stars(edges):
-        edges = pin_as_table(_small_star(_large_star(edges)))
-    leaves = edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
+    edges = edges.where(F.col("high") != F.col("low")).distinct()
+    with ExitStack() as latest:
+        while True:
+            # The table of the pass before goes as soon as this one is written.
+            with latest.pop_all():
+                edges = latest.enter_context(temporary_table(links.sparkSession, edges))
+            if _only_stars(edges):
+                return pin_as_table(_labels(edges))
+            edges = _small_star(_large_star(edges))
+
+
+def _labels(stars: DataFrame) -> DataFrame:
+    leaves = stars.select(F.col("high").alias("node"), F.col("low").alias("component"))
     centres = leaves.select("component").distinct().withColumn("node", F.col("component"))
     return leaves.unionByName(centres)
 

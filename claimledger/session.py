@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,9 @@ from claimledger.sources import storage
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Beyond 2,000 partitions Spark only records the average size of shuffle blocks, unless this is set.
 _SKEWED_BLOCKS_SETTING = "spark.shuffle.accurateBlockSkewedFactor"
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+type Pin = Callable[[DataFrame], DataFrame]
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -129,6 +132,21 @@ def temporary_table(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]
         yield _written(spark, rows, f"{folder}/rows")
 
 
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Pin]:
+    """A `pin_as_table` for the steps of one job, whose tables are removed when the block ends.
+
+    A written table no longer needs the shuffles that led to it, so their files go at once.
+    """
+    with storage.temporary_folder(spark, shared_folder(spark)) as folder:
+
+        def keep(rows: DataFrame) -> DataFrame:
+            with overriding(spark, _RELEASE_SHUFFLES):
+                return _written(spark, rows, f"{folder}/{uuid.uuid4().hex}")
+
+        yield keep
+
+
 def _written(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
