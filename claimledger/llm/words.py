@@ -22,10 +22,10 @@ def folding(separators: bytes, lower: bool = True) -> bytes:
     return table.lower() if lower else table
 
 
-def slices(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive runs of whole texts with about `SLICE_BYTES` each."""
+def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    """Consecutive runs of whole texts with about `slice_bytes` each."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    for start, end in pairwise(run_bounds((np.cumsum(sizes) - sizes) // SLICE_BYTES)):
+    for start, end in pairwise(run_bounds((np.cumsum(sizes) - sizes) // slice_bytes)):
         yield slice(int(start), int(end))
 
 
