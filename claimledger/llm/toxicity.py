@@ -30,12 +30,12 @@ from claimledger.llm.words import (
 from claimledger.session import working_tables
 
 STEM_LENGTHS = (4, 5, 6, 7)
-# A feature is used if the likelihood-ratio statistic of its excess in toxic texts is at least this.
-SIGNIFICANCE = 20.0
+# A feature's excess in toxic texts must reach this likelihood-ratio statistic: chi-squared at p = 0.001.
+SIGNIFICANCE = 10.83
 # A feature's value is the root of its occurrences per this many words, or per text if that is shorter.
 PASSAGE_WORDS = 200
 
-STEPS = 400
+STEPS = 300
 STEP_SIZE = 0.1
 WEIGHT_DECAY = 1e-5
 
@@ -181,7 +181,8 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 encoded = names.dictionary_encode()
                 texts, features, _ = _occurrences(words, which, encoded.indices.to_numpy())
                 toxic = np.bincount(features, labels[part][texts]).astype(np.int64)
-                yield pa.record_batch({"feature": encoded.dictionary, "texts": np.bincount(features), "toxic": toxic})
+                counts = {"feature": encoded.dictionary, "texts": np.bincount(features), "toxic": toxic}
+                yield pa.record_batch(counts)
 
 
 def _telling_features(sample: DataFrame, max_features: int) -> list[str]:
@@ -209,22 +210,23 @@ def _telling_features(sample: DataFrame, max_features: int) -> list[str]:
 
 
 def _fit(matrix: _Matrix, width: int, toxic: np.ndarray, prior: float) -> tuple[np.ndarray, float]:
-    """Minimise the non-negative risk under the logistic loss, by Adam with the usual decay rates."""
+    """Minimise the non-negative risk by Adam, with the usual decay rates and a shrinking step.
+
+    The loss is the sigmoid. It is bounded, so a prior that is a little off moves the scores only a little.
+    """
     as_toxic, as_unlabelled = toxic * prior / toxic.sum(), ~toxic / (~toxic).sum()
-    as_negative = as_unlabelled - as_toxic
+    as_harmless = as_unlabelled - as_toxic
     parameters = np.append(np.zeros(width), _log_odds(prior))
     mean, variance = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, STEPS + 1):
-        margins = matrix.times(parameters[:-1]) + parameters[-1]
-        scores = _sigmoid(margins)
-        if as_negative @ np.logaddexp(0, margins) >= 0:
-            slopes = as_toxic * (scores - 1) + as_negative * scores
-        else:
-            # No true risk is negative: the model has begun to memorise, and steps back.
-            slopes = -as_negative * scores
+        scores = _sigmoid(matrix.times(parameters[:-1]) + parameters[-1])
+        # No true risk is negative. If its estimate is, the model has begun to memorise, and steps back.
+        risk_of_harmless = as_harmless @ scores
+        slopes = scores * (1 - scores) * (as_harmless - as_toxic if risk_of_harmless >= 0 else -as_harmless)
         of_weights = np.bincount(matrix.columns, matrix.values * slopes[matrix.rows], width)
         gradient = np.append(of_weights + WEIGHT_DECAY * parameters[:-1], slopes.sum())
         mean += 0.1 * (gradient - mean)
         variance += 0.001 * (gradient**2 - variance)
-        parameters -= STEP_SIZE * mean / (1 - 0.9**step) / (np.sqrt(variance / (1 - 0.999**step)) + 1e-8)
+        direction = mean / (1 - 0.9**step) / (np.sqrt(variance / (1 - 0.999**step)) + 1e-8)
+        parameters -= STEP_SIZE * (1 - step / STEPS) * direction
     return parameters[:-1], float(parameters[-1])
