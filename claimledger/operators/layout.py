@@ -2,8 +2,9 @@
 
 Drawing order says little about reading order: producers kern words into single letters, fill in
 a form's values last, and draw columns line by line. Here pieces are joined into lines, lines are
-cut at wide gaps into fragments, and fragments are sorted into columns. Documents are shuffled
-once, by path; every window after that covers one page.
+cut at wide gaps into fragments, the gutters between columns are found, labels are joined to the values
+in their own column, and all is sorted into columns. Documents are shuffled once, by path; every window
+after that covers one page.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,11 +24,13 @@ COLUMN_GAP = 1.5
 _PIECE = "text string, x double, y double, width double, size double"
 _FILE = ("path", "pages", "parse_error")
 _PAGE = ("path", "page")
+_LINE = (*_PAGE, "line")
+_STARTS_WITH_LABEL = r"\A[\p{L} ]+:(?: |\z)"
 
 
 def text_in_reading_order(files: DataFrame) -> DataFrame:
     """One row per claim PDF: its `text`, and the most `text_columns` that any of its pages has."""
-    placed = _place_in_columns(_fragments(_pieces(files)))
+    placed = _place_in_columns(_attach_values(_with_gutters(_fragments(_pieces(files)))))
     in_order = F.struct("page", "band", "column", "line", "left", "text")
     lines = F.sort_array(F.collect_list(F.when(F.col("text") != "", in_order)))["text"]
     documents = placed.groupBy(*_FILE).agg(
@@ -69,53 +72,75 @@ def _count_so_far(condition: Column, window) -> Column:
     return F.count_if(condition).over(window.rowsBetween(Window.unboundedPreceding, 0))
 
 
+def _joined(parts: DataFrame, starts: Column, text: Column, *kept: str) -> DataFrame:
+    """Join the parts of each line from left to right, beginning anew wherever `starts`."""
+    rightwards = Window.partitionBy(*_LINE).orderBy("left", "drawn")
+    words = F.sort_array(F.collect_list(F.struct("left", "drawn", text.alias("text"))))["text"]
+    return (
+        parts.withColumn("fragment", _count_so_far(starts, rightwards))
+        .groupBy(*_FILE, "page", "line", "fragment", *kept)
+        .agg(
+            F.min("left").alias("left"),
+            F.max("right").alias("right"),
+            F.min("drawn").alias("drawn"),
+            squeeze(F.array_join(words, "")).alias("text"),
+        )
+    )
+
+
 def _fragments(pieces: DataFrame) -> DataFrame:
-    """Join pieces that follow one another on a line. A label keeps its value however far it is."""
-    size, right = F.col("size"), F.col("x") + F.col("width")
+    """Join pieces that follow one another on a line. A colon stays with its label however far it is."""
+    size, left = F.col("size"), F.col("x")
     downwards = Window.partitionBy(*_PAGE).orderBy(F.desc("y"), "drawn")
     starts_line = F.lag("y").over(downwards) - F.col("y") > SAME_LINE * size
-    lined = pieces.withColumn("line", starts_line)
+    lined = pieces.withColumns({"line": starts_line, "left": left, "right": left + F.col("width")})
     lined = lined.withColumn("line", _count_so_far(F.col("line"), downwards))
 
-    rightwards = Window.partitionBy(*_PAGE, "line").orderBy("x", "drawn")
-    gapped = lined.withColumns(
-        {
-            "gap": F.col("x") - F.lag(right).over(rightwards),
-            "after_label": F.lag(F.rtrim("text").endswith(":")).over(rightwards),
-        }
-    )
-    starts_fragment = (F.col("gap") > COLUMN_GAP * size) & ~F.col("after_label")
+    gap = left - F.lag("right").over(Window.partitionBy(*_LINE).orderBy("left", "drawn"))
+    gapped = lined.withColumn("gap", F.when(~F.ltrim("text").startswith(":"), gap))
     spaced = F.concat(F.when(F.col("gap") > WORD_GAP * size, " ").otherwise(""), "text")
-    words = F.sort_array(F.collect_list(F.struct("x", "drawn", spaced.alias("text"))))["text"]
-    return (
-        gapped.withColumn("fragment", _count_so_far(starts_fragment, rightwards))
-        .groupBy(*_FILE, "page", "line", "fragment")
-        .agg(
-            F.min("x").alias("left"),
-            F.max(right).alias("right"),
-            squeeze(F.array_join(words, "")).alias("text"),
-        )
-    )
+    return _joined(gapped, F.col("gap") > COLUMN_GAP * size, spaced)
 
 
-def _place_in_columns(fragments: DataFrame) -> DataFrame:
-    """Add `column`, and `band`: the stretch of the page between two lines that span columns.
+def _with_gutters(fragments: DataFrame) -> DataFrame:
+    """Add the page's `gutters`: vertical strips that none of its side-by-side fragments touches.
 
-    A gutter is a vertical strip that none of the page's side-by-side fragments touches.
+    The gap between a label and what may be its value suggests no gutter. A strip that runs through more
+    such gaps than others is the tab stop of a form.
     """
-    page = Window.partitionBy(*_PAGE)
-    beside = F.count("*").over(Window.partitionBy(*_PAGE, "line")) > 1
+    page, rightwards = Window.partitionBy(*_PAGE), Window.partitionBy(*_LINE).orderBy("left", "drawn")
+    left, right, reach, parts = F.col("left"), F.col("right"), F.col("reach"), F.col("parts")
     to_the_left = page.orderBy("left", "line").rowsBetween(Window.unboundedPreceding, -1)
-    left, right, reach = F.col("left"), F.col("right"), F.col("reach")
-    gutter = F.when(F.col("beside") & (left > reach), (left + reach) / 2)
-    guttered = (
-        fragments.withColumn("beside", beside)
+    gap = F.struct(F.col("gap_start").alias("start"), left.alias("end"), parts)
+    after_label, is_label = F.col("after_label"), F.col("text").rlike(_STARTS_WITH_LABEL)
+    middle = (left + reach) / 2
+    crossed = F.filter("gaps", lambda each: (each.start < middle) & (middle < each.end))
+    # A gap that goes on past this fragment speaks for a later gutter.
+    in_favour = F.filter(crossed, lambda each: each.parts & (each.end <= right))
+    mostly_parts = F.size(in_favour) >= F.size(F.filter(crossed, lambda each: ~each.parts))
+    return (
+        fragments.withColumn("gap_start", F.lag(right).over(rightwards))
+        .withColumn("after_label", F.lag(F.col("text").endswith(":")).over(rightwards))
+        .withColumn("parts", F.when(after_label, is_label).otherwise(~after_label))
+        .withColumn("beside", parts | F.lead(parts).over(rightwards))
+        .withColumn("gaps", F.collect_list(F.when(parts.isNotNull(), gap)).over(page))
         .withColumn("reach", F.max(F.when(F.col("beside"), right)).over(to_the_left))
-        .withColumn("gutters", F.collect_list(gutter).over(page))
-        .withColumn("spans", F.exists("gutters", lambda x: (left < x) & (x < right)))
+        .withColumn("gutter", F.when(F.col("beside") & (left > reach) & mostly_parts, middle))
+        .withColumn("gutters", F.collect_list("gutter").over(page))
     )
-    spanning_so_far = F.count_if("spans").over(page.orderBy("line"))
-    return guttered.withColumns(
+
+
+def _attach_values(fragments: DataFrame) -> DataFrame:
+    """Join a label to what follows it on its line, however far, unless that is beyond a gutter."""
+    beyond = F.exists("gutters", lambda x: (F.col("gap_start") < x) & (x < F.col("left")))
+    return _joined(fragments, ~F.col("after_label") | beyond, F.concat(F.lit(" "), "text"), "gutters")
+
+
+def _place_in_columns(fragments: DataFrame) -> DataFrame:
+    """Add `column`, and `band`: the stretch of the page between two lines that span columns."""
+    left, right = F.col("left"), F.col("right")
+    spanning_so_far = F.count_if("spans").over(Window.partitionBy(*_PAGE).orderBy("line"))
+    return fragments.withColumn("spans", F.exists("gutters", lambda x: (left < x) & (x < right))).withColumns(
         {
             "band": 2 * spanning_so_far - F.col("spans").cast("int"),
             "column": F.size(F.filter("gutters", lambda x: x <= left)),
