@@ -4,12 +4,16 @@ Arguments named `claims` are keyed claims (see `fields.with_content_key`), in wh
 repeated. In `submissions`, each occurs once.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimledger.scale.keyed import first_per, once, skew_safe_join
 from claimledger.scale.ordered import first_value, group_size, over_ordered_groups, position
 from claimledger.schemas import ARRIVAL_ORDER
+from claimledger.session import pin_as_table
+
+# The copies of a claim are numbered by one task if they are no more than this.
+COPIES_PER_TASK = 100_000
 
 
 def key_bytes() -> Column:
@@ -31,13 +35,8 @@ def flag_duplicates(claims: DataFrame, history: DataFrame | None = None) -> Data
     firsts = claims.groupBy(key_bytes()).agg(earliest_submission())
     if history is not None:
         firsts = firsts.join(_known_keys(history, claims).select(key_bytes()), "key_bytes", "left_anti")
-    return flag_all_but(once(claims), firsts)
-
-
-def flag_all_but(submissions: DataFrame, firsts: DataFrame) -> DataFrame:
-    """Add `is_duplicate`: the submission has a key, and `firsts` does not list it."""
     marks = firsts.select("submission_id", F.lit(True).alias("_is_first"))
-    marked = submissions.join(marks, "submission_id", "left")
+    marked = once(claims).join(marks, "submission_id", "left")
     return marked.withColumn("is_duplicate", F.col("has_key") & F.col("_is_first").isNull()).drop("_is_first")
 
 
@@ -68,16 +67,21 @@ def originals(claims: DataFrame, *columns: str) -> DataFrame:
 
 
 def number_copies(claims: DataFrame) -> DataFrame:
-    """Each submission's `original_id`, its `copy_no` in arrival order and the number of `copies`."""
-    numbered = over_ordered_groups(
-        claims.select(_copy_group(), *ARRIVAL_ORDER).distinct(),
-        ["_copy_group"],
-        ARRIVAL_ORDER,
-        original_id=first_value("submission_id"),
-        copy_no=position(),
-        copies=group_size(),
-    )
-    return numbered.drop("_copy_group").withColumn("is_duplicate", F.col("copy_no") > 1)
+    """Each submission's `original_id`, its `copy_no` in arrival order and the number of `copies`.
+
+    Nearly all claims are settled by a plain window. Only those with too many copies for it are sliced.
+    """
+    group, rows = ["_copy_group"], claims.select(_copy_group(), *ARRIVAL_ORDER)
+    measures = {"original_id": first_value("submission_id"), "copy_no": position(), "copies": group_size()}
+    crowded = pin_as_table(rows.groupBy(group).count().where(F.col("count") > COPIES_PER_TASK).select(group))
+
+    in_order = Window.partitionBy(group).orderBy(*ARRIVAL_ORDER)
+    usual = skew_safe_join(rows, crowded, group, "left_anti").repartition(*group).distinct()
+    numbered = usual.withColumns({name: measure.within(in_order) for name, measure in measures.items()})
+    if not crowded.isEmpty():
+        hot = skew_safe_join(rows, crowded, group, "left_semi").distinct()
+        numbered = numbered.unionByName(over_ordered_groups(hot, group, ARRIVAL_ORDER, **measures))
+    return numbered.drop(*group).withColumn("is_duplicate", F.col("copy_no") > 1)
 
 
 def copy_register(submissions: DataFrame) -> DataFrame:

@@ -16,15 +16,18 @@ from claimledger.functions.times import shifted, utc_stamp
 from claimledger.operators.extraction import Decoder, extract_text, file_submission
 from claimledger.operators.fields import parse_claims, readable
 from claimledger.operators.gold import not_yet_stored
+from claimledger.operators.layer_index import layer_index
 from claimledger.operators.reconcile import judge
-from claimledger.operators.record_store import FILE_PREFIXES, records, review_path
+from claimledger.operators.record_store import FILE_PREFIXES, review_path
 from claimledger.operators.routing import transfer_files
 from claimledger.profiles import LENIENT
+from claimledger.scale.keyed import skew_safe_join
 from claimledger.scale.ordered import number_rows
 from claimledger.schemas import ARRIVAL_ORDER, BRONZE_RECORD, GOLD_RECORD, SILVER_RECORD
 from claimledger.session import pin, pin_as_table
 from claimledger.sources import documents, pdf, storage
-from claimledger.sources.json_records import LINE_FILES, append_json, read_json
+from claimledger.sources.json_records import LINE_FILES, append_json
+from claimledger.sources.listing import list_folder
 from claimledger.sources.tables import read_or_empty
 
 FAILURE_PREFIX = "Bronze layer extraction failed: "
@@ -59,11 +62,6 @@ def with_sources(verdicts: DataFrame) -> DataFrame:
     )
 
 
-def read_layer(spark: SparkSession, store: str, layer: str) -> DataFrame:
-    """The records that `process_claims` has stored in one layer of `store`."""
-    return read_json(spark, f"{store}/{layer}", LAYERS[layer])
-
-
 def as_record_files(spark: SparkSession, store: str) -> DataFrame:
     """All records of `store` as the table of `path` and `content` that `record_store` takes."""
     parts = [read(spark, store, layer) for layer in LAYERS for read in (_line_records, _single_files)]
@@ -95,33 +93,34 @@ def process_claims(
 
     Records are appended to the JSON layers below `store`, and duplicates are copied to its review
     folder. Files that Gold already has are not even opened, but get their receipt again, so a run
-    that was cut short is finished by repeating it.
+    that was cut short is finished by repeating it. Of earlier runs only `layer_index` is read.
 
-    For `manifest` see `documents.as_sent`. A folder with too many files to list can come with an
-    `inventory` of their `path`, `modification_time` and `length`, as object stores provide.
+    A list may hold glob patterns. For `manifest` see `documents.as_sent`. A folder need not be listed if
+    it comes with an `inventory` of `path`, `modification_time` and `length`, as object stores provide.
     """
     if storage.exists(spark, f"{store}/bronze/_spark_metadata"):
         raise ValueError(f"{store} belongs to the streaming job; give the desk a folder of its own")
-    only = None if isinstance(source, str) else source
+    only = None if isinstance(source, str) else [p for each in source for p in storage.matching(spark, each)]
     folder = source if only is None else documents.common_folder(spark, only)
     if inventory is None:
-        inventory = documents.read_folder(spark, folder, only).drop("content")
+        inventory = list_folder(spark, folder, only)
     named = documents.taken(inventory).withColumn("filename", base_name("path"))
     identity = file_submission(storage.qualified(spark, folder).rstrip("/") + "/")
     listing = pin_as_table(documents.as_sent(named, manifest).withColumns(identity))
 
-    def stored_for_listed(layer: str) -> DataFrame:
-        stored = read_layer(spark, store, layer).drop("path")
-        return stored.join(listing.select("submission_id", "path"), "submission_id")
+    def listed(entries: DataFrame) -> DataFrame:
+        return entries.join(listing.select("submission_id", "path"), "submission_id")
 
-    unseen = listing.join(stored_for_listed("gold"), "submission_id", "left_anti")
-    stamped = _with_stamps(unseen, stored_for_listed("bronze"))
+    stored = layer_index(spark, store)
+    unseen = listing.join(listed(stored["gold"]), "submission_id", "left_anti")
+    stamped = _with_stamps(unseen, listed(stored["bronze"]))
     extracted = pin_as_table(extract_text(documents.fetch(stamped, folder), decode))
-    storage.make_folders(spark, f"{store}/silver", f"{store}/review")
+    storage.make_folders(spark, f"{store}/review")
     if not readable(extracted).isEmpty():
-        _store_records(readable(extracted), policies, store)
+        _store_records(readable(extracted), policies, store, stored)
+        stored = layer_index(spark, store)
 
-    gold = pin(stored_for_listed("gold"))
+    gold = pin(listed(stored["gold"]))
     copies = gold.where("is_quarantined").select(
         F.col("path").alias("src"), review_path(F.col("stamp")).alias("dst")
     )
@@ -137,14 +136,11 @@ def _with_stamps(listing: DataFrame, bronze: DataFrame) -> DataFrame:
     return known.withColumn("stamp", F.coalesce("stamp", fresh)).drop("turn")
 
 
-def _store_records(bronze: DataFrame, policies: DataFrame, store: str) -> None:
-    spark = bronze.sparkSession
-    stored = {layer: read_layer(spark, store, layer) for layer in LAYERS}
+def _store_records(bronze: DataFrame, policies: DataFrame, store: str, stored: dict[str, DataFrame]) -> None:
     # After a crash between layers Silver may hold these very claims, or copies of them. Neither
     # may count as history, or a claim would become its own duplicate.
-    others = stored["silver"].join(bronze.select("submission_id"), "submission_id", "left_anti")
-    inherited = records(_single_files(spark, store, "silver"), "silver", "surrogate_key").drop("path")
-    history = others.where(~F.col("is_duplicate")).select("surrogate_key").unionByName(inherited)
+    others = skew_safe_join(stored["silver"], bronze.select("submission_id"), ["submission_id"], "left_anti")
+    history = others.where(~F.col("is_duplicate").eqNullSafe(True)).select("surrogate_key")
 
     claims = pin(parse_claims(bronze, LENIENT).drop("raw_text"))
     verdicts = pin(with_sources(judge(claims, policies, LENIENT, history)))

@@ -49,5 +49,5 @@ def batch_claims_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     the review folder. One receipt per file: its verdict and record names, or why it failed.
     """
     store, policies = scratch_folder(spark, "intake"), policy_master(spark, data_dir)
-    inventory = land_claim_files(spark, data_dir, f"{store}/raw")
-    return intake.process_claims(spark, f"{store}/raw", policies, store, inventory=inventory)
+    manifest = land_claim_files(spark, data_dir, f"{store}/raw")
+    return intake.process_claims(spark, f"{store}/raw", policies, store, manifest)

@@ -4,16 +4,13 @@ A job whose result depends on the order of arrival gets its table in that order,
 batches. Each returns the table that its stream wrote.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from claimledger.operators.fields import with_content_key
 from claimledger.operators.gold import read_gold
 from claimledger.plans.inputs import land_claim_files, policy_master, scratch_workspace
-from claimledger.schemas import ARRIVAL_ORDER, VERDICT
+from claimledger.schemas import VERDICT
 from claimledger.session import scratch_folder
-from claimledger.sources.documents import watch_folder
 from claimledger.sources.policy_csv import export_policies
 from claimledger.sources.tables import batches_in, read_table, stream_table
 from claimledger.streaming import alerts, deadlines, layers, monitors, policy_feed, recovery
@@ -21,22 +18,10 @@ from claimledger.streaming.backfill import Backfill
 from claimledger.streaming.running import AT_ONCE
 from claimledger.workspace import Workspace
 
-# Spark keeps track of a watched folder in one process. More files than this are streamed still packed.
-MOST_SINGLE_FILES = 100_000
-
 
 def _in_arrival_order(spark: SparkSession, data_dir: str, table: str, *unused: str) -> Backfill:
     rows, deliveries = read_table(spark, data_dir, table), max(2, batches_in(spark, data_dir, table))
-    return Backfill(rows.drop(*unused), ARRIVAL_ORDER, scratch_folder(spark, "backfill"), deliveries)
-
-
-def _stream_packs(files: DataFrame, workspace: Workspace, deliveries: int) -> None:
-    spark = files.sparkSession
-    packs = Backfill(files, ["modification_time", "path"], scratch_folder(spark, "backfill"), deliveries)
-    while True:
-        layers.run_claims_stream(spark, replace(workspace, raw=packs.inbox), packed=True)
-        if not packs.deliver():
-            return
+    return Backfill(rows.drop(*unused), "ingested_time", scratch_folder(spark, "backfill"), deliveries)
 
 
 def stream_claims_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,14 +29,9 @@ def stream_claims_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Three chained streams fill the Bronze, Silver and Gold tables. One row per readable file.
     """
-    files = read_table(spark, data_dir, "claim_files")
     with scratch_workspace(spark) as workspace:
         export_policies(policy_master(spark, data_dir), workspace.policies)
-        if files.count() <= MOST_SINGLE_FILES:
-            manifest = land_claim_files(spark, data_dir, workspace.raw)
-            layers.run_claims_stream(spark, workspace, manifest=manifest)
-        else:
-            _stream_packs(files, workspace, batches_in(spark, data_dir, "claim_files"))
+        layers.run_claims_stream(spark, workspace, manifest=land_claim_files(spark, data_dir, workspace.raw))
         gold = read_gold(spark, workspace.gold_table)
         return gold.select("path", "ingested_time", *VERDICT, "is_duplicate")
 
@@ -63,12 +43,10 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     with scratch_workspace(spark) as workspace:
         workspace.set_up(spark)
-        if read_table(spark, data_dir, "claim_files").count() <= MOST_SINGLE_FILES:
-            files = watch_folder(spark, workspace.raw)
-            manifest = land_claim_files(spark, data_dir, workspace.raw)
-        else:
-            files, manifest = stream_table(spark, data_dir, "claim_files"), None
-        layers.start_bronze(files, workspace, manifest=manifest).awaitTermination()
+        manifest = land_claim_files(spark, data_dir, workspace.raw)
+        watcher = layers.raw_folder_watcher(spark, workspace, manifest=manifest)
+        watcher.look()
+        layers.start_bronze(watcher.stream(), workspace).awaitTermination()
         return spark.table(workspace.bronze_table)
 
 

@@ -10,6 +10,10 @@ from claimledger.session import pin, shuffle_partitions, splits_hot_partitions
 
 def once(rows: DataFrame, identifier: str = "submission_id") -> DataFrame:
     """Drop redelivered rows. Rows that share `identifier` must be copies of one another."""
+    if rows.isStreaming:
+        # A stream has no partial step of its own, and would send every copy of a row to one task.
+        by_task = rows.withColumn("_task", F.spark_partition_id())
+        rows = by_task.dropDuplicates([identifier, "_task"]).drop("_task")
     return rows.dropDuplicates([identifier])
 
 

@@ -38,19 +38,6 @@ def build_session(
     return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
-def tuned_session(spark: SparkSession, defaults: Mapping[str, str]) -> SparkSession:
-    """A sibling of `spark` that adds `defaults` wherever the user has made no choice.
-
-    It lets one source be tuned without changing the caller's session.
-    """
-    sibling = spark.newSession()
-    inherited = sibling.conf.getAll
-    for key, value in {**defaults, **spark.conf.getAll}.items():
-        if inherited.get(key) != value:
-            sibling.conf.set(key, value)
-    return sibling
-
-
 @contextmanager
 def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Put `settings` in force for the length of a block."""

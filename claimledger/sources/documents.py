@@ -13,23 +13,20 @@ from pyspark.sql import functions as F
 
 from claimledger.functions.text import base_name, first_label
 from claimledger.scale.tasks import deal_out, map_rows
-from claimledger.schemas import BINARY_FILE, ddl
-from claimledger.session import tuned_session
 from claimledger.sources import storage
 from claimledger.sources.files import Folder
+from claimledger.sources.listing import list_folder
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+def _is_hidden() -> Column:
+    return base_name("path").startswith("_") | base_name("path").startswith(".")
 
 
 def skip_reason(files: DataFrame) -> Column:
     """Why one of `files`, with or without `content`, is passed over by the intake; null if it is taken."""
-    name, size = base_name("path"), F.length("content") if "content" in files.columns else F.col("length")
+    size = F.length("content") if "content" in files.columns else F.col("length")
     return first_label(
-        {
-            "HIDDEN": name.startswith("_") | name.startswith("."),
-            "OTHER_ENDING": ~name.endswith(".pdf"),
-            "EMPTY": size == 0,
-        }
+        {"HIDDEN": _is_hidden(), "OTHER_ENDING": ~F.col("path").endswith(".pdf"), "EMPTY": size == 0}
     )
 
 
@@ -39,20 +36,15 @@ def taken(files: DataFrame) -> DataFrame:
 
 
 def read_folder(spark: SparkSession, folder: str, only: Sequence[str] | None = None) -> DataFrame:
-    """The files below `folder`, or `only` the given paths in it.
-
-    Bytes are read only if `content` is used. Spark lists no empty files, and no files or folders
-    whose name starts with '_' or '.'.
-    """
-    reader = _small_file_session(spark).read.format("binaryFile")
-    files = reader.option("recursiveFileLookup", True).load(folder if only is None else list(only))
-    return _relative_to(files, storage.qualified(spark, folder))
+    """Every file below `folder`, or `only` the given paths in it, whatever its name or size."""
+    return fetch(list_folder(spark, folder, only), folder)
 
 
 def read_text_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder of CSV or JSON files, with `content` as UTF-8 text."""
+    """A folder of CSV or JSON files, without the hidden ones, with `content` as UTF-8 text."""
     content = F.make_valid_utf8(F.col("content").cast("string"))
-    return read_folder(spark, folder).select("path", "modification_time", content.alias("content"))
+    files = fetch(list_folder(spark, folder).where(~_is_hidden()), folder)
+    return files.select("path", "modification_time", content.alias("content"))
 
 
 def common_folder(spark: SparkSession, paths: Sequence[str]) -> str:
@@ -61,25 +53,6 @@ def common_folder(spark: SparkSession, paths: Sequence[str]) -> str:
     return "/".join(posixpath.commonprefix(folders)) + "/"
 
 
-def watch_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the PDFs that appear below `folder`, oldest first, each taken once."""
-    reader = _small_file_session(spark).readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    files = reader.options(**_watching("*.pdf", files_per_batch)).load(folder)
-    return _relative_to(files, storage.qualified(spark, folder))
-
-
-def watch_packs(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Like `watch_folder`, for PDFs that arrive packed into Parquet files."""
-    reader = spark.readStream.schema(ddl(BINARY_FILE))
-    return reader.options(**_watching("*.parquet", files_per_batch)).parquet(folder)
-
-
-def _watching(pattern: str, files_per_batch: int | None) -> dict:
-    # By default Spark ignores a file that is a week older than the newest; no claim is too late.
-    options = {"pathGlobFilter": pattern, "recursiveFileLookup": True, "maxFileAge": "36500d"}
-    return {**options, "maxFilesPerTrigger": files_per_batch} if files_per_batch else options
-
-
 def as_sent(files: DataFrame, manifest: DataFrame | None) -> DataFrame:
     """Take the columns of `files` from a delivery `manifest`, wherever that lists the `path`.
 
@@ -128,26 +101,3 @@ def unpack(files: DataFrame, folder: str) -> None:
     )
     written = map_rows(rows, start_task, rows.columns, "bytes bigint", drop=rows.columns)
     written.write.format("noop").mode("append").save()
-
-
-def _small_file_session(spark: SparkSession) -> SparkSession:
-    """Spark's defaults assume a few large files. These pack more into a task, and list in parallel."""
-    listing_tasks = str(2 * spark.sparkContext.defaultParallelism)
-    return tuned_session(
-        spark,
-        {
-            "spark.sql.files.openCostInBytes": str(128 << 10),
-            "spark.sql.sources.ignoreDataLocality": "true",
-            "spark.sql.sources.parallelPartitionDiscovery.threshold": "8",
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks,
-        },
-    )
-
-
-def _relative_to(files: DataFrame, folder: str) -> DataFrame:
-    return files.select(
-        F.substr("path", F.lit(len(folder.rstrip("/")) + 2)).alias("path"),
-        F.col("modificationTime").alias("modification_time"),
-        "length",
-        "content",
-    )

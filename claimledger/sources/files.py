@@ -34,6 +34,13 @@ class Folder:
     def has(self, path: str) -> bool:
         return self.system.get_file_info(self.locate(path)).type != fs.FileType.NotFound
 
+    def entries(self, path: str) -> list[fs.FileInfo]:
+        """What lies directly in the folder `path`, or the file of that name; nothing if it has gone."""
+        entry = self.system.get_file_info(posixpath.normpath(self.locate(path)))
+        if entry.is_file:
+            return [entry]
+        return self.system.get_file_info(fs.FileSelector(entry.path, allow_not_found=True))
+
     def read(self, path: str) -> bytes:
         with self.system.open_input_file(self.locate(path)) as file:
             return file.read()

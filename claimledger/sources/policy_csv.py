@@ -1,5 +1,8 @@
 """Policy lists as CSV: the master's own export, and files sent in by branches."""
 
+from collections.abc import Callable
+from functools import lru_cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +11,7 @@ from claimledger.functions.text import empty_to_null, fill, or_else
 from claimledger.functions.times import iso_date
 from claimledger.scale.keyed import skew_safe_join
 from claimledger.schemas import POLICY, ddl
+from claimledger.session import pin_as_table
 from claimledger.sources import storage
 
 # One field and the comma after it. A field that opens with a quote has to close it.
@@ -34,6 +38,19 @@ def read_policies(spark: SparkSession, path: str) -> DataFrame:
     return policies.select(place.alias("row_no"), *POLICY)
 
 
+def policy_reader(spark: SparkSession, path: str) -> Callable[[], DataFrame]:
+    """A function that gives the policies of the moment, for a stream to call in every batch.
+
+    A field may hold a line break, so a CSV file cannot be split. Each version is parsed once, into Parquet.
+    """
+
+    @lru_cache(maxsize=1)
+    def converted(version: tuple) -> DataFrame:
+        return pin_as_table(read_policies(spark, path))
+
+    return lambda: converted(storage.version(spark, storage.current_version(spark, path)))
+
+
 def export_policies(policies: DataFrame, path: str) -> None:
     """Publish `policies` as a CSV folder in place of the earlier export, in `row_no` order."""
     storage.replace(policies.sparkSession, path, lambda folder: _write(policies, folder))

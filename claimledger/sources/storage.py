@@ -22,7 +22,8 @@ class Extent(NamedTuple):
 
 
 def _locate(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    # Hadoop would take the start of a bare name with a colon for a scheme.
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path if "/" in path else f"./{path}")
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -64,6 +65,29 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(hadoop_path))
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that a glob `pattern` matches, or itself if it is the name of a file or matches nothing."""
+    file_system, hadoop_path = _locate(spark, pattern)
+    found = [] if file_system.exists(hadoop_path) else file_system.globStatus(hadoop_path) or []
+    return [entry.getPath().toString() for entry in found] or [pattern]
+
+
+def version(spark: SparkSession, path: str) -> tuple:
+    """A value that changes whenever the file `path`, or a file directly in that folder, does."""
+    file_system, hadoop_path = _locate(spark, path)
+    entries = file_system.listStatus(hadoop_path)
+    return tuple(sorted((e.getPath().getName(), e.getLen(), e.getModificationTime()) for e in entries))
+
+
+def stamp_in_order(spark: SparkSession, folder: str) -> None:
+    """Give the files of one sorted write rising times, which is the order that a file stream goes by."""
+    names = [name for name in children(spark, folder) if name.startswith("part-")]
+    names.sort(key=lambda name: (int(name.split("-")[1]), len(name), name))
+    for millis, name in enumerate(names, time.time_ns() // 1_000_000):
+        file_system, hadoop_path = _locate(spark, f"{folder}/{name}")
+        file_system.setTimes(hadoop_path, millis, -1)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a folder with a new random name inside `parent`, and remove that folder afterwards."""

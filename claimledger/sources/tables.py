@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from claimledger.schemas import INPUT_TABLES, ddl
+from claimledger.session import task_slots
 from claimledger.sources import storage
 
 # How much stored input one batch of a stream takes for each core of the cluster.
@@ -17,7 +18,7 @@ def _path(data_dir: str, name: str) -> str:
 
 
 def _batch_bytes(spark: SparkSession) -> int:
-    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return BATCH_BYTES_PER_CORE * task_slots(spark)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -1,28 +1,33 @@
 """Feeding a stored table to a stream whose results depend on the order of arrival."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from claimledger.session import task_slots
+from claimledger.session import shuffle_partitions, task_slots
 from claimledger.sources import storage
 
+# A larger table gets larger deliveries, not more.
+MOST_DELIVERIES = 256
+
 
 class Backfill:
     """Cuts a table into consecutive deliveries and puts them in an inbox one at a time.
 
     A file stream takes files in the order they were written, which says nothing about the rows in
-    them. `stream` reads the folder `inbox`, which holds the first stretch of `order` from the start.
+    them. `stream` reads the folder `inbox`, which holds the first stretch of `time` from the start.
+    The stretches end at quantiles, so nothing is sorted and rows of one instant stay together.
     """
 
-    def __init__(self, rows: DataFrame, order: Sequence[str], folder: str, deliveries: int):
+    def __init__(self, rows: DataFrame, time: str, folder: str, deliveries: int):
         self._spark, self._folder, self.inbox = rows.sparkSession, folder, f"{folder}/inbox"
-        files_each = task_slots(self._spark)
-        ranged = rows.repartitionByRange(deliveries * files_each, *order)
-        number = F.format_string("%09d", F.floor(F.spark_partition_id() / files_each))
-        ranged.withColumn("delivery", number).write.partitionBy("delivery").parquet(f"{folder}/waiting")
+        deliveries, partitions = min(deliveries, MOST_DELIVERIES), shuffle_partitions(self._spark)
+        files_each = max(partitions // deliveries, task_slots(self._spark))
+        # With the reading task in the hash, even one row that is repeated without end is spread.
+        file = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), F.lit(files_each))
+        numbered = rows.withColumn("delivery", _delivery_name(rows, time, deliveries))
+        spread = numbered.repartition(partitions, "delivery", file)
+        spread.write.partitionBy("delivery").parquet(f"{folder}/waiting")
 
         names = storage.children(self._spark, f"{folder}/waiting")
         self._waiting = [name for name in names if name.startswith("delivery=")]
@@ -48,3 +53,10 @@ class Backfill:
                 query.processAllAvailable()
         finally:
             query.stop()
+
+
+def _delivery_name(rows: DataFrame, time: str, deliveries: int) -> Column:
+    micros, fractions = F.unix_micros(time), [number / deliveries for number in range(1, deliveries + 1)]
+    (ends,) = rows.agg(F.percentile_approx(micros, fractions)).first()
+    passed = F.filter(F.lit(ends or [0]), lambda end: end < micros)
+    return F.format_string("%09d", F.size(passed))

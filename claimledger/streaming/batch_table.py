@@ -19,8 +19,9 @@ class BatchTable:
     """One folder per batch, published whole. A batch that is replayed is not published again.
 
     With `keys`, of which each has few rows, a batch's rows replace all earlier rows of the same
-    key. A batch writes only what it changed, and every `merge_every`-th writes the whole table, so
-    that reading does not slow down as batches pile up. Older folders are then no longer read.
+    key. A batch writes only what it changed, but every `merge_every`-th takes in those since the last
+    such, every `merge_every`-th of these does the same, and so on. So the folders to read, and the
+    times that a row is written, grow only with the logarithm of the number of batches.
     """
 
     spark: SparkSession
@@ -32,8 +33,8 @@ class BatchTable:
         """Publish the `rows` of a batch, reading them exactly once. No batch may be left out."""
 
         def write(folder: str) -> None:
-            is_whole = self._last_whole(before=batch_id + 1) == batch_id
-            if not is_whole or (earlier := self.read(before=batch_id)) is None:
+            taken_in = self._holders(batch_id + 1 - self._span(batch_id), batch_id)
+            if (earlier := self.read_batches(taken_in)) is None:
                 rows.write.parquet(folder)
                 return
             with temporary_table(self.spark, rows) as changed:
@@ -52,9 +53,11 @@ class BatchTable:
         if before is None:
             names = [name for name in storage.children(self.spark, self.folder) if "=" in name]
             before = max((int(name.partition("=")[2]) + 1 for name in names), default=0)
-        batches = range(self._last_whole(before), before)
-        if INITIAL in batches and not storage.exists(self.spark, self._path(INITIAL)):
-            batches = batches[1:]
+        initial = [INITIAL] if storage.exists(self.spark, self._path(INITIAL)) else []
+        return self.read_batches(self._holders(0, before) + initial, keys_of)
+
+    def read_batches(self, batches: Sequence[int], keys_of: DataFrame | None = None) -> DataFrame | None:
+        """Like `read`, from the folders of the given batches alone."""
         if not batches:
             return None
         rows = self.spark.read.option("basePath", self.folder).parquet(*map(self._path, batches))
@@ -65,10 +68,20 @@ class BatchTable:
             rows = rows.withColumn("_age", newest).where(F.col("_age") == 1)
         return rows.drop("batch_id", "_age")
 
-    def _last_whole(self, before: int) -> int:
-        if self.merge_every is None or before < self.merge_every:
-            return INITIAL
-        return before - before % self.merge_every - 1
+    def _span(self, batch_id: int) -> int:
+        """How many batches the folder of this one holds."""
+        span = 1
+        while self.merge_every and batch_id > INITIAL and (batch_id + 1) % (span * self.merge_every) == 0:
+            span *= self.merge_every
+        return span
+
+    def _holders(self, first: int, before: int) -> list[int]:
+        """The batches whose folders together hold those from `first` up to `before`."""
+        holders = []
+        while before > first:
+            holders.append(before - 1)
+            before -= self._span(before - 1)
+        return holders
 
     def _path(self, batch_id: int) -> str:
         return f"{self.folder}/batch_id={batch_id}"

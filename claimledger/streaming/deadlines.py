@@ -2,10 +2,10 @@
 
 A watermarked join would drop what comes late and never show a case that is still open. So cases
 and decisions are logged, and each batch settles again the stretch of time that it can affect.
-The log keeps times as microseconds, by which Parquet's statistics skip everything older.
+The log is never rewritten. A table of each batch's span of time tells which of its folders to read.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimledger.functions.text import first_label
@@ -30,17 +30,20 @@ def watch_deadlines(
     either stream may run ahead. The clock is the latest time that either has shown.
     """
     spark, allowed = claims.sparkSession, hours * HOUR
-    log = BatchTable(spark, f"{folder}/log")
+    log, spans = BatchTable(spark, f"{folder}/log", merge_every=None), BatchTable(spark, f"{folder}/spans")
     outcomes = BatchTable(spark, f"{folder}/table", ["submission_id"])
 
     def settle(batch: DataFrame, batch_id: int) -> None:
-        log.commit(_log_entries(batch).withColumn("batch", F.lit(batch_id)), batch_id)
-        entries, time, is_new = log.read(before=batch_id + 1), F.col("time"), F.col("batch") == batch_id
-        last_clock, batch_start = F.max(F.when(~is_new, time)), F.min(F.when(is_new, time))
-        spans = entries.where(F.col("submission_id").isNull())
-        clock, settled_until = spans.agg(F.max(time), F.least(last_clock, batch_start)).first()
+        log.commit(_log_entries(batch), batch_id)
+        span = batch.agg(F.min(_micros()).alias("first"), F.max(_micros()).alias("last"))
+        spans.commit(span.withColumn("batch", F.lit(batch_id)), batch_id)
+        known, is_new = spans.read(before=batch_id + 1), F.col("batch") == batch_id
+        last_clock, batch_start = F.max(F.when(~is_new, F.col("last"))), F.min(F.when(is_new, F.col("first")))
+        clock, settled_until = known.agg(F.max("last"), F.least(last_clock, batch_start)).first()
         # Cases that were due before both the last clock and this batch's first row cannot change.
-        recent = entries.where(time >= (settled_until or 0) - allowed)
+        since = (settled_until or 0) - allowed
+        reaching = [row.batch for row in known.where(is_new | (F.col("last") >= since)).collect()]
+        recent = log.read_batches(reaching).where(F.col("time") >= since)
         outcomes.commit(_outcomes(recent, clock or 0, allowed), batch_id)
 
     both = remember(claims.select(*ARRIVAL_ORDER, "surrogate_key", "has_key")).unionByName(
@@ -50,17 +53,16 @@ def watch_deadlines(
     return LiveTable(query, outcomes)
 
 
+def _micros() -> Column:
+    return F.unix_micros(F.coalesce("ingested_time", "audited_time"))
+
+
 def _log_entries(batch: DataFrame) -> DataFrame:
-    """A batch's new cases and its decisions, and two rows without a submission for its time span."""
+    """A batch's new cases and its decisions."""
     cases = recall(batch.where(F.col("decision_id").isNull())).where("is_duplicate")
     decided = batch.dropna(subset=["decision_id", "submission_id"])
-    time = F.unix_micros(F.coalesce("ingested_time", "audited_time"))
-    span = batch.agg(F.array(F.min(time), F.max(time)).alias("ends"))
-    return (
-        cases.unionByName(decided, allowMissingColumns=True)
-        .select("submission_id", "decision_id", time.alias("time"))
-        .unionByName(span.select(F.explode("ends").alias("time")), allowMissingColumns=True)
-    )
+    both = cases.unionByName(decided, allowMissingColumns=True)
+    return both.select("submission_id", "decision_id", _micros().alias("time"))
 
 
 def _outcomes(entries: DataFrame, clock: int, allowed: int) -> DataFrame:

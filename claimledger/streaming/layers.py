@@ -15,15 +15,26 @@ from claimledger.operators.fields import silver_records
 from claimledger.operators.gold import CLAIM_COLUMNS, after_stored, insert_verdicts, read_gold
 from claimledger.operators.reconcile import judge_flagged
 from claimledger.sources import pdf
-from claimledger.sources.documents import as_sent, watch_folder, watch_packs
-from claimledger.sources.policy_csv import read_policies
+from claimledger.sources.documents import as_sent
+from claimledger.sources.policy_csv import policy_reader
 from claimledger.streaming.memory import recall, remember
 from claimledger.streaming.running import start_batches, writer_for
+from claimledger.streaming.watching import FolderWatcher, watch_packs
 from claimledger.workspace import Workspace
 
 BRONZE_COLUMNS = ("path", "modification_time", "length", "raw_text", "parse_error")
 
 
+def raw_folder_watcher(
+    spark: SparkSession,
+    workspace: Workspace,
+    files_per_batch: int | None = None,
+    manifest: DataFrame | None = None,
+) -> FolderWatcher:
+    """The watcher of a workspace's raw folder. Its notices belong with the checkpoints."""
+    return FolderWatcher(spark, workspace.raw, f"{workspace.checkpoints}/notices", files_per_batch, manifest)
+
+
 def start_bronze(
     files: DataFrame,
     workspace: Workspace,
@@ -86,15 +97,23 @@ def run_claims_stream(
 ) -> list[StreamingQuery]:
     """Set the workspace up and run all three layers, with the policies of its CSV.
 
-    With `every`, the queries are returned running. Without, each takes what is there in turn, and
-    all have finished on return: the way to run the job from a scheduler. If `packed`, the raw
-    folder receives Parquet tables of many PDFs each, which scales to any number of them.
+    With `every`, the queries are returned running, beside one that keeps listing the raw folder. Without,
+    each takes what is there in turn, and all have finished on return: the way to run the job from a
+    scheduler. If `packed`, the raw folder receives Parquet tables of many PDFs each.
     """
     workspace.set_up(spark)
+    queries = []
 
     def bronze() -> StreamingQuery:
-        files = (watch_packs if packed else watch_folder)(spark, workspace.raw, files_per_batch)
-        return start_bronze(files, workspace, every, manifest, decode)
+        if packed:
+            packs = watch_packs(spark, workspace.raw, files_per_batch)
+            return start_bronze(packs, workspace, every, manifest, decode)
+        watcher = raw_folder_watcher(spark, workspace, files_per_batch, manifest)
+        if every:
+            queries.append(watcher.keep_looking(f"{workspace.checkpoints}/listing", every))
+        else:
+            watcher.look()
+        return start_bronze(watcher.stream(), workspace, every, decode=decode)
 
     def silver() -> StreamingQuery:
         texts = spark.readStream.table(workspace.bronze_table).withColumns(file_submission())
@@ -102,9 +121,8 @@ def run_claims_stream(
 
     def gold() -> StreamingQuery:
         claims = spark.readStream.table(workspace.silver_table)
-        return start_gold(claims, lambda: read_policies(spark, workspace.policies), workspace, every)
+        return start_gold(claims, policy_reader(spark, workspace.policies), workspace, every)
 
-    queries = []
     for start in (bronze, silver, gold):
         queries.append(start())
         if every is None:

@@ -1,29 +1,41 @@
 """A stream's memory of every submission and content key it has seen, in Spark's state store.
 
 Looking keys up in the state store costs a batch only its own size, whereas searching the Gold
-table would cost it all of history. `dropDuplicates` alone will not do, because resubmissions have
-to be flagged and kept, and state keyed by content would send all copies through one task. So
-`remember` sends two kinds of row down one stream, and `recall` puts them together in each batch.
+table would cost it all of history. `dropDuplicates` will not do: resubmissions have to be flagged and
+kept, and it sends all copies of a row through one task. An aggregate does not, since every task first
+reduces its own rows. So `remember` sends the claims down the stream as they are, beside marks from one
+aggregate, and `recall` puts them together in each batch.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimledger.operators.duplicates import earliest_submission, flag_all_but, key_bytes
+from claimledger.operators.duplicates import earliest_submission, key_bytes
 from claimledger.scale.keyed import once
+from claimledger.schemas import ARRIVAL_ORDER
+
+# What a mark says is new: the submission itself, or the key of which it is the first.
+_SUBMISSION, _KEY = 0, 1
 
 
 def remember(claims: DataFrame) -> DataFrame:
-    """The submissions that are new to the stream, and a mark for the first of each key that is."""
+    """The claims, a mark for each submission that is new to the stream, and one for each key that is."""
+    known_as = {_SUBMISSION: F.col("submission_id").cast("string").cast("binary"), _KEY: key_bytes()}
     # In a stream the current time is that of the batch, and a replay gets the same one again.
-    sightings = claims.withColumn("batch_time", F.current_timestamp())
+    sightings = claims.select(
+        *ARRIVAL_ORDER,
+        F.current_timestamp().alias("batch_time"),
+        F.posexplode(F.array(*known_as.values())).alias("_mark", "known_as"),
+    )
     is_new = F.min("batch_time") == F.max("batch_time")
-    keys = sightings.groupBy(key_bytes()).agg(earliest_submission(), is_new.alias("_is_mark"))
-    marks = keys.where("_is_mark").drop("key_bytes")
-    return once(claims).unionByName(marks, allowMissingColumns=True)
+    marks = sightings.groupBy("_mark", "known_as").agg(earliest_submission(), is_new.alias("is_new"))
+    new = marks.where("is_new").select("submission_id", "_mark")
+    return claims.unionByName(new, allowMissingColumns=True)
 
 
 def recall(batch: DataFrame) -> DataFrame:
-    """The new submissions in a batch of `remember`, with `is_duplicate`."""
-    submissions = batch.where(F.col("_is_mark").isNull()).drop("_is_mark")
-    return flag_all_but(submissions, batch.where("_is_mark"))
+    """The new submissions in a batch of `remember`, each once, with `is_duplicate`."""
+    mark = F.col("_mark")
+    new = batch.where(mark.isNotNull()).groupBy("submission_id").agg(F.max(mark).alias("_mark"))
+    submissions = once(batch.where(mark.isNull()).drop("_mark")).join(new, "submission_id")
+    return submissions.withColumn("is_duplicate", F.col("has_key") & (mark != _KEY)).drop("_mark")

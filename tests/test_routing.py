@@ -6,7 +6,7 @@ import pytest
 from pyspark import TaskContext
 
 from claimledger.operators.routing import transfer_files
-from claimledger.sources import files
+from claimledger.sources import files, listing
 from claimledger.sources.documents import read_folder, read_text_folder, unpack
 from tests.helpers import by, frame
 from tests.pdfs import file_rows, files_in, land
@@ -87,3 +87,13 @@ def test_a_packed_table_and_its_folder_are_the_same(spark, tmp_path):
     unpack(packed, folder)
     assert by(read_folder(spark, folder), "path") == by(packed, "path")
     assert by(read_text_folder(spark, folder), "path", "content") == dict(zip(contents, ["\x00�", "é"]))
+
+
+def test_a_deep_and_wide_folder_is_listed_over_several_rounds(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(listing, "ENTRIES_PER_TASK", 4)
+    sizes = {f"_{n % 3}/.{n % 5}/a:{n % 2}/{n}": n for n in range(60)}
+    for path, size in sizes.items():
+        land(tmp_path, path, b"x" * size, 0)
+    assert by(listing.list_folder(spark, str(tmp_path)), "path", "length") == sizes
+    with pytest.raises(FileNotFoundError):
+        listing.list_folder(spark, f"{tmp_path}/mistyped")

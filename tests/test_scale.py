@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from claimledger.operators import duplicates
 from claimledger.plans.catalog import all_jobs
 from claimledger.scale import ordered
 from claimledger.scale.components import connected_components
@@ -16,7 +17,7 @@ from claimledger.scale.near import one_edit_pairs
 from claimledger.scale.quantiles import exact_quantiles
 from claimledger.scale.tasks import deal_out
 from claimledger.session import overriding
-from tests.helpers import AS_ON_A_CLUSTER, assert_same_rows, by, final_plan, rows_of
+from tests.helpers import AS_ON_A_CLUSTER, assert_same_rows, by, claim, final_plan, keyed, rows_of
 
 
 @pytest.fixture
@@ -55,6 +56,15 @@ def test_a_hot_group_is_shared_between_tasks(many_slices, skewed):
     assert len(Counter(row["task"] for row in rows if row["key"] == 50)) > 1
 
 
+def test_copies_are_numbered_alike_whether_or_not_they_are_sliced(spark, many_slices, monkeypatch):
+    monkeypatch.setattr(duplicates, "COPIES_PER_TASK", 50)
+    rows = [claim(n, claim_amount=float(n // 2 if n >= 100 else 0)) for n in range(200)]
+    numbered = duplicates.number_copies(keyed(spark, *rows, *rows[::7]))
+    assert by(numbered, "submission_id", "original_id", "copy_no", "copies") == {
+        n: (0, n + 1, 100) if n < 100 else (n - n % 2, n % 2 + 1, 2) for n in range(200)
+    }
+
+
 def test_rows_are_numbered_without_gaps(many_slices, skewed):
     numbers = by(ordered.number_rows(skewed, [F.desc("time"), "id"], "number"), "number", "time", "id")
     assert [numbers[n] for n in range(1, 3001)] == sorted(numbers.values(), key=lambda row: (-row[0], row[1]))

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from claimledger.operators.fields import with_content_key
 from claimledger.operators.gold import append_claims, read_gold
@@ -13,14 +14,16 @@ from claimledger.operators.reconcile import judge_flagged
 from claimledger.operators.routing import quarantine
 from claimledger.plans.catalog import sql_for
 from claimledger.plans.inputs import policy_master, scratch_workspace
-from claimledger.schemas import ARRIVAL_ORDER, INPUT_TABLES, ddl
+from claimledger.scale.keyed import once
+from claimledger.schemas import INPUT_TABLES, ddl
 from claimledger.session import overriding
-from claimledger.sources.policy_csv import export_policies
-from claimledger.streaming import alerts, deadlines, layers, monitors, policy_feed
+from claimledger.sources.policy_csv import export_policies, policy_reader
+from claimledger.streaming import alerts, backfill, deadlines, layers, monitors, policy_feed
 from claimledger.streaming.backfill import Backfill
 from claimledger.streaming.batch_table import BatchTable
 from claimledger.streaming.memory import recall, remember
 from claimledger.streaming.running import AT_ONCE, start_batches, start_writes
+from claimledger.streaming.watching import FolderWatcher
 from tests.helpers import (
     AS_ON_A_CLUSTER,
     arrow_table,
@@ -178,7 +181,7 @@ def test_a_running_gold_stream_flags_from_memory_alone(spark, tmp_path, monkeypa
     readings = []
     monkeypatch.setattr(layers, "read_gold", lambda *table: readings.append(table) or read_gold(*table))
     copies = frame(spark, "claim_fields", [claim(n, ingested_time=at(-n)) for n in range(600)] * 2)
-    arrivals, policies = Backfill(copies, ARRIVAL_ORDER, str(tmp_path), 3), master_of(spark, policy())
+    arrivals, policies = Backfill(copies, "ingested_time", str(tmp_path), 3), master_of(spark, policy())
     with scratch_workspace(spark, id_type="bigint") as workspace:
         workspace.set_up(spark)
         claims = with_content_key(arrivals.stream)
@@ -235,6 +238,74 @@ def test_scheduled_runs_over_a_growing_folder(spark):
         assert [spark.read.parquet(layer).count() for layer in (workspace.bronze, workspace.silver)] == [6, 5]
 
 
+def test_awkward_names_are_taken_once_across_restarts(spark):
+    with scratch_workspace(spark) as workspace:
+        workspace.set_up(spark, master_of(spark, policy()))
+        names = ["_rescans/b.pdf", ".old/c.pdf", "scan 10:30.pdf", "_rescans/.deep/later 11:00.pdf"]
+        for minute, name in enumerate(names):
+            land(workspace.raw.removeprefix("file:"), name, form(), minute)
+            if minute >= 2:
+                layers.run_claims_stream(spark, workspace)
+                forget_last_batch(f"{workspace.checkpoints}/bronze")
+        gold = read_gold(spark, workspace.gold_table)
+        assert by(gold, "path", "is_duplicate") == {name: name != names[0] for name in names}
+        assert spark.read.parquet(workspace.bronze).count() == len(names)
+
+
+def test_a_watched_folder_is_streamed_oldest_first_and_no_bytes_are_shuffled(spark, tmp_path):
+    for number in range(7):
+        land(tmp_path / "raw", f"{number}.pdf", b"made up", -number)
+    watcher, batches = FolderWatcher(spark, f"{tmp_path}/raw", f"{tmp_path}/notices", files_per_batch=3), []
+    watcher.look()
+    query = start_writes(
+        watcher.stream(), lambda batch, _: batches.append(by(batch, "path", "content")), f"{tmp_path}/job", None
+    )
+    query.awaitTermination()
+    assert batches == [{f"{number}.pdf": b"made up" for number in numbers} for numbers in ("654", "321", "0")]
+    plan = query._jsq.explainInternal(False).partition("== Initial Plan ==")[0]
+    _, below_the_shuffle = plan.split("Exchange")
+    assert "content" not in below_the_shuffle
+
+
+def test_a_row_that_is_a_third_of_a_batch_reaches_no_task_more_than_once_per_reader(spark, tmp_path):
+    feed, loads = Feed(spark, tmp_path, "claim_fields"), []
+    for start in range(0, 3000, 500):
+        feed.deliver([claim(n if n % 3 else 0) for n in range(start, start + 500)])
+
+    def job(batch, batch_id):
+        loads.extend(by(batch.where("submission_id = 0").groupBy("task").count(), "task", "count").values())
+        assert recall(batch).count() == 2001
+
+    remembered = remember(with_content_key(feed.stream)).withColumn("task", F.spark_partition_id())
+    with overriding(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+        start_batches(remembered, job, f"{tmp_path}/memory", None).awaitTermination()
+        query = start_writes(once(feed.stream), lambda rows, _: loads.append(rows.count()), f"{tmp_path}/once", None)
+        query.awaitTermination()
+    assert max(loads[:-1]) <= 170 and loads[-1] == 2001
+    dropped = [state.customMetrics["numDroppedDuplicateRows"] for state in query.lastProgress.stateOperators]
+    assert dropped == [5, 994]
+
+
+def test_a_backfill_has_few_deliveries_and_files_however_many_are_asked_for(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(backfill, "MOST_DELIVERIES", 4)
+    rows = frame(spark, "claim_fields", [claim(n, ingested_time=at(n // 30)) for n in range(400)])
+    arrivals = Backfill(rows, "ingested_time", str(tmp_path), 10**6)
+    while arrivals.deliver():
+        continue
+    delivered = spark.read.parquet(arrivals.inbox)
+    assert len(delivered.inputFiles()) <= 4 * 3
+    assert list(by(delivered.groupBy("delivery").count().orderBy("delivery"), "delivery", "count").values()) == [
+        120, 90, 90, 100
+    ]
+
+
+def test_each_version_of_the_policies_is_parsed_once(spark, tmp_path):
+    current = policy_reader(spark, f"{tmp_path}/policies")
+    for limit in (1.0, 2.0):
+        export_policies(master_of(spark, policy(coverage_limit=limit)), f"{tmp_path}/policies")
+        assert current() is current() and current().first().coverage_limit == limit
+
+
 def test_pdfs_that_arrive_packed(spark, tmp_path):
     feed = Feed(spark, tmp_path, "claim_files")
     feed.deliver(file_rows({"_any/name: goes.pdf": form(), "copy.pdf": form(), "notes.txt": b"made up"}))
@@ -267,7 +338,7 @@ def test_the_three_queries_running_side_by_side(spark, table_format):
         assert spark.conf.getAll == before
 
 
-def test_a_keyed_table_reads_only_from_its_last_whole_batch(spark, tmp_path):
+def test_a_keyed_table_reads_no_batch_that_a_later_one_took_in(spark, tmp_path):
     table, expected = BatchTable(spark, str(tmp_path), ["key"], merge_every=3), {}
     assert table.read() is None
     for batch_id in range(7):
@@ -275,10 +346,18 @@ def test_a_keyed_table_reads_only_from_its_last_whole_batch(spark, tmp_path):
         table.commit(spark.createDataFrame(changed.items(), "key int, value int"), batch_id)
         expected |= changed
         assert by(table.read(), "key", "value") == expected
-    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"batch_id=5", "batch_id=6"}
+    assert {Path(file).parent.name for file in table.read().inputFiles()} == {f"batch_id={n}" for n in (2, 5, 6)}
     assert by(table.read(before=2), "key", "value") == {0: 1, 1: 1}
 
 
+def test_a_merge_does_not_rewrite_all_history(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), merge_every=3)
+    for batch_id in range(15):
+        table.commit(spark.range(1, numPartitions=1), batch_id)
+    written = [pq.read_table(f"{tmp_path}/batch_id={batch_id}").num_rows for batch_id in range(15)]
+    assert written == [1, 1, 3, 1, 1, 3, 1, 1, 9, 1, 1, 3, 1, 1, 3] and table.read().count() == 15
+
+
 @pytest.mark.parametrize("merge_every", [2, None])
 def test_a_table_without_keys_keeps_every_row_once(spark, tmp_path, merge_every):
     table = BatchTable(spark, str(tmp_path), merge_every=merge_every)
