@@ -31,7 +31,7 @@ GOLD_REPORTS = {
     "sample": verdicts.stratified_sample,
     "verdicts": lambda gold: gold,
 }
-DESK_VIEWS = ("kpis", "report", "claims", "queue", "lineage", "quarantined")
+DESK_VIEWS = ("kpis", "report", "claims", "queue", "lineage", "quarantined", "backlog")
 
 _CHANGE = INPUT_TABLES["policy_changes"]
 _DECISION = {**INPUT_TABLES["audit_decisions"], "submission_id": "string"}
@@ -121,11 +121,13 @@ def _quarantine(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _override(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Record an auditor's decision on one submission of the Gold table."""
+    """Record an auditor's decision on one submission of the Gold table, and archive its PDF."""
     workspace, decision = _workspace(spark, args), _decision(spark, args)
     if not overrides.unmatched_decisions(decision, read_gold(spark, workspace.gold_table)).isEmpty():
         raise SystemExit("Gold has no such submission")
     overrides.record_decisions(decision, workspace.decisions)
+    if failed := routing.archive_decided(spark, workspace).where("outcome = 'failed'").first():
+        raise SystemExit(f"The decision is recorded, but {failed.src} could not be archived: {failed.error}")
     return _current_gold(spark, workspace).join(decision, "submission_id", "left_semi")
 
 
@@ -159,6 +161,11 @@ def _dashboard(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return getattr(Desk(spark, args.root), args.view)()
 
 
+def _trace(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show the Bronze, Silver and Gold records of one claim in a desk store."""
+    return Desk(spark, args.root).lineage(args.claim)
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a ready-made job on a folder of Parquet tables."""
     return all_jobs()[args.job](spark, args.root)
@@ -210,6 +217,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_intake, "STORE").add_argument("sources", nargs="+")
     add_decision(command(_decide, "STORE"), "surrogate_key")
     command(_dashboard, "STORE").add_argument("view", choices=DESK_VIEWS)
+    command(_trace, "STORE").add_argument("claim", help="its stamp, or a content key for all its copies")
 
     run_job = command(_run, "DATA_DIR")
     run_job.add_argument("job", choices=all_jobs(), metavar="JOB", help="one of: %(choices)s")

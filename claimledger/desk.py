@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimledger.operators import intake, record_store, routing, stored_overrides
 from claimledger.reports import dashboard
 from claimledger.sources import storage
-from claimledger.sources.documents import read_folder
+from claimledger.sources.listing import list_folder
 from claimledger.sources.policy_csv import read_policies, seed_policies
 
 
@@ -58,14 +58,23 @@ class Desk:
         """The duplicates that await a decision."""
         return dashboard.waiting_duplicates(self._gold())
 
-    def lineage(self) -> DataFrame:
-        """Each verdict with the records and the text behind it."""
-        return record_store.trace_lineage(self._files())
+    def lineage(self, claim: str | None = None) -> DataFrame:
+        """Each verdict with its sources; for one `claim`, a stamp or content key, with whole records."""
+        if claim is None:
+            return record_store.trace_lineage(self._files())
+        return record_store.trace_claim(self._files(), claim)
 
     def quarantined(self) -> DataFrame:
-        """The files in the review folder."""
+        """Every file in the review folder, also empty and hidden ones."""
+        return dashboard.review_inventory(self._review_files())
+
+    def backlog(self) -> DataFrame:
+        """One row on the number, size and age of the files in the review folder."""
+        return dashboard.review_backlog(self._review_files())
+
+    def _review_files(self) -> DataFrame:
         storage.make_folders(self.spark, f"{self.store}/review")
-        return dashboard.review_inventory(read_folder(self.spark, f"{self.store}/review"))
+        return list_folder(self.spark, f"{self.store}/review")
 
     @property
     def _policies(self) -> str:

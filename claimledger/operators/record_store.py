@@ -68,9 +68,9 @@ def awaits_review() -> Column:
     return or_else(F.col("claim_status").contains("DUPLICATE"), False)
 
 
-def gold_stamp() -> Column:
+def gold_stamp(path: str = "path") -> Column:
     """The stamp in the `path` of a Gold record."""
-    return F.regexp_replace(base_name("path"), rf"\A{FILE_PREFIXES['gold']}|\.json\z", "")
+    return F.regexp_replace(base_name(path), rf"\A{FILE_PREFIXES['gold']}|\.json\z", "")
 
 
 def review_path(stamp: Column) -> Column:
@@ -105,6 +105,23 @@ def trace_lineage(files: DataFrame) -> DataFrame:
     )
 
 
+def trace_claim(files: DataFrame, claim: str) -> DataFrame:
+    """`trace_lineage` for one stamp or content key, with the three whole records as they are stored.
+
+    Only the files that can belong to the claim are parsed or joined.
+    """
+    mentions = F.col("path").contains(claim) | F.col("content").contains(claim)
+    candidates = pin_as_table(layer_files(files, "gold").where(mentions))
+    chosen = (F.col("surrogate_key") == claim) | (gold_stamp("gold_path") == claim)
+    paths = F.explode(F.array(*[f"{layer}_path" for layer in FILE_PREFIXES])).alias("path")
+    wanted = pin_as_table(trace_lineage(candidates).where(chosen).select(paths))
+    own = pin_as_table(files.join(wanted, "path", "left_semi").select("path", "content"))
+    traced = trace_lineage(own)
+    for layer in FILE_PREFIXES:
+        traced = skew_safe_join(traced, own.toDF(f"{layer}_path", f"{layer}_record"), [f"{layer}_path"])
+    return traced
+
+
 def audit_layers(files: DataFrame) -> DataFrame:
     """The submissions with a lost or corrupt file, and the layer to rebuild them from."""
     folder = F.substring_index("path", "/", 1).alias("layer")

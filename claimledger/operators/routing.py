@@ -7,7 +7,7 @@ journal lets a scheduled run skip finished files without asking the file system
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimledger.functions.text import base_name, fill
@@ -89,20 +89,45 @@ def flagged_paths(gold: DataFrame) -> DataFrame:
 
 
 def quarantine(spark: SparkSession, workspace: Workspace) -> DataFrame:
-    """Move the PDFs that the Gold table flags from the raw to the review folder."""
-    manifest = flagged_paths(read_gold(spark, workspace.gold_table)).select(
+    """Move the PDFs of flagged claims that nobody has decided on from the raw to the review folder."""
+    gold = read_gold(spark, workspace.gold_table)
+    manifest = flagged_paths(gold.join(_decided(spark, workspace), "submission_id", "left_anti")).select(
         F.col("path").alias("src"),
         F.concat(F.lit(REVIEW_PREFIX), base_name("path")).alias("dst"),
         "ingested_time",
     )
-    journal = f"{workspace.journals}/quarantine"
+    journal = _quarantine_journal(workspace)
     return transfer_files(manifest, workspace.raw, workspace.review, journal, ["ingested_time"])
 
 
+def archive_decided(spark: SparkSession, workspace: Workspace) -> DataFrame:
+    """Move the quarantined PDFs of the claims in the ledger of decisions to the workspace's archive.
+
+    The quarantine's journal tells which file is whose, so one that only has the same name stays.
+    """
+    decided = read_gold(spark, workspace.gold_table).join(_decided(spark, workspace), "submission_id")
+    moved = read_or_empty(spark, _quarantine_journal(workspace), _JOURNAL).where(F.col("outcome") == "moved")
+    in_review = moved.join(decided.select(F.col("path").alias("src")), "src", "left_semi")
+    manifest = in_review.select(F.col("dst").alias("src"), _archived_name("dst").alias("dst"))
+    return transfer_files(manifest, workspace.review, workspace.archive, f"{workspace.journals}/archive")
+
+
+def _decided(spark: SparkSession, workspace: Workspace) -> DataFrame:
+    return read_or_empty(spark, workspace.decisions, f"submission_id {workspace.id_type}").distinct()
+
+
+def _quarantine_journal(workspace: Workspace) -> str:
+    return f"{workspace.journals}/quarantine"
+
+
+def _archived_name(review_path: str) -> Column:
+    return F.replace(base_name(review_path), F.lit(REVIEW_PREFIX), F.lit(ARCHIVE_PREFIX))
+
+
 def archive(decided: DataFrame, store: str) -> DataFrame:
     """Move the files named by `review_path`, relative to `store`, into the store's archive."""
     storage.make_folders(decided.sparkSession, f"{store}/archive")
-    name = F.replace(base_name("review_path"), F.lit(REVIEW_PREFIX), F.lit(ARCHIVE_PREFIX))
+    name = _archived_name("review_path")
     manifest = decided.select(
         F.col("review_path").alias("src"), fill("archive/{name}", name=name).alias("dst")
     )

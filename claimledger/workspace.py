@@ -8,7 +8,9 @@ from claimledger.schemas import GOLD, ddl
 from claimledger.sources import storage
 from claimledger.sources.policy_csv import seed_policies
 
-_FOLDERS = ("raw", "review", "bronze", "silver", "gold", "policies", "decisions", "journals", "checkpoints")
+_FOLDERS = (
+    "raw", "review", "archive", "bronze", "silver", "gold", "policies", "decisions", "journals", "checkpoints"
+)
 
 
 @dataclass(frozen=True)
@@ -17,6 +19,7 @@ class Workspace:
 
     raw: str
     review: str
+    archive: str
     bronze: str
     silver: str
     gold: str

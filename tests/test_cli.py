@@ -10,7 +10,7 @@ from claimledger.cli import main
 from claimledger.profiles import FLAGGED
 from claimledger.schemas import CLAIM_FIELDS, POLICY
 from tests.helpers import arrow_table, by, claim
-from tests.pdfs import file_rows, form, land
+from tests.pdfs import file_rows, files_in, form, land
 
 
 def csv_of(*records: str) -> bytes:
@@ -38,15 +38,18 @@ def test_streaming_workspace(run, tmp_path):
     with pytest.raises(SystemExit, match="BAD_TYPE"):
         run("edit-policy", root, "POL-3", "Ane Ulm", "Pets", "Active", "100")
 
-    for minute, reference in enumerate(["POL-1", "POL-2", "POL-1"]):
+    for minute, reference in enumerate(["POL-1", "POL-2", "POL-1", "POL-1"]):
         land(root / "raw", f"{minute}.pdf", form(reference), minute)
     assert by(run("watch", root), "claim_status", "count") == {
-        "APPROVED": 1, "REJECTED - POLICY EXPIRED": 1, FLAGGED: 1
+        "APPROVED": 1, "REJECTED - POLICY EXPIRED": 1, FLAGGED: 2
     }
+    submissions = by(run("report", root, "verdicts"), "path", "submission_id")
+    run("override", root, submissions["3.pdf"], "APPROVED")
     assert by(run("quarantine", root), "src", "outcome") == {"2.pdf": "moved"}
 
-    run("override", root, by(run("report", root, "verdicts"), "path", "submission_id")["2.pdf"], "APPROVED")
-    assert by(run("report", root, "summary"), "claim_status", "count")["APPROVED"] == 2
+    run("override", root, submissions["2.pdf"], "APPROVED")
+    assert files_in(root / "archive") == {"OVERRIDE_2.pdf": form()} and not files_in(root / "review")
+    assert by(run("report", root, "summary"), "claim_status", "count")["APPROVED"] == 3
     with pytest.raises(SystemExit, match="no such submission"):
         run("override", root, "nothing", "APPROVED")
 
@@ -78,6 +81,7 @@ def test_desk_store(run, tmp_path):
     run("set-up-desk", root, tmp_path / "defaults.csv")
     files = [land(tmp_path / "inbox", f"{minute}.pdf", form(), minute) for minute in range(2)]
     key = run("intake", root, *files).first().surrogate_key
+    assert run("dashboard", root, "backlog").first().files == 1 and run("trace", root, key).count() == 2
     run("decide", root, key, "REJECTED", "--comment", "sent twice")
     reasons = by(run("dashboard", root, "report"), "original_filename", "audit_reason")
     assert reasons["1.pdf"] == "Auditor Override: Auditor Confirmed Duplicate: sent twice"
