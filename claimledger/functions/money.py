@@ -12,8 +12,11 @@ def dollars(amount: Column | str) -> Column:
 
 
 def cents(amount: str) -> Column:
-    """An amount rounded half up to cents, as a decimal, so that sums and comparisons are exact."""
-    return F.col(amount).cast(CENTS)
+    """An amount rounded half up to cents, as a decimal, so that sums and comparisons are exact.
+
+    One beyond 34 digits is null, so that a limit of that size is exceeded by nothing.
+    """
+    return F.col(amount).try_cast(CENTS)
 
 
 def plain_decimal(amount: Column) -> Column:

@@ -27,10 +27,14 @@ def rebuild_records(files: DataFrame, policies: DataFrame, folder: str) -> DataF
     orphans = _stamped(files, "bronze").join(intact, "stamp", "left_anti")
     reparsed = pin_as_table(parse_claims(orphans, LENIENT).select(*_CLAIM))
 
+    # A claim that survives only as a verdict is not rebuilt, but its later copies are still copies.
+    claims, settled = intact.unionByName(reparsed), pin_as_table(_settled_claims(files))
+    claims = claims.unionByName(settled.join(claims, "stamp", "left_anti"), allowMissingColumns=True)
+
     by_stamp = {"submission_id": F.col("stamp"), "ingested_time": F.lit(None).cast("timestamp")}
     rejudged = (
-        judge(intact.unionByName(reparsed).withColumns(by_stamp), policies, LENIENT)
-        .join(_stamped(files, "gold", "claim_status"), "stamp", "left_anti")
+        judge(claims.withColumns(by_stamp), policies, LENIENT)
+        .join(settled.select("stamp"), "stamp", "left_anti")
         .join(_stamped(files, "bronze", "filename"), "stamp", "left")
     )
     silver = reparsed.withColumn("bronze_source_file", record_name("bronze"))
@@ -41,6 +45,14 @@ def rebuild_records(files: DataFrame, policies: DataFrame, folder: str) -> DataF
     return files.sparkSession.read.schema(rebuilt.schema).parquet(folder)
 
 
+def _settled_claims(files: DataFrame) -> DataFrame:
+    """The key of each intact Gold record: that of its fields, or if it has none the one it states."""
+    gold = _stamped(files, "gold", "surrogate_key", *CLAIM_FIELDS)
+    keyed = with_content_key(gold.withColumnRenamed("surrogate_key", "stated_key"), LENIENT)
+    key = F.when(F.col("has_key"), F.col("surrogate_key")).otherwise(F.col("stated_key"))
+    return keyed.select("stamp", key.alias("surrogate_key"))
+
+
 def _stamped(files: DataFrame, layer: str, *fields: str) -> DataFrame:
     stamped = records(files, layer, *fields).withColumn("stamp", file_stamp())
     return stamped.where(F.col("stamp") != "").drop("path")

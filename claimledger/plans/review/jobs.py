@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from claimledger.functions.text import fill
 from claimledger.operators import overrides, routing, stored_overrides
 from claimledger.operators.duplicates import flag_duplicates
+from claimledger.operators.fields import extraction_failed, parse_claims
 from claimledger.operators.gold import append_files
 from claimledger.operators.record_store import reconcile_review_folder, records
 from claimledger.plans.inputs import (
     audit_decisions,
     claim_files,
+    claim_texts,
     keyed_claims,
     land_claim_files,
     policy_master,
@@ -19,8 +21,9 @@ from claimledger.plans.inputs import (
     strict_verdicts,
 )
 from claimledger.reports import dashboard, workload
-from claimledger.schemas import OVERRIDE
-from claimledger.session import scratch_folder
+from claimledger.scale.keyed import once
+from claimledger.schemas import ARRIVAL_ORDER, OVERRIDE
+from claimledger.session import pin_as_table, scratch_folder
 from claimledger.sources.documents import unpack
 from claimledger.sources.tables import read_spread, read_table
 
@@ -126,10 +129,18 @@ def decision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the auditors: find decisions that look mistaken, since any decision overrides a verdict.
 
     One row per decision with `findings`, such as a target that was never flagged, a time before
-    the claim arrived, or a later decision that says otherwise.
+    the claim arrived, or a later decision that says otherwise. Submissions are looked up among both the
+    captured claims and the Bronze texts, which may copy one another, and keys among the stored verdicts.
     """
-    flagged = flag_duplicates(keyed_claims(spark, data_dir))
-    return workload.doubtful_decisions(audit_decisions(spark, data_dir), flagged)
+    columns, texts = (*ARRIVAL_ORDER, "surrogate_key", "has_key"), claim_texts(spark, data_dir)
+    captured = keyed_claims(spark, data_dir).select(*columns)
+    # A text that could not be extracted is a known submission all the same, though without a key.
+    legible = texts.withColumn("raw_text", F.when(~extraction_failed(texts), F.col("raw_text")))
+    parsed = pin_as_table(once(parse_claims(legible).select(*columns)))
+    others = parsed.join(captured.select("submission_id").distinct(), "submission_id", "left_anti")
+    flagged = flag_duplicates(captured.unionByName(others))
+    stored = records(record_files(spark, data_dir), "gold", "surrogate_key")
+    return workload.doubtful_decisions(audit_decisions(spark, data_dir), flagged, stored)
 
 
 def auditor_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:

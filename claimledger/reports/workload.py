@@ -37,22 +37,28 @@ def turnaround(decisions: DataFrame, claims: DataFrame) -> DataFrame:
     return counts.join(waits, "audited_by")
 
 
-def doubtful_decisions(decisions: DataFrame, flagged: DataFrame) -> DataFrame:
-    """The decisions that look mistaken beside the `flagged` submissions, with all their `findings`."""
+def doubtful_decisions(decisions: DataFrame, flagged: DataFrame, stored: DataFrame) -> DataFrame:
+    """The decisions that look mistaken, with all their `findings`.
+
+    A decision names one of the `flagged` submissions, or the content key of a `stored` verdict.
+    """
+    keys = stored.select("surrogate_key", F.lit(True).alias("is_stored")).distinct()
     finals = latest_decisions(decisions).select("submission_id", decided_status().alias("final_status"))
     cases = flagged.select(*ARRIVAL_ORDER, "is_duplicate").join(finals, "submission_id")
     is_targeted = F.col("submission_id").isNotNull()
     findings = {
         "NO_TARGET": ~is_targeted & F.col("surrogate_key").isNull(),
         "UNKNOWN_SUBMISSION": is_targeted & F.col("ingested_time").isNull(),
+        "UNKNOWN_KEY": F.col("surrogate_key").isNotNull() & F.col("is_stored").isNull(),
         "NOT_A_DUPLICATE": ~F.col("is_duplicate"),
         "BEFORE_ARRIVAL": F.col("audited_time") < F.col("ingested_time"),
         "ODD_STATUS": ~decided_status().isin(APPROVED, REJECTED),
         "UNSIGNED": is_blank("audited_by"),
         "OVERTURNED": decided_status() != F.col("final_status"),
     }
+    on_cases = skew_safe_join(once(decisions, "decision_id"), cases, ["submission_id"])
     return (
-        skew_safe_join(once(decisions, "decision_id"), cases, ["submission_id"])
+        skew_safe_join(on_cases, keys, ["surrogate_key"])
         .withColumn("findings", all_labels(findings))
         .where(F.size("findings") > 0)
         .select("decision_id", "submission_id", "audited_by", "audited_time", "findings")

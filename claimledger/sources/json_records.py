@@ -26,20 +26,22 @@ def parse_records(files: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     """Replace `content` by the declared `fields` and `is_complete`.
 
     `is_complete` says that the file is exactly one JSON object. Spark's parser stops after the
-    first value, so the text is wrapped in a list within an envelope. The envelope's end is only
-    reached, and the list only has one entry, if nothing follows the record and nothing is missing.
+    first value, so the text is put in a list between two seals. It is the only entry between them only if
+    nothing follows the record and nothing is missing. A seal is a hash of the text, so no text can forge it.
     """
-    record = ddl({name: _PARSED_AS[kind] for name, kind in fields.items()})
+    record = ddl({"_seal": "string"} | {name: _PARSED_AS[kind] for name, kind in fields.items()})
     envelope = F.from_json(
-        fill('{{"_records":[{content}],"_ended":true}}'),
-        f"_records array<struct<{record}>>, _ended boolean, _unparsed string",
+        fill('{{"_records":[{{"_seal":"{_seal}"}},{content},{{"_seal":"{_seal}"}}]}}'),
+        f"_records array<struct<{record}>>, _unparsed string",
         {**_STANDARD_JSON, "columnNameOfCorruptRecord": "_unparsed"},
     )
     kept = [name for name in files.columns if name != "content"]
+    sealed = files.withColumn("_seal", F.xxhash64("content").cast("string"))
     # Behind a generator the text is parsed once, however many filters later look at its fields.
-    parsed = files.select(*kept, F.inline(F.array(envelope))).withColumn("_record", F.get("_records", 0))
-    alone = F.col("_record").isNotNull() & (F.size("_records") == 1)
-    complete = alone & F.col("_ended") & F.col("_unparsed").isNull()
+    parsed = sealed.select(*kept, "_seal", F.inline(F.array(envelope)))
+    parsed = parsed.withColumn("_record", F.get("_records", 1))
+    opened, closed = (F.get("_records", place)["_seal"] == F.col("_seal") for place in (0, 2))
+    complete = opened & closed & F.col("_record").isNotNull() & F.col("_unparsed").isNull()
     return parsed.select(
         *kept,
         or_else(complete, False).alias("is_complete"),

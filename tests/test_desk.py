@@ -3,17 +3,19 @@
 import hashlib
 import json
 import re
+from pathlib import Path
 
 import pytest
 
 from claimledger.desk import Desk
-from claimledger.operators import intake
+from claimledger.operators import intake, layer_index
 from claimledger.operators.record_store import audit_layers, overlay
 from claimledger.operators.repair import rebuild_records
 from claimledger.profiles import FLAGGED
+from claimledger.schemas import CLAIM_FIELDS
 from claimledger.sources.policy_csv import export_policies
 from claimledger.sources.tables import read_table
-from tests.helpers import at, by, decision, frame, master_of, policy, rows_of
+from tests.helpers import at, by, claim, decision, frame, master_of, policy, rows_of
 from tests.pdfs import files_in, form, land
 
 
@@ -67,10 +69,23 @@ def test_a_run_and_its_repetition(desk, inbox):
     assert files_in(inbox) == sources
 
 
+def test_a_later_run_parses_no_old_record_and_the_index_mends_itself(desk, inbox, monkeypatch):
+    desk.take_in(inbox)
+    parse, parsed = layer_index.parse_records, []
+    monkeypatch.setattr(layer_index, "parse_records", lambda *of: parsed.append(of[0].count()) or parse(*of))
+    copy = land(inbox, "scan 10:30.pdf", form(), 9)
+    assert by(desk.take_in(inbox), "path", "is_duplicate")["scan 10:30.pdf"]
+    assert parsed == [len(intake.LAYERS)]
+
+    Path(desk.store, "index").rename(Path(desk.store, "set aside"))
+    assert by(desk.take_in([copy]), "path", "is_duplicate") == {"scan 10:30.pdf": True}
+    assert parsed[1:] == [5 * len(intake.LAYERS)] and len(layer_records(desk, "gold")) == 5
+
+
 def test_a_list_of_files_is_checked_against_earlier_runs(desk, inbox):
     assert by(desk.take_in([f"{inbox}/b/claim.pdf"]), "path", "is_duplicate") == {"claim.pdf": False}
     assert by(desk.take_in([f"{inbox}/a/claim.pdf"]), "path", "is_duplicate") == {"claim.pdf": True}
-    later = desk.take_in([f"{inbox}/z/first.pdf", f"{inbox}/b/claim.pdf"])
+    later = desk.take_in([f"{inbox}/z/*.pdf", f"{inbox}/b/claim.pdf"])
     assert by(later, "path", "is_duplicate") == {"z/first.pdf": True, "b/claim.pdf": False}
 
 
@@ -109,6 +124,26 @@ def test_from_the_queue_to_the_archive(spark, desk, inbox):
     assert desk.quarantined().count() == 1
 
 
+def test_one_claim_is_traced_with_its_whole_records(desk, inbox):
+    key = by(desk.take_in(inbox), "path", "surrogate_key")["z/first.pdf"]
+    stored = {
+        layer: next(record for record in layer_records(desk, layer) if record["path"] == "a/claim.pdf")
+        for layer in intake.LAYERS
+    }
+    (traced,) = rows_of(desk.lineage(stored["gold"]["stamp"]))
+    assert {layer: json.loads(traced[f"{layer}_record"]) for layer in intake.LAYERS} == stored
+    assert desk.lineage(key).count() == 3 and desk.lineage("POL-1").isEmpty()
+
+
+def test_the_review_listing_shows_empty_and_hidden_files(desk):
+    assert tuple(desk.backlog().first()) == (0, True, 0, None)
+    contents = {"empty.pdf": b"", "_note": b"a", ".old/scan 10:30.pdf": b"bc"}
+    for name, content in contents.items():
+        land(desk.store, f"review/{name}", content, 0)
+    assert by(desk.quarantined(), "location", "size_bytes") == {name: len(c) for name, c in contents.items()}
+    assert tuple(desk.backlog().first())[:3] == (3, False, 3)
+
+
 def test_uploads_keep_the_name_and_time_they_were_sent_with(spark, desk, inbox):
     columns = "path string, filename string, modification_time timestamp"
     manifest = spark.createDataFrame([("b/claim.pdf", "Hail claim.pdf", at(0))], columns)
@@ -141,6 +176,18 @@ def test_rebuilt_records_equal_the_lost_ones(spark, desk, inbox, tmp_path):
         assert record.items() <= json.loads(whole[path]).items()
 
 
+@pytest.mark.parametrize(("survivor", "status"), [("1", FLAGGED), ("3", "APPROVED")])
+def test_an_original_that_survives_only_in_gold_still_flags_its_copy(spark, tmp_path, survivor, status):
+    fields = {name: claim(1)[name] for name in CLAIM_FIELDS}
+    store = {
+        f"gold/claim_report_{survivor}.json": json.dumps(fields | {"claim_status": "APPROVED"}),
+        "silver/claim_clean_2.json": json.dumps(fields),
+    }
+    files = spark.createDataFrame(store.items(), "path string, content string")
+    (rebuilt,) = rebuild_records(files, master_of(spark, policy()), f"{tmp_path}/rebuilt").collect()
+    assert (rebuilt.path, json.loads(rebuilt.content)["claim_status"]) == ("gold/claim_report_2.json", status)
+
+
 def test_after_a_repair_only_lost_sources_remain(spark, data_dir, tmp_path):
     files, policies = (read_table(spark, data_dir, name) for name in ("record_files", "reference_policies"))
     before = by(audit_layers(files), "stamp", "rebuild_from")

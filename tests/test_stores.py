@@ -27,6 +27,7 @@ def store_of(spark, contents: dict[str, str]):
 def test_only_complete_objects_are_records(spark):
     corrupt = ["", " ", "null", "7", '"x"', "[{}]", "{}{}", "{} x", "{}}", "{},{}", '{}, "more": 1']
     corrupt += ['{"claim_amount": 1', "{'a': 1}", '{"a": 1,}', '{"a": [1', '{"claimant_name": "Mi']
+    corrupt += ['{"claim_status":"APPROVED"}],"x":[1', '{}],"_records":[{},{}', '{},{"_seal":"0"}]}']
     readable = {
         "{}": (None, None, None),
         ' \n{"claim_amount": 1e3, "is_override": false, "claimant_name": " \\u00e9\\n"}\n': (
