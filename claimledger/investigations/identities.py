@@ -5,26 +5,31 @@ the strongest down:
 
 1. Names with the same form are the same person, on whatever policy.
 2. A misspelt or shortened name belongs to the holder of the policy it was filed on.
-3. Any other form joins a better known one that is a single typing slip away or that it
-   abbreviates, provided there is no doubt which.
+3. Any other form joins a better known one that it abbreviates, or that is a single typing slip
+   away in one word, provided there is no doubt which.
+
+Names are compared word by word. A slip is a wrong, missing or extra letter or a swap of neighbours, and a
+word may have one for every four of its letters: Nina is not a misspelt Mira.
 
 Two policyholders are never merged, and every form joins at most one other, so chains of similar
 names cannot pull different people together. Namesakes cannot be told apart.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimledger.functions.text import first_label, fold_accents, or_else, squeeze
 from claimledger.operators.policies import by_key, policy_key
 from claimledger.scale.components import connected_components
-from claimledger.scale.keyed import skew_safe_join
-from claimledger.scale.near import one_edit_pairs
+from claimledger.scale.keyed import first_per, skew_safe_join
+from claimledger.scale.near import one_slip_pairs, slips
 from claimledger.session import pin
 
-# Typing slips allowed against the policy's own holder, and the least length to allow any.
+LETTERS_PER_SLIP = 4
+# The most slips in one word that are allowed against the policy's own holder.
 HOLDER_SLIPS = 2
-SHORTEST_MISSPELT_NAME = 8
 
 
 def resolve_identities(claims: DataFrame, policies: DataFrame) -> DataFrame:
@@ -62,7 +67,7 @@ def resolve_identities(claims: DataFrame, policies: DataFrame) -> DataFrame:
     )
 
 
-def _words(name: str) -> Column:
+def _words(name: Column | str) -> Column:
     return F.regexp_extract_all(F.replace(fold_accents(name), F.lit("'")), F.lit(r"[\p{L}\d]+"), 0)
 
 
@@ -70,6 +75,15 @@ def _form(words: Column | str) -> Column:
     return F.array_join(F.sort_array(words), " ")
 
 
+def _initial(word: Column) -> Column:
+    return F.left(word, F.lit(1))
+
+
+def _allowed_slips(word: Column, other: Column) -> Column:
+    letters = F.greatest(F.length(word), F.length(other))
+    return F.least(F.floor(letters / LETTERS_PER_SLIP), F.lit(HOLDER_SLIPS))
+
+
 def _mentions(claims: DataFrame) -> DataFrame:
     named = claims.select("submission_id", policy_key().alias("reference_no"), "claimant_name")
     return (
@@ -86,18 +100,18 @@ def _matched_to_holders(mentions: DataFrame, holders: DataFrame) -> DataFrame:
     """Give a mention the form of its policy's holder where it is a variant of that name."""
     words, holder = F.col("words"), F.col("holder_words")
     surname_first = F.concat(F.slice(holder, -1, 1), F.slice(holder, 1, F.size(holder) - 1))
-    slips = F.least(
-        F.levenshtein("form", "holder_form"),
-        *[F.levenshtein(F.array_join(words, ""), F.array_join(h, "")) for h in (holder, surname_first)],
-    )
-    initials = F.transform(holder, lambda word: F.left(word, F.lit(1)))
-    shortened = (F.size(F.array_except(words, F.concat(holder, initials))) == 0) & F.exists(
-        words, lambda word: F.length(word) > 1
-    )
+    respaced = F.array_join(words, "").isin([F.array_join(order, "") for order in (holder, surname_first)])
+    initials = F.transform(holder, _initial)
+    strange, unused = F.array_except(words, F.concat(holder, initials)), F.array_except(holder, words)
+
+    def is_misspelt(word: Column) -> Column:
+        return F.exists(unused, lambda own: slips(word, own) <= _allowed_slips(word, own))
+
+    misspelt = F.size(strange).between(1, F.size(unused)) & F.forall(strange, is_misspelt)
     evidence = first_label(
         {
-            "HOLDER_SHORTENED": shortened,
-            "HOLDER_TYPO": (slips <= HOLDER_SLIPS) & (F.length("form") >= SHORTEST_MISSPELT_NAME),
+            "HOLDER_SHORTENED": (F.size(strange) == 0) & F.exists(words, lambda word: F.length(word) > 1),
+            "HOLDER_TYPO": respaced | (misspelt & ((F.size(words) > 1) | (F.size(holder) == 1))),
         }
     )
     own_names = holders.selectExpr("holder_form AS form", "true AS is_holder").distinct()
@@ -125,28 +139,61 @@ def _forms(mentions: DataFrame, holders: DataFrame) -> DataFrame:
 
 def _links(forms: DataFrame) -> DataFrame:
     """For forms that are no holder's, the one better known form that each is a variant of."""
-    words = _words("spelling")
-    is_abbreviation = F.col("form").rlike(r"\A(?:\S \S{2,}|\S{2,} \S)\z")
-    loose = ~F.col("standing.is_holder")
-    full = forms.where(~is_abbreviation)
-
-    misspelt = full.where(loose & (F.length("form") >= SHORTEST_MISSPELT_NAME))
-    ranks = full.select("form", F.struct("standing", "form").alias("rank"))
-    slips = (
-        one_edit_pairs(misspelt.select("form"), full.select("form"))
-        .join(ranks.toDF("typed", "own_rank"), "typed")
-        .join(ranks.toDF("known", "rank"), "known")
+    ranks = forms.select("form", F.struct("standing", "form").alias("rank"))
+    loose = ranks.where(~F.col("rank.standing.is_holder")).toDF("typed", "own_rank")
+    mended = pin(_mended(loose, forms))
+    corrections = pin(
+        skew_safe_join(mended, ranks, ["form"], "inner")
         .where(F.col("rank") > F.col("own_rank"))
         .groupBy("typed")
         .agg(F.max("rank")["form"].alias("known"), F.count_if("rank.standing.is_holder").alias("holders"))
         .where(F.col("holders") <= 1)
     )
+    readings = pin(_sole_readings(forms.join(corrections.select(F.col("typed").alias("form")), "form", "left_anti")))
+    by_strength = [
+        loose.withColumn("form", F.col("typed")).join(readings, "form"),
+        corrections,
+        skew_safe_join(mended, readings, ["form"], "inner").transform(_without_doubt, "typed"),
+    ]
+    options = [links.select("typed", "known", F.lit(turn).alias("turn")) for turn, links in enumerate(by_strength)]
+    return first_per(reduce(DataFrame.union, options), ["typed"], ["turn"]).drop("turn")
+
+
+def _mended(loose: DataFrame, forms: DataFrame) -> DataFrame:
+    """Each `form` that a `typed` one becomes if one word is changed, by one slip, into a word of any name."""
+    words = F.split("typed", " ")
+    places = loose.select("*", F.posexplode(words).alias("place", "word"))
+    vocabulary = forms.select(F.explode(F.split("form", " "))).distinct()
+    near = one_slip_pairs(places.select("word").distinct(), vocabulary).toDF("word", "meant")
+    changed = F.transform(words, lambda word, at: F.when(at == F.col("place"), F.col("meant")).otherwise(word))
+    return (
+        skew_safe_join(places, near.where(_allowed_slips(F.col("word"), F.col("meant")) > 0), ["word"], "inner")
+        .select("typed", "own_rank", _form(changed).alias("form"))
+        .distinct()
+    )
 
-    short_form = _form(F.array(F.left(F.get(words, 0), F.lit(1)), F.try_element_at(words, F.lit(-1))))
-    expansions = (
-        full.groupBy(short_form.alias("form"))
-        .agg(F.min("form").alias("known"), F.count("*").alias("readings"))
-        .where(F.col("readings") == 1)
-        .join(forms.where(loose & is_abbreviation), "form", "left_semi")
+
+def _sole_readings(forms: DataFrame) -> DataFrame:
+    """The short forms, with initials or without middle names, that only one `known` full name has."""
+    words = F.col("words")
+    first, middle, last = F.slice(words, 1, 1), F.slice(words, 2, F.size(words) - 2), F.slice(words, -1, 1)
+    shortenings = [
+        _form(F.concat(given, *between, last))
+        for given in (first, F.transform(first, _initial))
+        for between in ([middle], [F.transform(middle, _initial)], [])
+    ]
+    readings = (
+        forms.withColumn("words", _words(F.regexp_replace("spelling", r"\A([^,]*),(.*)", "$2 $1")))
+        .where(F.size(words) > 1)
+        .select(F.col("form").alias("known"), "standing", F.explode(F.array(*shortenings)).alias("form"))
+        .where(F.col("form") != F.col("known"))
     )
-    return slips.select("typed", "known").union(expansions.select("form", "known"))
+    # A name that is itself short for another is no second reading, unless a policy is held under it.
+    short = readings.select(F.col("form").alias("known"), F.lit(True).alias("is_short")).distinct()
+    full = readings.join(short, "known", "left").where(F.col("is_short").isNull() | F.col("standing.is_holder"))
+    return _without_doubt(full, "form")
+
+
+def _without_doubt(candidates: DataFrame, key: str) -> DataFrame:
+    ends = candidates.groupBy(key).agg(F.min("known").alias("known"), F.max("known").alias("other"))
+    return ends.where(F.col("known") == F.col("other")).drop("other")

@@ -28,6 +28,28 @@ def one_edit_pairs(typed: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
+def one_slip_pairs(typed: DataFrame, known: DataFrame) -> DataFrame:
+    """`one_edit_pairs`, and the pairs that a swap of two neighbouring characters makes equal."""
+
+    def with_letters(strings: DataFrame, name: str) -> DataFrame:
+        return strings.toDF(name).withColumn("letters", F.xxhash64(F.sort_array(F.split(name, ""))))
+
+    anagrams = with_letters(typed, "typed").join(with_letters(known, "known"), "letters")
+    swapped = anagrams.where(slips(F.col("typed"), F.col("known")) == 1).select("typed", "known")
+    return one_edit_pairs(typed, known).union(swapped)
+
+
+def slips(one: Column, other: Column) -> Column:
+    """The edits between two strings, or 1 if they differ only by a swap of neighbours."""
+    edits = F.levenshtein(one, other)
+
+    def is_swapped(place: Column) -> Column:
+        return F.overlay(one, F.reverse(F.substring(one, place, 2)), place, 2) == other
+
+    swap = F.when(edits == 2, F.exists(F.sequence(F.lit(1), F.length(one)), is_swapped))
+    return F.when(swap, 1).otherwise(edits)
+
+
 def _cuts(strings: DataFrame, text: Column) -> DataFrame:
     steps = strings.select(text, F.explode(F.sequence(F.lit(0), 2 * F.length(text))).alias("step"))
     head = F.left(text, F.shiftright("step", 1))

@@ -4,7 +4,7 @@ import random
 import string
 
 from claimledger.investigations.identities import resolve_identities
-from tests.helpers import claim, frame, policy, rows_of
+from tests.helpers import by, claim, frame, policy, rows_of
 
 
 def test_name_variants_and_look_alikes(spark):
@@ -33,6 +33,20 @@ def test_name_variants_and_look_alikes(spark):
     assert {row["claims"] for row in result} == {1}
 
 
+def test_variants_on_other_policies_and_a_relative_on_the_holders_own(spark):
+    variants = [
+        "Mira Vossberg", "M. T. Vossberg", "M. Vossberg", "Mira T. Vossbreg", "Mira T. Bossberg", "M. Vosberg"
+    ]
+    others = ["Mira K. Vossberg-Ulm", "Bo Ulm", "Jo Ulm"]
+    rows = [claim(n, reference_no="POL-9", claimant_name=name) for n, name in enumerate(variants + others)]
+    rows.append(claim(20, claimant_name="Nina T. Vossberg"))
+    policies = frame(spark, "reference_policies", [policy(policyholder="Mira T. Vossberg")])
+    result = resolve_identities(frame(spark, "claim_fields", rows), policies)
+    assert by(result, "claimant_name", "identity_name") == {
+        **dict.fromkeys(variants, "Mira T. Vossberg"), **{name: name for name in [*others, "Nina T. Vossberg"]}
+    }
+
+
 def test_planted_people_are_recovered(spark):
     draw = random.Random(2)
 
