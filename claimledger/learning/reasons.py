@@ -2,7 +2,7 @@
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +16,8 @@ from claimledger.profiles import LENIENT
 from claimledger.scale.keyed import skew_safe_join
 from claimledger.session import pin
 
-# With this few terms the regression is solved from one pass over the data.
-AMOUNT_VOCABULARY = 2000
+# Terms are hashed into this many features, so every one counts, however rare and however many they are.
+HASHED_FEATURES = 1 << 18
 # Keeps the exponential of a wild prediction finite and above zero.
 _LOG_AMOUNT_BOUND = 700.0
 
@@ -57,9 +57,9 @@ def learn_amounts(claims: DataFrame, policies: DataFrame, model_folder: str) ->
     """Fit a ridge regression of the log amount on reason and policy, store it, and score all."""
     examples = split_by_time(originals_with_policy(claims, policies), F.col("claim_amount") > 0)
     stages = [
-        CountVectorizer(inputCol="terms", outputCol="seen", vocabSize=AMOUNT_VOCABULARY),
+        HashingTF(inputCol="terms", outputCol="seen", numFeatures=HASHED_FEATURES),
         VectorAssembler(inputCols=["seen", "log_limit"], outputCol="features"),
-        LinearRegression(solver="normal", regParam=0.01, aggregationDepth=3),
+        LinearRegression(solver="l-bfgs", regParam=0.01, tol=1e-4, aggregationDepth=3),
     ]
     train = _amount_inputs(training_rows(examples)).withColumn("label", F.ln("claim_amount"))
     scored = predict_amounts(examples, fit_and_store(stages, train, model_folder))
@@ -67,8 +67,7 @@ def learn_amounts(claims: DataFrame, policies: DataFrame, model_folder: str) ->
 
 
 def _type_inputs(claims: DataFrame) -> DataFrame:
-    # The constant term keeps the vocabulary from being empty when no reason has a word.
-    return claims.withColumn("terms", F.array_union(reason_words(), F.array(F.lit("any=reason"))))
+    return claims.withColumn("terms", F.array_distinct(reason_words()))
 
 
 def predict_types(claims: DataFrame, model: PipelineModel | None) -> DataFrame:
@@ -90,8 +89,9 @@ def learn_types(claims: DataFrame, policies: DataFrame, model_folder: str) -> Da
     type_index = F.array_position(F.lit(list(POLICY_TYPES)), F.col("label")) - 1
     tally = training_rows(examples).groupBy("claim_reason", type_index.alias("type_index")).count()
     stages = [
-        CountVectorizer(inputCol="terms", outputCol="features"),
-        NaiveBayes(labelCol="type_index", weightCol="count"),
+        HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES),
+        # Most features stay unused, and with full smoothing they would outweigh the words of a small class.
+        NaiveBayes(labelCol="type_index", weightCol="count", smoothing=0.001),
     ]
     # The classifier numbers the classes it has seen, so each type is shown to it once, wordless.
     wordless = claims.sparkSession.range(len(POLICY_TYPES), numPartitions=1).selectExpr("''", "id", "1")

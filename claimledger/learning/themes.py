@@ -17,6 +17,11 @@ from claimledger.scale.keyed import skew_safe_join
 from claimledger.session import pin
 
 NO_THEME = "other"
+# Words about the paperwork, or for just any loss. A pair of them names no cause, however common it is.
+VAGUE_WORDS = """
+    attached attachment call claim claims cost costs details discussed document documents email enclosed
+    expenses form incident invoice letter loss note per phone photos please receipt refer report see
+""".split()
 
 
 def themes_by_month(
@@ -46,6 +51,7 @@ def themes_by_month(
             F.sum(F.when(F.col("place") == 0, F.col("claims"))).alias("opens"),
             F.sum("claims").alias("occurs"),
         )
+        .where(F.size(F.array_except(F.split("theme", " "), F.lit(VAGUE_WORDS))) > 0)
         .where((opens >= max(least_claims, least_share * total)) & (opens >= least_lead * F.col("occurs")))
     )
     found = skew_safe_join(phrases, themes.select("theme"), ["theme"], "left_semi")

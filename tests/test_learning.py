@@ -3,6 +3,7 @@
 import os
 import random
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -112,6 +113,20 @@ def test_stored_reason_models_score_new_claims(spark, tmp_path):
     assert reserves[1] < 1000 < reserves[2]
 
 
+def test_a_rare_word_among_thousands_of_commoner_ones_moves_the_amount(spark, tmp_path):
+    fillers = ["".join(letters) for letters in product("abcdefghijklmn", repeat=3)]
+    draw = random.Random(4)
+    rows = [claim(n, claim_reason="meteorite", claim_amount=1e6 + n) for n in range(3)]
+    rows += [
+        claim(n, claim_reason=" ".join(draw.sample(fillers, 20)), claim_amount=100 + n / 100)
+        for n in range(3, 2000)
+    ]
+    rows.append(claim(2000, claim_reason="Meteorite", claim_amount=None))
+    priced = reasons.learn_amounts(keyed(spark, *rows), master_of(spark, policy()), f"{tmp_path}/amounts")
+    amounts = by(priced, "submission_id", "predicted_amount")
+    assert amounts[2000] > 100_000 and amounts[1999] < 200
+
+
 def test_planted_causes_become_the_themes(spark):
     draw = random.Random(1)
     causes = {"Burst pipe": "burst pipe", "HAIL dented": "hail dented", "Theft of tools": "theft tools"}
@@ -129,7 +144,9 @@ def test_planted_causes_become_the_themes(spark):
         for n, reason in enumerate(["Meteor strike", "?!", "the", " ", None])
     ]
     rows += [claim(950 + n, claim_reason="n/a") for n in range(5)]
-    expected["2026-03", "other"] = 3 + 5
+    vague = ["See attached", "As discussed by phone", "Costs after an incident"] * 4
+    rows += [claim(970 + n, claim_reason=reason) for n, reason in enumerate(vague)]
+    expected["2026-03", "other"] = 3 + 5 + 12
 
     result = {
         (row["month"], row["theme"]): row
