@@ -17,9 +17,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimledger.llm.frames import spare_name
-from claimledger.session import shuffle_partitions, working_tables
+from claimledger.session import pin_as_table, shuffle_partitions, working_tables
 
 PROBES_PER_CELL = 32
+# Within a shard, equal rows of no more bytes than this are never worth dividing between tasks.
+_SMALL_PIECE_BYTES = 16 << 20
 
 # A row's place in the order is one 128-bit number: its key in the high half, its tie-break in the low.
 _HALF = 1 << 64
@@ -47,6 +49,14 @@ class _Cell(NamedTuple):
         return {(first + 1 + span * step // PROBES_PER_CELL) * unit for step in range(PROBES_PER_CELL)}
 
 
+class _Splitters(NamedTuple):
+    """The first place of every piece but the first, the rows below each, and whether all shards are even."""
+
+    places: list[int]
+    rows_below: list[int]
+    are_close: bool
+
+
 def stored_bytes() -> Column:
     """What a document takes in a shard: its text in UTF-8 and one separator."""
     return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
@@ -63,31 +73,39 @@ def assign_shards(
     divided, by `doc_id`, only where this cannot be met otherwise. A shard is sorted in as many pieces
     as it takes to fill the session's shuffle partitions, so it need not fit into a task.
 
-    A null text counts as empty, and a null key comes first. Rows equal in key and `doc_id`, which may be
-    null, get consecutive slots of one shard. With few rows some shards stay empty.
+    A null text counts as empty, and a null key comes first. With few rows some shards stay empty. Rows
+    equal in key and `doc_id`, which may be null, get consecutive places. Should a splitter have to divide
+    them, the corpus is first stored with a number for each row, which is then the last tie-break.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
     spark = docs.sparkSession
     key = F.xxhash64(F.coalesce("text", F.lit(""))) if key is None else key.cast("long")
-    place = F.struct(F.coalesce(key, F.lit(-_SIGN)).alias("key"), F.xxhash64("doc_id").alias("tie"))
+    key, tie = F.coalesce(key, F.lit(-_SIGN)).alias("key"), F.xxhash64("doc_id")
+    place, piece = spare_name(docs, "place"), spare_name(docs, "piece")
     per_shard = math.ceil(shuffle_partitions(spark) / shards)
-    with working_tables(spark) as keep:
-        sizes = keep(docs.select(place.alias("place"), stored_bytes().alias("bytes")))
-        splitters, rows_below = _find_splitters(sizes, shards * per_shard, tolerance / shards)
 
-    starts = [0, *rows_below]
+    def search(rows: DataFrame) -> _Splitters:
+        with working_tables(spark) as keep:
+            sizes = keep(rows.select(F.col(place).alias("place"), stored_bytes().alias("bytes")))
+            return _find_splitters(sizes, shards, per_shard, tolerance)
+
+    placed = docs.withColumn(place, F.struct(key, tie.alias("tie")))
+    if not (splitters := search(placed)).are_close:
+        own_tie = tie.bitwiseXOR(F.shiftrightunsigned(F.xxhash64(F.monotonically_increasing_id()), 16))
+        placed = pin_as_table(docs.withColumn(place, F.struct(key, own_tie.alias("tie"))))
+        splitters = search(placed)
+
+    starts = [0, *splitters.rows_below]
     first_slots = [start - starts[piece - piece % per_shard] for piece, start in enumerate(starts)]
-    own_place, piece = spare_name(docs, "place"), spare_name(docs, "piece")
     first_slot = F.get(F.from_json(F.lit(str(first_slots)), "array<long>"), piece)
-    in_piece = Window.partitionBy(piece).orderBy(f"{own_place}.key", f"{own_place}.tie")
+    in_piece = Window.partitionBy(piece).orderBy(f"{place}.key", f"{place}.tie")
     return (
-        docs.withColumn(own_place, place)
-        .withColumn(piece, _range_number(splitters)(own_place))
+        placed.withColumn(piece, _range_number(splitters.places)(place))
         .repartitionById(len(starts), piece)
         .withColumn("shard", (F.col(piece) / per_shard).cast("int"))
         .withColumn("slot", first_slot + F.row_number().over(in_piece) - 1)
-        .drop(own_place, piece)
+        .drop(place, piece)
     )
 
 
@@ -96,18 +114,18 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
-def _find_splitters(sizes: DataFrame, pieces: int, tolerance: float) -> tuple[list[int], list[int]]:
-    """The first place of every piece but the first, and how many rows lie below each."""
+def _find_splitters(sizes: DataFrame, shards: int, per_shard: int, tolerance: float) -> _Splitters:
+    pieces = shards * per_shard
     first_probes = pieces * PROBES_PER_CELL
     cells = _histogram(sizes, [_HALF * step // first_probes * _HALF for step in range(1, first_probes)])
     if not cells:
-        return [], []
+        return _Splitters([], [], True)
     total = sum(cell.bytes for cell in cells)
-    slack = tolerance * total
+    slack = tolerance * total / shards
     slack_of_one_key = max(slack, max(cell.largest for cell in cells) / 2)
     while True:
         below = [0, *accumulate(cell.bytes for cell in cells)]
-        cuts, brackets, probes = [], set(), set()
+        cuts, brackets, probes, are_close = [], set(), set(), True
         for piece in range(1, pieces):
             target = total * piece / pieces
             index = bisect.bisect_right(below, target) - 1
@@ -115,12 +133,16 @@ def _find_splitters(sizes: DataFrame, pieces: int, tolerance: float) -> tuple[li
             cell = cells[index]
             cuts.append(cut)
             brackets |= {cell.first, min(cell.last + 1, _LAST_PLACE)}
-            if cell.first < cell.last and miss > (slack_of_one_key if cell.one_key else slack):
+            if miss <= (slack_of_one_key if cell.one_key else slack):
+                continue
+            if cell.first < cell.last:
                 probes |= cell.probes()
+            elif piece % per_shard == 0 or cell.bytes > max(total / pieces, _SMALL_PIECE_BYTES):
+                are_close = False
         if not probes:
             firsts = [*(cell.first for cell in cells), _LAST_PLACE]
             rows_below = [0, *accumulate(cell.rows for cell in cells)]
-            return [firsts[cut] for cut in cuts], [rows_below[cut] for cut in cuts]
+            return _Splitters([firsts[cut] for cut in cuts], [rows_below[cut] for cut in cuts], are_close)
         cells = _histogram(sizes, sorted(brackets | probes))
 
 

@@ -35,6 +35,11 @@ def test_a_text_with_a_third_of_the_rows_is_divided(spark, partitions):
         assert_balanced(rows_of(assign_shards(documents(spark, rows), 7)), 7)
 
 
+def test_so_is_one_row_that_is_repeated_as_often(spark):
+    rows = [doc(n, prose(n, n % 40)) if n % 3 else doc(None, "the same é" * 9) for n in range(3000)]
+    assert_balanced(rows_of(assign_shards(documents(spark, rows), 7)), 7)
+
+
 def test_small_groups_of_equal_texts_stay_together(spark):
     rows = [doc(n, prose(n // 3, 10)) for n in range(900)] + [doc(900, prose(900, 60))]
     result, homes = rows_of(assign_shards(documents(spark, rows), 16)), defaultdict(set)
