@@ -11,6 +11,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -20,9 +21,13 @@ from claimledger.llm.frames import per_slice, text_column
 from claimledger.llm.words import WHITESPACE, bounds_of, folding, run_bounds, slices, split_words
 from claimledger.session import shuffle_partitions
 
-# Bytes of text whose shingles a task sends off together, and whose shingles meet in one bucket.
-PACK_BYTES = 12 << 20
-BUCKET_BYTES = 24 << 20
+# A task sends its shingles off in packs, as one block for each bucket of hashes. A bucket gets the shingles
+# of so many bytes of text. For blocks to stay worth a row, both grow with the root of a corpus beyond some
+# terabytes: at 100 TB to 23 million shingles and 140 MB.
+PACK_SHINGLES = 1 << 20
+BUCKET_BYTES = 16 << 20
+BLOCK_SHINGLES = 32
+_BYTES_PER_WORD = 6
 
 _WORDS = folding(WHITESPACE)
 # An odd multiplier with well-mixed bits: 2**64 divided by the golden ratio.
@@ -86,8 +91,9 @@ def shingle_census(docs: DataFrame, width: int) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long"), text_column().alias("text"))
     partitions = shuffle_partitions(docs.sparkSession)
-    (total,) = docs.agg(F.sum(F.octet_length("text"))).first()
-    buckets = partitions * math.ceil((total or 1) / BUCKET_BYTES / partitions)
+    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    bucket_bytes = max(BUCKET_BYTES, math.isqrt(total * BLOCK_SHINGLES * _BYTES_PER_WORD))
+    buckets = partitions * math.ceil(total / bucket_bytes / partitions)
     blocks = from_arrow_schema(_BLOCKS)
     return (
         texts.mapInArrow(partial(_send_packs, width=width, buckets=buckets), blocks)
@@ -100,19 +106,27 @@ def shingle_census(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _send_packs(batches: Iterator[pa.RecordBatch], width: int, buckets: int) -> Iterator[pa.RecordBatch]:
+    full, task = max(PACK_SHINGLES, buckets * BLOCK_SHINGLES), TaskContext.get().partitionId()
+    doc_ids, sets, held, sent = [], [], 0, 0
     for batch in batches:
-        for start in range(0, len(batch), 1 << _OWNER_BITS):
-            rows = batch.slice(start, 1 << _OWNER_BITS)
-            for part in slices(rows["text"], PACK_BYTES):
-                yield _blocks_of_pack(rows[part], width, buckets)
-
-
-def _blocks_of_pack(docs: pa.RecordBatch, width: int, buckets: int) -> pa.RecordBatch:
+        for doc_id, shingles in zip(batch["doc_id"].to_pylist(), shingle_sets(batch["text"], width)):
+            doc_ids.append(doc_id)
+            sets.append(shingles)
+            held += len(shingles)
+            if held >= full or len(sets) == 2**_OWNER_BITS:
+                yield _blocks_of_pack((task, sent), doc_ids, sets, buckets)
+                doc_ids, sets, held, sent = [], [], 0, sent + 1
+    if sets:
+        yield _blocks_of_pack((task, sent), doc_ids, sets, buckets)
+
+
+def _blocks_of_pack(
+    origin: tuple[int, int], doc_ids: list[int | None], sets: list[np.ndarray], buckets: int
+) -> pa.RecordBatch:
     """One block per bucket, and one that lists the documents. A block's keys with an owner come first."""
-    sets = list(shingle_sets(docs["text"], width))
-    members = list(zip(docs["doc_id"].to_pylist(), map(len, sets), map(xxh3_128_digest, sets)))
+    members = list(zip(doc_ids, map(len, sets), map(xxh3_128_digest, sets)))
     # A repeated task may pack differently. Named by content, a pack never gets the counts of another.
-    pack = xxh3_64_intdigest(repr(members).encode()) >> 1
+    pack = xxh3_64_intdigest(repr((origin, members)).encode()) >> 1
     blocks = [{"bucket": pack % buckets, "pack": pack, "keys": b"", "owners": b"", "members": members}]
 
     entries = np.concatenate([own >> _OWNER_BITS << _OWNER_BITS | owner for owner, own in enumerate(sets)])
@@ -151,7 +165,7 @@ def _keep_private(blocks: pa.Table) -> pa.Table:
 
 
 def _count_private(blocks: pa.Table) -> pa.Table:
-    """Add up the replies to one pack. Packs of the same name are copies, and have nothing private."""
+    """Add up the replies to one pack."""
     members = pa.Table.from_struct_array(pc.list_flatten(blocks["members"].combine_chunks()))
     owners = np.frombuffer(b"".join(blocks["owners"].to_pylist()), np.uint16)
     return members.append_column("private", [np.bincount(owners, minlength=len(members))[: len(members)]])

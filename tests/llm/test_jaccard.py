@@ -78,7 +78,7 @@ def test_near_copies_of_one_text_are_not_compared_with_each_other(spark, monkeyp
 
 
 def test_private_shingles_are_counted_across_packs_and_buckets(spark, monkeypatch):
-    monkeypatch.setattr(shingles, "PACK_BYTES", 3000)
+    monkeypatch.setattr(shingles, "PACK_SHINGLES", 500)
     monkeypatch.setattr(shingles, "BUCKET_BYTES", 5000)
     rows = drifting_copies(1)
     sets = {row["doc_id"]: shingles_of(row["text"], 3) for row in rows}
