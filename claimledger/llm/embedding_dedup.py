@@ -8,7 +8,9 @@ double precision. Tasks return counts and groups, never pairs, so a mass of near
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,9 @@ from claimledger.llm.frames import with_fields
 from claimledger.scale.keyed import skew_safe_join
 from claimledger.session import pin_as_table, shuffle_partitions, working_tables
 
+# The tiles form a ring, and one wave pairs those that are at this many distances around it. A wave's
+# shuffle is released before the next, so the disk holds a fixed number of copies of the codes.
+DISTANCES_PER_WAVE = 6
 # Tiles are multiplied in square blocks of this many vectors.
 BLOCK_ROWS = 1024
 # Added to every error bound, for the rounding of the few single-precision steps that apply it.
@@ -37,7 +42,7 @@ def embedding_groups(vectors: DataFrame, threshold: float = 0.9, tile_bytes: int
 
     Returns for each row its `vec_id`, `n_links` to other rows, `component_id` (the smallest `vec_id` that
     links reach) and `kept` (whether that is its own). No link is missed. A tile holds about `tile_bytes` of
-    codes and is sent to one task per other tile, so the work grows with the square of the distinct vectors.
+    codes and meets every other in one task, so the work grows with the square of the distinct vectors.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, and
     vectors of different lengths do not link. Nor does a row without a `vec_id`; its component is null and
@@ -54,7 +59,13 @@ def embedding_groups(vectors: DataFrame, threshold: float = 0.9, tile_bytes: int
     quantised = F.arrow_udf(quantise, "codes binary, scale double, error double")
     with working_tables(vectors.sparkSession) as keep:
         distinct = keep(with_fields(distinct, quantised("embedding")))
-        confirmed = keep(_confirm(_screen(distinct, threshold, tile_bytes), distinct, threshold))
+        count = _tile_count(distinct, tile_bytes)
+        tiles = keep(_tiles(distinct, count))
+        waves = [
+            keep(_confirm(_screen(tiles, count, distances, threshold), distinct, threshold))
+            for distances in batched(range(count // 2 + 1), DISTANCES_PER_WAVE)
+        ]
+        confirmed = reduce(DataFrame.union, waves)
 
         reached = confirmed.groupBy("node").agg(F.sum("links").alias("links"))
         n_links = (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
@@ -101,15 +112,24 @@ def _full_precision(embeddings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return matrix, np.einsum("ij,ij->i", matrix, matrix)
 
 
-def _screen(distinct: DataFrame, threshold: float, tile_bytes: int) -> DataFrame:
-    """For each `cell`, two tiles or one `alone`, the `node`s on each `side` that may have a link there."""
-    spark = distinct.sparkSession
+def _tile_count(distinct: DataFrame, tile_bytes: int) -> int:
     (total,) = distinct.agg(F.sum(F.length("codes"))).first()
-    # Two cells per core at least.
-    tiles = max(math.ceil((total or 0) / tile_bytes), math.isqrt(4 * spark.sparkContext.defaultParallelism))
-    partitions = min(tiles * (tiles + 1) // 2, max(tiles, shuffle_partitions(spark)))
-    tile, other = F.col("tile"), F.col("other")
-    low, high = F.least(tile, other), F.greatest(tile, other)
+    # Two pairs of tiles per core at least.
+    fewest = math.isqrt(4 * distinct.sparkSession.sparkContext.defaultParallelism)
+    return max(math.ceil((total or 0) / tile_bytes), fewest)
+
+
+def _tiles(distinct: DataFrame, count: int) -> DataFrame:
+    members = F.collect_list(F.struct("node", "codes", "scale", "error")).alias("members")
+    return distinct.groupBy(F.pmod(F.xxhash64("node"), F.lit(count)).alias("tile")).agg(members)
+
+
+def _screen(tiles: DataFrame, count: int, distances: Sequence[int], threshold: float) -> DataFrame:
+    """For each `cell`, two tiles or one `alone`, the `node`s on each `side` that may have a link there."""
+    partitions = max(count, min(count * len(distances), shuffle_partitions(tiles.sparkSession)))
+    steps = sorted({sign * distance for distance in distances for sign in (1, -1)})
+    distance = F.abs("step").cast("long")
+    first = F.pmod(F.col("tile") + F.least("step", F.lit(0)), F.lit(count))
 
     def suspects(cell: pa.Table) -> pa.Table:
         packed = cell["members"].combine_chunks()
@@ -123,15 +143,10 @@ def _screen(distinct: DataFrame, threshold: float, tile_bytes: int) -> DataFrame
         return members.select(["cell", "side", "alone", "node"]).filter(suspect)
 
     return (
-        distinct.groupBy(F.pmod(F.xxhash64("node"), F.lit(tiles)).alias("tile"))
-        .agg(F.collect_list(F.struct("node", "codes", "scale", "error")).alias("members"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
-        .select(
-            (F.shiftright(high * (high + 1), 1) + low).alias("cell"),
-            (tile > other).alias("side"),
-            (tile == other).alias("alone"),
-            "members",
-        )
+        tiles.withColumn("step", F.explode(F.lit(steps)))
+        # Opposite tiles would meet from either end.
+        .where((2 * distance < count) | (first < distance))
+        .withColumns({"cell": distance * count + first, "side": F.col("step") < 0, "alone": distance == 0})
         .withColumn("partition", (F.col("cell") % partitions).cast("int"))
         .repartitionById(partitions, "partition")
         .groupBy("partition", "cell")

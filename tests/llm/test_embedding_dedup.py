@@ -24,9 +24,10 @@ def test_the_error_bound_holds_for_lopsided_vectors():
     assert np.all(abs(unit @ unit.T - rounded @ rounded.T) <= np.outer(1 + error, 1 + error) - 1 + 1e-12)
 
 
-@pytest.mark.parametrize("dimensions", [5, 1100])
-def test_equals_comparing_all_pairs_even_a_hair_from_the_threshold(spark, monkeypatch, dimensions):
+@pytest.mark.parametrize(("dimensions", "tile_rows"), [(5, 40), (1100, 45)])
+def test_equals_comparing_all_pairs_even_a_hair_from_the_threshold(spark, monkeypatch, dimensions, tile_rows):
     monkeypatch.setattr(embedding_dedup, "BLOCK_ROWS", 16)
+    monkeypatch.setattr(embedding_dedup, "DISTANCES_PER_WAVE", 3)
     dice, rows = np.random.default_rng(dimensions), []
     for number in range(100):
         one, across = np.linalg.qr(dice.normal(size=(dimensions, 2)))[0].T
@@ -38,7 +39,8 @@ def test_equals_comparing_all_pairs_even_a_hair_from_the_threshold(spark, monkey
     components = smallest_reachable(range(len(rows)), np.argwhere(linked).tolist())
 
     table = vectors(spark, [(number, row.tolist()) for number, row in enumerate(rows)])
-    assert by(embedding_groups(table, tile_bytes=40 * dimensions), "vec_id", "n_links", "component_id", "kept") == {
+    groups = embedding_groups(table, tile_bytes=tile_rows * dimensions)
+    assert by(groups, "vec_id", "n_links", "component_id", "kept") == {
         number: (linked[number].sum() - 1, root, root == number) for number, root in components.items()
     }
 
