@@ -105,11 +105,16 @@ def _hash_units(batches: Iterator[pa.RecordBatch], units: dict[str, int]) -> Ite
 
 
 def _telling_runs(repeats: DataFrame) -> DataFrame:
-    """For each document, the runs of adjoining repeats that hold at least one long unit."""
+    """For each document, the runs of adjoining repeats that hold at least one long unit.
+
+    Repeated rows are dropped first, so a window covers one text however often its row occurs.
+    """
     in_order = Window.partitionBy(*_DOCUMENT).orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        repeats.withColumn("after_gap", F.col("start") > reached)
+        repeats.select(*_DOCUMENT, "start", "end", "telling")
+        .distinct()
+        .withColumn("after_gap", F.col("start") > reached)
         .withColumn("run", F.count_if("after_gap").over(in_order))
         .groupBy(*_DOCUMENT, "run")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.bool_or("telling").alias("telling"))
