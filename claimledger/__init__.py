@@ -1,7 +1,14 @@
 """Insurance claim forms from PDF to audited verdict, as Spark batch and streaming jobs."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from claimledger.profiles import LENIENT, STRICT, Profile
 from claimledger.session import build_session
 from claimledger.workspace import Workspace
 
 __all__ = ["LENIENT", "STRICT", "Profile", "Workspace", "build_session"]
+
+# Task functions carry the few helpers they use, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

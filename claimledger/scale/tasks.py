@@ -1,10 +1,8 @@
-"""The one place where per-row Python runs: over Arrow batches, inside Spark's tasks."""
+"""Running Python for each row: over Arrow batches, inside Spark's tasks."""
 
-import sys
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -12,9 +10,6 @@ from pyspark.sql.types import StructType
 
 from claimledger.session import task_slots
 
-# Task functions carry the few helpers they use, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__.partition(".")[0]])
-
 
 def deal_out(rows: DataFrame, key: str) -> DataFrame:
     """Spread small rows over all task slots, ahead of slow work on each, such as moving a file.
