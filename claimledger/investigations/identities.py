@@ -149,13 +149,14 @@ def _links(forms: DataFrame) -> DataFrame:
         .agg(F.max("rank")["form"].alias("known"), F.count_if("rank.standing.is_holder").alias("holders"))
         .where(F.col("holders") <= 1)
     )
-    readings = pin(_sole_readings(forms.join(corrections.select(F.col("typed").alias("form")), "form", "left_anti")))
+    well_spelt = forms.join(corrections.select(F.col("typed").alias("form")), "form", "left_anti")
+    readings = pin(_sole_readings(well_spelt))
     by_strength = [
         loose.withColumn("form", F.col("typed")).join(readings, "form"),
         corrections,
         skew_safe_join(mended, readings, ["form"], "inner").transform(_without_doubt, "typed"),
     ]
-    options = [links.select("typed", "known", F.lit(turn).alias("turn")) for turn, links in enumerate(by_strength)]
+    options = [links.select("typed", "known", F.lit(n).alias("turn")) for n, links in enumerate(by_strength)]
     return first_per(reduce(DataFrame.union, options), ["typed"], ["turn"]).drop("turn")
 
 
@@ -165,9 +166,10 @@ def _mended(loose: DataFrame, forms: DataFrame) -> DataFrame:
     places = loose.select("*", F.posexplode(words).alias("place", "word"))
     vocabulary = forms.select(F.explode(F.split("form", " "))).distinct()
     near = one_slip_pairs(places.select("word").distinct(), vocabulary).toDF("word", "meant")
-    changed = F.transform(words, lambda word, at: F.when(at == F.col("place"), F.col("meant")).otherwise(word))
+    place, meant = F.col("place"), F.col("meant")
+    changed = F.transform(words, lambda word, at: F.when(at == place, meant).otherwise(word))
     return (
-        skew_safe_join(places, near.where(_allowed_slips(F.col("word"), F.col("meant")) > 0), ["word"], "inner")
+        skew_safe_join(places, near.where(_allowed_slips(F.col("word"), meant) > 0), ["word"], "inner")
         .select("typed", "own_rank", _form(changed).alias("form"))
         .distinct()
     )
@@ -190,8 +192,8 @@ def _sole_readings(forms: DataFrame) -> DataFrame:
     )
     # A name that is itself short for another is no second reading, unless a policy is held under it.
     short = readings.select(F.col("form").alias("known"), F.lit(True).alias("is_short")).distinct()
-    full = readings.join(short, "known", "left").where(F.col("is_short").isNull() | F.col("standing.is_holder"))
-    return _without_doubt(full, "form")
+    is_full = F.col("is_short").isNull() | F.col("standing.is_holder")
+    return _without_doubt(readings.join(short, "known", "left").where(is_full), "form")
 
 
 def _without_doubt(candidates: DataFrame, key: str) -> DataFrame:

@@ -5,6 +5,7 @@ index mends itself after a crash, an edit or a loss, and may be deleted at any t
 """
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +13,8 @@ from pyspark.sql import functions as F
 from claimledger.operators.record_store import FILE_PREFIXES
 from claimledger.scale.keyed import skew_safe_join
 from claimledger.schemas import ddl
-from claimledger.session import working_tables
-from claimledger.sources import documents, storage
-from claimledger.sources.json_records import parse_records
-from claimledger.sources.listing import list_folder
+from claimledger.sources import storage
+from claimledger.sources.json_records import LINE_FILES, parse_records
 from claimledger.sources.tables import read_or_empty
 
 # What it takes to recognise a submission and its copies, and to give its receipt again.
@@ -30,8 +29,8 @@ INDEXED = {
     "original_pdf_source": "string",
 }
 
-_FILE = {"path": "string", "modification_time": "timestamp", "length": "bigint"}
-_ENTRY = ddl({**_FILE, "is_complete": "boolean", **INDEXED})
+_ENTRY = ddl({"file": "string", "is_complete": "boolean", **INDEXED})
+_OLD_SILVER_FILES = f"{FILE_PREFIXES['silver']}*.json"
 
 
 def layer_index(spark: SparkSession, store: str) -> dict[str, DataFrame]:
@@ -47,29 +46,30 @@ def layer_index(spark: SparkSession, store: str) -> dict[str, DataFrame]:
 
     entries = indexed().limit(0)
     if not all(storage.is_empty(spark, folder) for folder in folders):
-        is_old_record = F.col("path").rlike(rf"\Asilver/{FILE_PREFIXES['silver']}[^/]*\.json\z")
-        files = list_folder(spark, store, folders).where((F.col("length") > 0) & (_has_lines() | is_old_record))
-        with working_tables(spark) as keep:
-            new = keep(files.join(indexed().select(*_FILE).distinct(), list(_FILE), "left_anti"))
-            if not new.isEmpty():
-                added = parse_records(_texts(new, store), INDEXED)
-                storage.write_if_absent(spark, f"{index}/{uuid.uuid4().hex}", added.write.parquet)
-        entries = skew_safe_join(indexed().where("is_complete"), files, list(_FILE), "left_semi")
-    return {name: entries.where(F.col("path").startswith(f"{name}/")).select(*INDEXED) for name in FILE_PREFIXES}
+        names = f"{{{LINE_FILES},{_OLD_SILVER_FILES}}}"
+        files = spark.read.load(folders, "binaryFile", pathGlobFilter=names).select(_file(), "path")
+        new = files.join(indexed().select("file").distinct(), "file", "left_anti")
+        for texts in _record_texts(new, store):
+            added = parse_records(texts, INDEXED)
+            storage.write_if_absent(spark, f"{index}/{uuid.uuid4().hex}", added.write.parquet)
+        entries = skew_safe_join(indexed().where("is_complete"), files.select("file"), ["file"], "left_semi")
+    return {layer: entries.where(F.col("file").startswith(layer)).select(*INDEXED) for layer in FILE_PREFIXES}
 
 
-def _has_lines() -> Column:
-    return F.col("path").rlike(r"\A[^/]+/part-[^/]+\z")
+def _file() -> Column:
+    """The file that a row is read from, as its layer and name, its size and its time."""
+    path, time = F.substring_index("_metadata.file_path", "/", -2), "_metadata.file_modification_time"
+    return F.concat_ws(" ", path, "_metadata.file_size", F.unix_millis(time)).alias("file")
 
 
-def _texts(files: DataFrame, store: str) -> DataFrame:
-    """The `content` of each record in the listed files. Those with many records are few: one per task."""
-    spark = files.sparkSession
-    singles = documents.fetch(files.where(~_has_lines()), store)
-    paths = [f"{store}/{row.path}" for row in files.where(_has_lines()).collect()]
-    texts = singles.withColumn("content", F.col("content").cast("string"))
-    if not paths:
-        return texts
-    path = F.substring_index("_metadata.file_path", "/", -2).alias("path")
-    lines = spark.read.text(paths).select(path, F.col("value").alias("content"))
-    return texts.unionByName(lines.join(F.broadcast(files.where(_has_lines())), "path"))
+def _record_texts(files: DataFrame, store: str) -> Iterator[DataFrame]:
+    """The `file` and `content` of the records in `files`, for each kind of file that is among them."""
+    reader, columns = files.sparkSession.read, (_file(), F.col("value").alias("content"))
+    # A task writes one file of lines, so those are few. All old files together make one null.
+    has_lines = ~F.col("file").startswith(f"silver/{FILE_PREFIXES['silver']}")
+    paths = {path for (path,) in files.select(F.when(has_lines, F.col("path"))).distinct().collect()}
+    if paths - {None}:
+        yield reader.text(sorted(paths - {None})).select(*columns)
+    if None in paths:
+        old = reader.text(f"{store}/silver", wholetext=True, pathGlobFilter=_OLD_SILVER_FILES)
+        yield old.select(*columns).join(files, "file", "left_semi")
