@@ -1,7 +1,7 @@
 """Spark jobs that turn a text corpus into training data for language models.
 
-Every operator takes and returns DataFrames, and reads a document's identifier and text from the columns
-`doc_id` and `text`. One that adds columns treats them as `withColumn` does: an input column of the same
+Every operator takes and returns DataFrames, and reads a document from the columns `doc_id`, an integer,
+and `text`. One that adds columns treats them as `withColumn` does: an input column of the same
 name is replaced, and all others pass through, whatever they are called. `queries` applies each operator to
 a folder of Parquet tables. Nothing else in the library depends on this package.
 """

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimledger.llm.frames import per_slice, spare_name, text_column, unpack
+from claimledger.llm.frames import per_slice, spare_name, text_column, unpack, use_small_batches
 from claimledger.llm.spans import SPANS, Span, merged, without_spans
 from claimledger.llm.suffix_automaton import SuffixAutomaton
 from claimledger.llm.words import ASCII_NON_ALPHANUMERIC, Words, folding, split_words
@@ -86,6 +86,7 @@ def _with_findings(
 ) -> DataFrame:
     if window < 1 or not 0 < item_coverage <= 1:
         raise ValueError("The window must be positive, and the coverage above 0 and at most 1")
+    use_small_batches(docs.sparkSession)
     items = items.select(F.col("item_id").cast("string"), text_column().alias("text")).distinct()
     (total,) = items.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()
     parts = math.ceil((total or 1) / automaton_bytes)

@@ -3,15 +3,27 @@
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from claimledger.llm.words import slices
+from claimledger.llm.words import SLICE_BYTES, slices
 from claimledger.scale.keyed import skew_safe_join
 from claimledger.session import Pin
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python one slice at a time, unless the session has chosen a size of its own.
+
+    A task holds each batch several times over, outside the JVM's heap. Results are computed lazily, so
+    the setting has to stay.
+    """
+    if _BATCH_BYTES_SETTING not in spark.conf.getAll:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
+
 
 def text_column() -> Column:
     """`text` as a string that Python can decode: bytes that are not UTF-8 become U+FFFD."""

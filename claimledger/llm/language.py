@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimledger.llm.frames import per_slice, sample_texts, text_column, with_fields
+from claimledger.llm.frames import per_slice, sample_texts, text_column, use_small_batches, with_fields
 from claimledger.llm.suffix_automaton import SuffixAutomaton
 from claimledger.llm.words import SPACE, bounds_of, folded_bytes, folding, sums_within
 from claimledger.session import working_tables
@@ -96,6 +96,7 @@ def identify_language(docs: DataFrame, languages: dict[str, PhraseTable]) -> Dat
         winners = np.array(names, object)[bits.argmin(axis=0)]
         return np.where(known, winners, UNDETERMINED), known / odds.sum(axis=0)
 
+    use_small_batches(docs.sparkSession)
     identify = per_slice(compute, "lang_pred string, score double")
     return with_fields(docs, identify(text_column(), _has_letter()))
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from claimledger.llm.frames import spare_name, text_column, with_lookup
+from claimledger.llm.frames import spare_name, text_column, use_small_batches, with_lookup
 from claimledger.llm.spans import SPANS, without_spans
 from claimledger.llm.words import slices
 from claimledger.scale.keyed import skew_safe_join
@@ -53,6 +53,7 @@ def remove_repeats(
     """
     if not units or not units.keys() <= UNIT_ENDS.keys():
         raise ValueError(f"The kinds of unit are {', '.join(UNIT_ENDS)}")
+    use_small_batches(docs.sparkSession)
     last = F.lit(2**63 - 1)
     document = F.struct(
         F.coalesce(F.lit(0) if rank is None else rank.cast("long"), last).alias("rank"),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from claimledger.llm.frames import per_slice, text_column
+from claimledger.llm.frames import per_slice, text_column, use_small_batches
 from claimledger.llm.words import WHITESPACE, bounds_of, folding, run_bounds, slices, split_words
 from claimledger.session import shuffle_partitions
 
@@ -89,6 +89,7 @@ def shingle_census(docs: DataFrame, width: int) -> DataFrame:
     shingle is no hot key. Shingles that agree in that part of the hash count as shared, hence `private` is
     a lower bound.
     """
+    use_small_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), text_column().alias("text"))
     partitions = shuffle_partitions(docs.sparkSession)
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1

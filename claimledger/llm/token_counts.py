@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from claimledger.llm.frames import per_slice, text_column, with_fields
+from claimledger.llm.frames import per_slice, text_column, use_small_batches, with_fields
 from claimledger.llm.words import WHITESPACE, folding, split_words, sums_within
 
 # How SentencePiece marks a piece that starts a word, and how word-piece lists mark one that does not.
@@ -127,6 +127,7 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, lower: bool = False) -
     Words are parted by white space, and each punctuation mark is a word of its own. A word of any length
     that the vocabulary cannot make up is one unknown token. A null or empty text has none of the three.
     """
+    use_small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(tuple(PieceCounter.of(vocabulary)))
 
     def compute(texts: pa.Array) -> list[np.ndarray]:

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimledger.llm.frames import per_slice, sample_texts, spare_name, text_column, with_fields
+from claimledger.llm.frames import per_slice, sample_texts, spare_name, text_column, use_small_batches, with_fields
 from claimledger.llm.words import (
     ASCII_NON_ALPHANUMERIC,
     Words,
@@ -76,9 +76,10 @@ def train_toxicity(
     and has at most `max_features` weights. Null texts are left out, and repeated ones count once. If either
     kind has no example, the model gives every text the prior.
     """
-    if not 0 <= prior <= 1:
-        raise ValueError("The prior is a share between 0 and 1")
+    if not 0 <= prior <= 1 or max_features > 2**15:
+        raise ValueError("The prior is a share between 0 and 1, and there are at most 32,768 features")
     prior = float(np.clip(prior, 1e-6, 1 - 1e-6))
+    use_small_batches(confirmed.sparkSession)
     examples = (
         confirmed.select(F.lit(True).alias("label"), "text")
         .union(unlabelled.select(F.lit(False), "text"))
@@ -102,21 +103,21 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
 
     Only the text counts, and all of it. A null or empty text scores like any other without a known feature.
     """
-    scored = docs.withColumn("score", _score(model))
-    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+    return _with_score(docs, "score", model).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The rows, unchanged, that `score_toxicity` does not predict to be toxic."""
     score = spare_name(docs, "score")
-    return docs.withColumn(score, _score(model)).where(F.col(score) < threshold).drop(score)
+    return _with_score(docs, score, model).where(F.col(score) < threshold).drop(score)
 
 
-def _score(model: ToxicityModel) -> Column:
+def _with_score(docs: DataFrame, name: str, model: ToxicityModel) -> DataFrame:
     def compute(texts: pa.Array) -> tuple[np.ndarray]:
         return (_sigmoid(_feature_matrix(texts, model.features).times(model.weights) + model.bias),)
 
-    return per_slice(compute, "score double")(text_column())["score"]
+    use_small_batches(docs.sparkSession)
+    return docs.withColumn(name, per_slice(compute, "score double")(text_column())["score"])
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
@@ -166,9 +167,10 @@ def _feature_vector(features: list[str]) -> Column:
         matrix = _feature_matrix(texts, features)
         order = np.argsort(matrix.rows, kind="stable")
         cuts = np.searchsorted(matrix.rows[order], np.arange(1, len(texts)))
-        return [np.split(part[order], cuts) for part in (matrix.columns, matrix.values)]
+        entries = (matrix.columns.astype(np.int16), matrix.values.astype(np.float32))
+        return [np.split(part[order], cuts) for part in entries]
 
-    return per_slice(compute, "columns array<long>, values array<double>")(text_column())
+    return per_slice(compute, "columns array<short>, values array<float>")(text_column())
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
