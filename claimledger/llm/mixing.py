@@ -118,8 +118,9 @@ def _round_up(rows: DataFrame, sources: DataFrame, seed: int, keep: Pin) -> Data
         .withColumns({"mass": chance * F.col("size"), "lot": F.xxhash64(F.lit(seed), "doc_id")})
         .select("source", "lot", "size", "id", "mass")
     )
-    # The rows of a source take consecutive leaves in random order, so every block is small.
-    leaves = number_rows(fractional, ["source", "lot", "size", "id"], "block")
+    # The rows of a source take consecutive leaves, so every block is small. Long documents come first: they
+    # then meet their like, which keeps the spread of lengths and leaves a shorter one to be rounded alone.
+    leaves = number_rows(fractional, ["source", F.desc("size"), "lot", "id"], "block")
     contender = F.struct(F.col("block").alias("leaf"), "size", "mass", "id")
     undecided = leaves.select("source", "block", contender.alias("contender"))
     winners, level, last_leaf = [], 0, leaves.count()
