@@ -1,7 +1,12 @@
 """From a raw corpus to training shards: filter, deduplicate, decontaminate, mix and shard.
 
 Each stage takes the documents that the one before it kept, and the folder with the tables `labels` and
-`benchmark`. All but the last return the columns that they were given.
+`benchmark`. All but the last return the columns that they were given, extra ones included.
+
+Null, empty and wordless texts pass the three filters and leave at the mix, to which they add nothing. Texts
+of any length are read whole. Repeated rows become one at the second stage. A row without a `doc_id` is never
+taken for a duplicate, and a null source is a source of its own. Empty tables give an empty result, and
+without a confirmed toxic document or a benchmark item that filter keeps everything.
 
     spark-submit corpus_pipeline.py TABLES_FOLDER OUTPUT_FOLDER
 """
