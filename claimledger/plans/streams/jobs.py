@@ -16,7 +16,6 @@ from claimledger.sources.tables import batches_in, read_table, stream_table
 from claimledger.streaming import alerts, deadlines, layers, monitors, policy_feed, recovery
 from claimledger.streaming.backfill import Backfill
 from claimledger.streaming.running import AT_ONCE
-from claimledger.workspace import Workspace
 
 
 def _in_arrival_order(spark: SparkSession, data_dir: str, table: str, *unused: str) -> Backfill:

@@ -19,7 +19,7 @@ from claimledger.session import Pin, pin_as_table
 from claimledger.sources import storage
 from claimledger.sources.files import Folder
 
-# After this many entries a task hands the subfolders that it has not reached to the next round of tasks.
+# After this many entries a task hands the subfolders that it has not reached to the tasks of the next pass.
 ENTRIES_PER_TASK = 20_000
 
 _ENTRIES = pa.schema(
@@ -41,13 +41,13 @@ def list_folder(
         raise FileNotFoundError(absent[0])
     relative = sorted({storage.qualified(spark, path)[len(root) :] for path in starts})
     waiting = spark.createDataFrame(pa.table({"path": pa.array(relative, pa.string())}))
-    walk, rounds = partial(_walk, root=root, budget=ENTRIES_PER_TASK), []
+    walk, passes = partial(_walk, root=root, budget=ENTRIES_PER_TASK), []
     while True:
         found = keep(waiting.mapInArrow(walk, LISTING))
-        rounds.append(found.where("length IS NOT NULL"))
+        passes.append(found.where("length IS NOT NULL"))
         unlisted = found.where("length IS NULL").select("path")
         if unlisted.isEmpty():
-            return reduce(DataFrame.union, rounds)
+            return reduce(DataFrame.union, passes)
         waiting = deal_out(unlisted, "path")
 
 

@@ -89,7 +89,7 @@ def test_a_packed_table_and_its_folder_are_the_same(spark, tmp_path):
     assert by(read_text_folder(spark, folder), "path", "content") == dict(zip(contents, ["\x00�", "é"]))
 
 
-def test_a_deep_and_wide_folder_is_listed_over_several_rounds(spark, tmp_path, monkeypatch):
+def test_a_deep_and_wide_folder_is_listed_in_several_passes(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(listing, "ENTRIES_PER_TASK", 4)
     sizes = {f"_{n % 3}/.{n % 5}/a:{n % 2}/{n}": n for n in range(60)}
     for path, size in sizes.items():
