@@ -6,6 +6,8 @@ prior, is subtracted from its loss as a negative class, and the difference is no
 
 A text's features are its words and their beginnings, which catch inflected forms. Spark counts all of
 them in the training sample, numpy fits a linear model on those that toxic texts favour, and tasks apply it.
+The search for features is repeated among the texts that the model still passes, where the insults of a rare
+language are no longer drowned by those of a common one.
 """
 
 from collections.abc import Iterator
@@ -34,6 +36,9 @@ STEM_LENGTHS = (4, 5, 6, 7)
 SIGNIFICANCE = 10.83
 # A feature's value is the root of its occurrences per this many words, or per text if that is shorter.
 PASSAGE_WORDS = 200
+# In the search for features, a text counts for at most this many occurrences per passage.
+DENSEST = 4
+SEARCHES = 3
 
 STEPS = 300
 STEP_SIZE = 0.1
@@ -87,15 +92,15 @@ def train_toxicity(
     )
     with working_tables(confirmed.sparkSession) as keep:
         sample = sample_texts(examples, F.when(F.col("label"), max_confirmed).otherwise(max_unlabelled), keep)
-        features = _telling_features(sample, max_features)
-        if not features:
-            return ToxicityModel([], np.zeros(0), _log_odds(prior))
-        rows = with_fields(sample, _feature_vector(features)).drop("text").toArrow()
-    rows = rows.sort_by([("label", "ascending"), ("draw", "ascending")])
-    columns, values = rows["columns"].combine_chunks(), rows["values"].combine_chunks()
-    entries = (columns.value_parent_indices(), columns.flatten(), values.flatten())
-    matrix = _Matrix(len(rows), *(part.to_numpy() for part in entries))
-    return ToxicityModel(features, *_fit(matrix, len(features), rows["label"].to_numpy(), prior))
+        model = ToxicityModel([], np.zeros(0), _log_odds(prior))
+        for search in range(SEARCHES):
+            passed = keep(drop_toxic(sample, model)) if search else sample
+            room = (max_features - len(model.features)) // (SEARCHES - search)
+            features = list(dict.fromkeys(model.features + _telling_features(passed, room)))
+            if features == model.features:
+                break
+            model = _fitted(sample, features, prior)
+        return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -140,7 +145,7 @@ def _spellings(words: Words) -> Iterator[tuple[np.ndarray, pa.Array]]:
 
 
 def _occurrences(words: Words, which: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Each text, feature and count, given the feature numbers (or -1) of some of the distinct words."""
+    """Each text, feature and density, given the feature numbers (or -1) of some of the distinct words."""
     by_code = np.full(len(words.distinct), -1, np.int32)
     by_code[which] = features
     found = by_code[words.codes]
@@ -148,7 +153,8 @@ def _occurrences(words: Words, which: np.ndarray, features: np.ndarray) -> tuple
     texts = owners_of(np.searchsorted(positions, words.bounds))
     pairs = np.sort(texts << 32 | found[positions])
     runs = run_bounds(pairs)
-    return *np.divmod(pairs[runs[:-1]], 2**32), np.diff(runs)
+    rows, columns = np.divmod(pairs[runs[:-1]], 2**32)
+    return rows, columns, np.diff(runs) / np.maximum(np.diff(words.bounds) / PASSAGE_WORDS, 1)[rows]
 
 
 def _feature_matrix(texts: pa.Array, features: list[str]) -> _Matrix:
@@ -157,9 +163,8 @@ def _feature_matrix(texts: pa.Array, features: list[str]) -> _Matrix:
         _occurrences(words, which, pc.index_in(names, known).fill_null(-1).to_numpy())
         for which, names in _spellings(words)
     ]
-    rows, columns, counts = map(np.concatenate, zip(*parts))
-    passages = np.maximum(np.diff(words.bounds) / PASSAGE_WORDS, 1)
-    return _Matrix(len(texts), rows, columns, np.sqrt(counts / passages[rows]))
+    rows, columns, densities = map(np.concatenate, zip(*parts))
+    return _Matrix(len(texts), rows, columns, np.sqrt(densities))
 
 
 def _feature_vector(features: list[str]) -> Column:
@@ -174,41 +179,52 @@ def _feature_vector(features: list[str]) -> Column:
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many texts of each slice a feature occurs, and in how many toxic ones."""
+    """For each slice, the sum of a feature's densities, that in toxic texts, and that of their squares.
+
+    Densities are in whole thousandths, so that no order of adding changes the model.
+    """
     for batch in batches:
         labels = batch["label"].to_numpy(zero_copy_only=False)
         for part in slices(batch["text"]):
             words = split_words(batch["text"][part], _WORDS)
             for which, names in _spellings(words):
                 encoded = names.dictionary_encode()
-                texts, features, _ = _occurrences(words, which, encoded.indices.to_numpy())
-                toxic = np.bincount(features, labels[part][texts]).astype(np.int64)
-                counts = {"feature": encoded.dictionary, "texts": np.bincount(features), "toxic": toxic}
-                yield pa.record_batch(counts)
+                texts, features, densities = _occurrences(words, which, encoded.indices.to_numpy())
+                seen = np.ceil(1000 * np.minimum(densities, DENSEST))
+                terms = {"seen": seen, "toxic": seen * labels[part][texts], "squares": seen**2}
+                sums = {name: np.bincount(features, term).astype(np.int64) for name, term in terms.items()}
+                yield pa.record_batch({"feature": encoded.dictionary} | sums)
 
 
-def _telling_features(sample: DataFrame, max_features: int) -> list[str]:
-    """The features that are most surely more common in toxic texts than in unlabelled ones."""
+def _telling_features(sample: DataFrame, most: int) -> list[str]:
+    """The features that are most surely denser in toxic texts than in unlabelled ones."""
     (share,) = sample.agg(F.avg(F.col("label").cast("int"))).first()
     if share in (None, 0, 1):
         return []
-    counts = (
+    sums = (
         sample.select("label", text_column().alias("text"))
-        .mapInArrow(_count_features, "feature string, texts long, toxic long")
+        .mapInArrow(_count_features, "feature string, seen long, toxic long, squares long")
         .groupBy("feature")
-        .agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
+        .agg(*[F.sum(name).alias(name) for name in ("seen", "toxic", "squares")])
     )
-    texts, toxic = F.col("texts"), F.col("toxic")
+    seen, toxic = F.col("seen"), F.col("toxic")
 
-    def surprise(seen: Column, expected_share: float) -> Column:
-        return F.when(seen > 0, 2 * seen * F.log(seen / texts / expected_share)).otherwise(0.0)
+    def surprise(part: Column, expected_share: float) -> Column:
+        return F.when(part > 0, 2 * part * F.log(part / seen / expected_share)).otherwise(0.0)
 
-    telling = (
-        counts.withColumn("statistic", surprise(toxic, share) + surprise(texts - toxic, 1 - share))
-        .where((toxic > texts * share) & (F.col("statistic") >= SIGNIFICANCE))
-        .orderBy(F.desc("statistic"), "feature")
-    )
-    return [row.feature for row in telling.limit(max_features).collect()]
+    # The occurrences in one text are no independent evidence, so their usual number divides the statistic.
+    statistic = (surprise(toxic, share) + surprise(seen - toxic, 1 - share)) / (F.col("squares") / seen)
+    telling = sums.where((toxic > seen * share) & (statistic >= SIGNIFICANCE))
+    return [row.feature for row in telling.orderBy(statistic.desc(), "feature").limit(most).collect()]
+
+
+def _fitted(sample: DataFrame, features: list[str], prior: float) -> ToxicityModel:
+    rows = with_fields(sample, _feature_vector(features)).drop("text").toArrow()
+    rows = rows.sort_by([("label", "ascending"), ("draw", "ascending")])
+    columns, values = rows["columns"].combine_chunks(), rows["values"].combine_chunks()
+    entries = (columns.value_parent_indices(), columns.flatten().cast(pa.int64()), values.flatten())
+    matrix = _Matrix(len(rows), *(part.to_numpy() for part in entries))
+    return ToxicityModel(features, *_fit(matrix, len(features), rows["label"].to_numpy(), prior))
 
 
 def _fit(matrix: _Matrix, width: int, toxic: np.ndarray, prior: float) -> tuple[np.ndarray, float]:
