@@ -62,6 +62,14 @@ def _walk(batches: Iterator[pa.RecordBatch], root: str, budget: int) -> Iterator
         budget -= len(entries)
         met += (entry.path[prefix:] for entry in entries if entry.type == fs.FileType.Directory)
         files = [entry for entry in entries if entry.is_file]
-        paths, micros = [file.path[prefix:] for file in files], [file.mtime_ns // 1000 for file in files]
+        paths, micros = [_path_of(file)[prefix:] for file in files], [file.mtime_ns // 1000 for file in files]
         yield pa.record_batch([paths, micros, [file.size for file in files]], _ENTRIES)
     yield pa.RecordBatch.from_pylist([{"path": path} for path in met], _ENTRIES)
+
+
+def _path_of(file: fs.FileInfo) -> str:
+    """A name that is not UTF-8 is listed with U+FFFD. Its file is then reported as gone, and stops no other."""
+    try:
+        return file.path
+    except UnicodeDecodeError as error:
+        return error.object.decode(errors="replace")

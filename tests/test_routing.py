@@ -94,6 +94,7 @@ def test_a_deep_and_wide_folder_is_listed_in_several_passes(spark, tmp_path, mon
     sizes = {f"_{n % 3}/.{n % 5}/a:{n % 2}/{n}": n for n in range(60)}
     for path, size in sizes.items():
         land(tmp_path, path, b"x" * size, 0)
-    assert by(listing.list_folder(spark, str(tmp_path)), "path", "length") == sizes
+    land(tmp_path, os.fsdecode("é".encode("latin-1")), b"x", 0)
+    assert by(listing.list_folder(spark, str(tmp_path)), "path", "length") == sizes | {"�": 1}
     with pytest.raises(FileNotFoundError):
         listing.list_folder(spark, f"{tmp_path}/mistyped")
