@@ -64,6 +64,10 @@ class Desk:
             return record_store.trace_lineage(self._files())
         return record_store.trace_claim(self._files(), claim)
 
+    def dossier(self, gold_path: str | None = None) -> DataFrame:
+        """The three whole records of one of the `claims`, by default the latest, and which are lost or corrupt."""
+        return record_store.dossier(self._files(), gold_path)
+
     def quarantined(self) -> DataFrame:
         """Every file in the review folder, also empty and hidden ones."""
         return dashboard.review_inventory(self._review_files())

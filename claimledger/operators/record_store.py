@@ -68,6 +68,11 @@ def awaits_review() -> Column:
     return or_else(F.col("claim_status").contains("DUPLICATE"), False)
 
 
+def latest_first() -> list[Column]:
+    """The order of the list of processed claims."""
+    return [F.desc_nulls_last("processed_time"), F.desc("path")]
+
+
 def gold_stamp(path: str = "path") -> Column:
     """The stamp in the `path` of a Gold record."""
     return F.regexp_replace(base_name(path), rf"\A{FILE_PREFIXES['gold']}|\.json\z", "")
@@ -79,19 +84,24 @@ def review_path(stamp: Column) -> Column:
     return fill("review/" + REVIEW_PREFIX + "{stamp}_{source}", stamp=stamp, source=source)
 
 
-def trace_lineage(files: DataFrame) -> DataFrame:
-    """Each Gold record with its Silver record, its Bronze text and the path of its source file."""
+def _pointers(files: DataFrame) -> DataFrame:
+    """Each Gold record with the paths at which its Silver record, Bronze record and source file should be."""
     bronze_name = F.replace(
         "silver_source_file", F.lit(FILE_PREFIXES["silver"]), F.lit(FILE_PREFIXES["bronze"])
     )
     own = ("surrogate_key", "claim_status")
-    gold = records(files, "gold", *own, "silver_source_file", "original_pdf_source").select(
+    return records(files, "gold", *own, "silver_source_file", "original_pdf_source").select(
         F.col("path").alias("gold_path"),
         *own,
         fill("silver/{silver_source_file}").alias("silver_path"),
         fill("bronze/{name}", name=bronze_name).alias("bronze_path"),
         fill("raw/{original_pdf_source}").alias("source_path"),
     )
+
+
+def trace_lineage(files: DataFrame) -> DataFrame:
+    """Each Gold record with its Silver record, its Bronze text and the path of its source file."""
+    gold = _pointers(files)
     silver = _objects(files, "silver", "surrogate_key", "ingested_time").selectExpr(
         "path AS silver_path", "true AS has_silver", "surrogate_key AS silver_key", "ingested_time"
     )
@@ -114,7 +124,7 @@ def trace_claim(files: DataFrame, claim: str) -> DataFrame:
     candidates = pin_as_table(layer_files(files, "gold").where(mentions))
     chosen = (F.col("surrogate_key") == claim) | (gold_stamp("gold_path") == claim)
     paths = F.explode(F.array(*[f"{layer}_path" for layer in FILE_PREFIXES])).alias("path")
-    wanted = pin_as_table(trace_lineage(candidates).where(chosen).select(paths))
+    wanted = pin_as_table(_pointers(candidates).where(chosen).select(paths))
     own = pin_as_table(files.join(wanted, "path", "left_semi").select("path", "content"))
     traced = trace_lineage(own)
     for layer in FILE_PREFIXES:
@@ -122,6 +132,31 @@ def trace_claim(files: DataFrame, claim: str) -> DataFrame:
     return traced
 
 
+def dossier(files: DataFrame, gold_path: str | None = None) -> DataFrame:
+    """One row per layer for the claim whose Gold record is at `gold_path`, by default the latest one.
+
+    `state` is ok, corrupt or missing, and `record` is the whole file if it is ok. There are no rows without
+    a readable Gold record. Files are picked by their exact paths, which reach the scan as a filter.
+    """
+    if gold_path is None:
+        latest = records(files, "gold", "processed_time").orderBy(*latest_first()).first()
+        gold_path = latest.path if latest else ""
+    claim = _pointers(files.where(F.col("path") == gold_path))
+    layers = [F.struct(F.lit(layer).alias("layer"), F.col(f"{layer}_path").alias("path")) for layer in FILE_PREFIXES]
+    wanted = claim.select(F.inline(F.array(*layers)), "surrogate_key", "source_path")
+    own = files.where(F.col("path").isin([row.path for row in wanted.take(len(layers)) if row.path]))
+    found = parse_records(own.select("path", "content", F.col("content").alias("record")), _ANY_OBJECT)
+    is_complete = F.col("is_complete")
+    return wanted.join(found.drop("surrogate_key"), "path", "left").select(
+        "layer",
+        "path",
+        first_label({"ok": is_complete, "corrupt": ~is_complete}, otherwise="missing").alias("state"),
+        F.when(is_complete, F.col("record")).alias("record"),
+        "surrogate_key",
+        "source_path",
+    )
+
+
 def audit_layers(files: DataFrame) -> DataFrame:
     """The submissions with a lost or corrupt file, and the layer to rebuild them from."""
     folder = F.substring_index("path", "/", 1).alias("layer")

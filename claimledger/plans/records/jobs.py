@@ -7,6 +7,7 @@ from claimledger.plans.inputs import policy_master, record_files, scratch_worksp
 from claimledger.reports import dashboard
 from claimledger.schemas import CLAIM_FIELDS
 from claimledger.session import scratch_folder
+from claimledger.sources.tables import read_table
 
 
 def processed_claims(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +41,14 @@ def lineage_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     return record_store.trace_lineage(record_files(spark, data_dir))
 
 
+def claim_dossier(spark: SparkSession, data_dir: str, gold_path: str | None = None) -> DataFrame:
+    """Fetch everything that is stored about one claim, by default the latest.
+
+    One row per layer, with the whole record, or the finding that it is missing or corrupt.
+    """
+    return record_store.dossier(read_table(spark, data_dir, "record_files"), gold_path)
+
+
 def layer_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the store for the damage that a crash between two writes leaves.
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from claimledger.functions.money import dollars
 from claimledger.functions.text import base_name, empty_to_null, fill, or_else
 from claimledger.functions.times import utc_minute, utc_second
-from claimledger.operators.record_store import awaits_review
+from claimledger.operators.record_store import awaits_review, latest_first
 from claimledger.profiles import APPROVED, REJECTED
 from claimledger.scale.ordered import number_rows
 from claimledger.schemas import CLAIM_FIELDS
@@ -17,8 +17,7 @@ SHORT_KEY_LENGTH = 12
 
 def newest_first(gold: DataFrame) -> DataFrame:
     """Add each record's `position` in the list of processed claims."""
-    order = [F.desc_nulls_last("processed_time"), F.desc("path")]
-    return number_rows(gold, order, "position").select("path", "position", *gold.drop("path").columns)
+    return number_rows(gold, latest_first(), "position").select("path", "position", *gold.drop("path").columns)
 
 
 def headline_numbers(gold: DataFrame) -> DataFrame:
