@@ -11,15 +11,15 @@ from claimledger.desk import Desk
 from claimledger.operators import branches, overrides, policies, record_store, routing
 from claimledger.operators.gold import append_files, read_gold
 from claimledger.plans.catalog import all_jobs
-from claimledger.profiles import APPROVED, REJECTED
+from claimledger.profiles import APPROVED, PROFILES, REJECTED, STRICT
 from claimledger.reports import verdicts
 from claimledger.scale.ordered import number_rows
 from claimledger.schemas import BINARY_FILE, INPUT_TABLES, POLICY, ddl
 from claimledger.session import build_session
 from claimledger.sources.documents import read_text_folder
 from claimledger.sources.policy_csv import export_policies, read_policies
-from claimledger.sources.tables import read_or_empty
 from claimledger.streaming.layers import run_claims_stream
+from claimledger.streaming.rebuild import switch_profile
 from claimledger.workspace import Workspace
 
 GOLD_REPORTS = {
@@ -38,14 +38,7 @@ _DECISION = {**INPUT_TABLES["audit_decisions"], "submission_id": "string"}
 
 
 def _workspace(spark: SparkSession, args: argparse.Namespace) -> Workspace:
-    workspace = Workspace.under(args.root, args.schema)
-    workspace.set_up(spark)
-    return workspace
-
-
-def _current_gold(spark: SparkSession, workspace: Workspace) -> DataFrame:
-    ledger = read_or_empty(spark, workspace.decisions, ddl(_DECISION))
-    return overrides.with_overrides(read_gold(spark, workspace.gold_table), ledger)
+    return Workspace.under(args.root, args.schema).set_up(spark)
 
 
 def _entered(spark: SparkSession, columns: dict[str, str], **values: object) -> DataFrame:
@@ -90,6 +83,8 @@ def _import_policies(spark: SparkSession, args: argparse.Namespace) -> DataFrame
 def _migrate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Carry the verdicts of an old store, with one JSON file per record, over into the Gold table."""
     workspace, files = _workspace(spark, args), read_text_folder(spark, args.store)
+    if workspace.profile is not STRICT:
+        raise SystemExit("Verdicts can only be carried over into a workspace of the strict profile")
     moved = record_store.migrate(files, workspace.gold_table, f"{workspace.journals}/migration")
     return verdicts.status_counts(moved)
 
@@ -97,12 +92,13 @@ def _migrate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Judge an archive of PDFs, packed as a Parquet table, straight into the Gold table."""
     workspace, files = _workspace(spark, args), spark.read.schema(ddl(BINARY_FILE)).parquet(args.archive)
-    append_files(files, read_policies(spark, workspace.policies), workspace.gold_table, args.run_no)
-    return verdicts.status_counts(_current_gold(spark, workspace))
+    master = read_policies(spark, workspace.policies)
+    append_files(files, master, workspace.gold_table, args.run_no, profile=workspace.profile)
+    return verdicts.status_counts(overrides.current_gold(spark, workspace))
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Stream the PDFs of the raw folder into the Gold table, by the strict profile."""
+    """Stream the PDFs of the raw folder into the Gold table, by the workspace's profile."""
     workspace = _workspace(spark, args)
     queries = run_claims_stream(spark, workspace, args.every, args.files_per_batch, packed=args.packed)
     try:
@@ -112,7 +108,18 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     finally:
         for query in queries:
             query.stop()
-    return verdicts.status_counts(_current_gold(spark, workspace))
+    return verdicts.status_counts(overrides.current_gold(spark, workspace))
+
+
+def _switch_profile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Rebuild Silver and Gold from Bronze by another profile, and show each claim before and after."""
+    return switch_profile(spark, _workspace(spark, args), args.profile)
+
+
+def _files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """List or count what lies in the raw, review and archive folders."""
+    located = routing.locate_files(spark, _workspace(spark, args))
+    return routing.folder_totals(located) if args.totals else located
 
 
 def _quarantine(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -121,19 +128,19 @@ def _quarantine(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _override(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Record an auditor's decision on one submission of the Gold table, and archive its PDF."""
+    """Record an auditor's decision on one submission of the Gold table, and archive a duplicate's PDF."""
     workspace, decision = _workspace(spark, args), _decision(spark, args)
     if not overrides.unmatched_decisions(decision, read_gold(spark, workspace.gold_table)).isEmpty():
         raise SystemExit("Gold has no such submission")
     overrides.record_decisions(decision, workspace.decisions)
     if failed := routing.archive_decided(spark, workspace).where("outcome = 'failed'").first():
         raise SystemExit(f"The decision is recorded, but {failed.src} could not be archived: {failed.error}")
-    return _current_gold(spark, workspace).join(decision, "submission_id", "left_semi")
+    return overrides.current_gold(spark, workspace).join(decision, "submission_id", "left_semi")
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Report on the Gold table, with the auditors' decisions applied."""
-    return GOLD_REPORTS[args.name](_current_gold(spark, _workspace(spark, args)))
+    return GOLD_REPORTS[args.name](overrides.current_gold(spark, _workspace(spark, args)))
 
 
 def _set_up_desk(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -166,6 +173,11 @@ def _trace(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return Desk(spark, args.root).lineage(args.claim)
 
 
+def _dossier(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Fetch the whole records behind one verdict of a desk store, and say which are missing or corrupt."""
+    return Desk(spark, args.root).dossier(args.gold_path)
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a ready-made job on a folder of Parquet tables."""
     return all_jobs()[args.job](spark, args.root)
@@ -209,6 +221,8 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--every", help="keep running at this interval, like '1 minute'")
     watch.add_argument("--files-per-batch", type=int, help="take at most this many files at a time")
     watch.add_argument("--packed", action="store_true", help="the PDFs arrive packed into Parquet files")
+    command(_switch_profile, "WORKSPACE").add_argument("profile", choices=PROFILES)
+    command(_files, "WORKSPACE").add_argument("--totals", action="store_true", help="one row per folder")
     command(_quarantine, "WORKSPACE")
     add_decision(command(_override, "WORKSPACE"), "submission_id")
     command(_report, "WORKSPACE").add_argument("name", choices=GOLD_REPORTS)
@@ -218,6 +232,7 @@ def _parser() -> argparse.ArgumentParser:
     add_decision(command(_decide, "STORE"), "surrogate_key")
     command(_dashboard, "STORE").add_argument("view", choices=DESK_VIEWS)
     command(_trace, "STORE").add_argument("claim", help="its stamp, or a content key for all its copies")
+    command(_dossier, "STORE").add_argument("gold_path", nargs="?", help="by default that of the latest claim")
 
     run_job = command(_run, "DATA_DIR")
     run_job.add_argument("job", choices=all_jobs(), metavar="JOB", help="one of: %(choices)s")

@@ -11,6 +11,7 @@ from claimledger.operators.duplicates import flag_known
 from claimledger.operators.extraction import Decoder, extract_text, file_submission
 from claimledger.operators.fields import silver_records
 from claimledger.operators.reconcile import judge
+from claimledger.profiles import STRICT, Profile
 from claimledger.scale.keyed import skew_safe_join
 from claimledger.schemas import CLAIM_FIELDS, GOLD, SUBMISSION
 from claimledger.session import pin, pin_as_table
@@ -49,7 +50,9 @@ def _history(stored: DataFrame) -> DataFrame:
     return stored.where(~F.col("reason_code").eqNullSafe("DUPLICATE")).select("surrogate_key")
 
 
-def append_claims(claims: DataFrame, policies: DataFrame, table: str, run_no: int) -> None:
+def append_claims(
+    claims: DataFrame, policies: DataFrame, table: str, run_no: int, profile: Profile = STRICT
+) -> None:
     """Judge the keyed `claims` that Gold does not have yet, and append their verdicts.
 
     A run can be repeated after a crash at any point, even in the middle of its commit. `claims` is
@@ -61,15 +64,20 @@ def append_claims(claims: DataFrame, policies: DataFrame, table: str, run_no: in
         if claims.isEmpty():
             return
         history = _history(stored)
-    insert_verdicts(judge(claims, policies, history=history), table, "batch", run_no)
+    insert_verdicts(judge(claims, policies, profile, history), table, "batch", run_no)
 
 
 def append_files(
-    files: DataFrame, policies: DataFrame, table: str, run_no: int, decode: Decoder = pdf.page_texts
+    files: DataFrame,
+    policies: DataFrame,
+    table: str,
+    run_no: int,
+    decode: Decoder = pdf.page_texts,
+    profile: Profile = STRICT,
 ) -> None:
     """Load a table of claim PDFs straight into Gold, with the verdicts that the stream would give."""
     texts = extract_text(files, decode).withColumns(file_submission())
-    append_claims(pin_as_table(silver_records(texts)), policies, table, run_no)
+    append_claims(pin_as_table(silver_records(texts, profile)), policies, table, run_no, profile)
 
 
 def after_stored(flagged: DataFrame, stored: DataFrame) -> DataFrame:

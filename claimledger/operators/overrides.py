@@ -1,12 +1,15 @@
 """Auditor decisions, kept in a ledger of their own and laid over Gold when it is read."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimledger.functions.text import or_else
+from claimledger.operators.gold import read_gold
 from claimledger.profiles import APPROVED, REJECTED
 from claimledger.scale.keyed import last_per, once, skew_safe_join
+from claimledger.schemas import INPUT_TABLES, ddl
 from claimledger.sources.tables import read_or_empty
+from claimledger.workspace import Workspace
 
 # The wording of an override, and what stands in for a missing comment or auditor.
 OVERRIDE_PREFIX = "Auditor Override: "
@@ -69,6 +72,13 @@ def with_overrides(gold: DataFrame, decisions: DataFrame) -> DataFrame:
     return gold.join(in_force, "submission_id", "left").withColumns(current).drop("_override")
 
 
+def current_gold(spark: SparkSession, workspace: Workspace) -> DataFrame:
+    """A workspace's Gold table with its ledger of decisions laid over it."""
+    columns = ddl({**INPUT_TABLES["audit_decisions"], "submission_id": workspace.id_type})
+    ledger = read_or_empty(spark, workspace.decisions, columns)
+    return with_overrides(read_gold(spark, workspace.gold_table), ledger)
+
+
 def unmatched_decisions(decisions: DataFrame, gold: DataFrame) -> DataFrame:
     """The decisions that change nothing, because they name no submission of `gold`."""
     known = gold.select("submission_id").distinct()

@@ -16,6 +16,7 @@ from claimledger.profiles import FLAGGED
 from claimledger.scale.keyed import first_per
 from claimledger.scale.tasks import deal_out, map_rows
 from claimledger.sources import files, storage
+from claimledger.sources.documents import common_folder, read_folder
 from claimledger.sources.tables import read_or_empty
 from claimledger.workspace import Workspace
 
@@ -101,15 +102,68 @@ def quarantine(spark: SparkSession, workspace: Workspace) -> DataFrame:
 
 
 def archive_decided(spark: SparkSession, workspace: Workspace) -> DataFrame:
-    """Move the quarantined PDFs of the claims in the ledger of decisions to the workspace's archive.
+    """Move the PDFs of decided duplicates to the archive, from review or, if they never got there, from raw.
 
-    The quarantine's journal tells which file is whose, so one that only has the same name stays.
+    The quarantine's journal tells which file is whose, so one that only has the same name stays. Of files
+    that would get one name in the archive, the first to have arrived moves.
     """
-    decided = read_gold(spark, workspace.gold_table).join(_decided(spark, workspace), "submission_id")
-    moved = read_or_empty(spark, _quarantine_journal(workspace), _JOURNAL).where(F.col("outcome") == "moved")
-    in_review = moved.join(decided.select(F.col("path").alias("src")), "src", "left_semi")
-    manifest = in_review.select(F.col("dst").alias("src"), _archived_name("dst").alias("dst"))
-    return transfer_files(manifest, workspace.review, workspace.archive, f"{workspace.journals}/archive")
+    manifest, journal = _archive_manifest(spark, workspace), _archive_journal(workspace)
+    above = common_folder(spark, [workspace.raw, workspace.review])
+    return transfer_files(manifest, above, workspace.archive, journal, ["ingested_time", "path"])
+
+
+def locate_files(spark: SparkSession, workspace: Workspace) -> DataFrame:
+    """Every file that lies in the raw, review or archive `folder`, empty and hidden ones included.
+
+    Gives its `name`, `length` and `content_sha256` there, and the `path` under which it arrived. That is null
+    for a file in review or in the archive that no journal explains.
+    """
+
+    def files_of(name: str, folder: str, origins: DataFrame | None = None) -> DataFrame:
+        storage.make_folders(spark, folder)
+        found = read_folder(spark, folder).select(
+            F.lit(name).alias("folder"),
+            F.col("path").alias("name"),
+            "length",
+            F.sha2("content", 256).alias("content_sha256"),
+        )
+        if origins is None:
+            return found.withColumn("path", F.col("name"))
+        return found.join(origins.toDF("path", "name"), "name", "left")
+
+    quarantined = _moves(spark, _quarantine_journal(workspace))
+    archived = _archive_manifest(spark, workspace).join(_moves(spark, _archive_journal(workspace)), ["src", "dst"])
+    return (
+        files_of("raw", workspace.raw)
+        .unionByName(files_of("review", workspace.review, quarantined))
+        .unionByName(files_of("archive", workspace.archive, archived.select("path", "dst")))
+    )
+
+
+def folder_totals(located: DataFrame) -> DataFrame:
+    """For each folder of `locate_files` that holds any, its files, bytes, and files of unknown origin."""
+    unexplained = F.count_if(F.col("path").isNull()).alias("unexplained")
+    return located.groupBy("folder").agg(F.count("*").alias("files"), F.sum("length").alias("bytes"), unexplained)
+
+
+def _archive_manifest(spark: SparkSession, workspace: Workspace) -> DataFrame:
+    """The decided duplicates, with a `src` below the folder that holds both raw and review."""
+    folders = [workspace.raw, workspace.review]
+    above = common_folder(spark, folders)
+    raw, review = (F.lit(f"{storage.qualified(spark, folder).removeprefix(above)}/") for folder in folders)
+    duplicates = read_gold(spark, workspace.gold_table).where("is_duplicate")
+    decided = duplicates.join(_decided(spark, workspace), "submission_id", "left_semi")
+    quarantined = _moves(spark, _quarantine_journal(workspace)).toDF("path", "in_review")
+    return decided.join(quarantined, "path", "left").select(
+        "path",
+        "ingested_time",
+        F.coalesce(F.concat(review, "in_review"), F.concat(raw, "path")).alias("src"),
+        F.concat(F.lit(ARCHIVE_PREFIX), _archived_name("path")).alias("dst"),
+    )
+
+
+def _moves(spark: SparkSession, journal: str) -> DataFrame:
+    return read_or_empty(spark, journal, _JOURNAL).where(F.col("outcome") == "moved").select("src", "dst")
 
 
 def _decided(spark: SparkSession, workspace: Workspace) -> DataFrame:
@@ -120,8 +174,12 @@ def _quarantine_journal(workspace: Workspace) -> str:
     return f"{workspace.journals}/quarantine"
 
 
-def _archived_name(review_path: str) -> Column:
-    return F.replace(base_name(review_path), F.lit(REVIEW_PREFIX), F.lit(ARCHIVE_PREFIX))
+def _archive_journal(workspace: Workspace) -> str:
+    return f"{workspace.journals}/archive"
+
+
+def _archived_name(path: str) -> Column:
+    return F.replace(base_name(path), F.lit(REVIEW_PREFIX), F.lit(ARCHIVE_PREFIX))
 
 
 def archive(decided: DataFrame, store: str) -> DataFrame:

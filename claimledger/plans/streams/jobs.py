@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimledger.operators.fields import with_content_key
 from claimledger.operators.gold import read_gold
-from claimledger.plans.inputs import land_claim_files, policy_master, scratch_workspace
+from claimledger.operators.overrides import record_decisions
+from claimledger.plans.inputs import audit_decisions, claim_texts, land_claim_files, policy_master, scratch_workspace
 from claimledger.schemas import VERDICT
 from claimledger.session import scratch_folder
 from claimledger.sources.policy_csv import export_policies
 from claimledger.sources.tables import batches_in, read_table, stream_table
-from claimledger.streaming import alerts, deadlines, layers, monitors, policy_feed, recovery
+from claimledger.streaming import alerts, deadlines, layers, monitors, policy_feed, rebuild, recovery
 from claimledger.streaming.backfill import Backfill
 from claimledger.streaming.running import AT_ONCE
 
@@ -88,6 +89,20 @@ def stream_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
         return recovery.account_for_submissions(read_table(spark, data_dir, "claim_texts"), silver, gold)
 
 
+def rebuild_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Switch a workspace that was filled by the strict profile to the lenient one, keeping all decisions.
+
+    One row per submission, with its key and status before and after, and whether it entered or left review.
+    """
+    with scratch_workspace(spark, id_type="bigint") as workspace:
+        workspace.set_up(spark)
+        export_policies(policy_master(spark, data_dir), workspace.policies)
+        claim_texts(spark, data_dir).write.saveAsTable(workspace.bronze_table, "parquet", path=workspace.bronze)
+        layers.catch_up(spark, workspace)
+        record_decisions(audit_decisions(spark, data_dir), workspace.decisions)
+        return rebuild.switch_profile(spark, workspace, "lenient")
+
+
 def stream_policy_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the policy master from a stream of edits that may come late or twice.
 

@@ -178,3 +178,5 @@ class Lenient(Profile):
 
 STRICT = Strict()
 LENIENT = Lenient()
+# The profiles that a workspace can be switched to, by the name under which it remembers them.
+PROFILES = {"strict": STRICT, "lenient": LENIENT}

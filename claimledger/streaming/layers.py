@@ -5,6 +5,7 @@ they can be stopped, scaled and restarted separately. `every` is as in `running.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,7 +51,7 @@ def start_bronze(
 
 def start_silver(bronze: DataFrame, workspace: Workspace, every: str | None = None) -> StreamingQuery:
     """Append the fields and content key of each readable row of a Bronze stream to Silver."""
-    writer = writer_for(silver_records(bronze), f"{workspace.checkpoints}/silver", every)
+    writer = writer_for(silver_records(bronze, workspace.profile), workspace.checkpoint_of("silver"), every)
     return writer.toTable(workspace.silver_table, format=workspace.table_format, path=workspace.silver)
 
 
@@ -78,12 +79,33 @@ def start_gold(
             unremembered = read_gold(spark, workspace.gold_table).where(~is_remembered)
             if must_read_gold := not unremembered.isEmpty():
                 flagged = after_stored(flagged, unremembered)
-        insert_verdicts(judge_flagged(flagged, current_policies()), workspace.gold_table, stream_id, batch_id)
+        verdicts = judge_flagged(flagged, current_policies(), workspace.profile)
+        insert_verdicts(verdicts, workspace.gold_table, stream_id, batch_id)
         if after_batch:
             after_batch(batch_id)
 
     claims = remember(silver.select(*CLAIM_COLUMNS))
-    return start_batches(claims, append, f"{workspace.checkpoints}/gold", every)
+    return start_batches(claims, append, workspace.checkpoint_of("gold"), every)
+
+
+def follow_bronze(spark: SparkSession, workspace: Workspace, every: str | None = None) -> StreamingQuery:
+    """Fill Silver from the workspace's Bronze table. Rows without an identifier get that of their file."""
+    texts = spark.readStream.table(workspace.bronze_table)
+    if "submission_id" not in texts.columns:
+        texts = texts.withColumns(file_submission())
+    return start_silver(texts, workspace, every)
+
+
+def follow_silver(spark: SparkSession, workspace: Workspace, every: str | None = None) -> StreamingQuery:
+    """Fill Gold from the workspace's Silver table, with the policies of its CSV."""
+    claims = spark.readStream.table(workspace.silver_table)
+    return start_gold(claims, policy_reader(spark, workspace.policies), workspace, every)
+
+
+def catch_up(spark: SparkSession, workspace: Workspace) -> None:
+    """Bring Silver and Gold level with Bronze. All that they lack is one batch, judged in order of arrival."""
+    follow_bronze(spark, workspace).awaitTermination()
+    follow_silver(spark, workspace).awaitTermination()
 
 
 def run_claims_stream(
@@ -101,7 +123,7 @@ def run_claims_stream(
     each takes what is there in turn, and all have finished on return: the way to run the job from a
     scheduler. If `packed`, the raw folder receives Parquet tables of many PDFs each.
     """
-    workspace.set_up(spark)
+    workspace = workspace.set_up(spark)
     queries = []
 
     def bronze() -> StreamingQuery:
@@ -115,14 +137,7 @@ def run_claims_stream(
             watcher.look()
         return start_bronze(watcher.stream(), workspace, every, decode=decode)
 
-    def silver() -> StreamingQuery:
-        texts = spark.readStream.table(workspace.bronze_table).withColumns(file_submission())
-        return start_silver(texts, workspace, every)
-
-    def gold() -> StreamingQuery:
-        claims = spark.readStream.table(workspace.silver_table)
-        return start_gold(claims, policy_reader(spark, workspace.policies), workspace, every)
-
+    silver, gold = (partial(follow, spark, workspace, every) for follow in (follow_bronze, follow_silver))
     for start in (bronze, silver, gold):
         queries.append(start())
         if every is None:

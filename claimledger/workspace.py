@@ -4,18 +4,24 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimledger.profiles import PROFILES, STRICT, Profile
 from claimledger.schemas import GOLD, ddl
 from claimledger.sources import storage
 from claimledger.sources.policy_csv import seed_policies
 
 _FOLDERS = (
-    "raw", "review", "archive", "bronze", "silver", "gold", "policies", "decisions", "journals", "checkpoints"
+    "raw", "review", "archive", "bronze", "silver", "gold", "policies", "decisions", "journals", "checkpoints",
+    "editions",
 )
 
 
 @dataclass(frozen=True)
 class Workspace:
-    """Folder paths and table names. `Workspace.under` lays them all out below one root."""
+    """Folder paths and table names. `Workspace.under` lays them all out below one root.
+
+    Each change of profile makes a new edition of Silver and Gold. The tables keep their names and stand for
+    the edition that was published last.
+    """
 
     raw: str
     review: str
@@ -27,6 +33,7 @@ class Workspace:
     decisions: str
     journals: str
     checkpoints: str
+    editions: str
     schema: str
     schema_location: str
     bronze_table: str
@@ -35,6 +42,8 @@ class Workspace:
     # Submissions that come from files are identified by time and path; others may bring a number.
     id_type: str = "string"
     table_format: str = "parquet"
+    profile: Profile = STRICT
+    edition: str | None = None
 
     @classmethod
     def under(cls, root: str, schema: str = "claims", **overrides: str) -> "Workspace":
@@ -49,29 +58,58 @@ class Workspace:
         )
         return replace(standard, **overrides)
 
-    def set_up(self, spark: SparkSession, default_policies: DataFrame | None = None) -> None:
+    def as_edition(self, edition: str) -> "Workspace":
+        """This workspace with the Silver, Gold and profile of an edition named `<time>_<profile>`."""
+        folder, profile = f"{self.editions}/{edition}", PROFILES[edition.partition("_")[2]]
+        return replace(self, silver=f"{folder}/silver", gold=f"{folder}/gold", profile=profile, edition=edition)
+
+    def checkpoint_of(self, layer: str) -> str:
+        """Where the stream that fills this edition's `silver` or `gold` keeps its progress and state."""
+        return f"{self.checkpoints}/{layer}_{self.edition}" if self.edition else f"{self.checkpoints}/{layer}"
+
+    def publish(self, spark: SparkSession) -> None:
+        """Make this edition the one that `set_up` finds from now on, in one atomic step."""
+        storage.make_folders(spark, f"{self._published}/{self.edition}")
+
+    def set_up(self, spark: SparkSession, default_policies: DataFrame | None = None) -> "Workspace":
         """Create the folders, schema, empty Gold table and policy CSV that do not exist yet.
 
-        Whatever exists is left as it is, so this is safe to call at the start of every job.
+        Whatever exists is left as it is, so this is safe to call at the start of every job. Returns the
+        workspace in its current edition.
         """
-        storage.make_folders(spark, self.raw, self.review, self.bronze, self.silver, self.gold)
+        published = storage.children(spark, self._published)
+        current = self.as_edition(published[-1]) if published else self
+        storage.make_folders(spark, self.raw, self.review, self.bronze, current.silver, current.gold)
         spark.sql(
             f"CREATE SCHEMA IF NOT EXISTS {self.schema} LOCATION {{location}}",
             location=storage.qualified(spark, self.schema_location),
         )
-        if spark.catalog.tableExists(self.gold_table):
-            self._check_gold_location(spark)
-        else:
-            columns = ddl({**GOLD, "submission_id": self.id_type})
-            spark.sql(
-                f"CREATE TABLE {self.gold_table} ({columns}) USING {self.table_format} LOCATION {{location}}",
-                location=storage.qualified(spark, self.gold),
-            )
+        current.create_gold_table(spark)
+        self._point(spark, self.gold_table, self.gold, current.gold)
+        if published and spark.catalog.tableExists(self.silver_table):
+            self._point(spark, self.silver_table, self.silver, current.silver)
         if default_policies is not None:
             seed_policies(default_policies, self.policies)
+        return current
 
-    def _check_gold_location(self, spark: SparkSession) -> None:
-        """Two workspaces with one schema name would otherwise share a Gold table unnoticed."""
-        details = {row[0]: row[1] for row in spark.sql(f"DESCRIBE EXTENDED {self.gold_table}").collect()}
-        if storage.qualified(spark, details["Location"]) != storage.qualified(spark, self.gold):
-            raise ValueError(f"{self.gold_table} already lies at {details['Location']}; use another schema")
+    def create_gold_table(self, spark: SparkSession) -> None:
+        columns = ddl({**GOLD, "submission_id": self.id_type})
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.gold_table} ({columns}) USING {self.table_format} LOCATION {{folder}}",
+            folder=storage.qualified(spark, self.gold),
+        )
+
+    @property
+    def _published(self) -> str:
+        return f"{self.editions}/published"
+
+    def _point(self, spark: SparkSession, table: str, own: str, wanted: str) -> None:
+        """Have `table` stand for the folder `wanted`, unless it belongs to another workspace with this schema."""
+        details = {row[0]: row[1] for row in spark.sql(f"DESCRIBE EXTENDED {table}").collect()}
+        found, own, wanted, editions = (
+            storage.qualified(spark, path) for path in (details["Location"], own, wanted, self.editions)
+        )
+        if found != own and not found.startswith(f"{editions}/"):
+            raise ValueError(f"{table} already lies at {details['Location']}; use another schema")
+        if found != wanted:
+            spark.sql(f"ALTER TABLE {table} SET LOCATION {{folder}}", folder=wanted)

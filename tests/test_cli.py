@@ -48,7 +48,12 @@ def test_streaming_workspace(run, tmp_path):
     assert by(run("quarantine", root), "src", "outcome") == {"2.pdf": "moved"}
 
     run("override", root, submissions["2.pdf"], "APPROVED")
-    assert files_in(root / "archive") == {"OVERRIDE_2.pdf": form()} and not files_in(root / "review")
+    assert files_in(root / "archive") == {"OVERRIDE_2.pdf": form(), "OVERRIDE_3.pdf": form()}
+    assert not files_in(root / "review")
+    land(root / "review", ".stray", b"", 0)
+    assert by(run("files", root, "--totals"), "folder", "files", "unexplained") == {
+        "raw": (2, 0), "review": (1, 1), "archive": (2, 0)
+    }
     assert by(run("report", root, "summary"), "claim_status", "count")["APPROVED"] == 3
     with pytest.raises(SystemExit, match="no such submission"):
         run("override", root, "nothing", "APPROVED")
@@ -82,6 +87,7 @@ def test_desk_store(run, tmp_path):
     files = [land(tmp_path / "inbox", f"{minute}.pdf", form(), minute) for minute in range(2)]
     key = run("intake", root, *files).first().surrogate_key
     assert run("dashboard", root, "backlog").first().files == 1 and run("trace", root, key).count() == 2
+    assert by(run("dossier", root), "layer", "state") == {"bronze": "ok", "silver": "ok", "gold": "ok"}
     run("decide", root, key, "REJECTED", "--comment", "sent twice")
     reasons = by(run("dashboard", root, "report"), "original_filename", "audit_reason")
     assert reasons["1.pdf"] == "Auditor Override: Auditor Confirmed Duplicate: sent twice"
