@@ -1,7 +1,7 @@
--- uses: policy_csv_load, policies_by_key
+-- uses: policy_list_records, policies_by_key
 WITH records AS (
     SELECT * REPLACE (coalesce(upper(trim(reference_no, E' \t\n\x0B\f\r')), '') AS reference_no)
-    FROM policy_csv_load
+    FROM policy_list_records
 )
 SELECT records.*,
        CASE WHEN reference_no = '' THEN 'no_key'
@@ -11,4 +11,4 @@ SELECT records.*,
                 THEN 'superseded'
             ELSE 'added' END AS outcome
 FROM records
-JOIN policy_files USING (path)
+JOIN policy_lists USING (path)

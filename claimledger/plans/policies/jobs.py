@@ -55,11 +55,11 @@ def policy_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def branch_policy_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the branches' new policies to the master, without letting a branch overwrite one.
 
-    Stores the enlarged master as CSV. One row per record of a valid file, with its `outcome`:
-    added, already in the master, superseded by another record, or without a key.
+    Reads `policy_files` and `branch_files`, and stores the enlarged master as CSV. One row per record of a
+    valid file, with its `outcome`: added, already in the master, superseded by another record, or without a key.
     """
-    files, master = read_spread(spark, data_dir, "policy_files"), policy_master(spark, data_dir)
-    folder = scratch_folder(spark, "policy-import")
+    files = read_spread(spark, data_dir, "policy_files").union(read_spread(spark, data_dir, "branch_files"))
+    master, folder = policy_master(spark, data_dir), scratch_folder(spark, "policy-import")
     return branches.import_lists(files, master, f"{folder}/policies", f"{folder}/refused")
 
 

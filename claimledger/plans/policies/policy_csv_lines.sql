@@ -1,7 +1,8 @@
--- The non-empty lines of the policy files, with their unquoted fields if there are six.
+-- The non-empty lines of the policy lists, with their unquoted fields if there are six.
+-- uses: policy_lists
 WITH lines AS (
     SELECT path, unnest(parts) AS line, generate_subscripts(parts, 1) AS line_no
-    FROM (SELECT path, regexp_split_to_array(content, '\r?\n') AS parts FROM policy_files)
+    FROM (SELECT path, regexp_split_to_array(content, '\r?\n') AS parts FROM policy_lists)
 ), matched AS (
     SELECT *, regexp_full_match(line || ',', '(("([^"]|"")*"|[^",][^,]*|),){6}') AS has_six,
            [if(field LIKE '"%', replace(field[2:-2], '""', '"'), field)

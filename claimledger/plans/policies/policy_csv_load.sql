@@ -1,8 +1,4 @@
--- uses: policy_csv_lines, policy_csv_validation
-SELECT path, line_no, nullif(fields[1], '') AS reference_no, nullif(fields[2], '') AS policyholder,
-       nullif(fields[3], '') AS policy_type, nullif(fields[4], '') AS policy_status,
-       coalesce(TRY_CAST(fields[5] AS DOUBLE), 0) AS coverage_limit,
-       TRY_CAST(fields[6] AS DATE) AS effective_date
-FROM policy_csv_lines
-JOIN policy_csv_validation USING (path)
-WHERE accepted AND NOT is_header
+-- uses: policy_list_records
+SELECT *
+FROM policy_list_records
+WHERE path IN (SELECT path FROM policy_files)

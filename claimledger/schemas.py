@@ -82,6 +82,7 @@ INPUT_TABLES = {
     "reference_policies": {"row_no": "bigint", **POLICY},
     "default_policies": POLICY,
     "policy_files": TEXT_FILE,
+    "branch_files": TEXT_FILE,
     "policy_changes": {"change_seq": "bigint", "changed_time": "timestamp", **POLICY},
     "audit_decisions": {
         "decision_id": "bigint",

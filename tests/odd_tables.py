@@ -171,4 +171,5 @@ def write_odd_tables(folder, seed: int) -> str:
         claim_files=as_rows(
             {f"raw/{number}/{pick(file_names + file_names[:3] * 2)}": claim_file() for number in range(50)}
         ),
+        branch_files=as_rows({f"branches/list_{number}.csv": csv_file() for number in range(20)}),
     )
