@@ -9,6 +9,7 @@ import re
 import unicodedata
 from collections.abc import Iterator, Mapping
 from functools import partial
+from itertools import accumulate, pairwise
 from types import MappingProxyType
 
 import numpy as np
@@ -36,6 +37,8 @@ DEFAULT_UNITS = MappingProxyType({"line": 4, "sentence": 8})
 _DIGEST = np.dtype([("high", np.int64), ("low", np.int32), ("unused", np.int32)])
 _UNIT = ["high", "low"]
 _DOCUMENT = ["rank", "doc_id", "version"]
+# Where a unit lies in its text, in characters and in words, whether it ends the text, and whether it is long.
+_EXTENT = ["start", "end", "start_word", "end_word", "closing", "telling"]
 
 
 def remove_repeats(
@@ -44,9 +47,12 @@ def remove_repeats(
     """Cut repeated units out of `text`, and add `removed`: their spans of characters in the original.
 
     `units` maps kinds of unit (paragraph, line, sentence) to a number of words. A repeat that long goes,
-    and takes along the shorter repeats that adjoin it. Units are equal if they differ only in case,
-    Unicode compatibility form or white space. The occurrence that stays is the first by `rank` (an integer),
-    then by `doc_id`, nulls last, then by position. So repeats within one document go too.
+    and takes along the shorter repeats that adjoin it. A run of short repeats alone goes if its words together
+    reach the largest of these numbers, or if it is the whole text.
+
+    Units are equal if they differ only in case, Unicode compatibility form or white space. The occurrence
+    that stays is the first by `rank` (an integer), then by `doc_id`, nulls last, then by position. So repeats
+    within one document go too.
 
     Every row is returned. A null text stays null, and one that only repeats others becomes empty. Rows equal
     in rank, `doc_id` and text are one document, and all get its result.
@@ -61,7 +67,10 @@ def remove_repeats(
         F.xxhash64("text").alias("version"),
     )
     texts = docs.select(document.alias("document"), text_column().alias("text")).select("document.*", "text")
-    schema = "rank long, doc_id long, version long, start int, end int, telling boolean, high long, low int"
+    schema = (
+        "rank long, doc_id long, version long, start int, end int, start_word int, end_word int, "
+        "closing boolean, telling boolean, high long, low int"
+    )
     place = F.struct(*_DOCUMENT, "start")
 
     with working_tables(docs.sparkSession) as keep:
@@ -71,7 +80,7 @@ def remove_repeats(
         contested = keep(skew_safe_join(occurrences, repeated, _UNIT, "left_semi"))
         earliest = contested.groupBy(*_UNIT).agg(F.min(place).alias("earliest"))
         repeats = skew_safe_join(contested, earliest, _UNIT).where(place != F.col("earliest"))
-        cuts = pin_as_table(_telling_runs(repeats))
+        cuts = pin_as_table(_telling_runs(repeats, max(units.values())))
 
     name = spare_name(docs, "spans")
     removed = F.coalesce(name, F.array().cast(SPANS))
@@ -79,15 +88,19 @@ def remove_repeats(
     return marked.withColumns({"text": without_spans(removed), "removed": removed}).drop(name)
 
 
-def _units_of(text: str, units: dict[str, int]) -> Iterator[tuple[int, int, bool, bytes]]:
-    """The span of each unit that has words, whether they are enough to tell a repeat, and its digest."""
+def _units_of(text: str, units: dict[str, int]) -> Iterator[tuple[tuple[int, ...], bytes]]:
+    """The `_EXTENT` and the digest of each unit that has words."""
     least_words = {}
     for kind, least in sorted(units.items(), key=lambda unit: -unit[1]):
         ends = [match.end() for match in UNIT_ENDS[kind].finditer(text)]
         least_words |= dict.fromkeys(zip([0, *ends], [*ends, len(text)]), least)
+    edges = sorted({edge for span in least_words for edge in span})
+    counts = (len(text[start:end].split()) for start, end in pairwise(edges))
+    words_before = dict(zip(edges, accumulate(counts, initial=0)))
     for (start, end), least in least_words.items():
         if words := unicodedata.normalize("NFKC", text[start:end]).casefold().split():
-            yield start, end, len(words) >= least, xxh3_128_digest(" ".join(words).encode())
+            extent = start, end, words_before[start], words_before[end], end == len(text), len(words) >= least
+            yield extent, xxh3_128_digest(" ".join(words).encode())
 
 
 def _hash_units(batches: Iterator[pa.RecordBatch], units: dict[str, int]) -> Iterator[pa.RecordBatch]:
@@ -95,30 +108,35 @@ def _hash_units(batches: Iterator[pa.RecordBatch], units: dict[str, int]) -> Ite
         for part in slices(batch["text"]):
             found, digests = [], []
             for row, text in enumerate(batch["text"][part].to_pylist(), part.start):
-                for start, end, telling, digest in _units_of(text or "", units):
-                    found += row, start, end, telling
+                for extent, digest in _units_of(text or "", units):
+                    found += row, *extent
                     digests.append(digest)
-            rows, starts, ends, telling = np.array(found, np.int32).reshape(-1, 4).T
+            rows, *offsets, closing, telling = np.array(found, np.int32).reshape(-1, 1 + len(_EXTENT)).T
             halves = np.frombuffer(b"".join(digests), _DIGEST)
             documents = {name: batch[name].take(rows) for name in _DOCUMENT}
-            spans = {"start": starts, "end": ends, "telling": telling > 0}
+            spans = dict(zip(_EXTENT, [*offsets, closing > 0, telling > 0]))
             yield pa.record_batch(documents | spans | {name: halves[name] for name in _UNIT})
 
 
-def _telling_runs(repeats: DataFrame) -> DataFrame:
-    """For each document, the runs of adjoining repeats that hold at least one long unit.
+def _telling_runs(repeats: DataFrame, least_words: int) -> DataFrame:
+    """For each document, the runs of adjoining repeats that hold a long unit, `least_words` or the whole text.
 
+    A run's words are a difference of offsets, so those that lie in both a line and a sentence count once.
     Repeated rows are dropped first, so a window covers one text however often its row occurs.
     """
     in_order = Window.partitionBy(*_DOCUMENT).orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    whole = (F.min("start_word") == 0) & F.bool_or("closing")
+    telling = F.bool_or("telling") | (F.max("end_word") - F.min("start_word") >= least_words) | whole
+    # Blank lines at the top belong to no unit, and go only with the whole text.
+    start = F.when(whole, 0).otherwise(F.min("start"))
     return (
-        repeats.select(*_DOCUMENT, "start", "end", "telling")
+        repeats.select(*_DOCUMENT, *_EXTENT)
         .distinct()
         .withColumn("after_gap", F.col("start") > reached)
         .withColumn("run", F.count_if("after_gap").over(in_order))
         .groupBy(*_DOCUMENT, "run")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.bool_or("telling").alias("telling"))
+        .agg(start.alias("start"), F.max("end").alias("end"), telling.alias("telling"))
         .where("telling")
         .groupBy(*_DOCUMENT)
         .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))

@@ -43,6 +43,26 @@ def test_a_passage_inside_a_line_goes_and_chance_repeats_stay(spark):
     }
 
 
+def test_a_passage_of_short_lines_goes(spark):
+    passage = "".join(f"{prose(n, 3)}\n" for n in range(20))
+    texts = [passage, f"Own start\n{passage}Own end", passage, "La la.\n" * 30]
+    result = remove_repeats(documents(spark, [doc(number, text) for number, text in enumerate(texts)]))
+    assert by(result, "doc_id", "text") == {0: passage, 1: "Own start\nOwn end", 2: "", 3: "La la.\n"}
+
+
+def test_the_words_of_a_run_count_once(spark):
+    seven, eight = "A b. C.\nD. E f.\nG\n", "H i. J.\nK. L m.\nN o\n"
+    rows = [doc(1, seven + eight), doc(2, f"First\n{seven}Second\n{eight}Third")]
+    result = by(remove_repeats(documents(spark, rows)), "doc_id", "text")
+    assert result == {1: seven + eight, 2: f"First\n{seven}Second\nThird"}
+
+
+def test_a_copy_becomes_empty_however_short(spark):
+    rows = [doc(1, "\nHome\nAbout us"), doc(2, "\nHome\nAbout us"), doc(3, "Home\nMine\nAbout us")]
+    result = by(remove_repeats(documents(spark, rows)), "doc_id", "text")
+    assert result == {1: rows[0]["text"], 2: "", 3: rows[2]["text"]}
+
+
 def test_paragraphs_are_compared_whole(spark):
     rows = [doc(1, "a b\nc\n\nd"), doc(2, "a b\ne\n \nA\nb c\n\na b e")]
     result = remove_repeats(documents(spark, rows), {"paragraph": 1})
