@@ -79,8 +79,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's group, by a Jaccard similarity of 0.9 between sets of three-word shingles."""
-    return jaccard_groups(read_table(spark, data_dir, "documents"), width=3, threshold=0.9)
+    """Every document's links and group, by a Jaccard similarity of 0.9 between sets of three-word shingles."""
+    return jaccard_groups(read_table(spark, data_dir, "documents"), width=3, threshold=0.9, count_links=True)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

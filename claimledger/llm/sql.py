@@ -24,7 +24,9 @@ WITH RECURSIVE words AS (
     UNION
     SELECT reached.doc_id, other FROM reached JOIN links ON links.doc_id = node
 )
-SELECT doc_id, n_shingles, min(node) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
+SELECT doc_id, n_shingles, min(node) AS component_id,
+    (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id AND other <> links.doc_id) AS n_links
+FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n_shingles
 """
 
 BENCHMARK_OVERLAP = r"""

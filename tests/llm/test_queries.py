@@ -51,6 +51,16 @@ def test_equals_its_sql_and_takes_empty_tables(spark, data_dir, tmp_path, query,
     assert query(spark, tables_like(data_dir, tmp_path)).isEmpty()
 
 
+def test_near_duplicates_come_with_their_number_of_links(spark, data_dir, tmp_path):
+    words = prose(1, 110).split()
+    chain = [" ".join(words[start : start + 100]) for start in (0, 4, 8)]
+    near_copies = [f"{prose(2, 100)} {ending}" for ending in "aabcd"]
+    rows = [doc(n, text) for n, text in enumerate([*chain, *near_copies, prose(3, 100), None])]
+    groups = queries.near_duplicate_groups(spark, tables_like(data_dir, tmp_path, documents=rows))
+    expected = [(0, 1), (0, 2), (0, 1), *[(3, 4)] * 5, (8, 0), (9, 0)]
+    assert by(groups, "doc_id", "component_id", "n_links") == dict(enumerate(expected))
+
+
 def test_shards(spark, data_dir, texts):
     rows = by(queries.balanced_shards(spark, data_dir), "doc_id")
     assert {n: (row["size"], row["text_crc32"]) for n, row in rows.items()} == {
