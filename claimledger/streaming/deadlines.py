@@ -2,7 +2,7 @@
 
 A watermarked join would drop what comes late and never show a case that is still open. So cases
 and decisions are logged, and each batch settles again the stretch of time that it can affect.
-The log is never rewritten. A table of each batch's span of time tells which of its folders to read.
+The log is never rewritten. It is Parquet partitioned by batch and day, so Spark scans only that stretch.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +12,7 @@ from claimledger.functions.text import first_label
 from claimledger.functions.times import HOUR
 from claimledger.scale.keyed import first_per, skew_safe_join
 from claimledger.schemas import ARRIVAL_ORDER
+from claimledger.sources import storage
 from claimledger.streaming.batch_table import BatchTable, LiveTable
 from claimledger.streaming.memory import recall, remember
 from claimledger.streaming.running import start_batches
@@ -30,20 +31,25 @@ def watch_deadlines(
     either stream may run ahead. The clock is the latest time that either has shown.
     """
     spark, allowed = claims.sparkSession, hours * HOUR
-    log, spans = BatchTable(spark, f"{folder}/log", merge_every=None), BatchTable(spark, f"{folder}/spans")
+    log, clocks = f"{folder}/log", f"{folder}/clock"
     outcomes = BatchTable(spark, f"{folder}/table", ["submission_id"])
 
     def settle(batch: DataFrame, batch_id: int) -> None:
-        log.commit(_log_entries(batch), batch_id)
-        span = batch.agg(F.min(_micros()).alias("first"), F.max(_micros()).alias("last"))
-        spans.commit(span.withColumn("batch", F.lit(batch_id)), batch_id)
-        known, is_new = spans.read(before=batch_id + 1), F.col("batch") == batch_id
-        last_clock, batch_start = F.max(F.when(~is_new, F.col("last"))), F.min(F.when(is_new, F.col("first")))
-        clock, settled_until = known.agg(F.max("last"), F.least(last_clock, batch_start)).first()
+        entries = _log_entries(batch).withColumn("day", _day(F.col("time")))
+        by_day = entries.hint("rebalance", "day").write.partitionBy("day")
+        storage.write_if_absent(spark, f"{log}/batch_id={batch_id}", by_day.parquet)
+
+        carried = spark.read.parquet(f"{clocks}/batch_id={batch_id - 1}").first().clock if batch_id else None
+        last_clock = F.lit(carried).cast("long")
+        latest, earliest = F.greatest(last_clock, F.max(_micros())), F.least(last_clock, F.min(_micros()))
+        reach = batch.agg(latest.alias("clock"), earliest)
+        storage.write_if_absent(spark, f"{clocks}/batch_id={batch_id}", reach.select("clock").write.parquet)
+        clock, settled_until = reach.first()
+
         # Cases that were due before both the last clock and this batch's first row cannot change.
-        since = (settled_until or 0) - allowed
-        reaching = [row.batch for row in known.where(is_new | (F.col("last") >= since)).collect()]
-        recent = log.read_batches(reaching).where(F.col("time") >= since)
+        since = F.lit((settled_until or 0) - allowed)
+        logged = spark.read.schema(f"{entries.schema.toDDL()}, batch_id long").parquet(log)
+        recent = logged.where((logged.batch_id <= batch_id) & (logged.day >= _day(since)) & (logged.time >= since))
         outcomes.commit(_outcomes(recent, clock or 0, allowed), batch_id)
 
     both = remember(claims.select(*ARRIVAL_ORDER, "surrogate_key", "has_key")).unionByName(
@@ -57,6 +63,10 @@ def _micros() -> Column:
     return F.unix_micros(F.coalesce("ingested_time", "audited_time"))
 
 
+def _day(micros: Column) -> Column:
+    return F.floor(micros / (24 * HOUR))
+
+
 def _log_entries(batch: DataFrame) -> DataFrame:
     """A batch's new cases and its decisions."""
     cases = recall(batch.where(F.col("decision_id").isNull())).where("is_duplicate")

@@ -31,6 +31,7 @@ from tests.helpers import (
     at,
     by,
     claim,
+    decision,
     final_plan,
     frame,
     keyed,
@@ -163,6 +164,25 @@ def test_deadlines_whichever_stream_runs_ahead(spark, tmp_path, odd_dir, turns):
     assert_same_rows(rows_of(run()), run_sql(odd_dir, sql_for("stream_review_deadlines")))
 
 
+def test_deadlines_read_no_day_that_is_settled(spark, tmp_path):
+    claims, decisions = Feed(spark, tmp_path, "claim_fields"), Feed(spark, tmp_path, "audit_decisions")
+
+    def run():
+        live = deadlines.watch_deadlines(with_content_key(claims.stream), decisions.stream, f"{tmp_path}/job")
+        return by(live.result(), "submission_id", "outcome")
+
+    claims.deliver([claim(1)])
+    assert run() == {}
+    claims.deliver([claim(2), claim(3, ingested_time=at(days=30))])
+    assert run() == {2: "OVERDUE", 3: "PENDING"}
+    files = (tmp_path / "job/log").rglob("*.parquet")
+    (settled,) = [file for file in files if 2 in pq.read_table(file)["submission_id"].to_pylist()]
+    # The damage is made up for the test, so that reading this file fails.
+    settled.write_bytes(b"no longer Parquet")
+    decisions.deliver([decision(1, submission_id=3, audited_time=at(days=31))])
+    assert run() == {2: "OVERDUE", 3: "IN_TIME"}
+
+
 def test_gold_stream_knows_what_other_jobs_and_a_lost_checkpoint_wrote(spark, tmp_path):
     feed, policies = Feed(spark, tmp_path, "claim_fields"), master_of(spark, policy())
     with scratch_workspace(spark, id_type="bigint") as workspace:
