@@ -38,6 +38,19 @@ def captured_fields(text: Column, profile: Profile) -> dict[str, Column]:
     return fields
 
 
+def _key_text(profile: Profile) -> Column:
+    return F.concat_ws(KEY_SEPARATOR, *profile.key_parts())
+
+
+def _digest(key_text: Column | str) -> Column:
+    return F.sha2(key_text, 256)
+
+
+def content_key(profile: Profile = STRICT) -> Column:
+    """The `surrogate_key` of a claim whose fields are already clean."""
+    return _digest(_key_text(profile))
+
+
 def with_content_key(claims: DataFrame, profile: Profile = STRICT) -> DataFrame:
     """Clean the five fields and add `key_text`, `surrogate_key`, `has_key` and `missing_fields`.
 
@@ -54,12 +67,12 @@ def with_content_key(claims: DataFrame, profile: Profile = STRICT) -> DataFrame:
     }
     keyed = claims.withColumns(profile.cleaned_fields()).withColumns(
         {
-            "key_text": F.concat_ws(KEY_SEPARATOR, *parts),
+            "key_text": _key_text(profile),
             "has_key": reduce(or_, [part != "" for part in parts]),
             "missing_fields": all_labels(missing),
         }
     )
-    return keyed.withColumn("surrogate_key", F.sha2("key_text", 256))
+    return keyed.withColumn("surrogate_key", _digest("key_text"))
 
 
 def parse_claims(bronze: DataFrame, profile: Profile = STRICT) -> DataFrame:

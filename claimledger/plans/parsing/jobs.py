@@ -39,7 +39,7 @@ def silver_parse_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     columns = {**SUBMISSION, **CLAIM_FIELDS, "surrogate_key": "string"}
     folder = scratch_folder(spark, "silver")
-    append_json(once(silver_records(claim_texts(spark, data_dir), LENIENT).select(*columns)), folder)
+    append_json(once(silver_records(claim_texts(spark, data_dir), LENIENT).select(*columns)), folder, compressed=True)
     return read_json(spark, folder, columns)
 
 

@@ -80,7 +80,7 @@ def gold_reconcile_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     columns, folder = {**SUBMISSION, **GOLD_RECORD, "reason_code": "string"}, scratch_folder(spark, "gold")
     stamp = fill("{time}_{id}", time=utc_stamp("ingested_time"), id=F.col("submission_id").cast("string"))
     stamped = verdicts.withColumns({"stamp": stamp, "filename": base_name("path")})
-    append_json(with_sources(stamped).select(*columns), folder)
+    append_json(with_sources(stamped).select(*columns), folder, compressed=True)
     verdict = ("is_quarantined", "reason_code", "claim_status", "rejection_reason")
     return read_json(spark, folder, columns).select("submission_id", "surrogate_key", *verdict)
 

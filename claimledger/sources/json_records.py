@@ -12,6 +12,8 @@ from claimledger.sources.tables import read_or_empty
 
 # The names that Spark gives the files of a JSON Lines layer.
 LINE_FILES = "part-*"
+# One task has to read the whole of a compressed file, so a new one is begun after this many records.
+RECORDS_PER_COMPRESSED_FILE = 250_000
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _ISO_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -76,9 +78,16 @@ def with_members(content: Column | str, changes: Mapping[str, Column]) -> Column
     return fill("{{{members}}}", members=F.array_join(unbraced, ","))
 
 
-def append_json(records: DataFrame, folder: str) -> None:
-    """Append `records` to a layer as JSON Lines, null fields included."""
-    records.write.mode("append").options(**_WRITE_OPTIONS).json(folder)
+def append_json(records: DataFrame, folder: str, compressed: bool = False) -> None:
+    """Append `records` to a layer as JSON Lines, null fields included.
+
+    Every line repeats the field names, so bulk loads are best `compressed`, with gzip. A layer may
+    hold files of both kinds.
+    """
+    writer = records.write.mode("append").options(**_WRITE_OPTIONS)
+    if compressed:
+        writer = writer.options(compression="gzip", maxRecordsPerFile=RECORDS_PER_COMPRESSED_FILE)
+    writer.json(folder)
 
 
 def read_json(spark: SparkSession, folder: str, fields: Mapping[str, str]) -> DataFrame:
