@@ -34,7 +34,7 @@ def flag_duplicates(claims: DataFrame, history: DataFrame | None = None) -> Data
     """
     firsts = claims.groupBy(key_bytes()).agg(earliest_submission())
     if history is not None:
-        firsts = firsts.join(_known_keys(history, claims).select(key_bytes()), "key_bytes", "left_anti")
+        firsts = firsts.join(_known_keys(history, claims), "key_bytes", "left_anti")
     marks = firsts.select("submission_id", F.lit(True).alias("_is_first"))
     marked = once(claims).join(marks, "submission_id", "left")
     return marked.withColumn("is_duplicate", F.col("has_key") & F.col("_is_first").isNull()).drop("_is_first")
@@ -42,16 +42,20 @@ def flag_duplicates(claims: DataFrame, history: DataFrame | None = None) -> Data
 
 def flag_known(claims: DataFrame, history: DataFrame) -> DataFrame:
     """Add `seen_before`: `history` has the claim's key. The claims do not flag one another."""
-    known = _known_keys(history, claims).withColumn("seen_before", F.lit(True))
-    marked = skew_safe_join(claims, known, ["surrogate_key"])
+    known = _known_keys(history, claims).select(F.lower(F.hex("key_bytes")).alias("surrogate_key"))
+    marked = skew_safe_join(claims, known.withColumn("seen_before", F.lit(True)), ["surrogate_key"])
     return marked.withColumn("seen_before", F.col("has_key") & F.col("seen_before").isNotNull())
 
 
 def _known_keys(history: DataFrame, claims: DataFrame) -> DataFrame:
-    """The keys of `claims` that `history` holds. For a small batch, history is only scanned."""
-    wanted = claims.select("surrogate_key").distinct()
-    keys = history.select("surrogate_key")
-    return skew_safe_join(keys, wanted, ["surrogate_key"], "left_semi").distinct()
+    """The `key_bytes` of `claims` that `history` holds. For a small batch, history is only scanned.
+
+    Otherwise each side is shuffled once, after every task has dropped its own repeats of a key.
+    """
+    wanted = claims.select(key_bytes()).distinct()
+    # A text in any other spelling is no claim's key, even where it stands for the same bytes.
+    keys = history.where(F.col("surrogate_key").rlike(r"\A[0-9a-f]{64}\z")).select(key_bytes())
+    return keys.distinct().join(wanted, "key_bytes", "left_semi")
 
 
 def _copy_group() -> Column:

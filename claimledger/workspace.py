@@ -94,8 +94,10 @@ class Workspace:
 
     def create_gold_table(self, spark: SparkSession) -> None:
         columns = ddl({**GOLD, "submission_id": self.id_type})
+        # Content keys are half of Gold, and Parquet's usual codec does not shorten them.
+        stored_as = "parquet OPTIONS (compression 'zstd')" if self.table_format == "parquet" else self.table_format
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.gold_table} ({columns}) USING {self.table_format} LOCATION {{folder}}",
+            f"CREATE TABLE IF NOT EXISTS {self.gold_table} ({columns}) USING {stored_as} LOCATION {{folder}}",
             folder=storage.qualified(spark, self.gold),
         )
 
